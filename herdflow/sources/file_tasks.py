@@ -1,0 +1,41 @@
+"""File operations that run inside Spark tasks. Each is safe to repeat when a task is retried."""
+
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import suppress
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+
+from herdflow.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+
+def _inside(root: str, relative_path: str) -> str:
+    if any(part in ("", ".", "..") for part in relative_path.split("/")):
+        raise ValueError(f"{relative_path!r} does not lie inside {root}")
+    return posixpath.join(root, relative_path)
+
+
+def write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> None:
+    """Write rows of (relative path, bytes). A file gets its name only once it is complete."""
+    system, root = FileSystem.from_uri(root_uri)
+    for batch in batches:
+        for relative_path, content in zip(*batch.columns):
+            path = _inside(root, relative_path.as_py())
+            parent = posixpath.dirname(path)
+            hidden = posixpath.join(parent, f".{uuid.uuid4().hex}")
+            system.create_dir(parent)
+            with system.open_output_stream(hidden, compression=None) as file:
+                file.write(content.as_buffer())
+            system.move(hidden, path)
+
+
+def remove_folders(root_uri: str, batches: Iterator[pa.RecordBatch]) -> None:
+    system, root = FileSystem.from_uri(root_uri)
+    for batch in batches:
+        for relative_path in batch.column(0).to_pylist():
+            with suppress(FileNotFoundError):
+                system.delete_dir(_inside(root, relative_path))

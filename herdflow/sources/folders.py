@@ -1,0 +1,105 @@
+"""Folders on any file system that Spark can reach."""
+
+import posixpath
+import uuid
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from herdflow.session import shared_path
+from herdflow.sources import file_tasks
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A folder and the session that works in it. ``folder / "name"`` is a folder inside it.
+
+    Nothing is ever removed from a folder that a caller named. Only those that this run created
+    through ``fresh`` or ``fresh_child`` are ``own``, and only they allow removal.
+    """
+
+    spark: SparkSession
+    path: str
+    own: bool = False
+
+    @classmethod
+    def fresh(cls, spark: SparkSession, purpose: str) -> "Folder":
+        """Create an empty folder inside the cluster's shared folder."""
+        return (cls(spark, shared_path(spark)) / "herdflow").fresh_child(purpose)
+
+    def fresh_child(self, purpose: str) -> "Folder":
+        return replace(self / f"{purpose}-{uuid.uuid4().hex}", own=True).create()
+
+    def __truediv__(self, name: str) -> "Folder":
+        if name in ("", ".", "..") or "/" in name:
+            raise ValueError(f"not a folder name: {name!r}")
+        return replace(self, path=posixpath.join(self.path, name))
+
+    @property
+    def uri(self) -> str:
+        system, path = self._located()
+        return system.makeQualified(path).toUri().toASCIIString()
+
+    def create(self) -> "Folder":
+        system, path = self._located()
+        system.mkdirs(path)
+        return self
+
+    def exists(self) -> bool:
+        system, path = self._located()
+        return system.exists(path)
+
+    def names(self) -> list[str]:
+        """The sorted names of what lies directly in the folder."""
+        system, path = self._located()
+        entries = system.listStatus(path) if system.exists(path) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def move_to(self, target: "Folder") -> "Folder":
+        """Rename the folder, so that all its files appear at ``target`` at once."""
+        system, path = self._located()
+        if target.exists() or not system.rename(path, target._located()[1]):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+        return replace(target, own=self.own)
+
+    def remove(self) -> None:
+        self._require_own()
+        system, path = self._located()
+        system.delete(path, True)
+
+    def remove_subfolders(self, subfolders: DataFrame) -> None:
+        """Have the executors remove subfolders, given as one column of relative paths."""
+        self._require_own()
+        run_in_tasks(subfolders, partial(file_tasks.remove_folders, self.uri))
+
+    def _require_own(self) -> None:
+        if not self.own:
+            raise PermissionError(f"{self.path} was not created by this run, so nothing is removed")
+
+    def _located(self):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def run_in_tasks(rows: DataFrame, action: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
+    """Pass every partition's Arrow batches to ``action``, which must be safe to repeat."""
+
+    def consume(batches):
+        action(batches)
+        return iter(())
+
+    rows.mapInArrow(consume, "done boolean").write.format("noop").mode("append").save()
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back.
+
+    This cuts the lineage, fixes the rows against recomputation after an executor is lost, and
+    tells the optimizer their true size.
+    """
+    table = Folder.fresh(rows.sparkSession, purpose)
+    rows.write.mode("append").parquet(table.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
