@@ -8,7 +8,9 @@ REPORT_TOPIC = "_report"
 RESULT_TOPIC = "_ml_result"
 ERROR_TOPIC = "_error"
 
-_STAGED_NAME = r"(?s)\A(\d++)_(.+)\.([^.]++)\z"
+STAGED_NAME = r"(?s)\A(\d++)_(.+)\.([^.]++)\z"
+# Also matches what ``staged_name`` makes of an empty id or extension, or a time before 1970.
+ANY_STAGED_NAME = r"(?s)\A(-?\d++)_(.*)\.([^.]*+)\z"
 
 
 def topic_name(suffix: str) -> Column:
@@ -32,19 +34,30 @@ def staged_name() -> Column:
     return F.concat("receive_ns", F.lit("_"), "tenant_id", F.lit("."), "extension")
 
 
-def staged_name_parts(name: Column | str) -> dict[str, Column]:
+def staged_name_parts(name: Column | str, pattern: str = STAGED_NAME) -> dict[str, Column]:
     """Undo ``staged_name``. All three parts are null if the name has another form.
 
     The name is split at its first underscore and last dot, since tenant ids may hold both.
     """
-    receive_ns = F.regexp_extract(name, _STAGED_NAME, 1).try_cast("bigint")
+    receive_ns = F.regexp_extract(name, pattern, 1).try_cast("bigint")
     return {
         "receive_ns": receive_ns,
-        "tenant_id": F.when(receive_ns.isNotNull(), F.regexp_extract(name, _STAGED_NAME, 2)),
+        "tenant_id": F.when(receive_ns.isNotNull(), F.regexp_extract(name, pattern, 2)),
         "extension": F.when(receive_ns.isNotNull(), extension(name)),
     }
 
 
+def percent_encode(name: Column) -> Column:
+    """The name with all but ASCII letters, digits and ``._-`` written as ``%XX``."""
+    encoded = F.replace(F.url_encode(name), F.lit("+"), F.lit("%20"))
+    return F.replace(encoded, F.lit("*"), F.lit("%2A"))
+
+
+def percent_decode(name: Column) -> Column:
+    """Undo ``percent_encode``. A name that wasn't encoded stays as it is."""
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+
+
 def tenant_folder(tenant_id: Column) -> Column:
     """A folder name that is safe, and distinct per tenant, on any file system.
 

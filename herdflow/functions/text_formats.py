@@ -1,7 +1,7 @@
 """Taking apart files, CSV lines and JSON objects with Spark's built-in functions."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -54,17 +54,16 @@ def csv_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_CSV_LINE), unescaped)
 
 
-def parse_sealed(text: Column, members: Mapping[str, str]) -> Column:
-    """Parse the named members of a JSON object, given with their types, for ``unseal``.
+def parse_sealed(text: Column, names: Sequence[str]) -> Column:
+    """Parse the named members of a JSON object as texts, for ``unseal``.
 
     ``from_json`` ignores whatever follows the first value. The text is therefore parsed as the
     middle of an array between two seals, which no text can forge because they hold its own hash.
     """
     seal = F.concat(F.lit('{"_seal":"'), _seal(text), F.lit('"}'))
     sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
-    item = "".join(f"`{name}`: {data_type}, " for name, data_type in members.items())
-    schema = f"items array<struct<{item}_seal: string>>, _corrupt string"
-    return F.from_json(sealed, schema, _STRICT_JSON)
+    item = ", ".join(f"`{name}`: string" for name in (*names, "_seal"))
+    return F.from_json(sealed, f"items array<struct<{item}>>, _corrupt string", _STRICT_JSON)
 
 
 def unseal(text: Column, parsed: Column) -> Column:
@@ -77,19 +76,25 @@ def unseal(text: Column, parsed: Column) -> Column:
     return F.when(intact & parsed["_corrupt"].isNull(), members)
 
 
+def spelling(text: Column, name: str) -> Column:
+    """How a well-formed JSON object writes its last member of that name, with quotes if any.
+
+    It is empty if there is none, or if the object nests deeper than ``_JSON_SPELLED_DEPTH``.
+    """
+    wanted = rf'"{re.escape(name)}"\s*+:\s*+({_JSON_VALUE})'
+    other = rf"{_JSON_STRING}\s*+:\s*+(?:{_JSON_VALUE})"
+    return F.regexp_extract(text, rf"\A(?:\s*+[{{,]\s*+(?:{wanted}|{other}))*+\s*+\}}", 1)
+
+
 def as_written(text: Column, members: Column, name: str) -> Column:
     """A member of a parsed object: a string's text, or any other value as it is spelled.
 
-    The parser writes numbers and nested values anew, turning ``1.50`` into ``1.5``, so those are
-    looked up in the text. Past ``_JSON_SPELLED_DEPTH`` levels of nesting its spelling stands.
+    The parser writes numbers and nested values anew, turning ``1.50`` into ``1.5``, so what looks
+    like one of those is looked up in the text.
     """
-    wanted = rf'"{re.escape(name)}"\s*+:\s*+((?=")|{_JSON_VALUE})(?:{_JSON_STRING})?+'
-    other = rf"{_JSON_STRING}\s*+:\s*+(?:{_JSON_VALUE})"
-    every_member = rf"\A(?:\s*+[{{,]\s*+(?:{wanted}|{other}))*+\s*+\}}"
-    empty_if_string = F.regexp_extract(text, every_member, 1)
-    spelled = F.get(F.array_remove(F.array(empty_if_string), ""), 0)
     may_differ = members[name].rlike(r'\A(?:[\[{"]|[-\d.E]++\z)')
-    return F.coalesce(F.when(may_differ, spelled), members[name])
+    unless_string = F.regexp_extract_all(spelling(text, name), F.lit(r'(?s)\A[^"].*+'), 0)
+    return F.coalesce(F.when(may_differ, F.get(unless_string, 0)), members[name])
 
 
 def json_members(text: Column) -> Column:

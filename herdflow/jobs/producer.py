@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from herdflow.functions.ranges import finite
 from herdflow.operators.files import file_records, with_dataset
 from herdflow.operators.messages import as_messages, valid
 from herdflow.operators.readings import drop_incomplete
@@ -28,11 +29,14 @@ def publish_files(files: DataFrame, profiles: DataFrame, topics: Topics, batch:
 
 
 def publish_readings(readings: DataFrame, topics: Topics, batch: str = "0") -> None:
-    """Send each complete stored reading to its tenant's data topic, as to feed a new consumer."""
-    reading_id = F.col("reading_id")
-    keyed = {"msg_key": reading_id.cast("string"), "msg_id": reading_id}
-    records = drop_incomplete(spread(readings, "reading_id")).withColumns(keyed)
-    topics.publish(as_messages(records, SENSOR), batch)
+    """Send stored readings to their tenants' data topics, as to feed a new consumer.
+
+    Readings that a consumer would reject, for a missing or infinite value, are left out.
+    """
+    floats = {f.column: finite(f.column) for f in SENSOR.fields if f.data_type == "float"}
+    complete = drop_incomplete(readings.withColumns(floats).where("dev_id != ''"))
+    keyed = {"msg_key": F.col("reading_id").cast("string"), "msg_id": F.col("reading_id")}
+    topics.publish(as_messages(spread(complete, "reading_id").withColumns(keyed), SENSOR), batch)
 
 
 def published_lines(topics: Topics) -> DataFrame:

@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdflow.functions.clock import from_epoch_ns
-from herdflow.functions.forms import utf8_text
 from herdflow.functions.names import extension
-from herdflow.functions.text_formats import csv_fields, split_lines
-from herdflow.operators.records import decode_lines, layout
+from herdflow.functions.text_formats import split_lines
+from herdflow.operators.records import decode_lines, with_layout
 from herdflow.operators.skew import lookup, spread
 from herdflow.schemas import Dataset
 from herdflow.session import leaves_cores_idle
@@ -43,18 +42,35 @@ def has_loader(*datasets: Dataset) -> Column:
     return reduce(or_, fits).eqNullSafe(True)
 
 
-def file_records(files: DataFrame, *datasets: Dataset, keep: Sequence[str] = ()) -> DataFrame:
-    """One record per data line of the files that have a loader, decoded by their ``dataset``.
+def file_lines(files: DataFrame, *datasets: Dataset) -> DataFrame:
+    """Every line of the files that have a loader, as ``payload``, next to its file's columns.
 
-    ``line_no`` counts from 1, with header and empty lines. Only rejected records keep their line,
-    as ``payload``. Columns of the file that are named in ``keep`` are passed on.
+    ``line_no`` counts from 1, and ``layout`` tells where the file keeps its fields.
     """
-    about = ["tenant_id", "dataset", "extension", "file_name", "upload_id", "receive_ns", *keep]
-    blocks = _balanced_blocks(files.where(has_loader(*datasets)), about, datasets)
-    lines = blocks.select(*about, "layout", "block", F.posexplode("lines").alias("at", "payload"))
-    line_no = F.col("block").cast("long") * LINES_PER_BLOCK + F.col("at") + 1
-    is_header = (line_no == 1) & (F.col("extension") != "json")
+    blocks = _balanced_blocks(files.where(has_loader(*datasets)), datasets)
+    line_no = F.col("block").cast("long") * LINES_PER_BLOCK + F.col("place") + 1
+    lines = blocks.select("*", F.posexplode("lines").alias("place", "payload"))
+    return lines.withColumn("line_no", line_no).drop("block", "lines", "place")
+
+
+def line_records(lines: DataFrame, *datasets: Dataset) -> DataFrame:
+    """One record per line that is neither empty nor a header, decoded by its ``dataset``.
+
+    Only rejected records keep their ``payload``.
+    """
+    is_header = (F.col("line_no") == 1) & (F.col("extension") != "json")
     records = decode_lines(lines.where(~is_header & (F.col("payload") != "")), *datasets)
+    rejected_line = F.when(F.isnotnull("reject_reason"), F.col("payload").cast("binary"))
+    described = records.withColumns({**file_arrival(F.col("line_no")), "payload": rejected_line})
+    return described.drop("file_name", "upload_id", "receive_ns", "release_ns", "file_size")
+
+
+def file_records(files: DataFrame, *datasets: Dataset) -> DataFrame:
+    return line_records(file_lines(files, *datasets), *datasets)
+
+
+def file_arrival(line_no: Column) -> dict[str, Column]:
+    """The columns that tell a tenant's table, or the quarantine, where a line came from."""
     came = arrival(
         "file",
         received_at=from_epoch_ns(F.col("receive_ns")),
@@ -62,11 +78,7 @@ def file_records(files: DataFrame, *datasets: Dataset, keep: Sequence[str] = ())
         source_id=F.col("upload_id"),
         line_no=line_no,
     )
-    rejected_line = F.when(F.isnotnull("reject_reason"), F.col("payload").cast("binary"))
-    described = records.withColumns({**came, "source": F.col("file_name"), "payload": rejected_line})
-    return described.drop(
-        "block", "at", "file_name", "upload_id", "receive_ns", "missing_fields", "malformed_fields"
-    )
+    return {**came, "source": F.col("file_name")}
 
 
 def upload_records(uploads: DataFrame, profiles: DataFrame, *datasets: Dataset) -> DataFrame:
@@ -92,23 +104,20 @@ def with_row_counts(
     )
 
 
-def _balanced_blocks(files: DataFrame, about: list[str], datasets: Sequence[Dataset]) -> DataFrame:
+def _balanced_blocks(files: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     """Blocks of lines, placed so that no task has to decode all of a long file."""
+    block = ["receive_ns", "upload_id", "block"]
     if leaves_cores_idle(files):
-        return spread(_blocks(files, about, datasets), "receive_ns", "upload_id", "block")
+        return spread(_blocks(files, datasets), *block)
     is_long = F.col("file_size") > LONG_FILE_BYTES
-    dealt_out = _blocks(files.where(is_long), about, datasets).repartition("receive_ns", "block")
-    return _blocks(files.where(~is_long), about, datasets).union(dealt_out)
+    dealt_out = _blocks(files.where(is_long), datasets).repartition(*block)
+    return _blocks(files.where(~is_long), datasets).union(dealt_out)
 
 
-def _blocks(files: DataFrame, about: list[str], datasets: Sequence[Dataset]) -> DataFrame:
-    lines = F.col("lines")
-    header = F.when(F.col("extension") == "csv", csv_fields(utf8_text(lines[0])))
-    starts = F.sequence(F.lit(1), F.array_size(lines), F.lit(LINES_PER_BLOCK))
-    blocks = F.transform(starts, lambda start: F.slice(lines, start, LINES_PER_BLOCK))
-    return (
-        files.select(*about, split_lines(F.col("content")).alias("lines"))
-        .withColumn("header", header)
-        .select(*about, "header", F.posexplode(blocks).alias("block", "lines"))
-        .select(*about, layout(F.col("header"), *datasets), "block", "lines")
-    )
+def _blocks(files: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    every_line = F.col("every_line")
+    split = files.withColumn("every_line", split_lines(F.col("content"))).drop("content")
+    starts = F.sequence(F.lit(1), F.array_size(every_line), F.lit(LINES_PER_BLOCK))
+    blocks = F.transform(starts, lambda start: F.slice(every_line, start, LINES_PER_BLOCK))
+    laid_out = with_layout(split, every_line[0], *datasets)
+    return laid_out.select("*", F.posexplode(blocks).alias("block", "lines")).drop("every_line")

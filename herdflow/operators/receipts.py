@@ -47,5 +47,5 @@ def read_receipts(copies: DataFrame) -> DataFrame:
 
 
 def _checked(copies: DataFrame) -> DataFrame:
-    parsed = with_json_object(spread(copies, "copy_id"), utf8_text(F.col("content")), {})
+    parsed = with_json_object(spread(copies, "copy_id"), utf8_text(F.col("content")))
     return parsed.select(*copies.columns, once({"readable": F.isnotnull("members")}))

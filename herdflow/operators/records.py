@@ -4,7 +4,7 @@ One pass serves all formats and datasets: each format yields the text of every f
 texts are then typed and checked. A record that can't be used is kept, with its reason.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -26,16 +26,16 @@ def once(columns: dict[str, Column]) -> Column:
     return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
 
 
-def with_json_object(rows: DataFrame, text: Column, members: dict[str, str]) -> DataFrame:
-    """Add ``text`` as ``json``, and the struct of its ``members``, null if it isn't one object."""
+def with_json_object(rows: DataFrame, text: Column, names: Sequence[str] = ()) -> DataFrame:
+    """Add ``text`` as ``json``, and its named ``members``, which is null unless it is one object."""
     json = F.col("json")
-    parsed = rows.withColumn("json", text).withColumn("members", parse_sealed(json, members))
+    parsed = rows.withColumn("json", text).withColumn("members", parse_sealed(json, names))
     return parsed.withColumn("members", unseal(json, F.col("members")))
 
 
 def with_json_names(rows: DataFrame) -> DataFrame:
     """Add the sorted top-level ``names`` of each ``payload`` that is one JSON object, else null."""
-    parsed = with_json_object(rows, utf8_text(F.col("payload")), {})
+    parsed = with_json_object(rows, utf8_text(F.col("payload")))
     names = F.sort_array(F.array_distinct(F.json_object_keys("json")))
     return parsed.select(*rows.columns, once({"names": F.when(F.isnotnull("members"), names)}))
 
@@ -49,33 +49,35 @@ def decode_json(rows: DataFrame, *datasets: Dataset) -> DataFrame:
     - ``reject_field``: the first field with that fault, empty if the record is unreadable;
     - ``missing_fields`` and ``malformed_fields``: all the fields at fault, joined by commas.
     """
-    parsed = with_json_object(rows, utf8_text(F.col("payload")), _members(datasets))
+    parsed = with_json_object(rows, utf8_text(F.col("payload")), _names(datasets))
     return _typed_records(parsed, _payload_steps(datasets), datasets, rows.columns)
 
 
 def decode_lines(lines: DataFrame, *datasets: Dataset) -> DataFrame:
     """Like ``decode_json`` for lines of files, each in the format of its ``extension``.
 
-    The fields of ``csv`` and ``txt`` lines are found through a column made by ``layout``.
+    The fields of ``csv`` and ``txt`` lines are found through the column of ``with_layout``.
     """
     json = F.when(F.col("extension") == "json", utf8_text(F.col("payload")))
-    parsed = with_json_object(lines, json, _members(datasets))
+    parsed = with_json_object(lines, json, _names(datasets))
     return _typed_records(parsed, _line_steps(datasets), datasets, lines.columns).drop("layout")
 
 
-def layout(header: Column, *datasets: Dataset) -> Column:
-    """Where a file's fields lie: its ``width`` in fields and the ``places`` of those wanted.
+def with_layout(files: DataFrame, first_line: Column, *datasets: Dataset) -> DataFrame:
+    """Add each file's ``layout``: its width in fields, and the places of those that are wanted.
 
-    A ``csv`` file binds fields by the names in its ``header`` array, of which the last counts
-    where one repeats. A ``txt`` file holds its dataset's fields in order.
+    A ``csv`` file names its fields in its first line, and where a name repeats the last counts.
+    A ``txt`` file holds its dataset's fields in order.
     """
     in_order = _per_dataset(datasets, lambda d: F.lit([field.names[0] for field in d.fields]))
-    names = F.when(F.col("extension") == "txt", in_order).otherwise(header)
+    header = F.when(F.col("extension") == "csv", csv_fields(utf8_text(first_line)))
+    names, width = F.col("layout"), F.array_size("layout")
     places = F.transform(
-        F.lit(list(_members(datasets))),
-        lambda name: (F.array_size(names) - F.array_position(F.reverse(names), name)).cast("int"),
+        F.lit(_names(datasets)),
+        lambda name: (width - F.array_position(F.reverse(names), name)).cast("int"),
     )
-    return F.struct(F.array_size(names).alias("width"), places.alias("places")).alias("layout")
+    named = files.withColumn("layout", header.when(F.col("extension") == "txt", in_order))
+    return named.withColumn("layout", F.struct(width.alias("width"), places.alias("places")))
 
 
 def _typed_records(
@@ -105,7 +107,7 @@ def _line_steps(datasets: tuple[Dataset, ...]) -> list[Column]:
     is_csv, is_txt = F.col("extension") == "csv", F.col("extension") == "txt"
     line = F.when(is_csv | is_txt, utf8_text(F.col("payload")))
     values = F.when(is_csv, csv_fields(F.col("_line"))).otherwise(F.split("_line", ","))
-    place = {name: F.get("layout.places", no) for no, name in enumerate(_members(datasets))}
+    place = {name: F.get("layout.places", no) for no, name in enumerate(_names(datasets))}
     texts = {
         f"_text_{name}": F.coalesce(
             F.get("_values", place[name]),
@@ -162,8 +164,8 @@ def _fields(datasets: tuple[Dataset, ...]) -> list[Field]:
     return [field for dataset in datasets for field in dataset.fields]
 
 
-def _members(datasets: tuple[Dataset, ...]) -> dict[str, str]:
-    return {name: "string" for field in _fields(datasets) for name in field.names}
+def _names(datasets: tuple[Dataset, ...]) -> list[str]:
+    return [name for field in _fields(datasets) for name in field.names]
 
 
 def _per_dataset(datasets: tuple[Dataset, ...], value: Callable[[Dataset], Column]) -> Column:

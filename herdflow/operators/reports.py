@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from herdflow.functions.clock import utc_text
 from herdflow.functions.forms import parse_integer, parse_number, parse_timestamp, utf8_text
 from herdflow.functions.names import REPORT_TOPIC, topic_name
-from herdflow.functions.text_formats import as_written, json_payload
+from herdflow.functions.text_formats import as_written, json_payload, spelling
 from herdflow.operators.keyed import last_per_key
 from herdflow.operators.records import once, with_json_object
 from herdflow.operators.skew import lookup, spread
@@ -17,12 +17,6 @@ from herdflow.schemas import WINDOW_METRICS
 
 REPORT_COLUMNS = [*DEVICE_WINDOW, "window_end", *WINDOW_METRICS]
 
-_REPORT_MEMBERS = {
-    "dev-id": "string",
-    "window": "struct<start: string, end: string>",
-    **dict.fromkeys(WINDOW_METRICS, "string"),
-}
-
 
 class UnknownTenant(LookupError):
     """The tenant has no profile."""
@@ -46,7 +40,12 @@ def decode_reports(messages: DataFrame) -> DataFrame:
 
     Any other field that is missing or malformed reads as null.
     """
-    parsed = with_json_object(messages, utf8_text(F.col("payload")), _REPORT_MEMBERS)
+    names = ["dev-id", "window", *WINDOW_METRICS]
+    parsed = with_json_object(messages, utf8_text(F.col("payload")), names)
+    # A string can hold the text of an object only by escaping its quotes.
+    is_string = F.col("json").contains("\\") & spelling(F.col("json"), "window").startswith('"')
+    window = F.when(F.col("members.window").startswith("{") & ~is_string, F.col("members.window"))
+    parsed = parsed.withColumn("window", F.from_json(window, "start string, end string"))
     reports = parsed.select(*messages.columns, _report_fields())
     return reports.where("dev_id != '' AND window_start IS NOT NULL")
 
@@ -73,8 +72,8 @@ def _report_fields() -> Column:
     return once(
         {
             "dev_id": as_written(F.col("json"), members, "dev-id"),
-            "window_start": parse_timestamp(members["window"]["start"]),
-            "window_end": parse_timestamp(members["window"]["end"]),
+            "window_start": parse_timestamp(F.col("window.start")),
+            "window_end": parse_timestamp(F.col("window.end")),
             **{name: parsers[kind](members[name]) for name, kind in WINDOW_METRICS.items()},
         }
     )

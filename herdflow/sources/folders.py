@@ -1,12 +1,15 @@
 """Folders on any file system that Spark can reach."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from urllib.parse import unquote
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from herdflow.session import shared_path
@@ -58,6 +61,14 @@ class Folder:
         entries = system.listStatus(path) if system.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def empty_files(self) -> DataFrame:
+        """The ``path`` of every visible file of length 0. Spark's file sources skip those."""
+        system, root = FileSystem.from_uri(self.uri)
+        listed = system.get_file_info(FileSelector(root, recursive=True))
+        empty = [file.path.removeprefix(root) for file in listed if file.size == 0]
+        paths = [unquote(self.uri) + path for path in empty if not re.search("/[._]", path)]
+        return self.spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+
     def move_to(self, target: "Folder") -> "Folder":
         """Rename the folder, so that all its files appear at ``target`` at once."""
         system, path = self._located()

@@ -1,15 +1,20 @@
 """The folder where accepted files wait for their loader."""
 
+import re
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdflow.functions.names import staged_name, staged_name_parts
-from herdflow.operators.skew import spread
+from herdflow.functions.names import ANY_STAGED_NAME, percent_decode, percent_encode, staged_name, staged_name_parts
+from herdflow.operators.files import LONG_FILE_BYTES, file_lines, has_loader
+from herdflow.operators.records import with_layout
+from herdflow.operators.skew import lookup, spread, with_sum_before
+from herdflow.schemas import Dataset
+from herdflow.session import cores, set_unless_chosen
 from herdflow.sources import file_tasks
-from herdflow.sources.folders import Folder, run_in_tasks
-from herdflow.sources.tables import file_stream, list_files_per_core
+from herdflow.sources.folders import Folder, materialize, run_in_tasks
+from herdflow.sources.tables import file_stream
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -18,31 +23,46 @@ class Staging:
     """Files named ``<receive_ns>_<tenant_id>.<extension>``.
 
     ``put`` gives each file a subfolder named by its upload id, since two uploads may share a
-    name. Files that other programs drop into the folder are read too, without an id. In a name,
+    name. Files that other programs move into the folder are read too, without an id. In a name,
     characters that file systems or URIs reserve are percent-encoded.
     """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, long_file_bytes: int = LONG_FILE_BYTES):
         self.folder = folder.create()
+        self._long_file_bytes = long_file_bytes
 
     def put(self, files: DataFrame) -> None:
         """Write each row's ``content``. Putting a file twice leaves one file."""
-        name = F.replace(F.url_encode(staged_name()), F.lit("+"), F.lit("%20"))
-        path = F.concat("upload_id", F.lit("/"), F.replace(name, F.lit("*"), F.lit("%2A")))
+        path = F.concat("upload_id", F.lit("/"), percent_encode(staged_name()))
         rows = files.select(path.alias("path"), F.col("content").cast("binary"))
         run_in_tasks(spread(rows, "path"), partial(file_tasks.write_files, self.folder.uri))
 
-    def read(self) -> DataFrame:
-        """One row per waiting file: what its name tells, its ``file_size`` and its ``content``."""
-        list_files_per_core(self.folder.spark)
-        return self._files(self.folder.spark.read)
-
     def watch(self, archive: str | None = None) -> DataFrame:
-        """Like ``read``, as a stream. Spark moves finished files to ``archive`` if one is given."""
-        reader = file_stream(self.folder.spark)
+        """A stream of new files: their ``path``, what their names tell, and their ``content``.
+
+        A long file comes without its content, and an empty one starts a micro-batch but gives no
+        row; see ``lines`` and ``empty_files``. Spark moves finished files to ``archive``, if given.
+        """
+        reader = file_stream(self.folder.spark).format("binaryFile").schema(_BINARY_FILE)
         if archive:
             reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
-        return self._files(reader)
+        files = reader.option("recursiveFileLookup", True).load(self.folder.path)
+        is_long = F.col("length") > self._long_file_bytes
+        unread = files.where(is_long).withColumn("content", F.lit(None).cast("binary"))
+        return _described(files.where(~is_long).union(unread))
+
+    def empty_files(self) -> DataFrame:
+        """All files of length 0 in the folder, in the columns of ``watch``."""
+        paths = self.folder.empty_files()
+        return _described(paths.withColumns({"length": F.lit(0), "content": F.lit(b"")}))
+
+    def lines(self, files: DataFrame, *datasets: Dataset) -> DataFrame:
+        """``file_lines`` of one micro-batch. Long files are read in splits, by many tasks."""
+        whole = file_lines(files.where(F.isnotnull("content")), *datasets)
+        long_files = files.where(F.isnull("content") & has_loader(*datasets)).drop("content")
+        # The size of a micro-batch bounds the number of its long files.
+        paths = [file.path for file in long_files.select("path").collect()]
+        return whole.unionByName(_split_lines(long_files, paths, datasets)) if paths else whole
 
     def clear(self, files: DataFrame) -> None:
         """Remove files that ``put`` wrote, given by ``upload_id``, if this run made the folder."""
@@ -50,16 +70,36 @@ class Staging:
             put_here = files.where(F.isnotnull("upload_id"))
             self.folder.remove_subfolders(put_here.select(F.col("upload_id").cast("string")))
 
-    def _files(self, reader) -> DataFrame:
-        reader = reader.format("binaryFile").schema(_BINARY_FILE)
-        listed = reader.option("recursiveFileLookup", True).load(self.folder.path)
-        encoded = F.substring_index("path", "/", -1)
-        decoded = F.try_url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        named = listed.select(
-            "path",
-            F.regexp_extract("path", r"/(-?\d+)/[^/]+\z", 1).try_cast("bigint").alias("upload_id"),
-            F.coalesce(decoded, encoded).alias("file_name"),
-            F.col("length").alias("file_size"),
-            "content",
-        )
-        return named.withColumns(staged_name_parts("file_name"))
+
+def _described(files: DataFrame) -> DataFrame:
+    named = files.select(
+        "path",
+        F.regexp_extract("path", r"/(-?\d+)/[^/]+\z", 1).try_cast("bigint").alias("upload_id"),
+        percent_decode(F.substring_index("path", "/", -1)).alias("file_name"),
+        F.col("length").alias("file_size"),
+        "content",
+    )
+    return named.withColumns(staged_name_parts("file_name", ANY_STAGED_NAME))
+
+
+def _split_lines(files: DataFrame, paths: list[str], datasets: tuple[Dataset, ...]) -> DataFrame:
+    """Read files through Spark's text source, numbering each split's lines after those before."""
+    spark = files.sparkSession
+    # Lines are counted and read in separate scans, which must agree on where the splits are even
+    # if the number of executors changes.
+    set_unless_chosen(spark, "spark.sql.files.minPartitionNum", cores(spark))
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    line = F.col("value").cast("binary")
+    lines = spark.read.text(literal_paths, lineSep="\n").select(
+        percent_decode(F.col("_metadata.file_path")).alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        line.substr(F.lit(1), F.length(line) - F.col("value").endswith("\r").cast("int"))
+        .cast("string")
+        .alias("payload"),
+    )
+    headers = lines.where("split = 0").groupBy("path").agg(F.min_by("payload", "place").alias("first"))
+    laid_out = with_layout(files.join(headers, "path"), F.col("first"), *datasets).drop("first")
+    counted = with_sum_before(lines, "line_no", F.lit(1), ["path"], ["place"], F.col("split"))
+    numbered = counted.select("path", "payload", (F.col("line_no") + 1).alias("line_no"))
+    return lookup(numbered, materialize(laid_out, "long-files"), ["path"], ["line_no"])

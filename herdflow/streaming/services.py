@@ -1,7 +1,9 @@
 """The two whole message paths: from posts to tables, and from posts to reports."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from herdflow.functions.names import DATA_TOPIC, topic_tenant
 from herdflow.operators.accounts import per_profile, request_totals
 from herdflow.operators.reports import current_reports
 from herdflow.operators.wrangling import Wrangling
@@ -44,7 +46,11 @@ class MessageIngest:
     def write_status(self, profiles: DataFrame) -> DataFrame:
         """Record, per profile, what has been requested, accepted, ingested and stored so far."""
         requests = request_totals(self.endpoint.verdicts.read())
-        totals = per_profile(profiles, requests, self.consumer.totals())
+        # A tenant whose dataset has no loader has no route either, but its topic still names it.
+        consumed = self.consumer.totals().withColumns(
+            {"tenant_id": topic_tenant(DATA_TOPIC), "rejected": F.expr("rejected + unrouted")}
+        )
+        totals = per_profile(profiles, requests, consumed)
         self.status.write(totals.withColumnRenamed("accepted", "accepted_messages"))
         return self.status.read()
 

@@ -6,33 +6,42 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdflow.functions.clock import from_epoch_ns, nanos_between
-from herdflow.operators.files import file_records, has_loader, with_dataset, with_row_counts
+from herdflow.functions.clock import nanos_between
+from herdflow.operators.files import (
+    file_arrival,
+    has_loader,
+    line_records,
+    with_dataset,
+    with_row_counts,
+)
 from herdflow.operators.ingest_log import load_seconds, per_second
 from herdflow.schemas import DATASETS
 from herdflow.session import cached, side_by_side
 from herdflow.sources.folders import Folder
-from herdflow.sources.logs import TenantLog
+from herdflow.sources.logs import Log, TenantLog
 from herdflow.sources.staging import Staging
-from herdflow.sources.tenant_store import TenantStore, arrival
+from herdflow.sources.tenant_store import TenantStore
 from herdflow.streaming.runner import Queries, start_batches
 
 REPORTS = """
     upload_id bigint, file_name string, tenant_id string, extension string, receive_ns bigint,
     outcome string, file_size bigint, rows_total bigint, rows_ingested bigint, rows_failed bigint,
     started_at timestamp, ended_at timestamp, ingest_time double, ingest_rate_bs double,
-    ingest_rate_rs double, manager_process_time double, total_process_time double"""
+    ingest_rate_rs double, manager_process_time double, total_process_time double,
+    read_whole boolean"""
 
 
 class StagingManager:
     """Hands staged files to their tenant's loader, reports on each and clears it away.
 
     The files of a micro-batch load together, so they share its measured start and end. A file
-    without a loader, such as one with a stray name, is quarantined whole.
+    without a loader, such as one with a stray name, is copied to the quarantine; if it is too
+    long for that, it is only named there and stays where it is.
     """
 
     def __init__(self, folder: Folder, staging: Staging, store: TenantStore):
         self.reports = TenantLog(folder / "reports", REPORTS, "json")
+        self._seen_empty = Log(folder / "empty-files", "path string")
         self._checkpoint = folder / "checkpoint"
         self._staging = staging
         self._store = store
@@ -46,31 +55,34 @@ class StagingManager:
 
     def _load(self, profiles: DataFrame, staged: DataFrame, batch: str) -> None:
         started_at = datetime.now(UTC)
+        new_files = staged.union(self._new_empty_files(batch))
         with (
-            cached(with_dataset(staged, profiles, "left")) as files,
-            cached(file_records(files, *DATASETS, keep=["path"])) as records,
+            cached(with_dataset(new_files, profiles, "left")) as files,
+            cached(line_records(self._staging.lines(files, *DATASETS), *DATASETS)) as records,
         ):
             side_by_side(
                 staged.sparkSession,
                 partial(self._store.load, records, batch, *DATASETS),
                 partial(self._store.quarantine.add, _without_loader(files), f"{batch}-files"),
             )
-            counted = with_row_counts(files, records, "path", *DATASETS)
+            measured = files.withColumn("read_whole", F.isnotnull("content"))
+            counted = with_row_counts(measured, records, "path", *DATASETS)
             self.reports.append(_timed(counted, started_at, datetime.now(UTC)), batch)
-        self._staging.clear(self.reports.read(batch))
+        self._staging.clear(self.reports.read(batch).where("outcome = 'loaded' OR read_whole"))
+
+    def _new_empty_files(self, batch: str) -> DataFrame:
+        empty = self._staging.empty_files()
+        self._seen_empty.append(empty.join(self._seen_empty.read(), "path", "left_anti"), batch)
+        return empty.join(self._seen_empty.read(batch), "path", "left_semi")
 
 
 def _without_loader(files: DataFrame) -> DataFrame:
-    came = arrival(
-        "file", received_at=from_epoch_ns(F.col("receive_ns")), source_id=F.col("upload_id")
-    )
     rejected = {
-        "source": F.col("file_name"),
         "reject_reason": F.lit("no_loader"),
         "reject_field": F.lit(""),
         "payload": F.col("content"),
     }
-    return files.where(~has_loader(*DATASETS)).withColumns(came | rejected)
+    return files.where(~has_loader(*DATASETS)).withColumns(file_arrival(F.lit(None)) | rejected)
 
 
 def _timed(files: DataFrame, started_at: datetime, ended_at: datetime) -> DataFrame:
