@@ -26,8 +26,9 @@ def k_means(
     should be a written table.
     """
     point = F.array(*features)
+    means = [F.when(F.min(x) < F.max(x), F.avg(x)).otherwise(F.min(x)) for x in features]
     summary = [
-        F.array(*map(F.avg, features)).alias("mean"),
+        F.array(*means).alias("mean"),
         F.when(F.min(point) != F.max(point), F.max(point)).alias("outermost"),
     ]
     label, centres = _slices(points, level([F.col(name) for name in features]), clusters), []

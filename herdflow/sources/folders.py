@@ -84,7 +84,7 @@ class Folder:
     def remove_subfolders(self, subfolders: DataFrame) -> None:
         """Have the executors remove subfolders, given as one column of relative paths."""
         self._require_own()
-        run_in_tasks(subfolders, partial(file_tasks.remove_folders, self.uri))
+        run_in_tasks(subfolders.toDF("path"), partial(file_tasks.remove_folders, self.uri))
 
     def _require_own(self) -> None:
         if not self.own:

@@ -46,15 +46,16 @@ def last_per(rows, *key):
     return [group[-1] for group in grouped(rows, *key).values()]
 
 
+def with_stored_keys(records, dataset):
+    if dataset == "trace":
+        return records
+    return [r | {"readable_time": floor_time(r["readable_time"], milliseconds=1)} for r in records]
+
+
 def upserted(records, dataset):
     """The table after writing the records in the order given."""
-    records = where(records, dataset=dataset, reject_reason=None)
-    if dataset == "sensor":
-        records = [
-            row | {"readable_time": floor_time(row["readable_time"], milliseconds=1)}
-            for row in records
-        ]
-    return last_per(records, *KEYS[dataset])
+    written = with_stored_keys(valid(where(records, dataset=dataset)), dataset)
+    return last_per(written, *KEYS[dataset])
 
 
 def rows_stored(records):
