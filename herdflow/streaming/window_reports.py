@@ -27,10 +27,11 @@ class FullReport:
     ever. Jobs with different folders and topics run side by side.
     """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, console: bool = False):
         self.reports = Snapshots(folder / "reports", WINDOW_REPORT)
         self.quarantine = Quarantine(folder / "quarantine")
         self._folder = folder
+        self._console = console
 
     def start(
         self,
@@ -42,7 +43,7 @@ class FullReport:
         records = message_records(messages, profiles, SENSOR)
         reports = window_metrics(valid(records), seconds=window_seconds)
         return [
-            *start_batches(reports, self._folder / "checkpoint", self.reports.write, every, "complete"),
+            *start_batches(reports, self._folder / "checkpoint", self._emit, every, "complete"),
             *_start_quarantine(records, self.quarantine, self._folder, every),
         ]
 
@@ -51,6 +52,11 @@ class FullReport:
         trigger_no = batch_number(F.col("batch")).alias("trigger_no")
         return self.reports.versions().select(trigger_no, *self.reports.schema.names)
 
+    def _emit(self, reports: DataFrame, batch: str) -> None:
+        self.reports.write(reports, batch)
+        if self._console:
+            self.reports.read().show(truncate=False)
+
 
 class ReportPublisher:
     """Publishes each window that changes to its tenant's report topic.
