@@ -9,13 +9,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from herdflow import plans
+from herdflow.folders import Folder
 from herdflow.jobs.producer import publish_files
 from herdflow.jobs.upload_endpoint import UploadEndpoint
 from herdflow.operators.reports import UnknownTenant, current_reports
 from herdflow.operators.windows import WINDOW_SECONDS
+from herdflow.operators.wrangling import Wrangling, strict_wrangling
 from herdflow.schemas import DATASETS, TABLES
 from herdflow.session import build_session
-from herdflow.sources.folders import Folder
 from herdflow.sources.keyed_json import read_profiles
 from herdflow.sources.staging import Staging
 from herdflow.sources.tables import file_stream, read_files
@@ -42,6 +43,7 @@ OPTIONS = {
     "--staging": {"required": True, "help": "folder where files wait to be loaded"},
     "--archive": {"help": "folder that loaded files are moved to"},
     "--store": {"required": True, "help": "folder of the tenants' tables"},
+    "--strict": {"action": "store_true", "help": strict_wrangling.__doc__},
     "--dataset": {"required": True, "choices": [dataset.name for dataset in DATASETS]},
     "--topics": {"required": True, "help": "the data topics: a folder, or kafka://HOST:PORT"},
     "--report-topics": {"required": True, "help": "the report topics, likewise"},
@@ -86,8 +88,8 @@ def admit_uploads(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def watch_staging(spark: SparkSession, args: Namespace) -> None:
     """Load the files that land in a staging folder."""
-    staging, store = Staging(Folder(spark, args.staging)), TenantStore(Folder(spark, args.store))
-    manager = StagingManager(Folder(spark, args.folder), staging, store)
+    staging = Staging(Folder(spark, args.staging))
+    manager = StagingManager(Folder(spark, args.folder), staging, _store(spark, args))
     finish(manager.start(_profiles(spark, args), args.every, args.archive))
 
 
@@ -106,7 +108,7 @@ def produce(spark: SparkSession, args: Namespace) -> None:
 
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Upsert the messages on data topics into their tenants' tables."""
-    consumer = TopicConsumer(Folder(spark, args.folder), TenantStore(Folder(spark, args.store)))
+    consumer = TopicConsumer(Folder(spark, args.folder), _store(spark, args))
     finish(consumer.start(_messages(spark, args), _profiles(spark, args), args.every))
 
 
@@ -138,10 +140,10 @@ _STREAM = "--profiles --folder --every --once"
 COMMANDS = {
     run: "plan --tables --output",
     admit_uploads: "--requests --profiles --staging --folder --batch --output",
-    watch_staging: f"--staging --store --archive {_STREAM}",
+    watch_staging: f"--staging --store --strict --archive {_STREAM}",
     admit_posts: f"--requests --topics {_STREAM}",
     produce: "--files --sender --profiles --topics --batch",
-    consume: f"--topics --topic --store {_STREAM}",
+    consume: f"--topics --topic --store --strict {_STREAM}",
     show_table: "--store --dataset --tenant --output",
     report_windows: f"--topics --topic --window {_STREAM}",
     publish_reports: f"--topics --topic --report-topics {_STREAM}",
@@ -188,6 +190,11 @@ def _profiles(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(TABLES["tenant_profiles"]).parquet(*args.profiles)
 
 
+def _store(spark: SparkSession, args: Namespace) -> TenantStore:
+    wrangling = strict_wrangling(_profiles(spark, args)) if args.strict else Wrangling()
+    return TenantStore(Folder(spark, args.store), wrangling)
+
+
 def _topics(spark: SparkSession, location: str) -> Topics:
     if location.startswith("kafka://"):
         return KafkaTopics(spark, location.removeprefix("kafka://"))

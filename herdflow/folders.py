@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from herdflow.session import shared_path
-from herdflow.sources import file_tasks
+from herdflow import file_tasks
+from herdflow.session import cores, shared_path
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,8 @@ class Folder:
     def remove_subfolders(self, subfolders: DataFrame) -> None:
         """Have the executors remove subfolders, given as one column of relative paths."""
         self._require_own()
-        run_in_tasks(subfolders.toDF("path"), partial(file_tasks.remove_folders, self.uri))
+        paths = subfolders.toDF("path").repartition(cores(self.spark), "path")
+        run_in_tasks(paths, partial(file_tasks.remove_folders, self.uri))
 
     def _require_own(self) -> None:
         if not self.own:

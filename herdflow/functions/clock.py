@@ -16,7 +16,7 @@ _TO_THE_SECOND = "yyyy-MM-dd'T'HH:mm:ssXXX"
 
 
 def floor_div(value: Column, divisor: Column | int) -> Column:
-    """Integer division that rounds down and stays exact beyond 2**53."""
+    """Floor division that stays exact beyond 2**53."""
     return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("long")
 
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from herdflow.folders import Folder
 from herdflow.operators import accounts, ingest_log
 from herdflow.operators.admission import is_accepted
 from herdflow.operators.receipts import read_receipts, unreadable_copies
-from herdflow.sources.folders import Folder
 from herdflow.sources.keyed_json import write_keyed_json
 from herdflow.sources.logs import Log, TenantLog
 

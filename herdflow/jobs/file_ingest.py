@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from herdflow.folders import Folder
 from herdflow.jobs.upload_endpoint import UploadEndpoint
 from herdflow.operators.accounts import per_profile, request_totals
 from herdflow.operators.wrangling import Wrangling
-from herdflow.sources.folders import Folder
 from herdflow.sources.staging import Staging
 from herdflow.sources.tenant_store import TenantStore
 from herdflow.streaming.runner import finish

@@ -9,15 +9,15 @@ from herdflow.functions.text_formats import json_payload
 from herdflow.operators.files import upload_records
 from herdflow.operators.messages import message_records
 from herdflow.operators.readings import identified
-from herdflow.schemas import SENSOR, TRACE, Dataset
+from herdflow.schemas import SENSOR, TRACE, Dataset, arrival
 from herdflow.session import cached, side_by_side
-from herdflow.sources.tenant_store import TenantStore, arrival
+from herdflow.sources.tenant_store import TenantStore
 
 
 def load_uploads(
     uploads: DataFrame, profiles: DataFrame, store: TenantStore, batch: str, *datasets: Dataset
 ) -> None:
-    """Load the uploads of the datasets' tenants, without checking limits. Bad lines are set aside."""
+    """Load the uploads of the datasets' tenants, whatever their limits. Bad lines are set aside."""
     with cached(upload_records(uploads, profiles, *datasets)) as records:
         store.load(records, batch, *datasets)
 

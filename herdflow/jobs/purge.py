@@ -6,15 +6,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from herdflow.folders import Folder, materialize
 from herdflow.session import side_by_side
-from herdflow.sources.folders import Folder, materialize
 from herdflow.sources.logs import TenantLog
 
 
 def store_by_tenant(datasets: Mapping[str, DataFrame], folder: Folder) -> dict[str, TenantLog]:
     """Write each dataset as it is to a table that keeps tenants' rows in separate folders."""
     tables = {name: TenantLog(folder / name, rows.schema) for name, rows in datasets.items()}
-    side_by_side(folder.spark, *[partial(tables[name].append, datasets[name], "0") for name in tables])
+    writes = [partial(tables[name].append, rows, "0") for name, rows in datasets.items()]
+    side_by_side(folder.spark, *writes)
     return tables
 
 
@@ -50,4 +51,5 @@ def departed_folders(table: TenantLog, profiles: DataFrame) -> DataFrame:
 
 def _sizes(tables: Mapping[str, TenantLog], name: str) -> DataFrame:
     rows = [t.read().select(F.lit(key).alias("dataset"), "tenant_id") for key, t in tables.items()]
-    return reduce(DataFrame.union, rows).groupBy("dataset", "tenant_id").agg(F.count("*").alias(name))
+    everything = reduce(DataFrame.union, rows)
+    return everything.groupBy("dataset", "tenant_id").agg(F.count("*").alias(name))

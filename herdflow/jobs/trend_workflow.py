@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from herdflow.folders import Folder
 from herdflow.operators.reports import current_reports
 from herdflow.operators.trends import consistent_reports, report_trends
 from herdflow.operators.windows import WINDOW_REPORT
-from herdflow.sources.folders import Folder
 from herdflow.sources.logs import Snapshots
 
 TRENDS = """

@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from herdflow.folders import Folder
 from herdflow.functions.aggregates import total
 from herdflow.functions.names import staged_name
 from herdflow.operators.admission import VERDICTS, admit_uploads, is_accepted, with_counters
 from herdflow.operators.skew import lookup
 from herdflow.session import side_by_side
-from herdflow.sources.folders import Folder
 from herdflow.sources.logs import Log, Snapshots, TenantLog
 from herdflow.sources.staging import Staging
 
@@ -61,7 +61,8 @@ class UploadEndpoint:
         """Receipts are logged last, so having them proves that the files were staged."""
         if not self.receipts.has(batch):
             self._staging.put(uploads.select("upload_id", "content").join(accepted, "upload_id"))
-            self.receipts.append(accepted.withColumnRenamed("file_size", "file_received_size"), batch)
+            receipts = accepted.withColumnRenamed("file_size", "file_received_size")
+            self.receipts.append(receipts, batch)
 
 
 def _closing_counters(accepted: DataFrame, opening: DataFrame) -> DataFrame:

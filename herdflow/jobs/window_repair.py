@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from herdflow.folders import Folder
 from herdflow.operators.windows import DEVICE_WINDOW, WINDOW_REPORT, is_timely, window_metrics
-from herdflow.sources.folders import Folder
 from herdflow.sources.logs import KeyedLog
 
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from herdflow.folders import materialize
 from herdflow.functions.clock import utc_hour
 from herdflow.functions.ranges import finite
 from herdflow.models.k_means import k_means
 from herdflow.operators.readings import usable
 from herdflow.operators.windows import DEVICE_WINDOW, per_device_window
 from herdflow.schemas import DEVICE
-from herdflow.sources.folders import materialize
 
 DAY_HOURS = (6, 17)
 AXES = ("acceleration_x", "acceleration_y", "acceleration_z")
@@ -41,10 +41,10 @@ def behaviour_states(readings: DataFrame) -> DataFrame:
     tag was fitted. The minutes of all animals are clustered on a logarithmic scale, and the
     clusters named from calmest to liveliest. A minute with too few readings is ``unknown``.
     """
-    complete = usable(readings).withColumns({axis: finite(axis) for axis in AXES}).dropna(subset=AXES)
+    measured = usable(readings).withColumns({axis: finite(axis) for axis in AXES})
     spreads = {f"spread_{axis[-1]}": F.stddev_pop(axis) for axis in AXES}
     minutes = per_device_window(
-        complete,
+        measured.dropna(subset=AXES),
         F.count("*").alias("readings"),
         *[spread.alias(name) for name, spread in spreads.items()],
     )

@@ -6,11 +6,11 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from herdflow.folders import materialize
 from herdflow.functions.clock import HOUR, period_start, trend_days
 from herdflow.models.matrices import cell, cells, sweep
 from herdflow.operators.readings import usable
 from herdflow.schemas import DEVICE
-from herdflow.sources.folders import materialize
 
 FORECAST_FROM = datetime(2024, 6, 1, tzinfo=UTC)
 FEWEST_TRAINING_HOURS = 6

@@ -5,9 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from herdflow.folders import materialize
 from herdflow.operators.quantiles import medians
 from herdflow.operators.skew import lookup
-from herdflow.sources.folders import materialize
 
 PREDICT_FROM = datetime(2024, 5, 1, tzinfo=UTC)
 FEWEST_FILES_PER_TYPE = 5
@@ -34,8 +34,10 @@ def predict_load_time(files: DataFrame, start: datetime = PREDICT_FROM) -> DataF
     overall = usual.where(F.col("extension") == _ANY_TYPE).select(F.max("median")).scalar()
     own = F.when(F.col("count") >= FEWEST_FILES_PER_TYPE, F.col("median"))
     predicted = F.col("file_size") / F.coalesce(own, overall, F.lit(UNTRAINED_RATE_BS))
-    return (
-        lookup(files.where(~is_past), usual, ["extension"], ["file_name"], "left")
-        .select("file_name", "file_size", F.col("load_s").alias("actual_s"), predicted.alias("predicted_s"))
-        .withColumn("slower_than_expected", F.col("actual_s") > SLOW_FACTOR * F.col("predicted_s"))
+    return lookup(files.where(~is_past), usual, ["extension"], ["file_name"], "left").select(
+        "file_name",
+        "file_size",
+        F.col("load_s").alias("actual_s"),
+        predicted.alias("predicted_s"),
+        (F.col("load_s") > SLOW_FACTOR * predicted).alias("slower_than_expected"),
     )

@@ -28,7 +28,8 @@ def sweep(matrices: DataFrame, size: int, pivots: int) -> DataFrame:
     matrices = matrices.withColumn("determinant", F.lit(1.0))
     for k in range(pivots):
         swept = {cell(i, j): F.expr(_swept(i, j, k)) for i, j in cells(size)}
-        matrices = matrices.withColumns({**swept, "determinant": F.expr(f"determinant * {cell(k, k)}")})
+        determinant = F.col("determinant") * F.col(cell(k, k))
+        matrices = matrices.withColumns({**swept, "determinant": determinant})
     return matrices
 
 

@@ -8,6 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from herdflow.folders import materialize
 from herdflow.functions.clock import trend_days
 from herdflow.functions.ranges import out_of_range
 from herdflow.operators.activity import daily_steps, steps
@@ -15,7 +16,6 @@ from herdflow.operators.skew import with_rank, with_sum_before
 from herdflow.operators.trends import BATTERY_CUT_OFF_MV
 from herdflow.schemas import DEVICE
 from herdflow.session import side_by_side
-from herdflow.sources.folders import materialize
 
 FOLDS = 5
 FEWEST_PER_CLASS = 2
@@ -39,10 +39,11 @@ def failure_features(readings: DataFrame) -> DataFrame:
     """Per device: how near its battery is to the cut-off, its drain, and its share of faults."""
     battery = F.when(~out_of_range(), F.col("battery").cast("double"))
     day = F.when(battery.isNotNull(), trend_days("readable_time"))
-    used_up = 1 - (F.max_by(battery, F.struct(day, battery)) - BATTERY_CUT_OFF_MV) / AMPLE_RESERVE_MV
+    reserve = F.max_by(battery, F.struct(day, battery)) - BATTERY_CUT_OFF_MV
     drain = F.when(F.max(day) - F.min(day) >= 1, -F.regr_slope(battery, day))
-    return _by_device(readings).agg(
-        _clamped(used_up, 0, 2).alias("reserve_used"),
+    devices = readings.where(F.isnotnull("dev_id")).groupBy(DEVICE)
+    return devices.agg(
+        _clamped(1 - reserve / AMPLE_RESERVE_MV, 0, 2).alias("reserve_used"),
         _clamped(drain, 0, STEEPEST_DRAIN_MV_PER_DAY).alias("drain"),
         F.avg(out_of_range().cast("int")).alias("fault_share"),
     )
@@ -124,10 +125,6 @@ def with_watch_rank(scores: DataFrame) -> DataFrame:
     return ranked.select(*scores.columns, F.col("rank").cast("int").alias("watch_rank"))
 
 
-def _by_device(readings: DataFrame):
-    return readings.where(F.isnotnull("dev_id")).groupBy(DEVICE)
-
-
 def _clamped(value: Column, low: float, high: float) -> Column:
     """The value within bounds. An unknown value becomes ``low``."""
     return F.least(F.greatest(value, F.lit(float(low))), F.lit(float(high)))

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from herdflow.folders import materialize
 from herdflow.functions.clock import trend_days
 from herdflow.models.robust_line_tasks import HUBER_MV, SETTLED_MV, fit_shard
 from herdflow.operators.readings import identified
 from herdflow.operators.skew import lookup, spread
 from herdflow.operators.trends import spans_enough
 from herdflow.schemas import DEVICE
-from herdflow.sources.folders import materialize
 
 SHARD_ROWS = 250_000
 
@@ -34,17 +34,14 @@ def robust_battery_lines(readings: DataFrame, shard_rows: int = SHARD_ROWS) -> D
         spans_enough("readable_time").alias("enough"),
     )
     devices = materialize(spans, "devices")
-    crowded = devices.where("shards > 1")
-    sharded = lookup(rows, crowded, DEVICE, ["reading_id"], "left").select(
-        *DEVICE, F.pmod(F.xxhash64("reading_id"), "shards").alias("shard"), "day", "battery"
-    )
-    shard = [*DEVICE, "shard"]
-    fits = spread(sharded, *shard).groupBy(shard).applyInArrow(fit_shard, _LINE)
-    lines = fits.join(devices.where("enough"), DEVICE)
-    if crowded.where("enough").isEmpty():
-        return lines.select(fits.columns)
+    if devices.where("shards > 1").isEmpty():
+        lines = _shard_lines(rows.withColumn("shard", F.lit(0)))
+        return lines.join(devices.where("enough"), DEVICE, "left_semi")
 
-    lines = materialize(lines, "shard-lines")
+    crowded = materialize(devices.where("shards > 1"), "crowded-devices")
+    counted = lookup(rows, crowded, DEVICE, ["reading_id"], "left")
+    fits = _shard_lines(counted.withColumn("shard", F.pmod(F.xxhash64("reading_id"), "shards")))
+    lines = materialize(fits.join(devices.where("enough"), DEVICE), "shard-lines")
     starts = (
         lines.where("shards > 1")
         .groupBy(*DEVICE, "middle_day", "span_days")
@@ -54,6 +51,12 @@ def robust_battery_lines(readings: DataFrame, shard_rows: int = SHARD_ROWS) -> D
     return lines.where("shards = 1").select(fits.columns).union(refined.select(fits.columns))
 
 
+def _shard_lines(rows: DataFrame) -> DataFrame:
+    shard = [*DEVICE, "shard"]
+    points = spread(rows.select(*shard, "day", "battery"), *shard)
+    return points.groupBy(shard).applyInArrow(fit_shard, _LINE)
+
+
 def _refined(rows: DataFrame, lines: DataFrame) -> DataFrame:
     """Take reweighting steps, each one aggregate, until none moves a line by ``SETTLED_MV``."""
     day = F.col("day") - F.col("middle_day")

@@ -18,15 +18,15 @@ def fit_shard(shard: pa.Table) -> pa.Table:
     """Fit ``battery`` on ``day`` by iteratively reweighted least squares."""
     day, battery = shard["day"].to_numpy(), shard["battery"].to_numpy().astype(float)
     slope, intercept = 0.0, float(np.median(battery))
-    first_day, last_day = day.min(), day.max()
+    span = np.ptp(day)
     while True:
         residual = battery - intercept - slope * day
         weight = HUBER_MV / np.maximum(np.abs(residual), HUBER_MV)
         centre = (weight * day).sum() / weight.sum()
         lever = weight * (day - centre)
         lift = (weight * residual).sum() / weight.sum()
-        tilt = (lever * residual).sum() / (lever * (day - centre)).sum() if first_day < last_day else 0.0
-        if abs(lift) + abs(tilt) * (last_day - first_day) <= SETTLED_MV:
+        tilt = (lever * residual).sum() / (lever * (day - centre)).sum() if span else 0.0
+        if abs(lift) + abs(tilt) * span <= SETTLED_MV:
             break
         slope, intercept = slope + tilt, intercept + lift - tilt * centre
     pull = weight * residual

@@ -32,7 +32,7 @@ def steps(readings: DataFrame) -> DataFrame:
     micros = F.unix_micros("readable_time")
     own = floor_div(micros, STRETCH)
     stretches = F.explode(F.sequence(own, floor_div(micros + LONGEST_STEP, STRETCH)))
-    ordered = Window.partitionBy(*DEVICE, "stretch").orderBy("readable_time")
+    ordered = Window.partitionBy("stretch", *DEVICE).orderBy("readable_time")
     change = F.abs(F.col("acceleration") - F.lag("acceleration").over(ordered))
     paired = distinct.withColumn("stretch", stretches).withColumns(
         {

@@ -26,7 +26,7 @@ LONGEST_PAUSE = MINUTE
 
 
 def with_latency(readings: DataFrame, clock: Column | str = "arrived_at") -> DataFrame:
-    """The readings that have a ``latency_ns``: the exact nanoseconds from ``time_ns`` to a clock."""
+    """The readings that have a ``latency_ns``: exact nanoseconds from ``time_ns`` to a clock."""
     timed = readings.withColumn("latency_ns", F.try_subtract(epoch_ns(clock), "time_ns"))
     return timed.where(F.isnotnull("latency_ns"))
 

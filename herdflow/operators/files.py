@@ -16,9 +16,8 @@ from herdflow.functions.names import extension
 from herdflow.functions.text_formats import split_lines
 from herdflow.operators.records import decode_lines, with_layout
 from herdflow.operators.skew import lookup, spread
-from herdflow.schemas import Dataset
+from herdflow.schemas import Dataset, arrival
 from herdflow.session import leaves_cores_idle
-from herdflow.sources.tenant_store import arrival
 
 LINES_PER_BLOCK = 1_000
 LONG_FILE_BYTES = 16 << 20

@@ -1,6 +1,6 @@
 """Long-term summaries of readings and of stored window reports."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdflow.functions.aggregates import total
@@ -61,9 +61,11 @@ def standardize(readings: DataFrame) -> DataFrame:
     )
     device, n = Window.partitionBy(DEVICE), F.col("n")
     count = F.sum(n).over(device)
-    centres = {f"{m}_centre": F.sum(n * F.col(f"{m}_mean")).over(device) / count for m in VALID_RANGES}
+    centres = {
+        f"{m}_centre": F.sum(n * F.col(f"{m}_mean")).over(device) / count for m in VALID_RANGES
+    }
 
-    def scale(m: str):
+    def scale(m: str) -> Column:
         squares = F.sum(n * F.expr(f"{m}_variance + pow({m}_mean - {m}_centre, 2)")).over(device)
         varies = F.min(f"{m}_min").over(device) < F.max(f"{m}_max").over(device)
         return F.when(varies, F.sqrt(squares / (count - 1))).alias(f"{m}_scale")

@@ -16,5 +16,6 @@ def last_per_key(
     """
     others = [name for name in rows.columns if name not in key]
     last = F.max_by(F.struct(*others), F.struct(*order)).alias("_last")
-    grouped = rows.groupBy(*key).agg(last, *totals)
+    # Spark sorts for this aggregate, and sorts fastest when the finest part of the key leads.
+    grouped = rows.groupBy(*reversed(key)).agg(last, *totals)
     return grouped.select(*key, "_last.*", *grouped.columns[len(key) + 1 :])

@@ -8,8 +8,7 @@ from herdflow.functions.names import DATA_TOPIC, topic_name
 from herdflow.functions.text_formats import json_payload
 from herdflow.operators.records import decode_json
 from herdflow.operators.skew import lookup, spread
-from herdflow.schemas import SENSOR, Dataset
-from herdflow.sources.tenant_store import arrival
+from herdflow.schemas import SENSOR, Dataset, arrival
 
 
 def route(messages: DataFrame, profiles: DataFrame, *datasets: Dataset, how="inner") -> DataFrame:
@@ -53,7 +52,8 @@ def message_records(
 def post_records(posts: DataFrame, profiles: DataFrame, dataset: Dataset) -> DataFrame:
     """One record per post of the dataset's tenants, whether or not the post would be admitted."""
     tenants = profiles.where(F.col("dataset") == dataset.name).select("tenant_id", "dataset")
-    return decode_json(lookup(spread(posts, "post_id"), tenants, ["tenant_id"], ["post_id"]), dataset)
+    theirs = lookup(spread(posts, "post_id"), tenants, ["tenant_id"], ["post_id"])
+    return decode_json(theirs, dataset)
 
 
 def topic_positions(messages: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ linear, so each stretch of a tenant's time is reduced on its own and only the st
 are chained. No task sees all writes of a tenant.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from herdflow.functions.aggregates import total
@@ -22,17 +22,20 @@ STATUS = """
     last_received_at timestamp, last_ended_at timestamp, last_size_bytes bigint,
     last_rate_bs double, smoothed_gap_s double"""
 
-_STRETCH = ["tenant_id", "stretch"]
+_COUNTS = ["received_messages", "ingested_messages", "ingested_bytes"]
+_STRETCH = ["stretch", "tenant_id"]
 _WRITE_ORDER = ["started_at", "write_id"]
 
 
 def smoothed_gaps(writes: DataFrame) -> DataFrame:
     """The idle gap before every finished write, and the smoothed gap after it."""
-    placed = _in_stretches(writes)
-    stretches = _chained(_summaries(placed)).select(*_STRETCH, "first_gap_s", "opening")
-    is_first = F.col("place") == 1
-    gap = F.when(is_first, F.col("first_gap_s")).otherwise(F.col("gap_s"))
-    added = (gap + F.when(is_first, F.col("opening")).otherwise(0.0)) / 2
+    placed = _in_stretches(writes.where(F.isnotnull("ended_at")))
+    ends = _accumulate(_bridged(_summaries(placed)), _timeline())
+    stretches = ends.select(
+        *_STRETCH, "first_gap_s", F.lag("smoothed_gap_s", 1, 0.0).over(_timeline()).alias("opening")
+    )
+    gap = F.coalesce("gap_s", "first_gap_s")
+    added = (gap + F.when(F.isnull("gap_s"), F.col("opening")).otherwise(0.0)) / 2
     terms = placed.join(stretches, _STRETCH).withColumns(
         {"gap_s": gap, "smoothed_gap_s": added, "weight": F.lit(0.5)}
     )
@@ -42,44 +45,25 @@ def smoothed_gaps(writes: DataFrame) -> DataFrame:
 
 def ingest_totals(writes: DataFrame) -> DataFrame:
     """Each tenant's counts and bytes, and the times, size and rate of its last finished write."""
-    finished = F.isnotnull("ended_at")
-    last = F.struct(
-        F.col("received_at").alias("last_received_at"),
-        F.col("ended_at").alias("last_ended_at"),
-        F.col("size_bytes").alias("last_size_bytes"),
-        per_second("size_bytes").alias("last_rate_bs"),
-    )
-    totals = writes.groupBy("tenant_id").agg(
-        F.count("*").alias("received_messages"),
-        F.count("ended_at").alias("ingested_messages"),
-        total(F.when(finished, F.col("size_bytes"))).alias("ingested_bytes"),
-        F.max_by(last, F.when(finished, F.struct(*_WRITE_ORDER))).alias("last"),
-    )
-    return totals.select("*", "last.*").drop("last")
+    return writes.groupBy("tenant_id").agg(*_totals()).select("tenant_id", *_COUNTS, "last.*")
 
 
 def advance_status(status: DataFrame, writes: DataFrame) -> DataFrame:
     """The tenants' ``STATUS`` after further distinct writes, all later than those it covers."""
-    counts = ["received_messages", "ingested_messages", "ingested_bytes"]
+    # A status sums up its past as a stretch does. Without a start, it sorts before all stretches.
+    stretches = _bridged(_summaries(_in_stretches(writes)).unionByName(status, True))
+    halvings = _sum_after(F.col("ingested_messages"), _timeline())
     last = F.struct(*[name for name in status.columns if name.startswith("last_")])
-    earlier = status.drop("smoothed_gap_s").withColumn("newer", F.lit(False))
-    totals = (
-        earlier.unionByName(ingest_totals(writes).withColumn("newer", F.lit(True)))
+    return (
+        stretches.withColumn("share", F.col("smoothed_gap_s") * F.pow(0.5, halvings))
         .groupBy("tenant_id")
         .agg(
-            *[F.sum(name).alias(name) for name in counts],
-            F.max_by(last, F.when(F.isnotnull("last_ended_at"), F.col("newer"))).alias("last"),
+            *[F.sum(name).alias(name) for name in _COUNTS],
+            F.max_by(last, F.when(F.isnotnull("last_ended_at"), F.struct("stretch"))).alias("last"),
+            F.sum("share").alias("smoothed_gap_s"),
         )
+        .select("tenant_id", *_COUNTS, "last.*", "smoothed_gap_s")
     )
-    # Without a stretch of its own, the past sorts before all the new stretches.
-    past = status.select(
-        "tenant_id", F.col("ingested_messages").alias("writes"), "last_ended_at", "smoothed_gap_s"
-    )
-    stretches = _chained(_summaries(_in_stretches(writes)).unionByName(past, True))
-    smoothed = stretches.groupBy("tenant_id").agg(
-        F.max_by("smoothed_gap_s", F.struct("stretch")).alias("smoothed_gap_s")
-    )
-    return totals.select("tenant_id", *counts, "last.*").join(smoothed, "tenant_id")
 
 
 def minute_rates(writes: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -102,40 +86,64 @@ def minute_rates(writes: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def _timeline() -> WindowSpec:
+    return Window.partitionBy("tenant_id").orderBy("stretch")
+
+
+def _totals() -> list[Column]:
+    finished = F.isnotnull("ended_at")
+    last = F.struct(
+        F.col("received_at").alias("last_received_at"),
+        F.col("ended_at").alias("last_ended_at"),
+        F.col("size_bytes").alias("last_size_bytes"),
+        per_second("size_bytes").alias("last_rate_bs"),
+    )
+    return [
+        F.count("*").alias("received_messages"),
+        F.count("ended_at").alias("ingested_messages"),
+        total(F.when(finished, F.col("size_bytes"))).alias("ingested_bytes"),
+        F.max_by(last, F.when(finished, F.struct(*_WRITE_ORDER))).alias("last"),
+    ]
+
+
 def _in_stretches(writes: DataFrame) -> DataFrame:
-    """The finished writes with their ``place`` and their gap within their stretch."""
-    stretch = Window.partitionBy(_STRETCH)
-    ordered = stretch.orderBy(_WRITE_ORDER)
-    finished = writes.where(F.isnotnull("ended_at"))
-    return finished.withColumn("stretch", period_start("started_at", STRETCH)).withColumns(
-        {
-            "place": F.row_number().over(ordered),
-            "writes": F.count("*").over(stretch),
-            "gap_s": seconds_between(F.lag("ended_at").over(ordered), "received_at"),
-        }
+    """Add each write's gap within its stretch, and the number of finished writes after it there."""
+    ordered = Window.partitionBy(_STRETCH).orderBy(_WRITE_ORDER)
+    finished = F.isnotnull("ended_at")
+    gap = seconds_between(_previous("ended_at", ordered), "received_at")
+    return writes.withColumn("stretch", period_start("started_at", STRETCH)).withColumns(
+        {"gap_s": F.when(finished, gap), "later": _sum_after(finished.cast("int"), ordered)}
     )
 
 
 def _summaries(placed: DataFrame) -> DataFrame:
-    """Per stretch, the smoothed gap that it would end with if it opened with 0 and no gap."""
-    halvings = F.col("writes") - F.col("place") + 1
-    return placed.groupBy(_STRETCH).agg(
-        F.count("*").alias("writes"),
-        F.min_by("received_at", "place").alias("first_received_at"),
-        F.max_by("ended_at", "place").alias("last_ended_at"),
-        total(F.col("gap_s") * F.pow(0.5, halvings)).alias("smoothed_gap_s"),
+    """Per stretch, the ``STATUS`` as if there had been no write before it."""
+    if_finished = F.when(F.isnotnull("ended_at"), F.col("later"))
+    summaries = placed.groupBy(_STRETCH).agg(
+        *_totals(),
+        F.max_by("received_at", if_finished).alias("first_received_at"),
+        total(F.col("gap_s") / 2 * F.pow(0.5, "later")).alias("smoothed_gap_s"),
     )
+    return summaries.select("*", "last.*").drop("last")
+
+
+def _bridged(summaries: DataFrame) -> DataFrame:
+    """Count the gap before each stretch's first write, and add the ``weight`` left to its past."""
+    since_last = seconds_between(_previous("last_ended_at", _timeline()), "first_received_at")
+    return (
+        summaries.withColumn("first_gap_s", F.coalesce(since_last, F.lit(0.0)))
+        .withColumn("weight", F.pow(0.5, "ingested_messages"))
+        .withColumn("smoothed_gap_s", F.expr("smoothed_gap_s + first_gap_s * weight"))
+    )
+
+
+def _previous(name: str, ordered: WindowSpec) -> Column:
+    return F.last(name, ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def _chained(summaries: DataFrame) -> DataFrame:
-    """Per stretch, the gap before it, and the true smoothed gap at its opening and its end."""
-    timeline = Window.partitionBy("tenant_id").orderBy("stretch")
-    since_last = seconds_between(F.lag("last_ended_at").over(timeline), "first_received_at")
-    terms = summaries.withColumns(
-        {"first_gap_s": F.coalesce(since_last, F.lit(0.0)), "weight": F.pow(0.5, "writes")}
-    ).withColumn("smoothed_gap_s", F.expr("smoothed_gap_s + first_gap_s * weight"))
-    opening = F.lag("smoothed_gap_s", 1, 0.0).over(timeline)
-    return _accumulate(terms, timeline).withColumn("opening", opening)
+def _sum_after(value: Column, ordered: WindowSpec) -> Column:
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.sum(value).over(whole) - F.sum(value).over(ordered)
 
 
 def _accumulate(terms: DataFrame, ordered: WindowSpec) -> DataFrame:

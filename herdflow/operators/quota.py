@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from herdflow.folders import materialize
 from herdflow.operators import quota_tasks
 from herdflow.operators.skew import in_segments
-from herdflow.sources.folders import materialize
+from herdflow.session import cores
 
-SEGMENT_ROWS = 500_000
+SEGMENT_ROWS = 250_000
 
 _SEGMENT = ["tenant_id", "segment"]
 
@@ -33,8 +34,9 @@ def charge(
     """
     segments = -(-requests.count() // segment_rows)
     if segments <= 1:
-        by_tenant = requests.groupBy("tenant_id").cogroup(allowances.groupBy("tenant_id"))
-        return by_tenant.applyInArrow(quota_tasks.decide, requests.schema)
+        # So few requests need no cutting: whole tenants are dealt out to the cores.
+        dealt = {"segment": F.pmod(F.hash("tenant_id"), cores(requests.sparkSession))}
+        return _decided(requests.withColumns(dealt), allowances.withColumns(dealt))
 
     cut = in_segments(requests, ["tenant_id", "at", "request_id"], segments)
     undecided = cut.where(F.isnull("verdict"))
@@ -47,8 +49,12 @@ def charge(
     guesses = materialize(guesses, "openings")
     whole = guesses.where(~F.col("split")).drop("split")
     openings = _settled(undecided, guesses.where("split")).select(whole.columns).union(whole)
-    by_segment = cut.groupBy(_SEGMENT).cogroup(openings.groupBy(_SEGMENT))
-    return by_segment.applyInArrow(quota_tasks.decide, cut.schema).drop("segment")
+    return _decided(cut, openings)
+
+
+def _decided(requests: DataFrame, openings: DataFrame) -> DataFrame:
+    by_segment = requests.groupBy("segment").cogroup(openings.groupBy("segment"))
+    return by_segment.applyInArrow(quota_tasks.decide, requests.schema).drop("segment")
 
 
 def _settled(requests: DataFrame, guesses: DataFrame) -> DataFrame:

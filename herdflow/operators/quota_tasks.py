@@ -27,18 +27,20 @@ LEDGER = pa.schema(
 )
 
 
-def decide(requests: pa.Table, opening: pa.Table) -> pa.Table:
-    """Sort one segment's requests and fill in the verdicts that are still open."""
-    if not opening.num_rows or not requests.num_rows:
+def decide(requests: pa.Table, openings: pa.Table) -> pa.Table:
+    """Sort one segment's requests by tenant and arrival, and fill in the open verdicts."""
+    if not requests.num_rows:
         return requests
-    room, slots, held = (opening[name][0].as_py() for name in ("room", "slots", "held"))
-    heapq.heapify(held)
-    requests = requests.sort_by([("at", "ascending"), ("request_id", "ascending")])
-    verdicts = requests["verdict"].to_pylist()
-    columns = (requests[name].to_pylist() for name in ("at", "size_bytes", "release"))
-    for row, (at, size, release) in enumerate(zip(*columns)):
+    requests = requests.sort_by([(name, "ascending") for name in ("tenant_id", "at", "request_id")])
+    opening_of = {opening["tenant_id"]: opening for opening in openings.to_pylist()}
+    verdicts, current = requests["verdict"].to_pylist(), None
+    columns = (requests[name].to_pylist() for name in ("tenant_id", "at", "size_bytes", "release"))
+    for row, (tenant, at, size, release) in enumerate(zip(*columns)):
         if verdicts[row]:
             continue
+        if tenant != current:
+            current, opening = tenant, opening_of[tenant]
+            room, slots, held = opening["room"], opening["slots"], sorted(opening["held"])
         while held and held[0] <= at:
             heapq.heappop(held)
         if slots is not None and len(held) >= slots:
@@ -57,7 +59,7 @@ def decide(requests: pa.Table, opening: pa.Table) -> pa.Table:
 
 
 def tally(requests: pa.Table, opening: pa.Table) -> pa.Table:
-    """The ledger row of one segment."""
+    """The ledger row of one tenant in one segment."""
     entry = opening.to_pylist()[0]
     decided = decide(requests, opening)
     verdicts = decided["verdict"].to_pylist()

@@ -1,7 +1,6 @@
 """Choosing and checking typed sensor readings."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from herdflow.functions.ranges import failed_measures, in_range, out_of_range
 

@@ -73,7 +73,8 @@ def check_schema(routed: DataFrame, dataset: Dataset) -> DataFrame:
 
 def schema_versions(messages: DataFrame) -> DataFrame:
     """Every set of field names that each tenant has sent, against the one it sends most."""
-    sent = messages.withColumn("tenant_id", topic_tenant(DATA_TOPIC)).where(F.isnotnull("tenant_id"))
+    tenant = topic_tenant(DATA_TOPIC)
+    sent = messages.withColumn("tenant_id", tenant).where(tenant.isNotNull())
     schemas = (
         with_json_names(spread(sent, "msg_id"))
         .where(F.isnotnull("names"))

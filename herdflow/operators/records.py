@@ -27,7 +27,7 @@ def once(columns: dict[str, Column]) -> Column:
 
 
 def with_json_object(rows: DataFrame, text: Column, names: Sequence[str] = ()) -> DataFrame:
-    """Add ``text`` as ``json``, and its named ``members``, which is null unless it is one object."""
+    """Add ``text`` as ``json``, and its named ``members``, null unless it is one object."""
     json = F.col("json")
     parsed = rows.withColumn("json", text).withColumn("members", parse_sealed(json, names))
     return parsed.withColumn("members", unseal(json, F.col("members")))

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from herdflow.folders import materialize
 from herdflow.session import cores, fits_broadcast, leaves_cores_idle
-from herdflow.sources.folders import materialize
 
 SALTS = 64
 
@@ -52,8 +52,8 @@ def _before(rows, keys, order, bucket, aggregate, value) -> tuple[DataFrame, Col
     carried = bucketed.groupBy(*keys, "_bucket").agg(
         aggregate(aggregate(value)).over(earlier_buckets).alias("_carried")
     )
-    earlier_rows = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(*earlier)
-    return bucketed.join(carried, [*keys, "_bucket"]), aggregate(value).over(earlier_rows)
+    earlier_rows = Window.partitionBy("_bucket", *keys).orderBy(*order).rowsBetween(*earlier)
+    return bucketed.join(carried, ["_bucket", *keys]), aggregate(value).over(earlier_rows)
 
 
 def with_max_before(

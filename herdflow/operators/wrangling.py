@@ -50,3 +50,12 @@ def keep_in_range(readings: DataFrame) -> DataFrame:
 def keep_timed_calls(calls: DataFrame) -> DataFrame:
     """A wrangler for trace tenants that want only calls whose duration is a number, 0 or more."""
     return calls.where(parse_number(F.col("duration")) >= 0)
+
+
+def strict_wrangling(profiles: DataFrame) -> Wrangling:
+    """Store no faulty readings for tenants that feed a model, and no untimed calls for any."""
+    choice = F.when(F.col("dataset") == "trace", "timed").when(F.col("ml_enabled"), "in_range")
+    return Wrangling(
+        {"in_range": keep_in_range, "timed": keep_timed_calls},
+        profiles.select("tenant_id", choice.alias("wrangler")),
+    )

@@ -3,10 +3,8 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from herdflow.operators.wrangling import Wrangling, keep_in_range, keep_timed_calls
-from herdflow.sources.folders import Folder
+from herdflow.folders import Folder
 from herdflow.sources.replay import Replay
 from herdflow.sources.tables import read_table
 from herdflow.streaming.live_tables import LiveTable
@@ -31,24 +29,13 @@ def caught_up(table: LiveTable) -> DataFrame:
     return table.read()
 
 
-def replay(
-    rows: DataFrame, arrival: str, start: Callable[[DataFrame], Queries], deliveries: int = 2
-) -> None:
+def replay(rows: DataFrame, arrival: str, start: Callable[[DataFrame], Queries]) -> None:
     """Stream stored rows to a job in order. It stops after each delivery, and is started again."""
-    source = Replay(rows, arrival, Folder.fresh(rows.sparkSession, "replay"), deliveries)
+    source = Replay(rows, arrival, Folder.fresh(rows.sparkSession, "replay"))
     for _ in source.deliveries():
         finish(start(source.stream))
 
 
-def strict_wrangling(profiles: DataFrame) -> Wrangling:
-    """Keep faulty readings from tenants that feed a model, and untimed calls from all traces."""
-    choice = F.when(F.col("dataset") == "trace", "timed").when(F.col("ml_enabled"), "in_range")
-    return Wrangling(
-        {"in_range": keep_in_range, "timed": keep_timed_calls},
-        profiles.select("tenant_id", choice.alias("wrangler")),
-    )
-
-
 def utc(column: str) -> str:
     """SQL that replaces an instant by its UTC wall-clock time."""
     return f"make_timestamp(epoch_us({column})) AS {column}"

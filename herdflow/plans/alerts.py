@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from herdflow.folders import Folder
 from herdflow.operators.messages import sensor_readings
 from herdflow.plans._shared import READINGS_SQL, caught_up, profiles, readings, replay
 from herdflow.schemas import DEVICE, WINDOW_MEASURES
-from herdflow.sources.folders import Folder
 from herdflow.sources.tables import stream_table
 from herdflow.sources.topics import FolderTopics
 from herdflow.streaming import live_tables

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from herdflow.folders import Folder
 from herdflow.functions.clock import from_epoch_ns
 from herdflow.functions.names import extension, staged_name
 from herdflow.jobs.file_ingest import FileIngest
@@ -10,9 +11,9 @@ from herdflow.jobs.loaders import load_uploads
 from herdflow.jobs.producer import publish_files, published_lines
 from herdflow.jobs.upload_endpoint import UploadEndpoint
 from herdflow.operators.files import as_files, upload_records, with_dataset, with_row_counts
-from herdflow.plans._shared import profiles, strict_wrangling
+from herdflow.operators.wrangling import strict_wrangling
+from herdflow.plans._shared import profiles
 from herdflow.schemas import DATASETS, SENSOR, TRACE, Dataset
-from herdflow.sources.folders import Folder
 from herdflow.sources.staging import Staging
 from herdflow.sources.tables import read_table
 from herdflow.sources.tenant_store import TenantStore
@@ -24,7 +25,7 @@ _FILE_REPORT = ["outcome", "file_size", "rows_total", "rows_ingested", "rows_fai
 
 
 def stamp_arrival(spark: SparkSession, tables: str) -> DataFrame:
-    """Note each upload's receive time, extension and size, and the name it would be staged under."""
+    """Note each upload's receive time, extension and size, and its name for staging."""
     return as_files(read_table(spark, tables, "uploads")).select(
         "upload_id",
         "tenant_id",

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from herdflow.folders import Folder
 from herdflow.jobs.trend_workflow import TrendWorkflow
 from herdflow.operators import history, trends
 from herdflow.operators.reports import current_reports
 from herdflow.plans._shared import READINGS_SQL, profiles, readings, report_messages
-from herdflow.sources.folders import Folder
 
 
 def history_rollups(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from herdflow.folders import Folder
 from herdflow.models import anomaly, behaviour, forecast, load_time, risk, robust_line
 from herdflow.operators.activity import steps
 from herdflow.operators.ingest_log import timed_files
 from herdflow.plans._shared import readings
-from herdflow.sources.folders import Folder
 from herdflow.sources.logs import Log
 from herdflow.sources.tables import read_table
 

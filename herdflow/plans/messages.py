@@ -3,20 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from herdflow.folders import Folder
 from herdflow.functions.names import DATA_TOPIC, topic_name
 from herdflow.jobs.producer import publish_readings
 from herdflow.operators.admission import admit_posts, is_accepted
 from herdflow.operators.messages import message_records, post_records, route, topic_positions
-from herdflow.plans._shared import (
-    READINGS_SQL,
-    caught_up,
-    profiles,
-    readings,
-    replay,
-    strict_wrangling,
-)
+from herdflow.operators.wrangling import strict_wrangling
+from herdflow.plans._shared import READINGS_SQL, caught_up, profiles, readings, replay
 from herdflow.schemas import DATASETS, SENSOR, TRACE, Dataset
-from herdflow.sources.folders import Folder
 from herdflow.sources.logs import TenantLog
 from herdflow.sources.tables import read_table, stream_table
 from herdflow.sources.tenant_store import TenantStore

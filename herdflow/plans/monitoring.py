@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from herdflow.folders import Folder
 from herdflow.functions.names import staged_name_parts
 from herdflow.jobs import bookkeeping
 from herdflow.operators import ingest_log, monitor
 from herdflow.operators.receipts import read_receipts
 from herdflow.plans._shared import LOADS_SQL, STAGED_NAME_SQL, caught_up, profiles, replay, utc
-from herdflow.sources.folders import Folder
 from herdflow.sources.tables import read_table, stream_table
 from herdflow.streaming.monitors import RateAlerts, TenantMonitor
 

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from herdflow.folders import Folder
 from herdflow.operators import delivery, record_quality
 from herdflow.operators import readings as checks
 from herdflow.operators.files import upload_records
 from herdflow.operators.messages import message_records
 from herdflow.plans._shared import READINGS_SQL, profiles, readings, utc
 from herdflow.schemas import DATASETS, DEVICE, SENSOR
-from herdflow.sources.folders import Folder
 from herdflow.sources.tables import read_table, stream_table
 from herdflow.sources.topics import FolderTopics
 from herdflow.streaming.runner import finish
@@ -59,7 +59,7 @@ def reject_root_causes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def schema_drift(spark: SparkSession, tables: str) -> DataFrame:
-    """Check each sensor message against the schema; pass it on, or tell its tenant what is wrong."""
+    """Check each sensor message against the schema; pass it on, or tell its tenant why not."""
     folder = Folder.fresh(spark, "schema-guard")
     guard = SchemaGuard(folder, FolderTopics(folder / "passed"), FolderTopics(folder / "errors"))
     finish(guard.start(stream_table(spark, tables, "topic_messages"), profiles(spark, tables)))
@@ -67,7 +67,7 @@ def schema_drift(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def schema_versions(spark: SparkSession, tables: str) -> DataFrame:
-    """List the message schemas that each tenant has used, and how they differ from its usual one."""
+    """List the message schemas each tenant has used, and how they differ from its usual one."""
     return record_quality.schema_versions(read_table(spark, tables, "topic_messages"))
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from herdflow.folders import Folder
 from herdflow.jobs import bookkeeping
 from herdflow.operators import accounts, admission, ingest_log
 from herdflow.plans._shared import LOADS_SQL, profiles
-from herdflow.sources.folders import Folder
 from herdflow.sources.tables import read_table
 
 
@@ -109,7 +109,8 @@ DATASET_METADATA_SQL = f"""{LOADS_SQL},
         SELECT tenant_id, extension AS source, ended_at, file_size AS size_bytes,
             rows_total AS sent, rows_ingested AS taken FROM files
         UNION ALL
-        SELECT tenant_id, 'stream', ended_at, size_bytes, 1, (ended_at IS NOT NULL)::INT FROM writes)
+        SELECT tenant_id, 'stream', ended_at, size_bytes, 1, (ended_at IS NOT NULL)::INT
+        FROM writes)
     SELECT tenant_id, source, dataset, count(*) AS loads, count(*) - count(ended_at) AS unfinished,
         min(ended_at) AS first_ingest_at, max(ended_at) AS last_ingest_at,
         coalesce(sum(size_bytes) FILTER (ended_at IS NOT NULL), 0)::BIGINT AS total_bytes,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from herdflow.folders import Folder
 from herdflow.jobs.window_repair import WindowTable
 from herdflow.operators import reports, windows
 from herdflow.plans._shared import (
@@ -14,7 +15,6 @@ from herdflow.plans._shared import (
     report_messages,
 )
 from herdflow.schemas import DEVICE, WINDOW_MEASURES, WINDOW_METRICS
-from herdflow.sources.folders import Folder
 from herdflow.sources.replay import Replay
 from herdflow.sources.tables import read_table, stream_table
 from herdflow.sources.topics import FolderTopics, last_messages
@@ -96,7 +96,8 @@ def fleet_window_stats(spark: SparkSession, tables: str) -> DataFrame:
 
 FLEET_WINDOW_STATS_SQL = f"""{READINGS_SQL}
     SELECT tenant_id, minute_start AS window_start, count(*) AS readings,
-        count(DISTINCT dev_id) AS devices, avg(temperature) AS temperature, avg(humidity) AS humidity
+        count(DISTINCT dev_id) AS devices, avg(temperature) AS temperature,
+        avg(humidity) AS humidity
     FROM readings WHERE ok AND readable_time IS NOT NULL GROUP BY ALL"""
 
 
@@ -127,7 +128,9 @@ def publish_report_updates(spark: SparkSession, tables: str) -> DataFrame:
     return last.select("topic", "msg_key", *WINDOW_METRICS, F.col("payload").cast("string"))
 
 
-def read_tenant_reports(spark: SparkSession, tables: str, tenant_id: str | None = None) -> DataFrame:
+def read_tenant_reports(
+    spark: SparkSession, tables: str, tenant_id: str | None = None
+) -> DataFrame:
     """Fetch the current version of every published window report, for one known tenant or all."""
     messages = report_messages(spark, tables)
     return reports.current_reports(messages, profiles(spark, tables), tenant_id)

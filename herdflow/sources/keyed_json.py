@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructType
 
+from herdflow.folders import Folder
 from herdflow.functions.text_formats import EXACT_JSON
 from herdflow.schemas import TABLES
-from herdflow.sources.folders import Folder
 from herdflow.sources.logs import Log
 
 # What a file of message limits calls the profile columns that it fills.

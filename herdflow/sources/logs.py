@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from herdflow.folders import Folder
 from herdflow.functions.names import tenant_folder
 from herdflow.functions.text_formats import EXACT_JSON
 from herdflow.operators.keyed import last_per_key
 from herdflow.session import cores, leaves_cores_idle
-from herdflow.sources.folders import Folder
-from herdflow.sources.tables import file_stream, list_files_per_core
+from herdflow.sources.tables import list_files_per_core
 
 
 class Log:
@@ -52,7 +52,8 @@ class Log:
         """
         pending = self.folder.fresh_child("_pending")
         writer = self._arranged(rows).write.partitionBy(list(self._partition_by))
-        writer.format(self._format).options(**EXACT_JSON).mode("append").save(pending.path)
+        options = EXACT_JSON if self._format == "json" else {}
+        writer.format(self._format).options(**options).mode("append").save(pending.path)
         if self.has(batch):
             pending.remove()
             return None
@@ -68,7 +69,9 @@ class Log:
         return self._scan(self.folder)
 
     def stream(self) -> DataFrame:
-        reader = file_stream(self.folder.spark).format(self._format).schema(self.schema)
+        """Follow the log. Micro-batches hold whole batches, so their order is kept."""
+        list_files_per_core(self.folder.spark)
+        reader = self.folder.spark.readStream.format(self._format).schema(self.schema)
         return reader.option("recursiveFileLookup", True).load(self.folder.path)
 
     def _batch_folder(self, batch: str) -> Folder:
@@ -82,13 +85,18 @@ class Log:
         return folder.spark.read.format(self._format).schema(schema).load(folder.path)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition folder's rows into few files; a hot one is split by size."""
+        """Gather each partition folder's rows into few files, but split a hot one over tasks.
+
+        Spark's rebalancing does that by size, and so would leave a small batch to a single task.
+        A small batch is cut into even ranges instead, at the price of computing it twice.
+        """
         rows = rows.select(*self.schema.names)
         if not self._partition_by:
             return rows
         rows = rows.withColumns(self._partition_by)
         if leaves_cores_idle(rows):
-            return rows.repartition(cores(rows.sparkSession), *self._partition_by)
+            order = [*self._partition_by, F.hash(*self.schema.names)]
+            return rows.repartitionByRange(cores(rows.sparkSession), *order)
         return rows.hint("rebalance", *self._partition_by)
 
 

@@ -5,21 +5,28 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from herdflow.folders import Folder
 from herdflow.operators.skew import spread
-from herdflow.sources.folders import Folder
+from herdflow.session import scanned_bytes
+from herdflow.sources.tables import batch_bytes
+
+MOST_DELIVERIES = 100
 
 
 class Replay:
     """Feeds stored rows to a streaming job that depends on their order, as in a backfill.
 
-    The rows are cut by their ``arrival`` time into deliveries of about equal size. Each step of
-    ``deliveries()`` hands the next one to ``stream`` whole, so a micro-batch never holds a row
-    that arrived before a row of an earlier one. Jobs order the rows within a batch themselves.
+    The rows are cut by their ``arrival`` time into deliveries of about equal size, and into more
+    than asked for if their files would overfill a micro-batch. Each step of ``deliveries()`` hands
+    the next one to ``stream`` whole, so a micro-batch never holds a row that arrived before a row
+    of an earlier one. Jobs order the rows within a batch themselves.
     """
 
     def __init__(self, rows: DataFrame, arrival: str, folder: Folder, deliveries: int = 2):
         self._waiting = folder.fresh_child("waiting")
         self._arrived = folder.fresh_child("arrived")
+        full_batches = scanned_bytes(rows) // batch_bytes(folder.spark)
+        deliveries = max(deliveries, min(full_batches, MOST_DELIVERIES))
         micros = F.unix_micros(arrival)
         shares = [no / deliveries for no in range(1, deliveries)]
         cuts = rows.select(micros.alias("at")).approxQuantile("at", shares, 0.1 / deliveries)

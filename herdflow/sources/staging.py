@@ -6,14 +6,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdflow.functions.names import ANY_STAGED_NAME, percent_decode, percent_encode, staged_name, staged_name_parts
+from herdflow import file_tasks
+from herdflow.folders import Folder, materialize, run_in_tasks
+from herdflow.functions.names import (
+    ANY_STAGED_NAME,
+    percent_decode,
+    percent_encode,
+    staged_name,
+    staged_name_parts,
+)
 from herdflow.operators.files import LONG_FILE_BYTES, file_lines, has_loader
 from herdflow.operators.records import with_layout
 from herdflow.operators.skew import lookup, spread, with_sum_before
 from herdflow.schemas import Dataset
 from herdflow.session import cores, set_unless_chosen
-from herdflow.sources import file_tasks
-from herdflow.sources.folders import Folder, materialize, run_in_tasks
 from herdflow.sources.tables import file_stream
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -98,7 +104,8 @@ def _split_lines(files: DataFrame, paths: list[str], datasets: tuple[Dataset, ..
         .cast("string")
         .alias("payload"),
     )
-    headers = lines.where("split = 0").groupBy("path").agg(F.min_by("payload", "place").alias("first"))
+    first_line = F.min_by("payload", "place").alias("first")
+    headers = lines.where("split = 0").groupBy("path").agg(first_line)
     laid_out = with_layout(files.join(headers, "path"), F.col("first"), *datasets).drop("first")
     counted = with_sum_before(lines, "line_no", F.lit(1), ["path"], ["place"], F.col("split"))
     numbered = counted.select("path", "payload", (F.col("line_no") + 1).alias("line_no"))

@@ -42,7 +42,11 @@ def read_files(spark: SparkSession, path: str, tenant_id: str) -> DataFrame:
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader that works off a backlog of files in batches sized to the cluster."""
     list_files_per_core(spark)
-    return spark.readStream.option("maxBytesPerTrigger", cores(spark) * BYTES_PER_CORE_AND_BATCH)
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark))
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    return cores(spark) * BYTES_PER_CORE_AND_BATCH
 
 
 def list_files_per_core(spark: SparkSession) -> None:

@@ -5,35 +5,19 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from herdflow.folders import Folder
 from herdflow.functions.clock import MILLISECOND, period_start
 from herdflow.operators.keyed import last_per_key
 from herdflow.operators.wrangling import Wrangling
-from herdflow.schemas import DATASETS, Dataset
+from herdflow.schemas import ARRIVAL, DATASETS, Dataset
 from herdflow.session import side_by_side
-from herdflow.sources.folders import Folder
 from herdflow.sources.logs import Log, TenantLog
 
-# Where and when a record came in. ``origin`` is stored, file or stream; ``source_id`` is the id
-# of the upload or message, and ``received_nanos`` what ``received_at`` is too coarse to hold.
-ARRIVAL = {
-    "received_at": "timestamp",
-    "received_nanos": "int",
-    "origin": "string",
-    "source_id": "bigint",
-    "line_no": "bigint",
-}
-
 QUARANTINE = """
     tenant_id string, origin string, source string, source_id bigint, line_no bigint,
     received_at timestamp, reject_reason string, reject_field string, payload binary"""
 
 
-def arrival(origin: str, **known: Column) -> dict[str, Column]:
-    """The ``ARRIVAL`` columns, null where they aren't known."""
-    values = {"origin": F.lit(origin), **known}
-    return {name: values.get(name, F.lit(None)).cast(kind) for name, kind in ARRIVAL.items()}
-
-
 class Quarantine(Log):
     """Rejected lines and messages as they were sent, with where they came from and why."""
 

@@ -11,8 +11,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from herdflow.folders import Folder
 from herdflow.operators.keyed import last_per_key
-from herdflow.sources.folders import Folder
 from herdflow.sources.logs import Log
 
 MESSAGE = "topic string, msg_key string, payload binary, arrived_at timestamp, msg_id bigint"

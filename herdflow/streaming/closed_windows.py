@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from herdflow.folders import Folder
 from herdflow.functions.clock import utc_date
 from herdflow.functions.ranges import finite
 from herdflow.operators.readings import identified
@@ -15,7 +16,7 @@ from herdflow.operators.windows import (
     per_device_window,
     window_metrics,
 )
-from herdflow.sources.folders import Folder
+from herdflow.session import cached
 from herdflow.sources.logs import Log
 from herdflow.streaming.live_tables import LiveTable
 from herdflow.streaming.runner import Queries, start_batches
@@ -77,8 +78,12 @@ class WindowHistory:
 
     def start(self, readings: DataFrame, every: str | None = None) -> Queries:
         reports = window_metrics(closing_windows(identified(readings).where(is_timely())))
-        return start_batches(reports, self._checkpoint, self._table.append, every)
+        return start_batches(reports, self._checkpoint, self._store, every)
 
     def read(self) -> DataFrame:
         stored = self._table.labelled().drop("batch")
         return stored.withColumn("window_date", F.col("window_date").cast("date"))
+
+    def _store(self, finished: DataFrame, batch: str) -> None:
+        with cached(finished) as reports:
+            self._table.append(reports, batch)

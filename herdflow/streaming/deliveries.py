@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from herdflow.folders import Folder
 from herdflow.functions.clock import MILLISECOND, period_start
 from herdflow.operators.readings import identified
 from herdflow.schemas import DEVICE, TABLES
-from herdflow.sources.folders import Folder
 from herdflow.sources.logs import Log
 from herdflow.streaming.runner import Queries, start_batches
 
@@ -20,8 +20,8 @@ def first_deliveries(
 
     ``dropDuplicates`` would keep an arbitrary row of a batch, and shuffle every copy. Here copies
     are combined before the shuffle. The state also holds the times of the first and the latest
-    batch that brought the key, and the key is new only while those are the same. It is kept for
-    ever, so a large stream wants Spark's RocksDB state store.
+    batch that brought the key, and the key is new only while those are the same. A copy may come
+    at any time, so no key is ever forgotten.
     """
     row = F.min_by(F.struct(*stream.columns), F.struct("batch_time", *order))
     is_new = F.min("batch_time") == F.max("batch_time")
@@ -37,6 +37,6 @@ class ReadingDeduplicator:
         self._checkpoint = folder / "checkpoint"
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> Queries:
-        reading = [*DEVICE, period_start("readable_time", MILLISECOND).alias("taken_at")]
+        reading = [period_start("readable_time", MILLISECOND).alias("taken_at"), *DEVICE]
         first = first_deliveries(identified(deliveries), reading, ["arrived_at", "reading_id"])
         return start_batches(first, self._checkpoint, self.readings.append, every, "update")

@@ -8,11 +8,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from herdflow.folders import Folder, materialize
 from herdflow.operators import alerts, devices, windows
 from herdflow.operators.trends import battery_forecast
 from herdflow.operators.windows import DEVICE_WINDOW
 from herdflow.schemas import DEVICE
-from herdflow.sources.folders import Folder, materialize
 from herdflow.sources.logs import KeyedLog
 from herdflow.streaming.runner import Queries, start_batches
 

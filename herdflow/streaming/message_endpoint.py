@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from herdflow.folders import Folder
 from herdflow.functions.aggregates import total
 from herdflow.functions.names import DATA_TOPIC, topic_name
 from herdflow.operators.admission import VERDICTS, admit_posts, is_accepted, with_counters
 from herdflow.session import side_by_side
-from herdflow.sources.folders import Folder
 from herdflow.sources.logs import Log, Snapshots
 from herdflow.sources.topics import Topics
 from herdflow.streaming.runner import Queries, start_batches

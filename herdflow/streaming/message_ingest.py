@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from herdflow.folders import Folder
 from herdflow.functions.aggregates import total
 from herdflow.operators.messages import message_records
 from herdflow.schemas import DATASETS, Dataset
 from herdflow.session import cached
-from herdflow.sources.folders import Folder
 from herdflow.sources.logs import Log
 from herdflow.sources.tenant_store import TenantStore
 from herdflow.streaming.runner import Queries, start_batches

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from herdflow.folders import Folder
 from herdflow.operators.monitor import STATUS, advance_status, minute_rates
-from herdflow.session import cached
-from herdflow.sources.folders import Folder
 from herdflow.sources.logs import Log, Snapshots
 from herdflow.streaming.deliveries import first_deliveries
 from herdflow.streaming.live_tables import LiveTable
@@ -22,9 +21,8 @@ class TenantMonitor:
         distinct = first_deliveries(writes, ["write_id"], [])
         return start_batches(distinct, self._checkpoint, self._advance, every, "update")
 
-    def _advance(self, new_writes: DataFrame, batch: str) -> None:
-        with cached(new_writes) as writes:
-            self.status.write(advance_status(self.status.read(before=batch), writes), batch)
+    def _advance(self, writes: DataFrame, batch: str) -> None:
+        self.status.write(advance_status(self.status.read(before=batch), writes), batch)
 
 
 class RateAlerts(LiveTable):

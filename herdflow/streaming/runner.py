@@ -8,18 +8,21 @@ same folder, a job goes on from its checkpoint.
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from herdflow.folders import Folder
 from herdflow.session import cores, is_local
-from herdflow.sources.folders import Folder
 
 Queries = list[StreamingQuery]
 
-_RENAMING_CHECKPOINTS = (
-    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-)
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+_RENAMING_CHECKPOINTS = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start_batches(
@@ -41,7 +44,7 @@ def start_batches(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(labelled)
-    with _single_machine_defaults(checkpoint):
+    with _unless_chosen(stream.sparkSession, _stream_defaults(checkpoint)):
         return [writer.option("checkpointLocation", checkpoint.path).start()]
 
 
@@ -77,21 +80,31 @@ def start_in_turn(every: str | None, *stages: Callable[[], Queries]) -> Queries:
     return queries
 
 
-@contextmanager
-def _single_machine_defaults(checkpoint: Folder) -> Iterator[None]:
-    """On one machine, keep one state store per core and write checkpoints without subprocesses.
+def _stream_defaults(checkpoint: Folder) -> dict[str, str]:
+    """What suits these jobs better than Spark's defaults.
 
-    A query copies the session's settings as it starts, so they are put back afterwards. Settings
-    that the session was given are never touched.
+    On a cluster, state can outgrow the heap, so it goes to RocksDB. On one machine, fixed costs
+    matter most: a query shares compiled code and Python workers with the others, and writes its
+    checkpoint without starting subprocesses.
     """
-    spark, defaults = checkpoint.spark, {}
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(cores(spark))
+    spark = checkpoint.spark
+    if not is_local(spark):
+        return {"spark.sql.shuffle.partitions": str(max(cores(spark), 200)), **ROCKSDB_STATE}
+    defaults = {
+        "spark.sql.shuffle.partitions": str(cores(spark)),
+        "spark.sql.artifact.isolation.enabled": "false",
+    }
     if checkpoint.uri.startswith("file:"):
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = _RENAMING_CHECKPOINTS
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    return defaults
+
+
+@contextmanager
+def _unless_chosen(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply the settings that the session wasn't given, for a starting query to copy."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, defaults[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

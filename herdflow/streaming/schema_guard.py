@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from herdflow.folders import Folder
 from herdflow.functions.names import ERROR_TOPIC, topic_name
 from herdflow.functions.text_formats import json_payload
 from herdflow.operators.messages import route
 from herdflow.operators.record_quality import check_schema
 from herdflow.schemas import SENSOR, Dataset
 from herdflow.session import cached, side_by_side
-from herdflow.sources.folders import Folder
 from herdflow.sources.logs import Log
 from herdflow.sources.topics import Topics
 from herdflow.streaming.runner import Queries, start_batches
@@ -39,11 +39,14 @@ class SchemaGuard:
 
     def _sort_out(self, messages: DataFrame, batch: str) -> None:
         compatible = F.col("status").isin("same", "extended")
-        notice = {"topic": topic_name(ERROR_TOPIC), "payload": json_payload(*self.checks.schema.names)}
+        explanation = json_payload(*self.checks.schema.names)
         with cached(messages) as checked:
+            notices = checked.where(~compatible).withColumns(
+                {"topic": topic_name(ERROR_TOPIC), "payload": explanation}
+            )
             side_by_side(
                 messages.sparkSession,
                 partial(self.checks.append, checked, batch),
                 partial(self._passed.publish, checked.where(compatible), batch),
-                partial(self._errors.publish, checked.where(~compatible).withColumns(notice), batch),
+                partial(self._errors.publish, notices, batch),
             )

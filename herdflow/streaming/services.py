@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from herdflow.folders import Folder
 from herdflow.functions.names import DATA_TOPIC, topic_tenant
 from herdflow.operators.accounts import per_profile, request_totals
 from herdflow.operators.reports import current_reports
 from herdflow.operators.wrangling import Wrangling
-from herdflow.sources.folders import Folder
 from herdflow.sources.logs import Snapshots
 from herdflow.sources.tenant_store import TenantStore
 from herdflow.sources.topics import FolderTopics, Topics

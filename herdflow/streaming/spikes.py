@@ -4,14 +4,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from herdflow.folders import Folder
 from herdflow.operators.alerts import last_fresh_readings, temperature_spikes
 from herdflow.operators.readings import usable
 from herdflow.session import side_by_side
-from herdflow.sources.folders import Folder
 from herdflow.sources.logs import Log, Snapshots
 from herdflow.streaming.runner import Queries, start_batches
 
 _READING = "reading_id bigint, tenant_id string, dev_id string, readable_time timestamp"
+_ALERT = f"{_READING}, temperature double, previous_temperature double, jump double"
+_LAST_READING = f"{_READING}, arrived_at timestamp, temperature float"
 
 
 class SpikeDetector:
@@ -22,9 +24,8 @@ class SpikeDetector:
     """
 
     def __init__(self, folder: Folder):
-        alert = f"{_READING}, temperature double, previous_temperature double, jump double"
-        self.alerts = Log(folder / "alerts", alert)
-        self._last = Snapshots(folder / "last", f"{_READING}, arrived_at timestamp, temperature float")
+        self.alerts = Log(folder / "alerts", _ALERT)
+        self._last = Snapshots(folder / "last", _LAST_READING)
         self._checkpoint = folder / "checkpoint"
 
     def start(self, readings: DataFrame, every: str | None = None) -> Queries:

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from herdflow.folders import Folder
 from herdflow.functions.clock import nanos_between
 from herdflow.operators.files import (
     file_arrival,
@@ -16,8 +17,7 @@ from herdflow.operators.files import (
 )
 from herdflow.operators.ingest_log import load_seconds, per_second
 from herdflow.schemas import DATASETS
-from herdflow.session import cached, side_by_side
-from herdflow.sources.folders import Folder
+from herdflow.session import cached, cores, side_by_side
 from herdflow.sources.logs import Log, TenantLog
 from herdflow.sources.staging import Staging
 from herdflow.sources.tenant_store import TenantStore
@@ -55,7 +55,9 @@ class StagingManager:
 
     def _load(self, profiles: DataFrame, staged: DataFrame, batch: str) -> None:
         started_at = datetime.now(UTC)
-        new_files = staged.union(self._new_empty_files(batch))
+        # Spark starts a task for every few files, however small; a batch needs far fewer.
+        tasks = 2 * cores(staged.sparkSession)
+        new_files = staged.union(self._new_empty_files(batch)).coalesce(tasks)
         with (
             cached(with_dataset(new_files, profiles, "left")) as files,
             cached(line_records(self._staging.lines(files, *DATASETS), *DATASETS)) as records,

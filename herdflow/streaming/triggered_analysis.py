@@ -5,15 +5,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from herdflow.folders import Folder
 from herdflow.operators.alerts import critical_minutes
 from herdflow.operators.skew import lookup
 from herdflow.operators.trends import reading_trends
 from herdflow.schemas import DEVICE
-from herdflow.sources.folders import Folder
 from herdflow.sources.logs import Log
 from herdflow.streaming.runner import Queries, start_batches
 
+# So few devices are also named in a filter, which lets the scan skip most of the history.
+MOST_IDS_IN_FILTER = 200
+
 _DEVICE = "tenant_id string, dev_id string"
+_TREND = "history_readings bigint, slope_per_day double, r2 double"
 
 
 class TriggeredAnalysis:
@@ -22,9 +26,7 @@ class TriggeredAnalysis:
     def __init__(self, folder: Folder):
         self.events = Log(folder / "events", f"{_DEVICE}, window_start timestamp, faults bigint")
         self.requests = Log(folder / "requests", _DEVICE)
-        self.results = Log(
-            folder / "results", f"{_DEVICE}, history_readings bigint, slope_per_day double, r2 double"
-        )
+        self.results = Log(folder / "results", f"{_DEVICE}, {_TREND}")
         self.notices = Log(folder / "notices", f"{_DEVICE}, completed_at timestamp", "json")
         self._checkpoint = folder / "checkpoint"
 
@@ -51,8 +53,11 @@ class TriggeredAnalysis:
         affected = self.events.read(batch).select(DEVICE).distinct()
         self.requests.append(affected.join(self.requests.read(), DEVICE, "left_anti"), batch)
         devices = self.requests.read(batch)
-        if devices.isEmpty():
+        ids = [device.dev_id for device in devices.take(MOST_IDS_IN_FILTER + 1)]
+        if not ids:
             return
+        if len(ids) <= MOST_IDS_IN_FILTER:
+            history = history.where(F.col("dev_id").isin(ids))
         trends = reading_trends(lookup(history, devices, DEVICE, ["reading_id"]), ["temperature"])
         results = devices.join(trends, DEVICE, "left")
         self.results.append(results.withColumn("history_readings", F.zeroifnull("readings")), batch)

@@ -1,8 +1,11 @@
 """The stream analytics jobs: window reports from the messages on sensor tenants' topics."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from herdflow.folders import Folder
 from herdflow.operators.messages import message_records, valid
 from herdflow.operators.reports import encode_reports
 from herdflow.operators.windows import (
@@ -13,11 +16,43 @@ from herdflow.operators.windows import (
     window_metrics,
 )
 from herdflow.schemas import SENSOR
-from herdflow.sources.folders import Folder
-from herdflow.sources.logs import Snapshots
+from herdflow.session import cached, side_by_side
+from herdflow.sources.logs import Log, Snapshots
 from herdflow.sources.tenant_store import Quarantine
 from herdflow.sources.topics import Topics
-from herdflow.streaming.runner import Queries, batch_number, stamped, start_batches
+from herdflow.streaming.runner import Queries, batch_number, stamped, start_batches, start_in_turn
+
+READINGS = """
+    tenant_id string, dev_id string, readable_time timestamp, time_ns bigint, arrived_at timestamp,
+    temperature float, acceleration float, humidity float, pressure float"""
+
+DECODE_EVERY = "5 seconds"
+
+
+class ReadingFeed:
+    """Decodes sensor messages into a log of ``readings``, and quarantines the invalid ones.
+
+    A query has one sink, so without this stage in front of it a window job would have to read and
+    parse every message a second time to fill its quarantine.
+    """
+
+    def __init__(self, folder: Folder):
+        self.readings = Log(folder / "readings", READINGS)
+        self.quarantine = Quarantine(folder / "quarantine")
+        self._checkpoint = folder / "decoder-checkpoint"
+
+    def start(self, messages: DataFrame, profiles: DataFrame, every: str | None = None) -> Queries:
+        needed = dict.fromkeys(self.readings.schema.names + self.quarantine.schema.names)
+        records = message_records(messages, profiles, SENSOR).select(*needed)
+        return start_batches(records, self._checkpoint, self._sort_out, every)
+
+    def _sort_out(self, decoded: DataFrame, batch: str) -> None:
+        with cached(decoded) as records:
+            side_by_side(
+                records.sparkSession,
+                partial(self.readings.append, valid(records), batch),
+                partial(self.quarantine.add, records, batch),
+            )
 
 
 class FullReport:
@@ -28,9 +63,9 @@ class FullReport:
     """
 
     def __init__(self, folder: Folder, console: bool = False):
+        self.feed = ReadingFeed(folder)
         self.reports = Snapshots(folder / "reports", WINDOW_REPORT)
-        self.quarantine = Quarantine(folder / "quarantine")
-        self._folder = folder
+        self._checkpoint = folder / "checkpoint"
         self._console = console
 
     def start(
@@ -40,12 +75,12 @@ class FullReport:
         window_seconds: int = WINDOW_SECONDS,
         every: str | None = "60 seconds",
     ) -> Queries:
-        records = message_records(messages, profiles, SENSOR)
-        reports = window_metrics(valid(records), seconds=window_seconds)
-        return [
-            *start_batches(reports, self._folder / "checkpoint", self._emit, every, "complete"),
-            *_start_quarantine(records, self.quarantine, self._folder, every),
-        ]
+        reports = window_metrics(self.feed.readings.stream(), seconds=window_seconds)
+        return start_in_turn(
+            every,
+            lambda: self.feed.start(messages, profiles, every and DECODE_EVERY),
+            lambda: start_batches(reports, self._checkpoint, self._emit, every, "complete"),
+        )
 
     def emitted(self) -> DataFrame:
         """The tables of the last few triggers, each with its ``trigger_no`` from 0."""
@@ -65,28 +100,21 @@ class ReportPublisher:
     """
 
     def __init__(self, folder: Folder, topics: Topics, limit_lateness: bool = True):
-        self.quarantine = Quarantine(folder / "quarantine")
-        self._folder = folder
+        self.feed = ReadingFeed(folder)
+        self._checkpoint = folder / "checkpoint"
         self._topics = topics
         self._limit_lateness = limit_lateness
 
     def start(self, messages: DataFrame, profiles: DataFrame, every: str | None = None) -> Queries:
-        records = message_records(messages, profiles, SENSOR)
-        readings = valid(records)
+        readings = self.feed.readings.stream()
         if self._limit_lateness:
             readings = closing_windows(readings.where(is_timely()))
         reports = encode_reports(window_metrics(readings))
-        return [
-            *start_batches(reports, self._folder / "checkpoint", self._publish, every, "update"),
-            *_start_quarantine(records, self.quarantine, self._folder, every),
-        ]
+        return start_in_turn(
+            every,
+            lambda: self.feed.start(messages, profiles, every and DECODE_EVERY),
+            lambda: start_batches(reports, self._checkpoint, self._publish, every, "update"),
+        )
 
     def _publish(self, reports: DataFrame, batch: str) -> None:
         self._topics.publish(stamped(reports, batch), batch)
-
-
-def _start_quarantine(
-    records: DataFrame, quarantine: Quarantine, folder: Folder, every: str | None
-) -> Queries:
-    rejected = records.where(F.isnotnull("reject_reason")).select(quarantine.schema.names)
-    return start_batches(rejected, folder / "quarantine-checkpoint", quarantine.add, every)

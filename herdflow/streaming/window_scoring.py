@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from herdflow.folders import Folder
 from herdflow.functions.names import RESULT_TOPIC, topic_name
 from herdflow.functions.text_formats import json_payload
 from herdflow.models.scoring import Model, heat_stress, with_scores
@@ -10,7 +11,6 @@ from herdflow.operators.readings import usable
 from herdflow.operators.reports import window_key
 from herdflow.operators.skew import lookup
 from herdflow.operators.windows import DEVICE_WINDOW, acceleration_range, per_device_window
-from herdflow.sources.folders import Folder
 from herdflow.sources.topics import Topics, last_messages
 from herdflow.streaming.live_tables import LiveTable
 from herdflow.streaming.runner import stamped

@@ -2,8 +2,8 @@ import os
 
 import pytest
 
+from herdflow.folders import Folder
 from herdflow.session import build_session
-from herdflow.sources.folders import Folder
 from tests.support import awkward_tables
 from tests.support.tables import write_tables
 

@@ -65,7 +65,9 @@ OTHER_OBJECTS = [b"{}", b' { "a" : null , "a": 1, "": 2 } ', b'{"_seal": "1", "_
 
 def build(seed):
     maker = Maker(seed)
-    receipts = [(maker.pick(SENDERS), nanos(maker.moment()) + maker.pick([0, 1])) for _ in range(60)]
+    receipts = [
+        (maker.pick(SENDERS), nanos(maker.moment()) + maker.pick([0, 1])) for _ in range(60)
+    ]
     reports = [maker.file_report(no, *maker.pick(receipts)) for no in maker.ids(120)]
     writes = [maker.write(no) for no in maker.ids(900)]
     calls = {tuple(maker.trace_texts().values())[:3] for _ in range(12)}
@@ -80,12 +82,20 @@ def build(seed):
         "report_messages": [maker.report_message(no) for no in maker.ids(600)],
         "sensor_readings": [maker.reading(no) for no in maker.ids(4000)] + still_readings(),
         "invocations": [
-            dict(zip(FIELDS["trace"], [*call, maker.pick(["1.0", "0.5\n", None, "-1"])]), tenant_id=tenant)
+            dict(
+                zip(FIELDS["trace"], [*call, maker.pick(["1.0", "0.5\n", None, "-1"])]),
+                tenant_id=tenant,
+            )
             for tenant in ("calls", "gone", "farm")
             for call in sorted(calls)
         ],
         "device_labels": [
-            {"tenant_id": tenant, "dev_id": device, "failed": maker.finding(), "unwell": maker.finding()}
+            {
+                "tenant_id": tenant,
+                "dev_id": device,
+                "failed": maker.finding(),
+                "unwell": maker.finding(),
+            }
             for tenant in DATASETS
             for device in ("A1", "a1", "1.50", "unheard")
         ],
@@ -95,7 +105,9 @@ def build(seed):
 def still_readings():
     """Devices that don't move, with just enough and just too few readings for an alert."""
     usual = {name: values[0] for name, values in USUAL_VALUES.items()}
-    times = {count: [START + timedelta(seconds=5 * no) for no in range(count)] for count in (11, 12)}
+    times = {
+        count: [START + timedelta(seconds=5 * no) for no in range(count)] for count in (11, 12)
+    }
     times[2] = [START, START + timedelta(days=1)]
     return [
         dict(usual, reading_id=10**6 * count + no, tenant_id="farm", dev_id=f"still-{count}")
@@ -119,7 +131,9 @@ class Maker(random.Random):
         return self.pick([True, False, None])
 
     def moment(self, days=(0,)):
-        return START + timedelta(self.pick(days), self.pick(SECONDS), minutes=self.pick([0, 2, 3, 17, 62]))
+        return START + timedelta(
+            self.pick(days), self.pick(SECONDS), minutes=self.pick([0, 2, 3, 17, 62])
+        )
 
     def profile(self, tenant):
         limits = {"temperature_low": 20.0, "temperature_high": 22.0, "humidity_low": 45.0}
@@ -182,7 +196,12 @@ class Maker(random.Random):
         }
 
     def trace_texts(self, time=None):
-        choices = [["app", "App", "7"], ["f", ' "g"'], ["1.0", "1.00", "1", "1e0"], ["1.0", "0.50", "-2"]]
+        choices = [
+            ["app", "App", "7"],
+            ["f", ' "g"'],
+            ["1.0", "1.00", "1", "1e0"],
+            ["1.0", "0.50", "-2"],
+        ]
         return dict(zip(FIELDS["trace"], map(self.pick, choices)))
 
     def texts(self, tenant, time):
@@ -225,7 +244,9 @@ class Maker(random.Random):
     def message(self, msg_id):
         post = self.post(msg_id)
         topic = self.mostly(f"{post['tenant_id']}_data", "farm", "zoo_data", "farm_Data", odds=0.03)
-        return dict(msg_id=msg_id, topic=topic, arrived_at=post["received_at"], payload=post["payload"])
+        return dict(
+            msg_id=msg_id, topic=topic, arrived_at=post["received_at"], payload=post["payload"]
+        )
 
     def csv_line(self, texts):
         def field(text):
@@ -275,13 +296,22 @@ class Maker(random.Random):
         for _ in range(self.randrange(12)):
             key = self.mostly(self.pick(times), "0" + times[0], "+5", "", "note", "9" * 19)
             entry = f'{{"file_received_size": {self.pick(sizes)}}}'
-            entries.append(f'"{key}": {self.mostly(entry, json.dumps(entry), f"[{entry}]", "7", "null", "{}")}')
+            entries.append(
+                f'"{key}": {self.mostly(entry, json.dumps(entry), f"[{entry}]", "7", "null", "{}")}'
+            )
         content = self.mostly(self.damaged("{\n" + ",\n".join(entries) + "}"), None, odds=0.05)
         return dict(copy_id=copy_id, tenant_id=tenant, saved_at=self.moment(), content=content)
 
     def file_report(self, report_id, tenant, receive_ns):
         name = f"{receive_ns}_{tenant}.{self.pick(['csv', 'csv', 'txt', 'stream'])}"
-        strays = ["notes.txt", "12_farm", "12_farm.", "_farm.csv", "-1_farm.csv", "9" * 19 + "_farm.csv"]
+        strays = [
+            "notes.txt",
+            "12_farm",
+            "12_farm.",
+            "_farm.csv",
+            "-1_farm.csv",
+            "9" * 19 + "_farm.csv",
+        ]
         started_at = self.moment(days=[0, 0, 40])
         ended_at = started_at + timedelta(seconds=self.pick(DELAYS))
         return {
@@ -308,7 +338,10 @@ class Maker(random.Random):
 
     def report_message(self, pub_id):
         start = START + timedelta(days=self.pick([0, 0, 1, 40, -366]), minutes=self.pick([0, 3]))
-        bounds = {"start": self.time_text(start), "end": self.time_text(start + timedelta(minutes=1))}
+        bounds = {
+            "start": self.time_text(start),
+            "end": self.time_text(start + timedelta(minutes=1)),
+        }
         texts = {
             **self.sensor_texts(start),
             "window": self.json_object(bounds),
@@ -318,4 +351,6 @@ class Maker(random.Random):
             "throughput_row_s": "0.2",
         }
         topic = self.mostly(f"{self.pick(SENDERS)}_report", "farm", "farm_data", odds=0.03)
-        return dict(pub_id=pub_id, topic=topic, arrived_at=self.moment(), payload=self.payload(texts))
+        return dict(
+            pub_id=pub_id, topic=topic, arrived_at=self.moment(), payload=self.payload(texts)
+        )

@@ -73,7 +73,9 @@ def window_reports(records, seconds=60):
             **{name: statistics.fmean(row[name] for row in rows) for name in MEANS},
             "total_output_rows": len(rows),
             "out_of_range_count": sum(not in_range(row) for row in rows),
-            "processing_time_ns": sum(nanos(r["arrived_at"]) - r["time_ns"] for r in rows) / len(rows),
+            "processing_time_ns": sum(
+                nanos(r["arrived_at"]) - r["time_ns"] for r in rows
+            ) / len(rows),
             "throughput_row_s": len(rows) / seconds,
         }
         for (tenant, device, start), rows in grouped(placed, "tenant_id", "dev_id", "start").items()
@@ -179,7 +181,9 @@ class Platform:
 
     @cached_property
     def messages(self):
-        routes = {f"{tenant}_data": tenant for tenant in self.profiles if self.dataset(tenant) in KEYS}
+        routes = {
+            f"{tenant}_data": tenant for tenant in self.profiles if self.dataset(tenant) in KEYS
+        }
         messages = self.ordered("topic_messages", "arrived_at", "msg_id")
         return [self.decoded(row | {"tenant_id": routes.get(row["topic"])}) for row in messages]
 
@@ -223,7 +227,9 @@ class Platform:
         return upserted(self.lines, "trace")
 
     def file_ingest_report(self):
-        return [f for f in self.files if f["tenant_id"] in self.profiles and f["content"] is not None]
+        return [
+            f for f in self.files if f["tenant_id"] in self.profiles and f["content"] is not None
+        ]
 
     def tenant_batch_wrangling(self):
         return self.wrangled_sizes(self.lines)
@@ -319,7 +325,9 @@ class Platform:
 
     def merge_trace_updates(self):
         lines = [row | {"origin": "file", "at": row["receive_ns"]} for row in self.lines]
-        messages = [row | {"origin": "stream", "at": nanos(row["arrived_at"])} for row in self.messages]
+        messages = [
+            row | {"origin": "stream", "at": nanos(row["arrived_at"])} for row in self.messages
+        ]
         incoming = sorted(lines + messages, key=itemgetter("at"))
         return self.merged(load(self.tables, "invocations"), incoming, "trace", ["duration"])
 
@@ -341,7 +349,10 @@ class Platform:
 
     def requests(self):
         for file in self.files:
-            received = {"received_at": from_nanos(file["receive_ns"]), "size_bytes": file["file_size"]}
+            received = {
+                "received_at": from_nanos(file["receive_ns"]),
+                "size_bytes": file["file_size"],
+            }
             yield file | received | {"channel": "batch", "id": file["upload_id"]}
         for post in self.posts:
             yield post | {"channel": "stream", "id": post["post_id"]}
@@ -432,7 +443,9 @@ class Platform:
             for row in self.decode_messages()
         ]
         for rows in grouped(placed, "tenant_id", "window_start").values():
-            rejected, flagged = len(rows) - len(valid(rows)), sum(not in_range(r) for r in valid(rows))
+            rejected, flagged = len(rows) - len(valid(rows)), sum(
+                not in_range(r) for r in valid(rows)
+            )
             yield rows[0] | {
                 "messages": len(rows),
                 "rejected": rejected,
@@ -445,7 +458,12 @@ class Platform:
         for (tenant, feed), rows in grouped(self.lines + routed, "tenant_id", "extension").items():
             for (reason, field), faulty in grouped(rows, "reject_reason", "reject_field").items():
                 if reason:
-                    cause = {"tenant_id": tenant, "feed": feed, "reason": reason, "field_name": field}
+                    cause = {
+                        "tenant_id": tenant,
+                        "feed": feed,
+                        "reason": reason,
+                        "field_name": field,
+                    }
                     yield cause | {"records": len(faulty), "share": len(faulty) / len(rows)}
 
     def schema_drift(self):
@@ -463,7 +481,9 @@ class Platform:
         sent = [
             row | {"tenant_id": row["topic"].removesuffix("_data"), "names": frozenset(texts)}
             for row in self.messages
-            if row["topic"].endswith("_data") and (texts := plain.json_texts(row["payload"])) is not None
+            if row["topic"].endswith("_data") and (
+                texts := plain.json_texts(row["payload"])
+            ) is not None
         ]
         for (tenant,), messages in grouped(sent, "tenant_id").items():
             schemas = grouped(messages, "names")
@@ -487,7 +507,9 @@ class Platform:
         def closes_at(row):
             return floor_time(row["readable_time"], minutes=1) + timedelta(minutes=2)
 
-        timely = [r for r in self.live_readings if r["readable_time"] <= r["arrived_at"] < closes_at(r)]
+        timely = [
+            r for r in self.live_readings if r["readable_time"] <= r["arrived_at"] < closes_at(r)
+        ]
         return window_reports(timely)
 
     def posts_to_tenant_reports(self):
@@ -518,7 +540,9 @@ class Platform:
                 "windows": len(rows),
                 "readings": readings,
                 **{name: weighted_mean(rows, name) for name in MEANS},
-                "out_of_range_share": sum(row["out_of_range_count"] or 0 for row in rows) / readings,
+                "out_of_range_share": sum(
+                    row["out_of_range_count"] or 0 for row in rows
+                ) / readings,
             }
 
     def history_trend_workflow(self):

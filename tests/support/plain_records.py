@@ -114,7 +114,11 @@ def record(texts, dataset):
     for reason in ("missing", "malformed"):
         if result[reason]:
             return result | {"reject_reason": reason, "reject_field": result[reason][0]}
-    return result | typed | {"time_ns": typed.get("time"), "reject_reason": None, "reject_field": None}
+    return result | typed | {
+        "time_ns": typed.get("time"),
+        "reject_reason": None,
+        "reject_field": None,
+    }
 
 
 def file_records(content, extension, dataset):
@@ -130,7 +134,7 @@ def file_records(content, extension, dataset):
             values = csv_fields(line) if extension == "csv" else line.split(",")
             fits = names and values and len(names) == len(values)
             texts = dict(zip(names, values)) if fits else None
-        yield record(texts, dataset) | {"line_no": line_no}
+        yield record(texts, dataset) | {"line_no": line_no, "payload": line.encode()}
 
 
 def report(payload):

@@ -40,7 +40,9 @@ def grouped(rows, *key):
 
 
 def arrow_table(rows, schema):
-    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(TABLES.get(schema, schema))))
+    return pa.Table.from_pylist(
+        rows, to_arrow_schema(StructType.fromDDL(TABLES.get(schema, schema)))
+    )
 
 
 def frame(spark, schema, rows):

@@ -21,7 +21,12 @@ def upload(no, size=1, release_ns=None, **changes):
 
 
 def post(no, size=1, **changes):
-    return {"post_id": no, "received_at": NOON, "tenant_id": "farm", "payload": b"x" * size} | changes
+    return {
+        "post_id": no,
+        "received_at": NOON,
+        "tenant_id": "farm",
+        "payload": b"x" * size,
+    } | changes
 
 
 def in_id_order(verdicts):
@@ -87,14 +92,18 @@ def test_a_throttled_tenant_uses_no_quota(spark):
         ({"max_files_number": 6, "max_memory_size": 2500}, 0.02),
     ],
 )
-def test_uploads_decided_in_segments_get_the_sequential_verdicts(spark, limits, share_never_released):
+def test_uploads_decided_in_segments_get_the_sequential_verdicts(
+    spark, limits, share_never_released
+):
     chance = random.Random(11)
     uploads = []
     for no in range(400):
         at, kept = chance.randrange(300), chance.random() < share_never_released
         release = None if kept else at + chance.choice([-1, 0, 1, 5, 20, 150])
         uploads.append(upload(no, chance.choice([0, 1, 7, 30, 90]), release, receive_ns=at))
-    expected = sorted(decide_uploads(uploads, {"farm": FARM | limits}), key=lambda r: r["upload_id"])
+    expected = sorted(
+        decide_uploads(uploads, {"farm": FARM | limits}), key=lambda r: r["upload_id"]
+    )
     assert on_uploads(spark, uploads, limits, segment_rows=70) == [r["verdict"] for r in expected]
 
 
@@ -104,7 +113,9 @@ def test_posts_of_many_tenants_decided_in_segments(spark, awkward):
     verdicts = admit_posts(
         frame(spark, "stream_posts", posts), frame(spark, "tenant_profiles", profiles), 40
     )
-    assert in_id_order(verdicts) == [r["verdict"] for r in sorted(expected, key=lambda r: r["post_id"])]
+    assert in_id_order(verdicts) == [
+        r["verdict"] for r in sorted(expected, key=lambda r: r["post_id"])
+    ]
 
 
 def test_small_posts_trickle_in_over_many_segments(spark):
@@ -119,6 +130,8 @@ def test_the_endpoint_carries_quota_and_held_files_into_the_next_batch(spark, fo
     expected = decide_uploads(load(awkward, "uploads"), {row["tenant_id"]: row for row in profiles})
     endpoint = UploadEndpoint(folder, Staging(folder / "staging"))
     for batch, uploads in enumerate([expected[:35], [], expected[35:70], expected[70:]]):
-        endpoint.admit(frame(spark, "uploads", uploads), frame(spark, "tenant_profiles", profiles), str(batch))
+        endpoint.admit(
+            frame(spark, "uploads", uploads), frame(spark, "tenant_profiles", profiles), str(batch)
+        )
     expected.sort(key=lambda row: row["upload_id"])
     assert in_id_order(endpoint.verdicts.read()) == [row["verdict"] for row in expected]

@@ -75,7 +75,9 @@ def decoded(messages):
         quoted = {name for name, value, _ in members if isinstance(value, str)}
         assert (len(members), quoted) == (11, {"readable_time", "dev-id"})
         record = plain_records.record(plain_records.json_texts(message.pop("payload")), "sensor")
-        fields = {n: record[n] for n in ("dev_id", "readable_time", "time_ns", *plain_records.MEASURES)}
+        fields = {
+            n: record[n] for n in ("dev_id", "readable_time", "time_ns", *plain_records.MEASURES)
+        }
         assert fields | message == message | fields
         yield message | fields
 
@@ -104,7 +106,9 @@ def test_last_published_reports_hold_the_timely_readings(spark, tables):
         for report in platform(tables).timely_reports()
     ]
     published = rows_of(windows.publish_report_updates(spark, tables))
-    payloads = [{"topic": row["topic"]} | plain_records.report(row.pop("payload")) for row in published]
+    payloads = [
+        {"topic": row["topic"]} | plain_records.report(row.pop("payload")) for row in published
+    ]
     assert_same(published, expected)
     assert_same(payloads, expected)
 
@@ -114,5 +118,7 @@ def test_each_trigger_emits_the_whole_table(spark, sample):
     first, last = where(emitted, trigger_no=0), where(emitted, trigger_no=1)
     whole = window_reports(platform(sample).live_readings, seconds=300)
     assert_same(last, [report | {"trigger_no": 1} for report in whole])
-    keys = [{(r["tenant_id"], r["dev_id"], r["window_start"]) for r in rows} for rows in (first, last)]
+    keys = [
+        {(r["tenant_id"], r["dev_id"], r["window_start"]) for r in rows} for rows in (first, last)
+    ]
     assert set() < keys[0] < keys[1]

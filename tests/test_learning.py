@@ -219,10 +219,14 @@ def test_forecast_covers_the_later_hours_of_devices_with_a_past(spark, tables):
 def test_forecast_beats_the_baseline_without_seeing_the_future(spark, sample):
     readings = read_table(spark, sample, "sensor_readings")
     rows = rows_of(forecast.forecast_temperature(readings))
-    errors = {name: fmean(abs(r[name] - r["actual"]) for r in rows) for name in ("predicted", "baseline")}
+    errors = {
+        name: fmean(abs(r[name] - r["actual"]) for r in rows) for name in ("predicted", "baseline")
+    }
     assert errors["predicted"] <= errors["baseline"] / 4
     is_future = F.col("readable_time") >= F.lit(forecast.FORECAST_FROM)
-    colder = F.when(is_future & F.col("temperature").between(0, 39), 0).otherwise(F.col("temperature"))
+    colder = F.when(
+        is_future & F.col("temperature").between(0, 39), 0
+    ).otherwise(F.col("temperature"))
     changed = forecast.forecast_temperature(readings.withColumn("temperature", colder))
     assert_same(changed.drop("actual"), rows)
 

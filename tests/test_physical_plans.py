@@ -4,7 +4,18 @@ import re
 
 import pytest
 
-from herdflow.plans import activity, estimates, files, history, learning, messages, monitoring, quality, tenants, windows
+from herdflow.plans import (
+    activity,
+    estimates,
+    files,
+    history,
+    learning,
+    messages,
+    monitoring,
+    quality,
+    tenants,
+    windows,
+)
 
 # The plans that return their whole computation unexecuted, with their number of shuffles.
 SHUFFLES = {
@@ -70,7 +81,9 @@ def test_filters_and_columns_reach_the_scan(spark, sample, explained):
 
 
 @pytest.mark.parametrize("plan", [files.scan_csv, messages.decode_messages])
-def test_decoding_parses_once_in_methods_that_the_jvm_compiles(spark, sample, explained, setting, plan):
+def test_decoding_parses_once_in_methods_that_the_jvm_compiles(
+    spark, sample, explained, setting, plan
+):
     setting("spark.sql.adaptive.enabled", "false")
     warm = plan(spark, sample).where("reject_reason IS NULL AND temperature > 20")
     assert explained(warm).count("from_json") == 1

@@ -32,7 +32,9 @@ def test_integers(spark):
 def test_numbers(spark):
     good = {"1.5": 1.5, "-2E+2": -200.0, "3": 3.0, "1e-99": 0.0}
     bad = ["1.", ".5", "1f", "NaN", "Infinity", "0x1F", "1e39", " 1", "1,5"]
-    assert_converts(spark, lambda text: forms.parse_number(text, "float"), good | dict.fromkeys(bad))
+    assert_converts(
+        spark, lambda text: forms.parse_number(text, "float"), good | dict.fromkeys(bad)
+    )
 
 
 def test_timestamps(spark):
@@ -62,7 +64,8 @@ def test_staged_names(spark):
 
 
 def test_trace_values_keep_their_spelling(spark):
-    payload = '{"app": 1, "app": "\\u0061", "func": {"x" : [1.0]}, "end_timestamp": 1.50, "duration": 1e3}'
+    payload = r"""{"app": 1, "app": "\u0061", "func": {"x" : [1.0]},
+                   "end_timestamp": 1.50, "duration": 1e3}"""
     message = spark.createDataFrame([(payload.encode(), "trace")], "payload binary, dataset string")
     record = decode_json(message, TRACE).select(TRACE.columns).first()
     assert tuple(record) == ("a", '{"x" : [1.0]}', "1.50", "1e3")
@@ -80,13 +83,22 @@ def test_very_long_values_are_read_whole(spark):
 def test_random_payloads_decode_as_in_plain_python(spark, tenant, dataset):
     maker = Maker(7)
     messages = [
-        {"no": no, "dataset": dataset.name, "payload": maker.payload(maker.texts(tenant, maker.moment()))}
+        {
+            "no": no,
+            "dataset": dataset.name,
+            "payload": maker.payload(maker.texts(tenant, maker.moment())),
+        }
         for no in range(30_000)
     ]
-    decoded = decode_json(frame(spark, "no int, dataset string, payload binary", messages), *DATASETS)
+    decoded = decode_json(
+        frame(spark, "no int, dataset string, payload binary", messages), *DATASETS
+    )
     assert_same(
         decoded.select("no", "reject_reason", "reject_field", *dataset.columns),
-        [m | plain_records.record(plain_records.json_texts(m["payload"]), dataset.name) for m in messages],
+        [
+            m | plain_records.record(plain_records.json_texts(m["payload"]), dataset.name)
+            for m in messages
+        ],
     )
 
 

@@ -90,16 +90,25 @@ def test_message_ingest(folder, awkward, known, replayed):
 
 
 def test_analytics_service(folder, awkward, known, replayed):
-    replayed("stream_posts", "received_at", lambda posts: AnalyticsService(folder).start(posts, known))
-    assert_same(AnalyticsService(folder).reports(known), Platform(awkward).posts_to_tenant_reports())
+    replayed(
+        "stream_posts", "received_at", lambda posts: AnalyticsService(folder).start(posts, known)
+    )
+    assert_same(
+        AnalyticsService(folder).reports(known), Platform(awkward).posts_to_tenant_reports()
+    )
 
 
 def test_full_report(folder, awkward, known, replayed):
-    replayed("topic_messages", "arrived_at", lambda s: FullReport(folder).start(s, known, every=None))
+    replayed(
+        "topic_messages", "arrived_at", lambda s: FullReport(folder).start(s, known, every=None)
+    )
     platform, job = Platform(awkward), FullReport(folder)
     assert_same(job.reports.read(), platform.stream_window_metrics())
     rejected = [row for row in platform.decode_messages() if row["reject_reason"]]
-    assert_same(job.quarantine.read().selectExpr("source_id AS msg_id", "reject_reason", "payload"), rejected)
+    assert_same(
+        job.feed.quarantine.read().selectExpr("source_id AS msg_id", "reject_reason", "payload"),
+        rejected,
+    )
 
 
 def test_deduplication(folder, awkward, replayed):
@@ -125,7 +134,9 @@ def test_tenant_monitor(folder, awkward, replayed):
 
 def test_triggered_analysis(spark, folder, awkward, known, replayed):
     def start(stream):
-        return TriggeredAnalysis(folder).start(sensor_readings(stream, known), readings(spark, awkward))
+        return TriggeredAnalysis(folder).start(
+            sensor_readings(stream, known), readings(spark, awkward)
+        )
 
     replayed("topic_messages", "arrived_at", start)
     job, expected = TriggeredAnalysis(folder), list(Platform(awkward).alert_triggered_analysis())
@@ -135,7 +146,9 @@ def test_triggered_analysis(spark, folder, awkward, known, replayed):
 
 
 def test_rate_alerts(folder, awkward, known, replayed):
-    stream = replayed("message_writes", "started_at", lambda s: RateAlerts(s, known, folder).start())
+    stream = replayed(
+        "message_writes", "started_at", lambda s: RateAlerts(s, known, folder).start()
+    )
     job = RateAlerts(stream, known, folder)
     assert_same(job.read(), run_sql(awkward, monitoring.INGEST_RATE_ALERTS_SQL))
     flagged = job.read().where("too_fast OR too_slow")

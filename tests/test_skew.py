@@ -22,7 +22,9 @@ def values(spark):
         {
             "no": no,
             "key": chance.choice(["hot", str(no % 40)]),
-            "value": chance.choice([0.0, 1.0, 1e-300, chance.gauss(0, 1e6), 5 + chance.random() / 1e6]),
+            "value": chance.choice(
+                [0.0, 1.0, 1e-300, chance.gauss(0, 1e6), 5 + chance.random() / 1e6]
+            ),
         }
         for no in range(3000)
     ]
@@ -41,9 +43,13 @@ def test_a_dimension_too_large_to_broadcast_is_salted(values, setting, how):
 
 def test_jobs_need_no_broadcast(spark, awkward, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    assert_same(messages.stream_ingest_manager(spark, awkward), Platform(awkward).stream_ingest_manager())
+    assert_same(
+        messages.stream_ingest_manager(spark, awkward), Platform(awkward).stream_ingest_manager()
+    )
     assert_same(alerts.score_windows(spark, awkward), run_sql(awkward, alerts.SCORE_WINDOWS_SQL))
-    assert_same(alerts.environment_alerts(spark, awkward), run_sql(awkward, alerts.ENVIRONMENT_ALERTS_SQL))
+    assert_same(
+        alerts.environment_alerts(spark, awkward), run_sql(awkward, alerts.ENVIRONMENT_ALERTS_SQL)
+    )
     assert_same(quality.event_latency(spark, awkward), run_sql(awkward, quality.EVENT_LATENCY_SQL))
 
 

@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from herdflow.folders import Folder
 from herdflow.jobs.upload_endpoint import UploadEndpoint
 from herdflow.plans._shared import profiles
 from herdflow.schemas import SENSOR, TRACE
-from herdflow.sources.folders import Folder
 from herdflow.sources.staging import Staging
 from herdflow.sources.tables import read_table
 from herdflow.sources.tenant_store import TenantStore
@@ -32,10 +32,12 @@ def test_accepted_files_are_staged_and_get_a_receipt(spark, folder, sample):
     endpoint.admit(read_table(spark, sample, "uploads"), profiles(spark, sample))
     accepted = where(Platform(sample).files, verdict="accepted")
     assert contents(staging.folder) == {f["staged_name"]: f["content"].encode() for f in accepted}
-    assert_same(endpoint.receipts.read().withColumnRenamed("file_received_size", "file_size"), accepted)
+    assert_same(
+        endpoint.receipts.read().withColumnRenamed("file_received_size", "file_size"), accepted
+    )
 
 
-def test_files_dropped_by_others_are_loaded_once_and_left_in_place(spark, folder, tmp_path, awkward):
+def test_foreign_files_are_loaded_once_and_left_in_place(spark, folder, tmp_path, awkward):
     staging, store = Staging(Folder(spark, str(tmp_path))), TenantStore(folder / "store")
     dropped = {
         "1_calls.txt": b"header\na,f,1,2\na,\xff,1,2\r\na,f,2,3",
@@ -60,7 +62,9 @@ def test_files_dropped_by_others_are_loaded_once_and_left_in_place(spark, folder
         ("5_calls.txt", 0, 0),
         ("notes", None, None),
     ]
-    assert {row.end_timestamp: row.duration for row in store.read(TRACE).collect()} == {"1": "5", "2": "3"}
+    assert {
+        row.end_timestamp: row.duration for row in store.read(TRACE).collect()
+    } == {"1": "5", "2": "3"}
     assert {row.payload: row.reject_reason for row in store.quarantine.read().collect()} == {
         b"a,\xff,1,2": "unreadable",
         b"not for sensors": "no_loader",
@@ -71,7 +75,9 @@ def test_files_dropped_by_others_are_loaded_once_and_left_in_place(spark, folder
 
 def test_loaded_files_can_be_moved_to_an_archive(spark, folder, tmp_path, awkward):
     (tmp_path / "1_calls.txt").write_text("header\na,f,1,2\n")
-    manager = StagingManager(folder, Staging(Folder(spark, str(tmp_path))), TenantStore(folder / "store"))
+    manager = StagingManager(
+        folder, Staging(Folder(spark, str(tmp_path))), TenantStore(folder / "store")
+    )
     (query,) = manager.start(profiles(spark, awkward), "1 second", (folder / "archive").path)
     try:
         query.processAllAvailable()
@@ -98,7 +104,9 @@ def test_long_files_are_read_in_splits(spark, folder, setting, awkward, tenant,
         for no, most in enumerate([5, 1500, 1500, 1500])
     ]
     unloadable = files[0] | {"upload_id": 9, "tenant_id": "pictures", "content": "x" * 3000}
-    staging, store = Staging(folder / "staging", long_file_bytes=2000), TenantStore(folder / "store")
+    staging, store = Staging(
+        folder / "staging", long_file_bytes=2000
+    ), TenantStore(folder / "store")
     staging.put(frame(spark, FILE, [*files, unloadable]))
     finish(StagingManager(folder, staging, store).start(profiles(spark, awkward)))
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from herdflow.folders import Folder
 from herdflow.jobs import bookkeeping, loaders, purge
 from herdflow.jobs.trend_workflow import TrendWorkflow
 from herdflow.jobs.window_repair import WindowTable
@@ -18,7 +19,6 @@ from herdflow.plans._shared import profiles, readings, report_messages
 from herdflow.plans.windows import read_tenant_reports
 from herdflow.schemas import DATASETS, SENSOR, TRACE
 from herdflow.sources import topics
-from herdflow.sources.folders import Folder
 from herdflow.sources.keyed_json import read_keyed_json, read_profiles
 from herdflow.sources.logs import Log, Snapshots
 from herdflow.sources.tables import read_table
@@ -97,9 +97,7 @@ def test_bad_lines_are_quarantined_with_file_line_and_reason(spark, folder, awkw
     store = TenantStore(folder)
     load_uploads(spark, awkward, store)
     expected = [
-        line
-        | {"source": line["file_name"], "source_id": line["upload_id"]}
-        | {"payload": line["content"].replace("\r\n", "\n").split("\n")[line["line_no"] - 1].encode()}
+        line | {"source": line["file_name"], "source_id": line["upload_id"]}
         for line in Platform(awkward).lines
         if line["reject_reason"]
     ]
@@ -173,7 +171,9 @@ def test_reports_are_served_to_known_tenants_only(spark, awkward):
 def test_unreadable_receipt_files_are_quarantined(spark, folder, awkward):
     copies = read_table(spark, awkward, "receipt_files")
     bookkeeping.collect_receipts(copies, folder)
-    expected = [row for row in load(awkward, "receipt_files") if json_members(row["content"]) is None]
+    expected = [
+        row for row in load(awkward, "receipt_files") if json_members(row["content"]) is None
+    ]
     assert_same(Log(folder / "quarantine", copies.schema).read(), expected)
 
 
@@ -187,17 +187,28 @@ def test_closing_counters_are_saved_as_json_keyed_by_tenant(spark, folder, awkwa
 
 def test_profiles_are_read_from_one_json_file_per_endpoint(spark, tmp_path):
     uploads = {"farm": {"file_type": ["csv"], "max_memory_size": 10 * 2**30, "colour": "green"}}
-    messages = {"farm": {"max_memory_size": 7, "uploaded_data_size": 3}, "zoo": {"max_data_size": 1}}
+    messages = {
+        "farm": {"max_memory_size": 7, "uploaded_data_size": 3},
+        "zoo": {"max_data_size": 1},
+    }
     paths = [tmp_path / "uploads.json", tmp_path / "messages.json"]
     for path, limits in zip(paths, [uploads, messages]):
         path.write_text(json.dumps(limits, indent=2))
     farm, zoo = read_profiles(spark, *map(str, paths)).orderBy("tenant_id").collect()
-    assert (farm.file_type, farm.max_memory_size, farm.uploaded_data_size) == (["csv"], 10 * 2**30, None)
+    assert (
+        farm.file_type, farm.max_memory_size, farm.uploaded_data_size
+    ) == (["csv"], 10 * 2**30, None)
     assert (farm.max_stream_size, farm.streamed_data_size, zoo.max_data_size) == (7, 3, 1)
 
 
 def test_messages_keep_their_columns_through_kafkas_layout(spark):
-    message = {"topic": "t", "msg_key": "k", "payload": b"{}", "arrived_at": datetime(2024, 1, 1), "msg_id": 4}
+    message = {
+        "topic": "t",
+        "msg_key": "k",
+        "payload": b"{}",
+        "arrived_at": datetime(2024, 1, 1),
+        "msg_id": 4,
+    }
     sent = frame(spark, topics.MESSAGE, [message])
     from_broker = {"timestamp": F.timestamp_seconds(F.lit(1704067200)), "offset": F.lit(4)}
     stored = topics.to_kafka(sent).withColumns({"key": F.col("key").cast("binary"), **from_broker})

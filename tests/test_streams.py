@@ -4,23 +4,25 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from herdflow.jobs.producer import publish_readings
 from herdflow.plans import windows
-from herdflow.plans._shared import profiles
+from herdflow.plans._shared import caught_up, profiles, readings
+from herdflow.plans.messages import DEDUPE_DELIVERIES_SQL, dedupe_deliveries
+from herdflow.sources.replay import Replay
 from herdflow.schemas import TABLES
 from herdflow.sources.logs import Log
+from herdflow.sources.tables import stream_table
 from herdflow.sources.topics import MESSAGE, FolderTopics
 from herdflow.streaming import live_tables
-from herdflow.jobs.producer import publish_readings
 from herdflow.streaming.closed_windows import LateDataWindows
-from herdflow.streaming.runner import finish
+from herdflow.streaming.runner import ROCKSDB_STATE, finish
 from herdflow.streaming.schema_guard import SchemaGuard
 from herdflow.streaming.services import AnalyticsService
 from herdflow.streaming.window_reports import FullReport, ReportPublisher
 from herdflow.streaming.window_scoring import WindowScoring
-from herdflow.sources.tables import stream_table
 from tests.support.awkward_tables import USUAL_VALUES
 from tests.support.plain_platform import Platform, where
-from tests.support.tables import assert_same, floor_time, frame, grouped, load, nanos, rows_of
+from tests.support.tables import assert_same, floor_time, frame, grouped, load, nanos, rows_of, run_sql
 
 MIDNIGHT = datetime(2024, 1, 1)
 
@@ -57,23 +59,46 @@ def test_a_closed_window_drops_late_readings_and_keeps_no_state(folder, feed):
 
 def test_only_late_readings_may_be_dropped(spark, tables):
     newest, placed = datetime.min, []
-    for row in sorted(load(tables, "sensor_readings"), key=lambda r: (r["arrived_at"], r["reading_id"])):
+    for row in sorted(
+        load(tables, "sensor_readings"), key=lambda r: (r["arrived_at"], r["reading_id"])
+    ):
         time = row["readable_time"]
         if None not in (row["dev_id"], time) and time <= row["arrived_at"]:
             late = newest - time >= timedelta(seconds=60)
             placed.append(row | {"late": late, "window_start": floor_time(time, minutes=1)})
             newest = max(newest, time)
     key = ["tenant_id", "dev_id", "window_start"]
-    result, expected = grouped(rows_of(windows.stream_late_data(spark, tables)), *key), grouped(placed, *key)
+    result, expected = grouped(
+        rows_of(windows.stream_late_data(spark, tables)), *key
+    ), grouped(placed, *key)
     assert set(result) <= set(expected)
     for window, rows in expected.items():
         counted = sum(row["total_output_rows"] for row in result[window])
         assert len(where(rows, late=False)) <= counted <= len(rows)
 
 
+def test_state_resumes_from_rocksdb_as_on_a_cluster(spark, awkward, setting):
+    for name, value in ROCKSDB_STATE.items():
+        setting(name, value)
+    history = windows.window_history(spark, awkward)
+    assert_same(history, run_sql(awkward, windows.WINDOW_HISTORY_SQL))
+    assert_same(dedupe_deliveries(spark, awkward), run_sql(awkward, DEDUPE_DELIVERIES_SQL))
+
+
+def test_a_large_backlog_is_worked_off_in_several_batches(spark, folder, awkward, monkeypatch):
+    monkeypatch.setattr("herdflow.sources.tables.BYTES_PER_CORE_AND_BATCH", 8000)
+    readings(spark, awkward).repartition(6).write.parquet(f"{folder.path}/sensor_readings.parquet")
+    job = live_tables.fleet_stats(stream_table(spark, folder.path, "sensor_readings"), folder)
+    assert_same(caught_up(job), run_sql(awkward, windows.FLEET_WINDOW_STATS_SQL))
+    assert len(job.changes.batches()) > 2
+    assert len(list(Replay(readings(spark, folder.path), "arrived_at", folder).deliveries())) > 2
+
+
 def test_a_later_reading_undoes_a_stillness_alert(folder, feed):
     job = live_tables.stillness_alerts(feed.stream(), folder)
-    for batch, alerts in (([reading(s) for s in range(12)], 1), ([reading(99, acceleration=1032)], 0)):
+    for batch, alerts in (
+        ([reading(s) for s in range(12)], 1), ([reading(99, acceleration=1032)], 0)
+    ):
         send(feed, *batch)
         finish(job.start())
         assert job.read().count() == alerts
@@ -90,12 +115,14 @@ def test_a_late_reading_joins_two_bouts(folder, feed):
 def test_only_changed_windows_are_published(spark, folder, awkward):
     data, reports = FolderTopics(folder / "data"), FolderTopics(folder / "reports")
     for batch, seconds in enumerate([[0, 61], [62], [600]]):
-        publish_readings(frame(spark, "sensor_readings", list(map(reading, seconds))), data, str(batch))
+        publish_readings(
+            frame(spark, "sensor_readings", list(map(reading, seconds))), data, str(batch)
+        )
         queries = ReportPublisher(folder, reports).start(data.subscribe(), profiles(spark, awkward))
         finish(queries)
     keys = [row.msg_key for row in reports.read().orderBy("msg_id", "msg_key").collect()]
     assert keys == [f"tag|2024-01-01T00:{minute:02}:00Z" for minute in (0, 1, 1, 10)]
-    assert queries[0].lastProgress.stateOperators[0].numRowsTotal == 1
+    assert queries[-1].lastProgress.stateOperators[0].numRowsTotal == 1
 
 
 def test_tenants_jobs_run_side_by_side(spark, folder, awkward):
@@ -105,7 +132,9 @@ def test_tenants_jobs_run_side_by_side(spark, folder, awkward):
     finish(
         query
         for tenant, job in jobs.items()
-        for query in job.start(topics.subscribe([f"{tenant}_data"]), profiles(spark, awkward), every=None)
+        for query in job.start(
+            topics.subscribe([f"{tenant}_data"]), profiles(spark, awkward), every=None
+        )
     )
     expected = Platform(awkward).stream_window_metrics()
     for tenant, job in jobs.items():
@@ -140,9 +169,7 @@ def test_the_guard_passes_messages_on_or_tells_the_tenant(spark, folder, awkward
 
 def test_the_caller_can_replace_the_model(spark, folder, feed, awkward):
     send(feed, reading(0, temperature=21), reading(1, temperature=23), reading(2, tenant_id="gone"))
-    results = FolderTopics(folder / "results")
-    job = WindowScoring(
-        feed.stream(), profiles(spark, awkward), folder, results, lambda batch: -batch["temperature"]
-    )
+    results, known = FolderTopics(folder / "results"), profiles(spark, awkward)
+    job = WindowScoring(feed.stream(), known, folder, results, lambda batch: -batch["temperature"])
     finish(job.start())
     assert [(row.topic, row.score) for row in job.read().collect()] == [("farm_ml_result", -22.0)]
