@@ -20,6 +20,11 @@ def floor_div(value: Column, divisor: Column | int) -> Column:
     return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("long")
 
 
+def period_no(time: Column | str, length: int) -> Column:
+    """How many whole periods lie between the epoch and ``time``."""
+    return floor_div(F.unix_micros(time), length)
+
+
 def period_start(time: Column | str, length: int) -> Column:
     """The start of the epoch-aligned period that holds ``time``."""
     micros = F.unix_micros(time)
@@ -27,7 +32,7 @@ def period_start(time: Column | str, length: int) -> Column:
 
 
 def utc_date(time: Column | str) -> Column:
-    return F.date_from_unix_date(floor_div(F.unix_micros(time), DAY).cast("int"))
+    return F.date_from_unix_date(period_no(time, DAY).cast("int"))
 
 
 def utc_hour(time: Column | str) -> Column:

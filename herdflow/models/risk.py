@@ -12,7 +12,7 @@ from herdflow.folders import materialize
 from herdflow.functions.clock import trend_days
 from herdflow.functions.ranges import out_of_range
 from herdflow.operators.activity import daily_steps, steps
-from herdflow.operators.skew import with_rank, with_sum_before
+from herdflow.operators.skew import in_buckets, with_rank, with_sum_before
 from herdflow.operators.trends import BATTERY_CUT_OFF_MV
 from herdflow.schemas import DEVICE
 from herdflow.session import side_by_side
@@ -108,8 +108,8 @@ def rate_risks(scores: DataFrame, label: str) -> DataFrame:
         .groupBy("risk")
         .agg(F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives"))
     )
-    bucket = F.floor(F.col("risk") * 1000)
-    ordered = with_sum_before(per_risk, "lower", F.col("negatives"), [], ["risk"], bucket)
+    per_risk = in_buckets(per_risk, [], ["risk"], F.floor(F.col("risk") * 1000))
+    ordered = with_sum_before(per_risk, "lower", F.col("negatives"), [], ["risk"])
     return ordered.selectExpr(
         f"'{label}' AS label",
         "coalesce(sum(positives), 0) AS positives",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from herdflow.functions.clock import from_epoch_ns
 from herdflow.operators.files import as_files
-from herdflow.operators.quota import SEGMENT_ROWS, charge
+from herdflow.operators.quota import charge
 from herdflow.operators.skew import lookup
 
 # The verdicts in the order of their checks, with the HTTP status that the sender is given.
@@ -88,9 +88,7 @@ def screen_posts(posts: DataFrame, profiles: DataFrame) -> DataFrame:
     return limited.select(*measured.columns, verdict.alias("verdict"))
 
 
-def admit_uploads(
-    uploads: DataFrame, profiles: DataFrame, segment_rows: int = SEGMENT_ROWS
-) -> DataFrame:
+def admit_uploads(uploads: DataFrame, profiles: DataFrame) -> DataFrame:
     """The verdict on every upload, with its ``extension`` and ``release``.
 
     An accepted file uses quota for good, and one of the tenant's file slots until its release.
@@ -106,20 +104,18 @@ def admit_uploads(
         slots.alias("slots"),
         F.coalesce(pending, _no_releases()).alias("held"),
     )
-    verdicts = charge(screen_uploads(uploads, profiles), allowances, segment_rows)
+    verdicts = charge(screen_uploads(uploads, profiles), allowances)
     return with_status(verdicts).withColumn("received_at", from_epoch_ns(F.col("at")))
 
 
-def admit_posts(
-    posts: DataFrame, profiles: DataFrame, segment_rows: int = SEGMENT_ROWS
-) -> DataFrame:
+def admit_posts(posts: DataFrame, profiles: DataFrame) -> DataFrame:
     """The verdict on every post. Payloads are measured, not parsed."""
     never = F.lit(None).cast("long")
     allowances = profiles.select(
         "tenant_id", _stream_room(), never.alias("slots"), _no_releases().alias("held")
     )
     screened = screen_posts(posts, profiles).withColumn("release", never)
-    verdicts = charge(screened, allowances, segment_rows).drop("release")
+    verdicts = charge(screened, allowances).drop("release")
     return with_status(verdicts).withColumn("received_at", F.timestamp_micros("at"))
 
 

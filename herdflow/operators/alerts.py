@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdflow.functions.clock import HOUR, MINUTE, micros_between, period_start
+from herdflow.functions.clock import MINUTE, micros_between
 from herdflow.functions.ranges import out_of_range
 from herdflow.operators.keyed import last_per_key
-from herdflow.operators.readings import usable
+from herdflow.operators.readings import ARRIVAL_ORDER, in_arrival_buckets, usable
 from herdflow.operators.skew import lookup, with_max_before
 from herdflow.operators.windows import DEVICE_WINDOW, acceleration_range, per_device_window
 from herdflow.schemas import DEVICE
@@ -76,14 +76,9 @@ def temperature_spikes(readings: DataFrame) -> DataFrame:
     is the newest earlier arrival, a running maximum, and no sequential scan is needed.
     """
     temperature = F.col("temperature").cast("double")
-    compared = with_max_before(
-        readings,
-        "previous",
-        F.struct(*_freshness(), temperature.alias("temperature")),
-        keys=DEVICE,
-        order=["arrived_at", "reading_id"],
-        bucket=period_start("arrived_at", HOUR),
-    )
+    reading = F.struct(*_freshness(), temperature.alias("temperature"))
+    arrivals = in_arrival_buckets(readings)
+    compared = with_max_before(arrivals, "previous", reading, DEVICE, ARRIVAL_ORDER)
     later_by = micros_between("previous.readable_time", "readable_time")
     jump = temperature - F.col("previous.temperature")
     return compared.where(later_by.between(1, SPIKE_WITHIN) & (F.abs(jump) > SPIKE_CELSIUS)).select(

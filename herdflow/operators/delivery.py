@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from herdflow.folders import materialize
 from herdflow.functions.aggregates import total
 from herdflow.functions.clock import (
     HOUR,
@@ -11,13 +12,14 @@ from herdflow.functions.clock import (
     epoch_ns,
     floor_div,
     micros_between,
+    period_no,
     period_start,
     utc_date,
 )
 from herdflow.functions.ranges import out_of_range
 from herdflow.operators.quantiles import percentile_rank, values_at_ranks
-from herdflow.operators.readings import identified
-from herdflow.operators.skew import with_max_before
+from herdflow.operators.readings import ARRIVAL_ORDER, identified, in_arrival_buckets
+from herdflow.operators.skew import in_buckets, with_max_before
 from herdflow.operators.windows import ALLOWED_LATENESS
 from herdflow.schemas import DEVICE
 
@@ -56,14 +58,8 @@ def daily_latency(readings: DataFrame) -> DataFrame:
 def disorder(readings: DataFrame) -> DataFrame:
     """Per device, how far its readings lag behind the newest one that arrived before them."""
     time = F.col("readable_time")
-    compared = with_max_before(
-        identified(readings),
-        "newest",
-        time,
-        keys=DEVICE,
-        order=["arrived_at", "reading_id"],
-        bucket=period_start("arrived_at", HOUR),
-    )
+    arrivals = in_arrival_buckets(identified(readings).select(*DEVICE, *ARRIVAL_ORDER, time))
+    compared = with_max_before(arrivals, "newest", time, DEVICE, ARRIVAL_ORDER)
     lag = F.greatest(micros_between(time, "newest"), F.lit(0))
     return compared.groupBy(DEVICE).agg(
         F.count("*").alias("readings"),
@@ -88,14 +84,9 @@ def data_gaps(readings: DataFrame) -> DataFrame:
         .groupBy(*DEVICE, faulty, slot.alias("slot"))
         .agg(F.min(time).alias("start"), F.max(time).alias("end"), F.count("*").alias("readings"))
     )
-    placed = with_max_before(
-        spans,
-        "gap_start",
-        F.when(~faulty, F.col("end")),
-        keys=DEVICE,
-        order=["start", faulty],
-        bucket=period_start("slot", HOUR),
-    )
+    order = ["start", "faulty"]
+    spans = in_buckets(materialize(spans, "spans"), DEVICE, order, period_no("slot", HOUR))
+    placed = with_max_before(spans, "gap_start", F.when(~faulty, F.col("end")), DEVICE, order)
     pauses = (
         placed.where("start > gap_start")
         .groupBy(*DEVICE, "gap_start")

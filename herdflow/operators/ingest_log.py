@@ -19,7 +19,7 @@ from herdflow.functions.names import staged_name_parts
 from herdflow.operators.keyed import last_per_key
 from herdflow.operators.quantiles import medians
 from herdflow.operators.receipts import RECEIPT
-from herdflow.operators.skew import lookup, with_sum_before
+from herdflow.operators.skew import in_buckets, lookup, with_sum_before
 
 SLOW_SHARE_OF_MEDIAN = 0.5
 LONG_WAIT_SECONDS = 60
@@ -93,16 +93,11 @@ def files_in_flight(reports: DataFrame, profiles: DataFrame) -> DataFrame:
     )
     events = loaded_files(reports).select("file_name", "tenant_id", F.inline(timeline))
     is_arrival = F.col("change") == 0
-    counted = with_sum_before(
-        events.where(F.isnotnull("at")),
-        "in_flight",
-        F.col("change"),
-        keys=["tenant_id"],
-        order=["at", is_arrival],
-        bucket=floor_div(F.col("at"), HOUR * 1000),
-    ).where(is_arrival)
+    order, hour = ["at", is_arrival], floor_div(F.col("at"), HOUR * 1000)
+    events = in_buckets(events.where(F.isnotnull("at")), ["tenant_id"], order, hour)
+    counted = with_sum_before(events, "in_flight", F.col("change"), ["tenant_id"], order)
     caps = profiles.select("tenant_id", "max_files_number")
-    return lookup(counted, caps, ["tenant_id"], ["file_name"], "left").select(
+    return lookup(counted.where(is_arrival), caps, ["tenant_id"], ["file_name"], "left").select(
         "file_name",
         "tenant_id",
         F.col("at").alias("receive_ns"),

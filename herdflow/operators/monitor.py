@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from herdflow.functions.aggregates import total
-from herdflow.functions.clock import MINUTE, SECOND, micros_between, period_start, seconds_between
+from herdflow.functions.clock import MINUTE, SECOND, micros_between, period_no, seconds_between
 from herdflow.operators.ingest_log import per_second
-from herdflow.operators.skew import lookup
+from herdflow.operators.skew import in_buckets, lookup
 
 STRETCH = 10 * MINUTE
 SLOW_WRITE_SECONDS = 0.05
@@ -23,7 +23,7 @@ STATUS = """
     last_rate_bs double, smoothed_gap_s double"""
 
 _COUNTS = ["received_messages", "ingested_messages", "ingested_bytes"]
-_STRETCH = ["stretch", "tenant_id"]
+_STRETCH = ["segment", "tenant_id"]
 _WRITE_ORDER = ["started_at", "write_id"]
 
 
@@ -50,7 +50,7 @@ def ingest_totals(writes: DataFrame) -> DataFrame:
 
 def advance_status(status: DataFrame, writes: DataFrame) -> DataFrame:
     """The tenants' ``STATUS`` after further distinct writes, all later than those it covers."""
-    # A status sums up its past as a stretch does. Without a start, it sorts before all stretches.
+    # A status sums up its past as a stretch does. Without a number, it sorts before all stretches.
     stretches = _bridged(_summaries(_in_stretches(writes)).unionByName(status, True))
     halvings = _sum_after(F.col("ingested_messages"), _timeline())
     last = F.struct(*[name for name in status.columns if name.startswith("last_")])
@@ -59,7 +59,7 @@ def advance_status(status: DataFrame, writes: DataFrame) -> DataFrame:
         .groupBy("tenant_id")
         .agg(
             *[F.sum(name).alias(name) for name in _COUNTS],
-            F.max_by(last, F.when(F.isnotnull("last_ended_at"), F.struct("stretch"))).alias("last"),
+            F.max_by(last, F.when(F.isnotnull("last_ended_at"), F.struct("segment"))).alias("last"),
             F.sum("share").alias("smoothed_gap_s"),
         )
         .select("tenant_id", *_COUNTS, "last.*", "smoothed_gap_s")
@@ -87,7 +87,7 @@ def minute_rates(writes: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _timeline() -> WindowSpec:
-    return Window.partitionBy("tenant_id").orderBy("stretch")
+    return Window.partitionBy("tenant_id").orderBy("segment")
 
 
 def _totals() -> list[Column]:
@@ -111,7 +111,8 @@ def _in_stretches(writes: DataFrame) -> DataFrame:
     ordered = Window.partitionBy(_STRETCH).orderBy(_WRITE_ORDER)
     finished = F.isnotnull("ended_at")
     gap = seconds_between(_previous("ended_at", ordered), "received_at")
-    return writes.withColumn("stretch", period_start("started_at", STRETCH)).withColumns(
+    cut = in_buckets(writes, ["tenant_id"], _WRITE_ORDER, period_no("started_at", STRETCH))
+    return cut.withColumns(
         {"gap_s": F.when(finished, gap), "later": _sum_after(finished.cast("int"), ordered)}
     )
 

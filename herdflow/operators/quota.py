@@ -21,18 +21,16 @@ SEGMENT_ROWS = 250_000
 _SEGMENT = ["tenant_id", "segment"]
 
 
-def charge(
-    requests: DataFrame, allowances: DataFrame, segment_rows: int = SEGMENT_ROWS
-) -> DataFrame:
+def charge(requests: DataFrame, allowances: DataFrame) -> DataFrame:
     """Set each null ``verdict`` to ``too_many_files``, ``over_quota`` or ``accepted``.
 
     ``requests`` has ``tenant_id``, an order (``at``, ``request_id``), ``size_bytes``, ``verdict``
     and ``release``, the time on the scale of ``at`` when its slot is free again, null for never.
     ``allowances`` has, per tenant, the bytes of ``room``, the number of ``slots``, and the
     release times of slots that are ``held`` at the start. A null limit refuses nothing. No task
-    gets much more than ``segment_rows`` requests at a time.
+    gets much more than ``SEGMENT_ROWS`` requests at a time.
     """
-    segments = -(-requests.count() // segment_rows)
+    segments = -(-requests.count() // SEGMENT_ROWS)
     if segments <= 1:
         # So few requests need no cutting: whole tenants are dealt out to the cores.
         dealt = {"segment": F.pmod(F.hash("tenant_id"), cores(requests.sparkSession))}

@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from herdflow.functions.clock import HOUR, period_no
 from herdflow.functions.ranges import failed_measures, in_range, out_of_range
+from herdflow.operators.skew import in_buckets
+from herdflow.schemas import DEVICE
+
+ARRIVAL_ORDER = ["arrived_at", "reading_id"]
 
 
 def identified(readings: DataFrame) -> DataFrame:
@@ -15,6 +20,11 @@ def usable(readings: DataFrame) -> DataFrame:
     return identified(readings).where(in_range())
 
 
+def in_arrival_buckets(readings: DataFrame) -> DataFrame:
+    """Prepare readings for running values per device in ``ARRIVAL_ORDER``."""
+    return in_buckets(readings, DEVICE, ARRIVAL_ORDER, period_no("arrived_at", HOUR))
+
+
 def drop_incomplete(rows: DataFrame) -> DataFrame:
     """The rows without a null or NaN in any column."""
     return rows.na.drop("any")

@@ -1,14 +1,17 @@
 """Joins, running values and ranks that stay parallel when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdflow.folders import materialize
-from herdflow.session import cores, fits_broadcast, leaves_cores_idle
+from herdflow.session import cores, fits_broadcast, leaves_cores_idle, scanned_bytes
 
 SALTS = 64
+BUCKET_ROWS = 1_000_000
+# An input of this size needs no check for crowded buckets: one task could sort all of it.
+HARMLESS_BYTES = 32 << 20
 
 
 def lookup(
@@ -44,56 +47,67 @@ def in_segments(
     return materialize(cut.withColumn("segment", F.spark_partition_id()), "segments")
 
 
-def _before(rows, keys, order, bucket, aggregate, value) -> tuple[DataFrame, Column]:
-    """Aggregate over earlier buckets as column ``_carried``, and over earlier rows in a bucket."""
-    earlier = (Window.unboundedPreceding, -1)
-    bucketed = rows.withColumn("_bucket", bucket)
-    earlier_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(*earlier)
-    carried = bucketed.groupBy(*keys, "_bucket").agg(
-        aggregate(aggregate(value)).over(earlier_buckets).alias("_carried")
-    )
-    earlier_rows = Window.partitionBy("_bucket", *keys).orderBy(*order).rowsBetween(*earlier)
-    return bucketed.join(carried, ["_bucket", *keys]), aggregate(value).over(earlier_rows)
+def in_buckets(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], period: Column
+) -> DataFrame:
+    """Add ``segment``, which cuts each key's ordered rows into stretches that one task can sort.
+
+    ``period`` is a number that never falls along ``order``, such as the hour of the ordering time.
+    Cutting by it costs nothing. But where a key crowds too many rows into one period, as when a
+    device delivers a backlog at once, the rows are cut evenly by ``in_segments`` instead.
+    """
+    by_period = rows.withColumn("segment", period)
+    if scanned_bytes(rows) <= HARMLESS_BYTES:
+        return by_period
+    crowded = by_period.groupBy(*keys, "segment").count().where(F.col("count") > BUCKET_ROWS)
+    return by_period if crowded.isEmpty() else in_segments(rows, [*keys, *order])
 
 
 def with_max_before(
-    rows: DataFrame,
-    name: str,
-    value: Column,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    bucket: Column,
+    rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
     """Add the greatest ``value`` among the earlier rows of the same key, null for its first row.
 
-    ``bucket`` must never fall along ``order``; it is typically a period of the ordering time.
-    Each bucket is sorted on its own and starts from a summary of those before it, so no task
-    sees all of a key's rows. Keys and bucket must not be null.
+    The rows must come from ``in_buckets`` or ``in_segments``, and have no null keys. Each segment
+    is sorted on its own and starts from a summary of those before it, so no task sees all of a
+    key's rows.
     """
-    joined, local = _before(rows, keys, order, bucket, F.max, value)
-    return joined.withColumn(name, F.greatest("_carried", local)).drop("_bucket", "_carried")
+    joined, local = _before(rows, keys, order, F.max, value)
+    return joined.withColumn(name, F.greatest("_carried", local)).drop("_carried")
 
 
 def with_sum_before(
-    rows: DataFrame,
-    name: str,
-    value: Column,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    bucket: Column,
+    rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
     """Like ``with_max_before`` for a sum, which is 0 at a key's first row."""
-    joined, local = _before(rows, keys, order, bucket, F.sum, value)
+    joined, local = _before(rows, keys, order, F.sum, value)
     total = F.zeroifnull("_carried") + F.coalesce(local, F.lit(0))
-    return joined.withColumn(name, total).drop("_bucket", "_carried")
+    return joined.withColumn(name, total).drop("_carried")
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add each row's ``rank`` from 1 within its key, and the key's number of rows as ``ranked``."""
-    cut = in_segments(rows, [*keys, *order])
-    sizes = cut.groupBy(*keys, "segment").agg(
-        F.sum(F.count("*")).over(Window.partitionBy(*keys)).alias("ranked")
+    cut, segment = in_segments(rows, [*keys, *order]), ["segment", *keys]
+    size, whole_key = F.count("*"), Window.partitionBy(*keys)
+    counts = cut.groupBy(segment).agg(
+        (F.sum(size).over(whole_key.orderBy("segment")) - size).alias("rank"),
+        F.sum(size).over(whole_key).alias("ranked"),
     )
-    counted = with_sum_before(cut, "rank", F.lit(1), keys, order, F.col("segment"))
-    ranked = counted.withColumn("rank", F.col("rank") + 1)
-    return ranked.join(sizes, [*keys, "segment"]).drop("segment")
+    place = F.row_number().over(Window.partitionBy(segment).orderBy(*order))
+    return cut.join(counts, segment).withColumn("rank", F.col("rank") + place).drop("segment")
+
+
+def _before(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    aggregate: Callable[[Column], Column],
+    value: Column,
+) -> tuple[DataFrame, Column]:
+    """Aggregate over earlier segments as ``_carried``, and over a segment's earlier rows."""
+    earlier, segment = (Window.unboundedPreceding, -1), ["segment", *keys]
+    earlier_segments = Window.partitionBy(*keys).orderBy("segment").rowsBetween(*earlier)
+    carried = aggregate(aggregate(value)).over(earlier_segments).alias("_carried")
+    earlier_rows = Window.partitionBy(segment).orderBy(*order).rowsBetween(*earlier)
+    joined = rows.join(rows.groupBy(segment).agg(carried), segment)
+    return joined, aggregate(value).over(earlier_rows)

@@ -129,7 +129,7 @@ def dedupe_deliveries(spark: SparkSession, tables: str) -> DataFrame:
     """Pass on only the first delivery of each reading in a stream, however late the others come."""
     job = ReadingDeduplicator(Folder.fresh(spark, "first-deliveries"))
     replay(readings(spark, tables), "arrived_at", job.start)
-    return job.readings.read()
+    return job.passed.read()
 
 
 DEDUPE_DELIVERIES_SQL = f"""{READINGS_SQL}

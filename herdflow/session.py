@@ -10,6 +10,8 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SCAN_BYTES_PER_TASK = 128 << 20
+FEWEST_CLUSTER_TASKS = 200
+UNKNOWN_BYTES = 2**63 - 1
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -46,14 +48,15 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def cores(spark: SparkSession) -> int:
-    """How many tasks can run at once."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks to plan for at once. A cluster may not have started its executors yet."""
+    running = spark.sparkContext.defaultParallelism
+    return running if is_local(spark) else max(running, FEWEST_CLUSTER_TASKS)
 
 
 def scanned_bytes(rows: DataFrame) -> int:
-    """The size of all the inputs behind ``rows``. An input of unknown size counts as huge."""
+    """The size of all the inputs behind ``rows``. One of unknown size counts as huge."""
     if rows.isStreaming:
-        return sys.maxsize
+        return UNKNOWN_BYTES
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(inputs.apply(no).stats().sizeInBytes()) for no in range(inputs.size()))
 

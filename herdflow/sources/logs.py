@@ -4,6 +4,7 @@ Each batch is written aside and then renamed to ``batch=<label>``. A reader ther
 a batch or none of it, and a job that is stopped and run again adds no batch twice.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -75,6 +76,8 @@ class Log:
         return reader.option("recursiveFileLookup", True).load(self.folder.path)
 
     def _batch_folder(self, batch: str) -> Folder:
+        if not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
+            raise ValueError(f"a batch label may hold only letters, digits and ._-: {batch!r}")
         return self.folder / f"batch={batch}"
 
     def _scan(self, folder: Folder) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from herdflow.folders import Folder
 from herdflow.operators.skew import spread
-from herdflow.session import scanned_bytes
+from herdflow.session import UNKNOWN_BYTES, scanned_bytes
 from herdflow.sources.tables import batch_bytes
 
 MOST_DELIVERIES = 100
@@ -25,8 +25,8 @@ class Replay:
     def __init__(self, rows: DataFrame, arrival: str, folder: Folder, deliveries: int = 2):
         self._waiting = folder.fresh_child("waiting")
         self._arrived = folder.fresh_child("arrived")
-        full_batches = scanned_bytes(rows) // batch_bytes(folder.spark)
-        deliveries = max(deliveries, min(full_batches, MOST_DELIVERIES))
+        if (size := scanned_bytes(rows)) < UNKNOWN_BYTES:
+            deliveries = max(deliveries, min(size // batch_bytes(folder.spark), MOST_DELIVERIES))
         micros = F.unix_micros(arrival)
         shares = [no / deliveries for no in range(1, deliveries)]
         cuts = rows.select(micros.alias("at")).approxQuantile("at", shares, 0.1 / deliveries)

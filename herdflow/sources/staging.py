@@ -50,6 +50,8 @@ class Staging:
         row; see ``lines`` and ``empty_files``. Spark moves finished files to ``archive``, if given.
         """
         reader = file_stream(self.folder.spark).format("binaryFile").schema(_BINARY_FILE)
+        # A file that is moved in keeps its age, and Spark would ignore one older than a week.
+        reader = reader.option("maxFileAge", "36500d")
         if archive:
             reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
         files = reader.option("recursiveFileLookup", True).load(self.folder.path)
@@ -98,15 +100,15 @@ def _split_lines(files: DataFrame, paths: list[str], datasets: tuple[Dataset, ..
     line = F.col("value").cast("binary")
     lines = spark.read.text(literal_paths, lineSep="\n").select(
         percent_decode(F.col("_metadata.file_path")).alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_block_start").alias("segment"),
         F.monotonically_increasing_id().alias("place"),
         line.substr(F.lit(1), F.length(line) - F.col("value").endswith("\r").cast("int"))
         .cast("string")
         .alias("payload"),
     )
     first_line = F.min_by("payload", "place").alias("first")
-    headers = lines.where("split = 0").groupBy("path").agg(first_line)
+    headers = lines.where("segment = 0").groupBy("path").agg(first_line)
     laid_out = with_layout(files.join(headers, "path"), F.col("first"), *datasets).drop("first")
-    counted = with_sum_before(lines, "line_no", F.lit(1), ["path"], ["place"], F.col("split"))
+    counted = with_sum_before(lines, "line_no", F.lit(1), ["path"], ["place"])
     numbered = counted.select("path", "payload", (F.col("line_no") + 1).alias("line_no"))
     return lookup(numbered, materialize(laid_out, "long-files"), ["path"], ["line_no"])

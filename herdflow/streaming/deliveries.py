@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdflow.folders import Folder
-from herdflow.functions.clock import MILLISECOND, period_start
-from herdflow.operators.readings import identified
+from herdflow.functions.clock import MILLISECOND, period_no
+from herdflow.operators.readings import ARRIVAL_ORDER, identified
 from herdflow.schemas import DEVICE, TABLES
 from herdflow.sources.logs import Log
 from herdflow.streaming.runner import Queries, start_batches
 
 
 def first_deliveries(
-    stream: DataFrame, key: Sequence[Column | str], order: Sequence[str]
+    stream: DataFrame, key: Sequence[Column | str], order: Sequence[str] = ()
 ) -> DataFrame:
     """Each key's first row in ``order``, emitted once when the stream runs in update mode.
 
@@ -29,14 +29,28 @@ def first_deliveries(
     return seen.agg(row.alias("row"), is_new.alias("is_new")).where("is_new").select("row.*")
 
 
-class ReadingDeduplicator:
+class Deduplicator:
+    """Appends the ``first_deliveries`` of a stream to the log ``passed``."""
+
+    def __init__(
+        self, folder: Folder, schema: str, key: Sequence[Column | str], order: Sequence[str] = ()
+    ):
+        self.passed = Log(folder / "passed", schema)
+        self._checkpoint = folder / "checkpoint"
+        self._key = key
+        self._order = order
+
+    def start(self, deliveries: DataFrame, every: str | None = None) -> Queries:
+        first = first_deliveries(deliveries, self._key, self._order)
+        return start_batches(first, self._checkpoint, self.passed.append, every, "update")
+
+
+class ReadingDeduplicator(Deduplicator):
     """Passes on the first delivery of each reading, which is a device and a millisecond."""
 
     def __init__(self, folder: Folder):
-        self.readings = Log(folder / "readings", TABLES["sensor_readings"])
-        self._checkpoint = folder / "checkpoint"
+        reading = [period_no("readable_time", MILLISECOND).alias("millisecond"), *DEVICE]
+        super().__init__(folder, TABLES["sensor_readings"], reading, ARRIVAL_ORDER)
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> Queries:
-        reading = [period_start("readable_time", MILLISECOND).alias("taken_at"), *DEVICE]
-        first = first_deliveries(identified(deliveries), reading, ["arrived_at", "reading_id"])
-        return start_batches(first, self._checkpoint, self.readings.append, every, "update")
+        return super().start(identified(deliveries), every)

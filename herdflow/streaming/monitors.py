@@ -1,13 +1,17 @@
 """Jobs that watch the stream loaders' log of writes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from herdflow.folders import Folder
 from herdflow.operators.monitor import STATUS, advance_status, minute_rates
+from herdflow.schemas import TABLES
+from herdflow.session import cached
 from herdflow.sources.logs import Log, Snapshots
-from herdflow.streaming.deliveries import first_deliveries
+from herdflow.streaming.deliveries import Deduplicator, first_deliveries
 from herdflow.streaming.live_tables import LiveTable
-from herdflow.streaming.runner import Queries, start_batches
+from herdflow.streaming.runner import Queries, start_batches, start_in_turn
 
 
 class TenantMonitor:
@@ -18,21 +22,28 @@ class TenantMonitor:
         self._checkpoint = folder / "checkpoint"
 
     def start(self, writes: DataFrame, every: str | None = None) -> Queries:
-        distinct = first_deliveries(writes, ["write_id"], [])
+        distinct = first_deliveries(writes, ["write_id"])
         return start_batches(distinct, self._checkpoint, self._advance, every, "update")
 
-    def _advance(self, writes: DataFrame, batch: str) -> None:
-        self.status.write(advance_status(self.status.read(before=batch), writes), batch)
+    def _advance(self, new_writes: DataFrame, batch: str) -> None:
+        with cached(new_writes) as writes:
+            self.status.write(advance_status(self.status.read(before=batch), writes), batch)
 
 
 class RateAlerts(LiveTable):
     """Each tenant's rate per minute, with a notice to the manager whenever one is flagged."""
 
     def __init__(self, writes: DataFrame, profiles: DataFrame, folder: Folder):
-        rates = minute_rates(writes.dropDuplicates(["write_id"]), profiles)
+        self._writes = writes
+        self._distinct = Deduplicator(folder / "distinct", TABLES["message_writes"], ["write_id"])
+        rates = minute_rates(self._distinct.passed.stream(), profiles)
         super().__init__(folder, rates, ["tenant_id", "window_start"])
         self.notices = Log(folder / "notices", rates.schema, "json")
 
+    def start(self, every: str | None = None) -> Queries:
+        deduplicate = partial(self._distinct.start, self._writes, every)
+        return start_in_turn(every, deduplicate, partial(super().start, every))
+
     def _write(self, changed: DataFrame, batch: str) -> None:
         super()._write(changed, batch)
         self.notices.append(self.changes.read(batch).where("too_fast OR too_slow"), batch)

@@ -88,12 +88,10 @@ def _stream_defaults(checkpoint: Folder) -> dict[str, str]:
     checkpoint without starting subprocesses.
     """
     spark = checkpoint.spark
+    defaults = {"spark.sql.shuffle.partitions": str(cores(spark))}
     if not is_local(spark):
-        return {"spark.sql.shuffle.partitions": str(max(cores(spark), 200)), **ROCKSDB_STATE}
-    defaults = {
-        "spark.sql.shuffle.partitions": str(cores(spark)),
-        "spark.sql.artifact.isolation.enabled": "false",
-    }
+        return defaults | ROCKSDB_STATE
+    defaults["spark.sql.artifact.isolation.enabled"] = "false"
     if checkpoint.uri.startswith("file:"):
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = _RENAMING_CHECKPOINTS
     return defaults

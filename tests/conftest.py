@@ -62,6 +62,18 @@ def empty(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+@pytest.fixture
+def as_if_large(awkward, setting, monkeypatch):
+    """The awkward tables, treated as too large to broadcast, or to sort or admit in one piece."""
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr("herdflow.session.SCAN_BYTES_PER_TASK", 0)
+    monkeypatch.setattr("herdflow.operators.quota.SEGMENT_ROWS", 100)
+    monkeypatch.setattr("herdflow.operators.skew.HARMLESS_BYTES", 0)
+    monkeypatch.setattr("herdflow.operators.skew.BUCKET_ROWS", 5)
+    return awkward
+
+
+@pytest.fixture(params=["sample", "awkward", "as_if_large", "empty"])
 def tables(request):
     return request.getfixturevalue(request.param)

@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 
@@ -29,18 +30,23 @@ def post(no, size=1, **changes):
     } | changes
 
 
+@pytest.fixture
+def segments_of(monkeypatch):
+    return partial(monkeypatch.setattr, "herdflow.operators.quota.SEGMENT_ROWS")
+
+
 def in_id_order(verdicts):
     return [row.verdict for row in verdicts.orderBy("request_id").collect()]
 
 
-def on_uploads(spark, uploads, profile, **options):
+def on_uploads(spark, uploads, profile):
     profiles = frame(spark, "tenant_profiles", [FARM | profile])
-    return in_id_order(admit_uploads(frame(spark, "uploads", uploads), profiles, **options))
+    return in_id_order(admit_uploads(frame(spark, "uploads", uploads), profiles))
 
 
-def on_posts(spark, posts, profile, **options):
+def on_posts(spark, posts, profile):
     profiles = frame(spark, "tenant_profiles", [FARM | profile])
-    return in_id_order(admit_posts(frame(spark, "stream_posts", posts), profiles, **options))
+    return in_id_order(admit_posts(frame(spark, "stream_posts", posts), profiles))
 
 
 def test_a_smaller_file_passes_after_a_refusal(spark):
@@ -93,8 +99,9 @@ def test_a_throttled_tenant_uses_no_quota(spark):
     ],
 )
 def test_uploads_decided_in_segments_get_the_sequential_verdicts(
-    spark, limits, share_never_released
+    spark, segments_of, limits, share_never_released
 ):
+    segments_of(70)
     chance = random.Random(11)
     uploads = []
     for no in range(400):
@@ -104,24 +111,26 @@ def test_uploads_decided_in_segments_get_the_sequential_verdicts(
     expected = sorted(
         decide_uploads(uploads, {"farm": FARM | limits}), key=lambda r: r["upload_id"]
     )
-    assert on_uploads(spark, uploads, limits, segment_rows=70) == [r["verdict"] for r in expected]
+    assert on_uploads(spark, uploads, limits) == [r["verdict"] for r in expected]
 
 
-def test_posts_of_many_tenants_decided_in_segments(spark, awkward):
+def test_posts_of_many_tenants_decided_in_segments(spark, segments_of, awkward):
+    segments_of(40)
     posts, profiles = load(awkward, "stream_posts"), load(awkward, "tenant_profiles")
     expected = decide_posts(posts, {profile["tenant_id"]: profile for profile in profiles})
     verdicts = admit_posts(
-        frame(spark, "stream_posts", posts), frame(spark, "tenant_profiles", profiles), 40
+        frame(spark, "stream_posts", posts), frame(spark, "tenant_profiles", profiles)
     )
     assert in_id_order(verdicts) == [
         r["verdict"] for r in sorted(expected, key=lambda r: r["post_id"])
     ]
 
 
-def test_small_posts_trickle_in_over_many_segments(spark):
+def test_small_posts_trickle_in_over_many_segments(spark, segments_of):
+    segments_of(20)
     sizes = [1 if no % 20 == 19 else 50 for no in range(100)]
     posts = [post(no, size, received_at=NOON + timedelta(no)) for no, size in enumerate(sizes)]
-    verdicts = on_posts(spark, posts, {"max_stream_size": 53}, segment_rows=20)
+    verdicts = on_posts(spark, posts, {"max_stream_size": 53})
     assert [no for no, verdict in enumerate(verdicts) if verdict == "accepted"] == [0, 19, 39, 59]
 
 

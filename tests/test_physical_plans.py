@@ -17,7 +17,7 @@ from herdflow.plans import (
     windows,
 )
 
-# The plans that return their whole computation unexecuted, with their number of shuffles.
+# Plans that return their whole computation unexecuted, with their number of shuffles.
 SHUFFLES = {
     activity.activity_profile: 4,
     activity.behaviour_change_points: 4,

@@ -11,6 +11,7 @@ from herdflow.plans import alerts, messages, monitoring, windows
 from herdflow.plans._shared import profiles, readings
 from herdflow.sources.logs import Log
 from herdflow.sources.replay import Replay
+from herdflow.sources.staging import Staging
 from herdflow.sources.tables import read_table
 from herdflow.sources.topics import FolderTopics
 from herdflow.streaming import live_tables
@@ -83,6 +84,22 @@ def test_file_ingest(spark, folder, awkward, known, crashes):
     assert (folder / "staging").names() == []
 
 
+def test_a_batch_is_replayed_after_its_files_were_cleared(
+    spark, folder, awkward, known, monkeypatch
+):
+    def clear_and_crash(staging, files):
+        monkeypatch.undo()
+        staging.clear(files)
+        raise PlannedCrash
+
+    monkeypatch.setattr(Staging, "clear", clear_and_crash)
+    uploads = read_table(spark, awkward, "uploads")
+    with pytest.raises(StreamingQueryException, match="PlannedCrash"):
+        FileIngest(folder).run(uploads, known)
+    FileIngest(folder).run(uploads, known)
+    assert_same(FileIngest(folder).totals(known), Platform(awkward).batch_ingest_end_to_end())
+
+
 def test_message_ingest(folder, awkward, known, replayed):
     replayed("stream_posts", "received_at", lambda posts: MessageIngest(folder).start(posts, known))
     expected = Platform(awkward).stream_ingest_end_to_end()
@@ -114,7 +131,7 @@ def test_full_report(folder, awkward, known, replayed):
 def test_deduplication(folder, awkward, replayed):
     replayed("sensor_readings", "arrived_at", lambda s: ReadingDeduplicator(folder).start(s))
     expected = run_sql(awkward, messages.DEDUPE_DELIVERIES_SQL)
-    assert_same(ReadingDeduplicator(folder).readings.read(), expected)
+    assert_same(ReadingDeduplicator(folder).passed.read(), expected)
 
 
 def test_window_history(folder, awkward, replayed):

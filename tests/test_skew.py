@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from herdflow.operators import skew
 from herdflow.operators.monitor import smoothed_gaps
 from herdflow.operators.quantiles import medians
-from herdflow.plans import alerts, messages, quality
-from tests.support.plain_platform import Platform
-from tests.support.tables import assert_same, frame, from_nanos, grouped, rows_of, run_sql
+from tests.support.tables import assert_same, frame, from_nanos, grouped, rows_of
 
 
 @pytest.fixture
@@ -41,23 +39,15 @@ def test_a_dimension_too_large_to_broadcast_is_salted(values, setting, how):
     assert joined.where("key = 'hot'").select(F.spark_partition_id()).distinct().count() == 4
 
 
-def test_jobs_need_no_broadcast(spark, awkward, setting):
-    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    assert_same(
-        messages.stream_ingest_manager(spark, awkward), Platform(awkward).stream_ingest_manager()
-    )
-    assert_same(alerts.score_windows(spark, awkward), run_sql(awkward, alerts.SCORE_WINDOWS_SQL))
-    assert_same(
-        alerts.environment_alerts(spark, awkward), run_sql(awkward, alerts.ENVIRONMENT_ALERTS_SQL)
-    )
-    assert_same(quality.event_latency(spark, awkward), run_sql(awkward, quality.EVENT_LATENCY_SQL))
-
-
-@pytest.mark.parametrize("bucket_rows", [1, 100, 10_000])
-def test_running_values_do_not_depend_on_the_buckets(values, bucket_rows):
-    placing = (["key"], ["no"], F.floor(F.col("no") / bucket_rows))
-    running = skew.with_max_before(values, "greatest", F.col("value"), *placing)
-    running = skew.with_sum_before(running, "total", F.col("no"), *placing)
+@pytest.mark.parametrize("period_rows", [1, 100, 10_000])
+def test_running_values_do_not_depend_on_the_buckets(values, setting, monkeypatch, period_rows):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(skew, "HARMLESS_BYTES", 0)
+    monkeypatch.setattr(skew, "BUCKET_ROWS", 1000)
+    cut = skew.in_buckets(values, ["key"], ["no"], F.floor(F.col("no") / period_rows))
+    assert cut.groupBy("key", "segment").count().where("count > 1000").isEmpty()
+    running = skew.with_max_before(cut, "greatest", F.col("value"), ["key"], ["no"])
+    running = skew.with_sum_before(running, "total", F.col("no"), ["key"], ["no"]).drop("segment")
     earlier = Window.partitionBy("key").orderBy("no").rowsBetween(Window.unboundedPreceding, -1)
     expected = {"greatest": F.max("value").over(earlier), "total": F.sum("no").over(earlier)}
     assert_same(running, values.withColumns(expected).fillna(0, "total"))

@@ -8,9 +8,9 @@ from herdflow.jobs.producer import publish_readings
 from herdflow.plans import windows
 from herdflow.plans._shared import caught_up, profiles, readings
 from herdflow.plans.messages import DEDUPE_DELIVERIES_SQL, dedupe_deliveries
-from herdflow.sources.replay import Replay
 from herdflow.schemas import TABLES
 from herdflow.sources.logs import Log
+from herdflow.sources.replay import Replay
 from herdflow.sources.tables import stream_table
 from herdflow.sources.topics import MESSAGE, FolderTopics
 from herdflow.streaming import live_tables
@@ -22,7 +22,16 @@ from herdflow.streaming.window_reports import FullReport, ReportPublisher
 from herdflow.streaming.window_scoring import WindowScoring
 from tests.support.awkward_tables import USUAL_VALUES
 from tests.support.plain_platform import Platform, where
-from tests.support.tables import assert_same, floor_time, frame, grouped, load, nanos, rows_of, run_sql
+from tests.support.tables import (
+    assert_same,
+    floor_time,
+    frame,
+    grouped,
+    load,
+    nanos,
+    rows_of,
+    run_sql,
+)
 
 MIDNIGHT = datetime(2024, 1, 1)
 
