@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
@@ -66,7 +65,7 @@ class Folder:
         system, root = FileSystem.from_uri(self.uri)
         listed = system.get_file_info(FileSelector(root, recursive=True))
         empty = [file.path.removeprefix(root) for file in listed if file.size == 0]
-        paths = [unquote(self.uri) + path for path in empty if not re.search("/[._]", path)]
+        paths = [root + path for path in empty if not re.search("/[._]", path)]
         return self.spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
 
     def move_to(self, target: "Folder") -> "Folder":

@@ -2,6 +2,7 @@
 
 import re
 from functools import partial
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,12 +58,12 @@ class Staging:
         files = reader.option("recursiveFileLookup", True).load(self.folder.path)
         is_long = F.col("length") > self._long_file_bytes
         unread = files.where(is_long).withColumn("content", F.lit(None).cast("binary"))
-        return _described(files.where(~is_long).union(unread))
+        return self._described(files.where(~is_long).union(unread))
 
     def empty_files(self) -> DataFrame:
         """All files of length 0 in the folder, in the columns of ``watch``."""
         paths = self.folder.empty_files()
-        return _described(paths.withColumns({"length": F.lit(0), "content": F.lit(b"")}))
+        return self._described(paths.withColumns({"length": F.lit(0), "content": F.lit(b"")}))
 
     def lines(self, files: DataFrame, *datasets: Dataset) -> DataFrame:
         """``file_lines`` of one micro-batch. Long files are read in splits, by many tasks."""
@@ -78,16 +79,17 @@ class Staging:
             put_here = files.where(F.isnotnull("upload_id"))
             self.folder.remove_subfolders(put_here.select(F.col("upload_id").cast("string")))
 
-
-def _described(files: DataFrame) -> DataFrame:
-    named = files.select(
-        "path",
-        F.regexp_extract("path", r"/(-?\d+)/[^/]+\z", 1).try_cast("bigint").alias("upload_id"),
-        percent_decode(F.substring_index("path", "/", -1)).alias("file_name"),
-        F.col("length").alias("file_size"),
-        "content",
-    )
-    return named.withColumns(staged_name_parts("file_name", ANY_STAGED_NAME))
+    def _described(self, files: DataFrame) -> DataFrame:
+        root = re.escape(unquote(urlsplit(self.folder.uri).path))
+        upload_id = F.regexp_extract("path", rf"{root}/(-?\d+)/[^/]+\z", 1).try_cast("bigint")
+        named = files.select(
+            "path",
+            upload_id.alias("upload_id"),
+            percent_decode(F.substring_index("path", "/", -1)).alias("file_name"),
+            F.col("length").alias("file_size"),
+            "content",
+        )
+        return named.withColumns(staged_name_parts("file_name", ANY_STAGED_NAME))
 
 
 def _split_lines(files: DataFrame, paths: list[str], datasets: tuple[Dataset, ...]) -> DataFrame:

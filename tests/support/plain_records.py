@@ -71,6 +71,9 @@ def json_members(payload):
         name, end = decoder.raw_decode(rest)
         rest = rest[end:].lstrip()[1:].lstrip()
         value, end = decoder.raw_decode(rest)
+        if isinstance(value, str):
+            # UTF-8 can't hold half of a surrogate pair, so that becomes a question mark.
+            value = value.encode(errors="replace").decode()
         members.append((name, value, rest[:end]))
         rest = rest[end:].lstrip().removeprefix(",").lstrip()
     return members
