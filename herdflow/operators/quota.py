@@ -7,6 +7,8 @@ what the earlier segments took, and only the segments that the correction can af
 again. Each pass settles at least one more segment per tenant, and usually all of them.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -30,13 +32,13 @@ def charge(requests: DataFrame, allowances: DataFrame) -> DataFrame:
     release times of slots that are ``held`` at the start. A null limit refuses nothing. No task
     gets much more than ``SEGMENT_ROWS`` requests at a time.
     """
-    segments = -(-requests.count() // SEGMENT_ROWS)
+    segments, tasks = math.ceil(requests.count() / SEGMENT_ROWS), cores(requests.sparkSession)
     if segments <= 1:
         # So few requests need no cutting: whole tenants are dealt out to the cores.
-        dealt = {"segment": F.pmod(F.hash("tenant_id"), cores(requests.sparkSession))}
+        dealt = {"segment": F.pmod(F.hash("tenant_id"), tasks)}
         return _decided(requests.withColumns(dealt), allowances.withColumns(dealt))
 
-    cut = in_segments(requests, ["tenant_id", "at", "request_id"], segments)
+    cut = in_segments(requests, ["tenant_id", "at", "request_id"], max(segments, tasks))
     undecided = cut.where(F.isnull("verdict"))
     guesses = (
         undecided.select(_SEGMENT)

@@ -1,4 +1,7 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager, nullcontext
+from functools import cache
 
 import pytest
 
@@ -13,12 +16,13 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with an odd offset and summer time, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -28,18 +32,21 @@ def folder(spark):
     return Folder.fresh(spark, "test")
 
 
+@contextmanager
+def changed(spark, name, value):
+    """Change a setting that the session leaves at its default."""
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def setting(spark):
     """Change session settings for one test."""
-    changed = {}
-
-    def change(name, value):
-        changed.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in changed.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(changed(spark, name, value))
 
 
 @pytest.fixture(scope="session")
@@ -62,18 +69,52 @@ def empty(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture
-def as_if_large(awkward, setting, monkeypatch):
-    """The awkward tables, treated as too large to broadcast, or to sort or admit in one piece."""
-    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    monkeypatch.setattr("herdflow.session.SCAN_BYTES_PER_TASK", 0)
-    monkeypatch.setattr("herdflow.operators.quota.SEGMENT_ROWS", 100)
-    monkeypatch.setattr("herdflow.operators.skew.HARMLESS_BYTES", 0)
-    monkeypatch.setattr("herdflow.operators.skew.BUCKET_ROWS", 5)
-    return awkward
+@contextmanager
+def as_if_large(spark):
+    """Treat every table as too large to broadcast, or to sort or admit in one piece."""
+    with (
+        changed(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        changed(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        pytest.MonkeyPatch.context() as patch,
+    ):
+        patch.setattr("herdflow.session.SCAN_BYTES_PER_TASK", 0)
+        patch.setattr("herdflow.operators.quota.SEGMENT_ROWS", 100)
+        patch.setattr("herdflow.operators.skew.HARMLESS_BYTES", 0)
+        patch.setattr("herdflow.operators.skew.BUCKET_ROWS", 5)
+        yield
 
 
 @pytest.fixture(params=["sample", "awkward", "as_if_large", "empty"])
-def tables(request):
-    return request.getfixturevalue(request.param)
+def situation(request):
+    return request.param
+
+
+@pytest.fixture
+def tables(request, situation):
+    return request.getfixturevalue("awkward" if situation == "as_if_large" else situation)
+
+
+@pytest.fixture
+def result(run_plans, situation, tables, plan):
+    """What the test's ``plan`` returns on ``tables``, as an Arrow table."""
+    return run_plans(situation, tables)[plan].result()
+
+
+@pytest.fixture(scope="session")
+def run_plans(request, spark):
+    """Run all plans that the selected tests need in a situation, side by side to save time."""
+
+    def run(plan, tables):
+        return plan(spark, tables).toArrow()
+
+    @cache
+    def run_all(situation, tables):
+        cases = [
+            item.callspec.params for item in request.session.items if "result" in item.fixturenames
+        ]
+        plans = [case["plan"] for case in cases if case["situation"] == situation]
+        with as_if_large(spark) if situation == "as_if_large" else nullcontext():
+            with ThreadPoolExecutor(6) as pool:
+                return {plan: pool.submit(run, plan, tables) for plan in plans}
+
+    return run_all

@@ -64,8 +64,8 @@ platform = cache(Platform)
 
 
 @pytest.mark.parametrize("plan", PLANS)
-def test_plan_matches_plain_python(spark, tables, plan):
-    assert_same(plan(spark, tables), getattr(platform(tables), plan.__name__)())
+def test_plan_matches_plain_python(tables, plan, result):
+    assert_same(result, getattr(platform(tables), plan.__name__)())
 
 
 def decoded(messages):
@@ -82,21 +82,24 @@ def decoded(messages):
         yield message | fields
 
 
-def test_published_csv_lines_decode_to_their_typed_values(spark, tables):
+@pytest.mark.parametrize("plan", [files.csv_to_topic])
+def test_published_csv_lines_decode_to_their_typed_values(tables, result):
     lines = valid(platform(tables).scan_csv())
     expected = [line | {"topic": line["tenant_id"] + "_data"} for line in lines]
-    assert_same(decoded(files.csv_to_topic(spark, tables)), expected)
+    assert_same(decoded(result), expected)
 
 
-def test_published_readings_decode_to_their_stored_values(spark, tables):
+@pytest.mark.parametrize("plan", [messages.publish_rows])
+def test_published_readings_decode_to_their_stored_values(tables, result):
     sendable = f"""
         SELECT *, reading_id AS msg_id, tenant_id || '_data' AS topic
         FROM ({quality.DROP_INCOMPLETE_SQL})
         WHERE dev_id != '' AND isfinite(COLUMNS('acceleration|humidity|pressure|temperature'))"""
-    assert_same(decoded(messages.publish_rows(spark, tables)), run_sql(tables, sendable))
+    assert_same(decoded(result), run_sql(tables, sendable))
 
 
-def test_last_published_reports_hold_the_timely_readings(spark, tables):
+@pytest.mark.parametrize("plan", [windows.publish_report_updates])
+def test_last_published_reports_hold_the_timely_readings(tables, result):
     expected = [
         report
         | {
@@ -105,7 +108,7 @@ def test_last_published_reports_hold_the_timely_readings(spark, tables):
         }
         for report in platform(tables).timely_reports()
     ]
-    published = rows_of(windows.publish_report_updates(spark, tables))
+    published = rows_of(result)
     payloads = [
         {"topic": row["topic"]} | plain_records.report(row.pop("payload")) for row in published
     ]

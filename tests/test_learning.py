@@ -51,15 +51,15 @@ def least_huber_loss(x, y):
     return huber_loss(residuals(root(lambda slope: residuals(slope).clip(-20, 20) @ x, -1e5, 1e5)))
 
 
-def test_activity_clusters(spark, tables):
+@pytest.mark.parametrize("plan", [learning.activity_clusters])
+def test_activity_clusters(tables, result):
     shares = f"""{STEPS_SQL}
         SELECT tenant_id, dev_id,
             avg(active::INT) FILTER (hour(readable_time) BETWEEN 6 AND 17) AS day_share,
             avg(active::INT) FILTER (hour(readable_time) NOT BETWEEN 6 AND 17) AS night_share
         FROM all_steps GROUP BY ALL HAVING day_share + night_share IS NOT NULL"""
-    result = learning.activity_clusters(spark, tables)
-    assert_same(result.select(result.columns[:4]), run_sql(tables, shares))
-    rows = rows_of(result.orderBy("day_share"))
+    assert_same(result.select(range(4)), run_sql(tables, shares))
+    rows = rows_of(result.sort_by("day_share"))
     if not rows:
         return
     points = np.array([(row["day_share"], row["night_share"]) for row in rows])
@@ -107,12 +107,12 @@ def test_behaviour_states_recover_planted_behaviour(spark):
     assert found == planted | {("lone", start): "unknown"}
 
 
-def test_behaviour_states_cover_every_minute_with_all_axes(spark, tables):
+@pytest.mark.parametrize("plan", [learning.behaviour_states])
+def test_behaviour_states_cover_every_minute_with_all_axes(tables, result):
     minutes = f"""{READINGS_SQL}
         SELECT tenant_id, dev_id, minute_start AS window_start, count(*) AS readings
         FROM usable WHERE isfinite(COLUMNS('acceleration_')) GROUP BY ALL"""
-    states = learning.behaviour_states(spark, tables)
-    assert_same(states.select(states.columns[:4]), run_sql(tables, minutes))
+    assert_same(result.select(range(4)), run_sql(tables, minutes))
 
 
 def assert_least_loss(lines, tables):
@@ -133,8 +133,9 @@ def assert_least_loss(lines, tables):
         assert loss <= 1.001 * least_huber_loss(x, y) + 0.001
 
 
-def test_robust_lines_reach_the_least_loss(spark, tables):
-    assert_least_loss(learning.robust_battery_trend(spark, tables), tables)
+@pytest.mark.parametrize("plan", [learning.robust_battery_trend])
+def test_robust_lines_reach_the_least_loss(tables, result):
+    assert_least_loss(result, tables)
 
 
 def test_robust_lines_of_devices_too_large_for_one_task(spark, sample):
@@ -147,14 +148,13 @@ def test_robust_lines_of_devices_too_large_for_one_task(spark, sample):
     [(learning.predict_device_failure, "failed"), (learning.detect_unwell_animals, "unwell")],
 )
 class TestRisks:
-    def test_every_device_has_a_risk(self, spark, tables, plan, label):
+    def test_every_device_has_a_risk(self, tables, result, label):
         devices = f"""
             SELECT DISTINCT tenant_id, dev_id, {label}
             FROM sensor_readings LEFT JOIN device_labels USING (tenant_id, dev_id)
             WHERE dev_id IS NOT NULL"""
-        scores = plan(spark, tables)
-        assert_same(scores.select("tenant_id", "dev_id", label), run_sql(tables, devices))
-        assert all(0 <= row["risk"] <= 1 for row in rows_of(scores))
+        assert_same(result.select(range(3)), run_sql(tables, devices))
+        assert all(0 <= row["risk"] <= 1 for row in rows_of(result))
 
     def test_held_out_devices_are_told_apart(self, spark, large_sample, plan, label):
         scores = plan(spark, large_sample)
@@ -185,7 +185,8 @@ def test_watch_rank_orders_each_tenants_devices(spark, awkward):
         assert [row["watch_rank"] for row in herd] == list(range(1, len(herd) + 1))
 
 
-def test_anomaly_scores_are_mahalanobis_distances(spark, tables):
+@pytest.mark.parametrize("plan", [learning.window_anomaly_scores])
+def test_anomaly_scores_are_mahalanobis_distances(tables, result):
     minutes = f"""{READINGS_SQL}
         SELECT tenant_id, dev_id, minute_start AS window_start, avg(COLUMNS({MEANS}))
         FROM usable GROUP BY ALL"""
@@ -198,10 +199,11 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, tables):
             centred = vectors - vectors.mean(axis=0)
             scores = (centred @ np.linalg.inv(np.cov(vectors.T)) * centred).sum(axis=1).tolist()
         expected += [r | {"score": s, "abnormal": (s or 0) > 18.47} for r, s in zip(rows, scores)]
-    assert_same(learning.window_anomaly_scores(spark, tables), expected)
+    assert_same(result, expected)
 
 
-def test_forecast_covers_the_later_hours_of_devices_with_a_past(spark, tables):
+@pytest.mark.parametrize("plan", [learning.forecast_temperature])
+def test_forecast_covers_the_later_hours_of_devices_with_a_past(tables, result):
     hours = f"""{READINGS_SQL},
         past AS (
             SELECT tenant_id, dev_id, avg(temperature) AS baseline FROM usable
@@ -211,8 +213,7 @@ def test_forecast_covers_the_later_hours_of_devices_with_a_past(spark, tables):
             avg(temperature) AS actual, baseline
         FROM usable JOIN past USING (tenant_id, dev_id)
         WHERE readable_time >= '2024-06-01' GROUP BY ALL"""
-    result = learning.forecast_temperature(spark, tables)
-    assert_same(result.drop("predicted"), run_sql(tables, hours))
+    assert_same(result.drop_columns("predicted"), run_sql(tables, hours))
     assert all(math.isfinite(row["predicted"]) for row in rows_of(result))
 
 
@@ -231,12 +232,12 @@ def test_forecast_beats_the_baseline_without_seeing_the_future(spark, sample):
     assert_same(changed.drop("actual"), rows)
 
 
-def test_load_time_is_predicted_for_every_later_file(spark, tables):
+@pytest.mark.parametrize("plan", [learning.predict_load_time])
+def test_load_time_is_predicted_for_every_later_file(tables, result):
     later = f"""{LOADS_SQL}
         SELECT file_name, file_size, load_s AS actual_s FROM files
         WHERE file_size > 0 AND load_s > 0 AND started_at >= '2024-05-01'"""
-    result = learning.predict_load_time(spark, tables)
-    assert_same(result.select(result.columns[:3]), run_sql(tables, later))
+    assert_same(result.select(range(3)), run_sql(tables, later))
     for row in rows_of(result):
         assert 0 < row["predicted_s"] < math.inf
         assert row["slower_than_expected"] == (row["actual_s"] > 2 * row["predicted_s"])

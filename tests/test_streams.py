@@ -66,7 +66,8 @@ def test_a_closed_window_drops_late_readings_and_keeps_no_state(folder, feed):
     assert drops[-1].open_windows == 2
 
 
-def test_only_late_readings_may_be_dropped(spark, tables):
+@pytest.mark.parametrize("plan", [windows.stream_late_data])
+def test_only_late_readings_may_be_dropped(tables, result):
     newest, placed = datetime.min, []
     for row in sorted(
         load(tables, "sensor_readings"), key=lambda r: (r["arrived_at"], r["reading_id"])
@@ -78,7 +79,7 @@ def test_only_late_readings_may_be_dropped(spark, tables):
             newest = max(newest, time)
     key = ["tenant_id", "dev_id", "window_start"]
     result, expected = grouped(
-        rows_of(windows.stream_late_data(spark, tables)), *key
+        rows_of(result), *key
     ), grouped(placed, *key)
     assert set(result) <= set(expected)
     for window, rows in expected.items():
