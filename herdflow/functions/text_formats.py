@@ -1,4 +1,8 @@
-"""Taking apart files, CSV lines and JSON objects with Spark's built-in functions."""
+"""Taking apart files, CSV lines and JSON objects with Spark's built-in functions.
+
+Spark's CSV reader isn't used: it binds all files of a read by one header, gives no line numbers
+and lets broken quoting through.
+"""
 
 import re
 from collections.abc import Sequence

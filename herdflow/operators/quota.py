@@ -1,10 +1,15 @@
 """Charging requests to their tenant's byte quota and file slots, in order of arrival.
 
 This is no running sum: a refused request uses nothing, so every verdict depends on all those
-before it. To keep a busy tenant out of a single task, its requests are cut into segments that are
-decided in parallel from a guess of their opening allowance. The guesses are then corrected from
-what the earlier segments took, and only the segments that the correction can affect are decided
-again. Each pass settles at least one more segment per tenant, and usually all of them.
+before it. Three things keep a busy tenant out of a single task:
+
+- Order matters only for a tenant whose limits run out partway. All others get their verdict from
+  an aggregate of their requests.
+- The remaining requests are cut into segments, which are decided in parallel from a guess of their
+  opening allowance.
+- The guesses are corrected from what the earlier segments took, and only the segments that the
+  correction can affect are decided again. Each pass settles at least one more segment per tenant.
+  A few passes settle a byte quota; a tenant that is always at its file cap can need many more.
 """
 
 import math
@@ -15,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from herdflow.folders import materialize
 from herdflow.operators import quota_tasks
-from herdflow.operators.skew import in_segments
+from herdflow.operators.skew import in_segments, lookup
 from herdflow.session import cores
 
 SEGMENT_ROWS = 250_000
@@ -32,24 +37,59 @@ def charge(requests: DataFrame, allowances: DataFrame) -> DataFrame:
     release times of slots that are ``held`` at the start. A null limit refuses nothing. No task
     gets much more than ``SEGMENT_ROWS`` requests at a time.
     """
-    segments, tasks = math.ceil(requests.count() / SEGMENT_ROWS), cores(requests.sparkSession)
+    if requests.count() <= SEGMENT_ROWS:
+        return _decided_by_tenant(requests, allowances)
+    marked = _with_foregone_verdicts(materialize(requests, "requests"), allowances)
+    contested = marked.where(F.isnull("verdict"))
+    segments = math.ceil(contested.count() / SEGMENT_ROWS)
     if segments <= 1:
-        # So few requests need no cutting: whole tenants are dealt out to the cores.
-        dealt = {"segment": F.pmod(F.hash("tenant_id"), tasks)}
-        return _decided(requests.withColumns(dealt), allowances.withColumns(dealt))
+        decided = _decided_by_tenant(contested, allowances)
+    else:
+        decided = _decided_by_segment(contested, allowances, segments)
+    return marked.where(F.isnotnull("verdict")).unionByName(decided)
+
+
+def _with_foregone_verdicts(requests: DataFrame, allowances: DataFrame) -> DataFrame:
+    """Decide for the tenants whose requests all fit together, or are each too large to fit."""
+    demands = (
+        requests.where(F.isnull("verdict"))
+        .groupBy("tenant_id")
+        .agg(
+            F.count("*").alias("requests"),
+            F.sum("size_bytes").alias("bytes"),
+            F.min("size_bytes").alias("smallest"),
+        )
+    )
+    verdict = (
+        F.when(F.col("requests") + F.size("held") > F.col("slots"), None)
+        .when(F.col("smallest") > F.col("room"), "over_quota")
+        .when(F.col("bytes") > F.col("room"), None)
+        .otherwise("accepted")
+    )
+    foregone = demands.join(allowances, "tenant_id").select("tenant_id", verdict.alias("foregone"))
+    foregone = materialize(foregone, "foregone-verdicts")
+    marked = lookup(requests, foregone, ["tenant_id"], ["request_id"], "left")
+    return marked.withColumn("verdict", F.coalesce("verdict", "foregone")).drop("foregone")
+
+
+def _decided_by_tenant(requests: DataFrame, allowances: DataFrame) -> DataFrame:
+    """Requests that would fit one segment need no cutting: whole tenants go to each core."""
+    dealt = {"segment": F.pmod(F.hash("tenant_id"), cores(requests.sparkSession))}
+    return _decided(requests.withColumns(dealt), allowances.withColumns(dealt))
+
 
-    cut = in_segments(requests, ["tenant_id", "at", "request_id"], max(segments, tasks))
-    undecided = cut.where(F.isnull("verdict"))
+def _decided_by_segment(requests: DataFrame, allowances: DataFrame, segments: int) -> DataFrame:
+    order = ["tenant_id", "at", "request_id"]
+    cut = in_segments(requests, order, max(segments, cores(requests.sparkSession)))
     guesses = (
-        undecided.select(_SEGMENT)
+        cut.select(_SEGMENT)
         .distinct()
         .withColumn("split", F.count("*").over(Window.partitionBy("tenant_id")) > 1)
         .join(allowances, "tenant_id")
     )
     guesses = materialize(guesses, "openings")
     whole = guesses.where(~F.col("split")).drop("split")
-    openings = _settled(undecided, guesses.where("split")).select(whole.columns).union(whole)
-    return _decided(cut, openings)
+    return _decided(cut, _settled(cut, guesses.where("split")).select(whole.columns).union(whole))
 
 
 def _decided(requests: DataFrame, openings: DataFrame) -> DataFrame:

@@ -95,6 +95,7 @@ def test_a_throttled_tenant_uses_no_quota(spark):
         ({"max_memory_size": 3000}, 0.1),
         ({"max_memory_size": 5, "uploaded_data_size": 9}, 0.1),
         ({"max_files_number": 3}, 0),
+        ({"max_files_number": 30, "max_memory_size": 10**9}, 0.05),
         ({"max_files_number": 6, "max_memory_size": 2500}, 0.02),
     ],
 )
