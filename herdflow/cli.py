@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from herdflow import plans
 from herdflow.folders import Folder
+from herdflow.functions.names import DATA_TOPIC, REPORT_TOPIC
 from herdflow.jobs.producer import publish_files
 from herdflow.jobs.upload_endpoint import UploadEndpoint
 from herdflow.operators.reports import UnknownTenant, current_reports
@@ -126,13 +127,14 @@ def report_windows(spark: SparkSession, args: Namespace) -> None:
 
 def publish_reports(spark: SparkSession, args: Namespace) -> None:
     """Publish the window reports that change to their tenants' report topics."""
-    publisher = ReportPublisher(Folder(spark, args.folder), _topics(spark, args.report_topics))
+    topics = _topics(spark, args.report_topics, REPORT_TOPIC)
+    publisher = ReportPublisher(Folder(spark, args.folder), topics)
     finish(publisher.start(_messages(spark, args), _profiles(spark, args), args.every))
 
 
 def show_reports(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read the current version of every published window report."""
-    published = _topics(spark, args.report_topics).read()
+    published = _topics(spark, args.report_topics, REPORT_TOPIC).read()
     return current_reports(published, _profiles(spark, args), args.tenant)
 
 
@@ -195,9 +197,9 @@ def _store(spark: SparkSession, args: Namespace) -> TenantStore:
     return TenantStore(Folder(spark, args.store), wrangling)
 
 
-def _topics(spark: SparkSession, location: str) -> Topics:
+def _topics(spark: SparkSession, location: str, suffix: str = DATA_TOPIC) -> Topics:
     if location.startswith("kafka://"):
-        return KafkaTopics(spark, location.removeprefix("kafka://"))
+        return KafkaTopics(spark, location.removeprefix("kafka://"), suffix)
     return FolderTopics(Folder(spark, location))
 
 

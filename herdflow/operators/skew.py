@@ -9,9 +9,12 @@ from herdflow.folders import materialize
 from herdflow.session import cores, fits_broadcast, leaves_cores_idle, scanned_bytes
 
 SALTS = 64
-BUCKET_ROWS = 1_000_000
+
+# A bucket is crowded if it has more rows than this, and more than so many cores' share of all rows.
+BUCKET_ROWS = 100_000
+BUCKET_CORE_SHARES = 1
 # An input of this size needs no check for crowded buckets: one task could sort all of it.
-HARMLESS_BYTES = 32 << 20
+HARMLESS_BYTES = 8 << 20
 
 
 def lookup(
@@ -31,7 +34,10 @@ def lookup(
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly work. A large one isn't shuffled."""
+    """Deal a small input out to all cores ahead of costly work. A large one isn't shuffled.
+
+    Dealing ``by`` columns that tell the rows apart spares the sort that dealing in turn needs.
+    """
     return rows.repartition(cores(rows.sparkSession), *by) if leaves_cores_idle(rows) else rows
 
 
@@ -59,8 +65,10 @@ def in_buckets(
     by_period = rows.withColumn("segment", period)
     if scanned_bytes(rows) <= HARMLESS_BYTES:
         return by_period
-    crowded = by_period.groupBy(*keys, "segment").count().where(F.col("count") > BUCKET_ROWS)
-    return by_period if crowded.isEmpty() else in_segments(rows, [*keys, *order])
+    fair_share = F.sum("count") * BUCKET_CORE_SHARES / cores(rows.sparkSession)
+    crowded = F.max("count") > F.greatest(fair_share, F.lit(BUCKET_ROWS))
+    sizes = by_period.groupBy(*keys, "segment").count()
+    return in_segments(rows, [*keys, *order]) if sizes.select(crowded).first()[0] else by_period
 
 
 def with_max_before(

@@ -31,7 +31,7 @@ class Replay:
         shares = [no / deliveries for no in range(1, deliveries)]
         cuts = rows.select(micros.alias("at")).approxQuantile("at", shares, 0.1 / deliveries)
         delivery = sum(((micros > int(cut)).cast("int") for cut in cuts), F.lit(0))
-        labelled = spread(rows, arrival).withColumn("delivery", delivery)
+        labelled = spread(rows).withColumn("delivery", delivery)
         labelled.write.partitionBy("delivery").mode("append").parquet(self._waiting.path)
         reader = folder.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(self._arrived.path)

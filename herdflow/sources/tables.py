@@ -18,9 +18,11 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Follow a table's files as a stream, for jobs that don't depend on the order of rows."""
-    # Written as a glob, the path may name a single file as well as a folder.
-    stream = file_stream(spark).schema(TABLES[name]).parquet(f"{tables}/{{{name}.parquet}}")
-    if "payload" in stream.columns and leaves_cores_idle(read_table(spark, tables, name)):
+    # Written as a glob, the path may name a single file as well as a folder. A glob may also match
+    # nothing, so it is the batch read that fails on a missing table.
+    stored = read_table(spark, tables, name)
+    stream = file_stream(spark).schema(stored.schema).parquet(f"{tables}/{{{name}.parquet}}")
+    if "payload" in stored.columns and leaves_cores_idle(stored):
         return stream.repartition(cores(spark), stream.columns[0])
     return stream
 

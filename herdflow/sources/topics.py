@@ -5,7 +5,7 @@ Both give messages the same columns: ``topic``, ``msg_key``, ``payload``, ``arri
 (``arrived_at``, ``msg_id``).
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,15 +46,16 @@ class FolderTopics:
 
 
 class KafkaTopics:
-    """Topics on a Kafka cluster. This needs Spark's Kafka connector on the class path.
+    """The topics of a Kafka cluster that end in ``suffix``. This needs Spark's Kafka connector.
 
     Spark writes to Kafka at least once, so a batch that is retried may be delivered twice. The
     broker sets ``arrived_at`` and ``msg_id``.
     """
 
-    def __init__(self, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, servers: str, suffix: str = "", **options: str):
         self._spark = spark
-        self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
+        self._every_topic = {"subscribePattern": f".*{suffix}"}
+        self._options = {"kafka.bootstrap.servers": servers, **options}
 
     def publish(self, messages: DataFrame, batch: str) -> None:
         to_kafka(messages).write.format("kafka").options(**self._options).save()
@@ -66,7 +67,7 @@ class KafkaTopics:
         return self._load(self._spark.readStream, names)
 
     def _load(self, reader, names: Sequence[str] | None) -> DataFrame:
-        wanted = {"subscribePattern": ".*"} if names is None else {"subscribe": ",".join(names)}
+        wanted = self._every_topic if names is None else {"subscribe": ",".join(names)}
         return from_kafka(reader.format("kafka").options(**self._options, **wanted).load())
 
 

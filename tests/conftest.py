@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         # A zone with an odd offset and summer time, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -81,6 +82,7 @@ def as_if_large(spark):
         patch.setattr("herdflow.operators.quota.SEGMENT_ROWS", 100)
         patch.setattr("herdflow.operators.skew.HARMLESS_BYTES", 0)
         patch.setattr("herdflow.operators.skew.BUCKET_ROWS", 5)
+        patch.setattr("herdflow.operators.skew.BUCKET_CORE_SHARES", 0)
         yield
 
 

@@ -481,9 +481,8 @@ class Platform:
         sent = [
             row | {"tenant_id": row["topic"].removesuffix("_data"), "names": frozenset(texts)}
             for row in self.messages
-            if row["topic"].endswith("_data") and (
-                texts := plain.json_texts(row["payload"])
-            ) is not None
+            if row["topic"].endswith("_data")
+            and (texts := plain.json_texts(row["payload"])) is not None
         ]
         for (tenant,), messages in grouped(sent, "tenant_id").items():
             schemas = grouped(messages, "names")

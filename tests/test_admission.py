@@ -22,12 +22,8 @@ def upload(no, size=1, release_ns=None, **changes):
 
 
 def post(no, size=1, **changes):
-    return {
-        "post_id": no,
-        "received_at": NOON,
-        "tenant_id": "farm",
-        "payload": b"x" * size,
-    } | changes
+    usual = {"post_id": no, "received_at": NOON, "tenant_id": "farm", "payload": b"x" * size}
+    return usual | changes
 
 
 @pytest.fixture

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from herdflow.models import behaviour, forecast, load_time, risk, robust_line
+from herdflow.models import anomaly, behaviour, forecast, load_time, risk, robust_line
 from herdflow.models.k_means import k_means
 from herdflow.operators.ingest_log import timed_files
 from herdflow.plans import learning
@@ -202,6 +202,33 @@ def test_anomaly_scores_are_mahalanobis_distances(tables, result):
     assert_same(result, expected)
 
 
+def test_no_anomaly_scores_without_a_sound_model(spark):
+    chance = random.Random(6)
+
+    def minutes(tenant, count, humidity):
+        for no in range(count):
+            time, temperature = datetime(2024, 1, 1, 0, no), chance.randrange(30)
+            yield {
+                "tenant_id": tenant,
+                "dev_id": "tag",
+                "readable_time": time,
+                "temperature": temperature,
+                "humidity": humidity(temperature),
+                "acceleration": chance.uniform(900, 1100),
+                "pressure": chance.uniform(990, 1010),
+            }
+
+    readings = [
+        *minutes("sound", 30, lambda _: chance.uniform(20, 60)),
+        *minutes("short", 29, lambda _: chance.uniform(20, 60)),
+        *minutes("constant", 40, lambda _: 40.1),
+        *minutes("dependent", 40, lambda temperature: 2 * temperature + 1),
+    ]
+    scores = anomaly.anomaly_scores(frame(spark, "sensor_readings", readings)).collect()
+    assert len(scores) == len(readings)
+    assert {row.tenant_id for row in scores if row.score is not None} == {"sound"}
+
+
 @pytest.mark.parametrize("plan", [learning.forecast_temperature])
 def test_forecast_covers_the_later_hours_of_devices_with_a_past(tables, result):
     hours = f"""{READINGS_SQL},
@@ -225,9 +252,8 @@ def test_forecast_beats_the_baseline_without_seeing_the_future(spark, sample):
     }
     assert errors["predicted"] <= errors["baseline"] / 4
     is_future = F.col("readable_time") >= F.lit(forecast.FORECAST_FROM)
-    colder = F.when(
-        is_future & F.col("temperature").between(0, 39), 0
-    ).otherwise(F.col("temperature"))
+    temperature = F.col("temperature")
+    colder = F.when(is_future & temperature.between(0, 39), 0).otherwise(temperature)
     changed = forecast.forecast_temperature(readings.withColumn("temperature", colder))
     assert_same(changed.drop("actual"), rows)
 

@@ -3,6 +3,7 @@
 import threading
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from herdflow.jobs.file_ingest import FileIngest
@@ -100,6 +101,22 @@ def test_a_batch_is_replayed_after_its_files_were_cleared(
     assert_same(FileIngest(folder).totals(known), Platform(awkward).batch_ingest_end_to_end())
 
 
+def test_tasks_that_fail_halfway_write_nothing_twice(spark, folder, awkward, known, monkeypatch):
+    def fail_at_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("this task is lost on purpose")
+
+    def flaky(rows):
+        return rows.mapInArrow(fail_at_the_first_attempt, rows.schema)
+
+    arranged = Log._arranged
+    monkeypatch.setattr(Log, "_arranged", lambda log, rows: flaky(arranged(log, rows)))
+    monkeypatch.setattr("herdflow.sources.staging.spread", lambda rows, *by: flaky(rows))
+    FileIngest(folder).run(read_table(spark, awkward, "uploads"), known)
+    assert_same(FileIngest(folder).totals(known), Platform(awkward).batch_ingest_end_to_end())
+
+
 def test_message_ingest(folder, awkward, known, replayed):
     replayed("stream_posts", "received_at", lambda posts: MessageIngest(folder).start(posts, known))
     expected = Platform(awkward).stream_ingest_end_to_end()

@@ -62,9 +62,8 @@ def test_foreign_files_are_loaded_once_and_left_in_place(spark, folder, tmp_path
         ("5_calls.txt", 0, 0),
         ("notes", None, None),
     ]
-    assert {
-        row.end_timestamp: row.duration for row in store.read(TRACE).collect()
-    } == {"1": "5", "2": "3"}
+    durations = {row.end_timestamp: row.duration for row in store.read(TRACE).collect()}
+    assert durations == {"1": "5", "2": "3"}
     assert {row.payload: row.reject_reason for row in store.quarantine.read().collect()} == {
         b"a,\xff,1,2": "unreadable",
         b"not for sensors": "no_loader",
@@ -104,9 +103,8 @@ def test_long_files_are_read_in_splits(spark, folder, setting, awkward, tenant,
         for no, most in enumerate([5, 1500, 1500, 1500])
     ]
     unloadable = files[0] | {"upload_id": 9, "tenant_id": "pictures", "content": "x" * 3000}
-    staging, store = Staging(
-        folder / "staging", long_file_bytes=2000
-    ), TenantStore(folder / "store")
+    staging = Staging(folder / "staging", long_file_bytes=2000)
+    store = TenantStore(folder / "store")
     staging.put(frame(spark, FILE, [*files, unloadable]))
     finish(StagingManager(folder, staging, store).start(profiles(spark, awkward)))
 

@@ -3,6 +3,7 @@
 import json
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -18,6 +19,7 @@ from herdflow.operators.wrangling import Wrangling
 from herdflow.plans._shared import profiles, readings, report_messages
 from herdflow.plans.windows import read_tenant_reports
 from herdflow.schemas import DATASETS, SENSOR, TRACE
+from herdflow.session import shared_path
 from herdflow.sources import topics
 from herdflow.sources.keyed_json import read_keyed_json, read_profiles
 from herdflow.sources.logs import Log, Snapshots
@@ -41,6 +43,12 @@ def test_fresh_folders_lie_in_the_sessions_shared_folder(spark, folder):
     assert folder.path.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_path(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_nothing_is_removed_from_a_folder_that_the_caller_named(spark, tmp_path):
     named = (Folder(spark, str(tmp_path)) / "data").create()
     with pytest.raises(PermissionError):
@@ -195,9 +203,8 @@ def test_profiles_are_read_from_one_json_file_per_endpoint(spark, tmp_path):
     for path, limits in zip(paths, [uploads, messages]):
         path.write_text(json.dumps(limits, indent=2))
     farm, zoo = read_profiles(spark, *map(str, paths)).orderBy("tenant_id").collect()
-    assert (
-        farm.file_type, farm.max_memory_size, farm.uploaded_data_size
-    ) == (["csv"], 10 * 2**30, None)
+    assert farm.file_type == ["csv"]
+    assert (farm.max_memory_size, farm.uploaded_data_size) == (10 * 2**30, None)
     assert (farm.max_stream_size, farm.streamed_data_size, zoo.max_data_size) == (7, 3, 1)
 
 

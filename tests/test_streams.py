@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from herdflow.jobs.producer import publish_readings
 from herdflow.plans import windows
@@ -69,21 +70,17 @@ def test_a_closed_window_drops_late_readings_and_keeps_no_state(folder, feed):
 @pytest.mark.parametrize("plan", [windows.stream_late_data])
 def test_only_late_readings_may_be_dropped(tables, result):
     newest, placed = datetime.min, []
-    for row in sorted(
-        load(tables, "sensor_readings"), key=lambda r: (r["arrived_at"], r["reading_id"])
-    ):
+    for row in Platform(tables).ordered("sensor_readings", "arrived_at", "reading_id"):
         time = row["readable_time"]
         if None not in (row["dev_id"], time) and time <= row["arrived_at"]:
             late = newest - time >= timedelta(seconds=60)
             placed.append(row | {"late": late, "window_start": floor_time(time, minutes=1)})
             newest = max(newest, time)
     key = ["tenant_id", "dev_id", "window_start"]
-    result, expected = grouped(
-        rows_of(result), *key
-    ), grouped(placed, *key)
-    assert set(result) <= set(expected)
+    found, expected = grouped(rows_of(result), *key), grouped(placed, *key)
+    assert set(found) <= set(expected)
     for window, rows in expected.items():
-        counted = sum(row["total_output_rows"] for row in result[window])
+        counted = sum(row["total_output_rows"] for row in found[window])
         assert len(where(rows, late=False)) <= counted <= len(rows)
 
 
@@ -104,11 +101,15 @@ def test_a_large_backlog_is_worked_off_in_several_batches(spark, folder, awkward
     assert len(list(Replay(readings(spark, folder.path), "arrived_at", folder).deliveries())) > 2
 
 
+def test_a_missing_table_is_not_an_empty_stream(spark, folder):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stream_table(spark, folder.path, "sensor_readings")
+
+
 def test_a_later_reading_undoes_a_stillness_alert(folder, feed):
     job = live_tables.stillness_alerts(feed.stream(), folder)
-    for batch, alerts in (
-        ([reading(s) for s in range(12)], 1), ([reading(99, acceleration=1032)], 0)
-    ):
+    still, moving = [reading(second) for second in range(12)], [reading(99, acceleration=1032)]
+    for batch, alerts in ((still, 1), (moving, 0)):
         send(feed, *batch)
         finish(job.start())
         assert job.read().count() == alerts
