@@ -32,8 +32,8 @@ def out_of_range() -> Column:
 
 def failed_measures() -> Column:
     """The names of the measures that are out of range."""
-    names = [F.when(_inside(name), None).otherwise(F.lit(name)) for name in VALID_RANGES]
-    return F.array_compact(F.array(*names))
+    names = [F.when(_inside(name), "").otherwise(name) for name in VALID_RANGES]
+    return F.array_remove(F.array(*names), "")
 
 
 def finite(measure: str) -> Column:

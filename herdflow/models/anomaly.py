@@ -22,7 +22,9 @@ def anomaly_scores(readings: DataFrame) -> DataFrame:
 
     The score is null for a tenant with too few minutes, or whose measures don't vary freely.
     """
-    minutes = per_device_window(usable(readings), *[F.avg(m).alias(m) for m in WINDOW_MEASURES])
+    # With the filter that the join implies on both of its sides, they share one scan and shuffle.
+    owned = usable(readings).where(F.isnotnull("tenant_id"))
+    minutes = per_device_window(owned, *[F.avg(m).alias(m) for m in WINDOW_MEASURES])
     z = [f"(({m} - mean_{i}) / deviation_{i})" for i, m in enumerate(WINDOW_MEASURES)]
     terms = [f"{1 if i == j else 2} * {cell(i, j)} * {z[i]} * {z[j]}" for i, j in cells(_SIZE)]
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from herdflow.folders import materialize
 from herdflow.operators.quantiles import medians
-from herdflow.operators.skew import lookup
+from herdflow.operators.skew import lookup, reused
 
 PREDICT_FROM = datetime(2024, 5, 1, tzinfo=UTC)
 FEWEST_FILES_PER_TYPE = 5
@@ -25,6 +25,7 @@ def predict_load_time(files: DataFrame, start: datetime = PREDICT_FROM) -> DataF
     that the slow loads which this is meant to expose don't raise the expectation. A rare or new
     type gets the median rate of all files.
     """
+    files = reused(files, "timed-files")
     is_past = F.col("started_at") < F.lit(start)
     rates = files.where(is_past).select(
         F.explode(F.array("extension", F.lit(_ANY_TYPE))).alias("extension"),

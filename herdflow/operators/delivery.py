@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdflow.folders import materialize
 from herdflow.functions.aggregates import total
 from herdflow.functions.clock import (
     HOUR,
@@ -19,7 +18,7 @@ from herdflow.functions.clock import (
 from herdflow.functions.ranges import out_of_range
 from herdflow.operators.quantiles import percentile_rank, values_at_ranks
 from herdflow.operators.readings import ARRIVAL_ORDER, identified, in_arrival_buckets
-from herdflow.operators.skew import in_buckets, with_max_before
+from herdflow.operators.skew import in_buckets, reused, with_max_before
 from herdflow.operators.windows import ALLOWED_LATENESS
 from herdflow.schemas import DEVICE
 
@@ -85,7 +84,7 @@ def data_gaps(readings: DataFrame) -> DataFrame:
         .agg(F.min(time).alias("start"), F.max(time).alias("end"), F.count("*").alias("readings"))
     )
     order = ["start", "faulty"]
-    spans = in_buckets(materialize(spans, "spans"), DEVICE, order, period_no("slot", HOUR))
+    spans = in_buckets(reused(spans, "spans"), DEVICE, order, period_no("slot", HOUR))
     placed = with_max_before(spans, "gap_start", F.when(~faulty, F.col("end")), DEVICE, order)
     pauses = (
         placed.where("start > gap_start")

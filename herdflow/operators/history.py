@@ -8,6 +8,7 @@ from herdflow.functions.clock import DAY, HOUR, month_start, period_start, utc_d
 from herdflow.functions.ranges import VALID_RANGES, in_range, out_of_range
 from herdflow.operators.quantiles import medians
 from herdflow.operators.readings import drop_incomplete, identified, usable
+from herdflow.operators.skew import reused
 from herdflow.schemas import DEVICE, WINDOW_MEASURES
 
 FEWEST_PEERS = 3
@@ -83,6 +84,7 @@ def compare_with_peers(readings: DataFrame) -> DataFrame:
         .groupBy(*DEVICE, period_start("readable_time", HOUR).alias("hour_start"))
         .agg(F.avg("temperature").alias("temperature"))
     )
+    hourly = reused(hourly, "hours")
     apart = F.abs(F.col("temperature") - F.col("median")) > PEER_TOLERANCE_CELSIUS
     return hourly.join(medians(hourly, herd_hour, "temperature"), herd_hour).select(
         *hourly.columns,

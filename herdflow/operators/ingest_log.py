@@ -19,7 +19,7 @@ from herdflow.functions.names import staged_name_parts
 from herdflow.operators.keyed import last_per_key
 from herdflow.operators.quantiles import medians
 from herdflow.operators.receipts import RECEIPT
-from herdflow.operators.skew import in_buckets, lookup, with_sum_before
+from herdflow.operators.skew import in_buckets, lookup, reused, with_sum_before
 
 SLOW_SHARE_OF_MEDIAN = 0.5
 LONG_WAIT_SECONDS = 60
@@ -148,6 +148,7 @@ def bottlenecks(reports: DataFrame) -> DataFrame:
         "load_s",
         per_second("file_size").alias("rate_bs"),
     )
+    files = reused(files, "load-rates")
     usual = medians(files, ["extension"], "rate_bs").select(
         "extension", F.col("median").alias("median_rate_bs")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from herdflow.functions.aggregates import total
 from herdflow.functions.clock import MINUTE, SECOND, micros_between, period_no, seconds_between
 from herdflow.operators.ingest_log import per_second
-from herdflow.operators.skew import in_buckets, lookup
+from herdflow.operators.skew import in_buckets, lookup, reused
 
 STRETCH = 10 * MINUTE
 SLOW_WRITE_SECONDS = 0.05
@@ -30,6 +30,7 @@ _WRITE_ORDER = ["started_at", "write_id"]
 def smoothed_gaps(writes: DataFrame) -> DataFrame:
     """The idle gap before every finished write, and the smoothed gap after it."""
     placed = _in_stretches(writes.where(F.isnotnull("ended_at")))
+    placed = reused(placed, "placed-writes")
     ends = _accumulate(_bridged(_summaries(placed)), _timeline())
     stretches = ends.select(
         *_STRETCH, "first_gap_s", F.lag("smoothed_gap_s", 1, 0.0).over(_timeline()).alias("opening")

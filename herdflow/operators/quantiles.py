@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdflow.functions.clock import floor_div
+from herdflow.operators.skew import reused
+from herdflow.session import fits_broadcast
 
-# Neighbouring buckets differ by 0.1% in value. They count up from e**-746, below any double.
-BUCKETS_PER_E_FOLD = 1024
+# Neighbouring buckets differ by about 1% in value. They count up from e**-746, below any double.
+BUCKETS_PER_E_FOLD = 100
 _LEAST_LOGARITHM = -746
 
 Rank = Callable[[Column], Column]
@@ -39,28 +41,24 @@ def values_at_ranks(
     magnitude = F.log(F.abs(F.col(value).cast("double"))) - _LEAST_LOGARITHM
     scale = F.coalesce(F.floor(magnitude * BUCKETS_PER_E_FOLD), F.lit(0))
     bucketed = rows.withColumn("_bucket", F.when(F.col(value) < 0, -scale).otherwise(scale))
-    group = Window.partitionBy(*keys)
+    group, bucket = Window.partitionBy(*keys), [*keys, "_bucket"]
     size = F.count("*")
 
     def holds(rank: Rank) -> Column:
         return (F.col("_last") - rank(F.col("count"))).between(0, F.col("_size") - 1)
 
-    histogram = bucketed.groupBy(*keys, "_bucket").agg(
+    histogram = bucketed.groupBy(bucket).agg(
         size.alias("_size"),
         F.sum(size).over(group.orderBy("_bucket")).alias("_last"),
         F.sum(size).over(group).alias("count"),
         *[total(total(of)).over(group).alias(name) for name, (total, of) in totals.items()],
     )
     wanted = histogram.where(reduce(or_, map(holds, ranks.values()))).select(
-        *keys, "_bucket", "count", *totals, (F.col("_last") - F.col("_size")).alias("_below")
-    )
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(value)
-    candidates = (
-        bucketed.groupBy(*keys, "_bucket", value)
-        .agg(size.alias("_size"))
-        .join(wanted, [*keys, "_bucket"])
-        .withColumn("_last", F.col("_below") + F.sum("_size").over(in_bucket))
+        *bucket, "count", *totals, (F.col("_last") - F.col("_size")).alias("_below")
     )
+    in_bucket = Window.partitionBy(bucket).orderBy(value)
+    candidates = _value_counts(bucketed, reused(wanted, "buckets"), bucket, value)
+    candidates = candidates.withColumn("_last", F.col("_below") + F.sum("_size").over(in_bucket))
     return candidates.groupBy(*keys).agg(
         *[F.max(name).alias(name) for name in ("count", *totals)],
         *[F.max(F.when(holds(rank), F.col(value))).alias(name) for name, rank in ranks.items()],
@@ -72,3 +70,11 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     middle = {"_low": percentile_rank(50), "_high": lambda count: floor_div(count, 2) + 1}
     found = values_at_ranks(rows, keys, value, middle)
     return found.select(*keys, "count", ((F.col("_low") + F.col("_high")) / 2).alias("median"))
+
+
+def _value_counts(rows: DataFrame, wanted: DataFrame, bucket: list[str], value: str) -> DataFrame:
+    """Count the values in the ``wanted`` buckets. If they must be shuffled, count them first."""
+    size = F.count("*").alias("_size")
+    if fits_broadcast(wanted):
+        return rows.join(wanted, bucket).groupBy(*wanted.columns, value).agg(size)
+    return rows.groupBy(*bucket, value).agg(size).join(wanted, bucket)

@@ -13,7 +13,7 @@ SALTS = 64
 # A bucket is crowded if it has more rows than this, and more than so many cores' share of all rows.
 BUCKET_ROWS = 100_000
 BUCKET_CORE_SHARES = 1
-# An input of this size needs no check for crowded buckets: one task could sort all of it.
+# An input of this size is quick for one task to sort, and cheaper to compute twice than to write.
 HARMLESS_BYTES = 8 << 20
 
 
@@ -41,6 +41,11 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(cores(rows.sparkSession), *by) if leaves_cores_idle(rows) else rows
 
 
+def reused(rows: DataFrame, purpose: str) -> DataFrame:
+    """Rows that several steps need: written down, unless their input is tiny."""
+    return rows if scanned_bytes(rows) <= HARMLESS_BYTES else materialize(rows, purpose)
+
+
 def in_segments(
     rows: DataFrame, order: Sequence[Column | str], segments: int | None = None
 ) -> DataFrame:

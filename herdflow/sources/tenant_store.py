@@ -9,7 +9,7 @@ from herdflow.folders import Folder
 from herdflow.functions.clock import MILLISECOND, period_start
 from herdflow.operators.keyed import last_per_key
 from herdflow.operators.wrangling import Wrangling
-from herdflow.schemas import ARRIVAL, DATASETS, Dataset
+from herdflow.schemas import ARRIVAL, DATASETS, SENSOR, Dataset
 from herdflow.session import side_by_side
 from herdflow.sources.logs import Log, TenantLog
 
@@ -70,6 +70,15 @@ class TenantStore:
         key = ["tenant_id", *dataset.key]
         return last_per_key(self.versions(dataset, tenant_id), key, newest, *totals)
 
+    def readings(self, tenant_id: str | None = None) -> DataFrame:
+        """The current sensor rows, in the columns that the analyses of readings expect."""
+        return self.read(SENSOR, tenant_id=tenant_id).select(
+            F.xxhash64("tenant_id", *SENSOR.key).alias("reading_id"),
+            "tenant_id",
+            *SENSOR.columns,
+            F.col("received_at").alias("arrived_at"),
+        )
+
     def sizes(self) -> DataFrame:
         """``rows_stored`` per tenant."""
         keys = [self.versions(d).select("tenant_id", *d.key).distinct() for d in DATASETS]

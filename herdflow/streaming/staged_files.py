@@ -53,6 +53,18 @@ class StagingManager:
         load = partial(self._load, profiles)
         return start_batches(self._staging.watch(archive), self._checkpoint, load, every)
 
+    def file_reports(self) -> DataFrame:
+        """The reports so far, in the columns that the analyses of the ingest log expect."""
+        return self.reports.read().select(
+            F.xxhash64("upload_id", "file_name", "started_at").alias("report_id"),
+            "file_name",
+            "file_size",
+            "started_at",
+            "ended_at",
+            "rows_total",
+            "rows_ingested",
+        )
+
     def _load(self, profiles: DataFrame, staged: DataFrame, batch: str) -> None:
         started_at = datetime.now(UTC)
         # Spark starts a task for every few files, however small; a batch needs far fewer.

@@ -6,7 +6,10 @@ from pathlib import Path
 import pytest
 
 from herdflow.folders import Folder
+from herdflow.jobs.file_ingest import FileIngest
 from herdflow.jobs.upload_endpoint import UploadEndpoint
+from herdflow.operators.ingest_log import platform_stats
+from herdflow.operators.windows import window_metrics
 from herdflow.plans._shared import profiles
 from herdflow.schemas import SENSOR, TRACE
 from herdflow.sources.staging import Staging
@@ -16,8 +19,15 @@ from herdflow.streaming.runner import finish
 from herdflow.streaming.staged_files import StagingManager
 from tests.support import plain_records
 from tests.support.awkward_tables import Maker
-from tests.support.plain_platform import Platform, valid, where, with_stored_keys
-from tests.support.tables import assert_same, frame
+from tests.support.plain_platform import (
+    Platform,
+    upserted,
+    valid,
+    where,
+    window_reports,
+    with_stored_keys,
+)
+from tests.support.tables import assert_same, frame, from_nanos
 
 FILE = "upload_id bigint, receive_ns bigint, tenant_id string, extension string, content string"
 
@@ -37,6 +47,22 @@ def test_accepted_files_are_staged_and_get_a_receipt(spark, folder, sample):
     )
 
 
+def test_what_is_ingested_can_be_analysed(spark, folder, sample):
+    ingest = FileIngest(folder)
+    ingest.run(read_table(spark, sample, "uploads"), profiles(spark, sample))
+    readings, reports = ingest.store.readings(), ingest.manager.file_reports()
+    assert readings.dtypes == read_table(spark, sample, "sensor_readings").dtypes
+    assert reports.dtypes == read_table(spark, sample, "file_reports").dtypes
+
+    lines = where(Platform(sample).lines, verdict="accepted")
+    stored = [
+        row | {"arrived_at": from_nanos(row["receive_ns"])} for row in upserted(lines, "sensor")
+    ]
+    assert_same(window_metrics(readings), window_reports(stored))
+    overall = platform_stats(reports).where("scope = 'platform'").first()
+    assert (overall.rows_total, overall.rows_ingested) == (len(lines), len(valid(lines)))
+
+
 def test_foreign_files_are_loaded_once_and_left_in_place(spark, folder, tmp_path, awkward):
     staging, store = Staging(Folder(spark, str(tmp_path))), TenantStore(folder / "store")
     dropped = {
