@@ -25,6 +25,7 @@ from herdflow.sources.tenant_store import TenantStore
 from herdflow.sources.topics import FolderTopics, KafkaTopics, Topics
 from herdflow.streaming.message_endpoint import MessageEndpoint
 from herdflow.streaming.message_ingest import TopicConsumer
+from herdflow.streaming.monitors import RateAlerts, TenantMonitor, WriteLog
 from herdflow.streaming.runner import finish
 from herdflow.streaming.staged_files import StagingManager
 from herdflow.streaming.window_reports import FullReport, ReportPublisher
@@ -46,6 +47,8 @@ OPTIONS = {
     "--store": {"required": True, "help": "folder of the tenants' tables"},
     "--strict": {"action": "store_true", "help": strict_wrangling.__doc__},
     "--dataset": {"required": True, "choices": [dataset.name for dataset in DATASETS]},
+    "--write-log": {"help": "folder of the log of stored messages"},
+    "writes": {"help": "the folder that 'consume' was given as --write-log"},
     "--topics": {"required": True, "help": "the data topics: a folder, or kafka://HOST:PORT"},
     "--report-topics": {"required": True, "help": "the report topics, likewise"},
     "--topic": {"action": "append", "help": "follow only this topic; may be repeated"},
@@ -109,10 +112,20 @@ def produce(spark: SparkSession, args: Namespace) -> None:
 
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Upsert the messages on data topics into their tenants' tables."""
-    consumer = TopicConsumer(Folder(spark, args.folder), _store(spark, args))
+    log = WriteLog(Folder(spark, args.write_log)) if args.write_log else None
+    consumer = TopicConsumer(Folder(spark, args.folder), _store(spark, args), write_log=log)
     finish(consumer.start(_messages(spark, args), _profiles(spark, args), args.every))
 
 
+def monitor(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep each tenant's ingestion status, and give notice of rates that are out of bounds."""
+    folder, writes = Folder(spark, args.folder), WriteLog(Folder(spark, args.writes)).stream()
+    tenants = TenantMonitor(folder / "tenants")
+    rates = RateAlerts(writes, _profiles(spark, args), folder / "rates")
+    finish(tenants.start(writes, args.every) + rates.start(args.every))
+    return tenants.status.read()
+
+
 def show_table(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read the current rows of the tenants' tables."""
     (dataset,) = [dataset for dataset in DATASETS if dataset.name == args.dataset]
@@ -145,7 +158,8 @@ COMMANDS = {
     watch_staging: f"--staging --store --strict --archive {_STREAM}",
     admit_posts: f"--requests --topics {_STREAM}",
     produce: "--files --sender --profiles --topics --batch",
-    consume: f"--topics --topic --store --strict {_STREAM}",
+    consume: f"--topics --topic --store --strict --write-log {_STREAM}",
+    monitor: f"writes --output {_STREAM}",
     show_table: "--store --dataset --tenant --output",
     report_windows: f"--topics --topic --window {_STREAM}",
     publish_reports: f"--topics --topic --report-topics {_STREAM}",

@@ -9,6 +9,8 @@ from herdflow.functions.text_formats import EXACT_JSON
 from herdflow.schemas import TABLES
 from herdflow.sources.logs import Log
 
+ENTRIES_PER_FILE = 20_000
+
 # What a file of message limits calls the profile columns that it fills.
 _MESSAGE_LIMITS = {
     "max_data_size": "max_data_size",
@@ -19,24 +21,21 @@ _MESSAGE_LIMITS = {
 }
 
 
-def read_keyed_json(
-    spark: SparkSession, path: str, key: str, schema: str, per_line: bool = False
-) -> DataFrame:
-    """One row per entry, with its name as column ``key``. A damaged file fails the read.
-
-    Each file is one object, or with ``per_line`` each line is.
-    """
-    documents = spark.read.text(path, wholetext=not per_line, recursiveFileLookup=True)
+def read_keyed_json(spark: SparkSession, path: str, key: str, schema: str) -> DataFrame:
+    """One row per entry of each file, with its name as ``key``. A damaged file fails the read."""
+    documents = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     fields = StructType([field for field in StructType.fromDDL(schema) if field.name != key])
     entries = F.from_json("value", MapType(StringType(), fields), {"mode": "FAILFAST"})
     return documents.select(F.explode(entries).alias(key, "entry")).select(key, "entry.*")
 
 
 def write_keyed_json(rows: DataFrame, key: str, folder: Folder, batch: str) -> None:
-    """Write one line ``{"<key>": {...}}`` per row, so that no task has to hold all entries."""
-    entry = F.create_map(key, F.struct(*[name for name in rows.columns if name != key]))
-    lines = rows.select(F.to_json(entry, EXACT_JSON).alias("value"))
-    Log(folder, lines.schema, "text").append(lines, batch)
+    """Write the rows as one object, or as several files of about ``ENTRIES_PER_FILE`` each."""
+    files = rows.count() // ENTRIES_PER_FILE + 1
+    entry = F.struct(key, F.struct(*[name for name in rows.columns if name != key]))
+    document = F.to_json(F.map_from_entries(F.collect_list(entry)), EXACT_JSON)
+    documents = rows.groupBy(F.pmod(F.xxhash64(key), files)).agg(document.alias("value"))
+    Log(folder, "value string", "text").append(documents, batch)
 
 
 def read_profiles(spark: SparkSession, upload_limits: str, message_limits: str) -> DataFrame:

@@ -18,6 +18,9 @@ from herdflow.operators.keyed import last_per_key
 from herdflow.session import cores, leaves_cores_idle
 from herdflow.sources.tables import list_files_per_core
 
+# A row of text is a whole document, and gets a file of its own.
+_WRITE_OPTIONS = {"parquet": {}, "json": EXACT_JSON, "text": {"maxRecordsPerFile": "1"}}
+
 
 class Log:
     """An append-only table of labelled batches, created if absent."""
@@ -53,7 +56,7 @@ class Log:
         """
         pending = self.folder.fresh_child("_pending")
         writer = self._arranged(rows).write.partitionBy(list(self._partition_by))
-        options = EXACT_JSON if self._format == "json" else {}
+        options = _WRITE_OPTIONS[self._format]
         writer.format(self._format).options(**options).mode("append").save(pending.path)
         if self.has(batch):
             pending.remove()

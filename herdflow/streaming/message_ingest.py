@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from herdflow.folders import Folder
 from herdflow.functions.aggregates import total
-from herdflow.operators.messages import message_records
+from herdflow.operators.messages import message_records, valid
 from herdflow.schemas import DATASETS, Dataset
 from herdflow.session import cached
 from herdflow.sources.logs import Log
 from herdflow.sources.tenant_store import TenantStore
+from herdflow.streaming.monitors import WriteLog
 from herdflow.streaming.runner import Queries, start_batches
 
 WRITES = """
@@ -28,15 +29,23 @@ class TopicConsumer:
     """Upserts valid messages, quarantines the others, and logs sizes and write times per topic.
 
     With a ``dataset`` it serves that dataset's tenants and ignores other topics. Without, it
-    serves all tenants, and quarantines the messages that have no route.
+    serves all tenants, and quarantines the messages that have no route. Given a ``write_log``, it
+    also logs each stored message there, for the monitors to follow.
     """
 
-    def __init__(self, folder: Folder, store: TenantStore, dataset: Dataset | None = None):
+    def __init__(
+        self,
+        folder: Folder,
+        store: TenantStore,
+        dataset: Dataset | None = None,
+        write_log: WriteLog | None = None,
+    ):
         self.writes = Log(folder / "writes", WRITES)
         self._checkpoint = folder / "checkpoint"
         self._store = store
         self._datasets = (dataset,) if dataset else DATASETS
         self._keep_unrouted = dataset is None
+        self._write_log = write_log
 
     def start(self, messages: DataFrame, profiles: DataFrame, every: str | None = None) -> Queries:
         return start_batches(messages, self._checkpoint, partial(self._load, profiles), every)
@@ -62,15 +71,19 @@ class TopicConsumer:
         )
         with cached(decoded) as records:
             self._store.load(records, batch, *self._datasets)
-            reason = F.col("reject_reason")
-            writes = records.groupBy(_ROUTE).agg(
-                F.count("*").alias("messages"),
-                total("size_bytes").alias("payload_bytes"),
-                F.count_if(reason.isNull()).alias("ingested"),
-                F.count_if(reason != "unrouted").alias("rejected"),
-                F.count_if(reason == "unrouted").alias("unrouted"),
-                F.max(F.when(reason.isNull(), F.col("arrived_at"))).alias("last_received_at"),
-                F.lit(started_at).alias("started_at"),
-                F.lit(datetime.now(UTC)).alias("ended_at"),
-            )
-            self.writes.append(writes, batch)
+            times = {"started_at": F.lit(started_at), "ended_at": F.lit(datetime.now(UTC))}
+            self.writes.append(_per_topic(records).withColumns(times), batch)
+            if self._write_log:
+                self._write_log.add(valid(records).withColumns(times), batch)
+
+
+def _per_topic(records: DataFrame) -> DataFrame:
+    reason = F.col("reject_reason")
+    return records.groupBy(_ROUTE).agg(
+        F.count("*").alias("messages"),
+        total("size_bytes").alias("payload_bytes"),
+        F.count_if(reason.isNull()).alias("ingested"),
+        F.count_if(reason != "unrouted").alias("rejected"),
+        F.count_if(reason == "unrouted").alias("unrouted"),
+        F.max(F.when(reason.isNull(), F.col("arrived_at"))).alias("last_received_at"),
+    )

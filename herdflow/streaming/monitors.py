@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from herdflow.folders import Folder
 from herdflow.operators.monitor import STATUS, advance_status, minute_rates
@@ -14,6 +15,17 @@ from herdflow.streaming.live_tables import LiveTable
 from herdflow.streaming.runner import Queries, start_batches, start_in_turn
 
 
+class WriteLog(Log):
+    """One row per stored message. Messages that were written together share their write times."""
+
+    def __init__(self, folder: Folder):
+        super().__init__(folder, TABLES["message_writes"])
+
+    def add(self, messages: DataFrame, batch: str) -> None:
+        write_id = F.xxhash64(F.lit(batch), F.monotonically_increasing_id())
+        self.append(messages.withColumn("write_id", write_id), batch)
+
+
 class TenantMonitor:
     """Keeps each tenant's ``status`` up to date from writes that come in order of their start."""
 

@@ -185,11 +185,12 @@ def test_unreadable_receipt_files_are_quarantined(spark, folder, awkward):
     assert_same(Log(folder / "quarantine", copies.schema).read(), expected)
 
 
-def test_closing_counters_are_saved_as_json_keyed_by_tenant(spark, folder, awkward):
+def test_closing_counters_are_saved_as_json_keyed_by_tenant(spark, folder, awkward, monkeypatch):
+    monkeypatch.setattr("herdflow.sources.keyed_json.ENTRIES_PER_FILE", 4)
     requests = [read_table(spark, awkward, name) for name in ("uploads", "stream_posts")]
     usage = bookkeeping.close_accounts(*requests, profiles(spark, awkward), folder)
     schema = "stream struct<used_bytes: bigint, left_bytes: bigint>"
-    saved = read_keyed_json(spark, (folder / "counters").path, "tenant_id", schema, per_line=True)
+    saved = read_keyed_json(spark, (folder / "counters").path, "tenant_id", schema)
     assert_same(saved.select("tenant_id", "stream.*"), usage.where("channel = 'stream'"))
 
 
