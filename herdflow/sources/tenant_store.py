@@ -40,7 +40,7 @@ class TenantStore:
         self.folder = folder
         self.quarantine = Quarantine(folder / "quarantine")
         self._wrangling = wrangling
-        self._tables = {d: TenantLog(folder / d.name, _table_schema(d)) for d in DATASETS}
+        self.tables = {d.name: TenantLog(folder / d.name, _table_schema(d)) for d in DATASETS}
 
     def load(self, records: DataFrame, batch: str, *datasets: Dataset) -> None:
         """Upsert the valid ones of decoded records, best cached, and quarantine the others."""
@@ -53,11 +53,11 @@ class TenantStore:
 
     def upsert(self, dataset: Dataset, rows: DataFrame, batch: str) -> None:
         """Write rows that have the dataset's columns and the ``ARRIVAL`` columns."""
-        self._tables[dataset].append(with_stored_key(rows, dataset), batch)
+        self.tables[dataset.name].append(with_stored_key(rows, dataset), batch)
 
     def versions(self, dataset: Dataset, tenant_id: str | None = None) -> DataFrame:
         """Every row that was written, replaced ones included."""
-        table = self._tables[dataset]
+        table = self.tables[dataset.name]
         return table.read() if tenant_id is None else table.read_tenant(tenant_id)
 
     def read(self, dataset: Dataset, *totals: Column, tenant_id: str | None = None) -> DataFrame:

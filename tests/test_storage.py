@@ -154,6 +154,15 @@ def test_purging_leaves_other_tenants_files_alone(spark, folder, awkward):
         assert files() == kept
 
 
+def test_a_departed_tenant_is_purged_from_the_loaded_tables(spark, folder, awkward):
+    store = TenantStore(folder)
+    load_uploads(spark, awkward, store)
+    sizes = rows_of(store.sizes())
+    purge.purge_removed_tenants(store.tables, profiles(spark, awkward).where("tenant_id != 'Farm'"))
+    assert where(sizes, tenant_id="Farm")
+    assert_same(store.sizes(), [row for row in sizes if row["tenant_id"] != "Farm"])
+
+
 def test_a_repaired_table_equals_the_batch_report(spark, folder, awkward):
     table, delivered = WindowTable(folder), readings(spark, awkward)
     table.store_timely(delivered)
