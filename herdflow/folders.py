@@ -4,6 +4,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -60,6 +61,19 @@ class Folder:
         entries = system.listStatus(path) if system.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def write_file(self, name: str, content: bytes) -> None:
+        """Create a small file, which gets its name only once it is complete."""
+        unfinished = self / f".{uuid.uuid4().hex}"
+        system, path = unfinished._located()
+        with closing(system.create(path)) as file:
+            file.write(content)
+        unfinished.move_to(self / name)
+
+    def read_file(self, name: str) -> bytes:
+        system, path = (self / name)._located()
+        with closing(system.open(path)) as file:
+            return bytes(file.readAllBytes())
+
     def empty_files(self) -> DataFrame:
         """The ``path`` of every visible file of length 0. Spark's file sources skip those."""
         system, root = FileSystem.from_uri(self.uri)
