@@ -6,7 +6,6 @@ and lets broken quoting through.
 
 import re
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,13 +20,8 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "_corrupt",
 }
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_JSON_SPELLED_DEPTH = 16
-_JSON_NESTED = reduce(
-    lambda inner, _: rf'[\[{{](?:[^"\[\]{{}}]++|{_JSON_STRING}|{inner})*+[\]}}]',
-    range(_JSON_SPELLED_DEPTH),
-    "(?!)",
-)
-_JSON_VALUE = rf"{_JSON_STRING}|[\w.+-]++|{_JSON_NESTED}"
+_JSON_SCALAR = rf"{_JSON_STRING}|[\w.+-]++"
+_UP_TO_JSON_PUNCTUATION = rf'\G(?:{_JSON_STRING}|[^"\[\]{{}}:,]++)*+[\[\]{{}}:,]'
 
 # Microseconds in UTC, and nulls written out, so that a reader gets back exactly what was sent.
 EXACT_JSON = {
@@ -80,45 +74,79 @@ def unseal(text: Column, parsed: Column) -> Column:
     return F.when(intact & parsed["_corrupt"].isNull(), members)
 
 
-def spelling(text: Column, name: str) -> Column:
+def spelling(text: Column, name: Column | str) -> Column:
     """How a well-formed JSON object writes its last member of that name, with quotes if any.
 
-    It is empty if there is none, or if the object nests deeper than ``_JSON_SPELLED_DEPTH``.
+    It is empty if there is none. Objects without nesting or escaped names, as nearly all are, take
+    a shortcut when the name is fixed.
     """
-    wanted = rf'"{re.escape(name)}"\s*+:\s*+({_JSON_VALUE})'
-    other = rf"{_JSON_STRING}\s*+:\s*+(?:{_JSON_VALUE})"
-    return F.regexp_extract(text, rf"\A(?:\s*+[{{,]\s*+(?:{wanted}|{other}))*+\s*+\}}", 1)
+    if isinstance(name, Column):
+        return _spelling_at_any_depth(text, name)
+    wanted = rf'"{re.escape(name)}"\s*+:\s*+({_JSON_SCALAR})'
+    other = rf'"[^"\\]*+"\s*+:\s*+(?:{_JSON_SCALAR})'
+    flat = F.regexp_extract_all(text, F.lit(rf"\A(?:\s*+[{{,]\s*+(?:{wanted}|{other}))*+\s*+\}}"))
+    return F.coalesce(F.get(flat, 0), _spelling_at_any_depth(text, F.lit(name)))
 
 
-def as_written(text: Column, members: Column, name: str) -> Column:
-    """A member of a parsed object: a string's text, or any other value as it is spelled.
+def as_written(text: Column, parsed: Column, name: Column | str) -> Column:
+    """A member, given as ``parsed``: a string's text, or any other value as it is spelled.
 
     The parser writes numbers and nested values anew, turning ``1.50`` into ``1.5``, so what looks
     like one of those is looked up in the text.
     """
-    may_differ = members[name].rlike(r'\A(?:[\[{"]|[-\d.E]++\z)')
+    may_differ = parsed.rlike(r'\A(?:[\[{"]|[-\d.E]++\z)')
     unless_string = F.regexp_extract_all(spelling(text, name), F.lit(r'(?s)\A[^"].*+'), 0)
-    return F.coalesce(F.when(may_differ, F.get(unless_string, 0)), members[name])
+    return F.coalesce(F.when(may_differ, F.get(unless_string, 0)), parsed)
 
 
 def json_members(text: Column) -> Column:
-    """The members of a well-formed object in written order, as structs of texts.
-
-    ``name`` and ``value`` are as parsed; ``written`` is the value with its quotes, if any.
-    """
+    """The members of a well-formed object in written order: ``name``, ``value``, ``is_object``."""
     members = F.from_json(text, "map<string,string>")
-    each = rf"\G\s*+[{{,]\s*+{_JSON_STRING}\s*+:\s*+({_JSON_VALUE})"
+    # With all strings emptied, only the text of an object can start with a brace.
+    shapes = F.from_json(F.regexp_replace(text, _JSON_STRING, '""'), "map<string,string>")
     return F.arrays_zip(
         F.map_keys(members).alias("name"),
         F.map_values(members).alias("value"),
-        F.regexp_extract_all(text, F.lit(each), 1).alias("written"),
+        F.transform(F.map_values(shapes), lambda shape: shape.startswith("{")).alias("is_object"),
     )
 
 
+def last_place(names: Column, name: Column) -> Column:
+    """Where ``name`` last stands in ``names``, from 0. If nowhere, the place past their end."""
+    return (F.array_size(names) - F.array_position(F.reverse(names), name)).cast("int")
+
+
 def json_payload(*members: Column | str) -> Column:
     """The UTF-8 bytes of a JSON object with these members."""
     return F.to_json(F.struct(*members), EXACT_JSON).cast("binary")
 
 
+def _spelling_at_any_depth(text: Column, name: Column) -> Column:
+    """The parser tells which member it is, and counting brackets tells where that one lies."""
+
+    def scanned(depth: Column, marks_left: Column, skipped: Column, taken: Column) -> Column:
+        state = {"depth": depth, "marks_left": marks_left, "skipped": skipped, "taken": taken}
+        return F.struct(*[value.alias(field) for field, value in state.items()])
+
+    def scan(so_far: Column, piece: Column) -> Column:
+        mark, size = F.right(piece, F.lit(1)), F.length(piece)
+        opens, closes = mark.isin("[", "{"), mark.isin("]", "}")
+        return scanned(
+            so_far.depth + opens.cast("int") - closes.cast("int"),
+            so_far.marks_left - ((so_far.depth == 1) & ~opens).cast("int"),
+            so_far.skipped + F.when(so_far.marks_left > 0, size).otherwise(0),
+            so_far.taken + F.when(so_far.marks_left == 0, size).otherwise(0),
+        )
+
+    # A colon and a comma for each earlier member come before the value, and its own colon.
+    marks = 2 * last_place(F.json_object_keys(text), name) + 1
+    return F.aggregate(
+        F.regexp_extract_all(text, F.lit(_UP_TO_JSON_PUNCTUATION), 0),
+        scanned(F.lit(0), marks, F.lit(0), F.lit(0)),
+        scan,
+        lambda end: F.btrim(text.substr(end.skipped + 1, end.taken - 1), F.lit(" \t\r\n")),
+    )
+
+
 def _seal(text: Column) -> Column:
     return F.xxhash64(text).cast("string")

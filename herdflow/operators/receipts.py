@@ -29,8 +29,8 @@ def read_receipts(copies: DataFrame) -> DataFrame:
         .select("tenant_id", "copy_id", "saved_at", F.posexplode(members).alias("place", "entry"))
     )
     name, value = F.col("entry.name"), F.col("entry.value")
-    is_object = F.coalesce("entry.written", value).startswith("{")
-    size = F.from_json(F.when(is_object, value), "file_received_size string")["file_received_size"]
+    fields = F.from_json(F.when(F.col("entry.is_object"), value), "file_received_size string")
+    size = fields["file_received_size"]
     receipts = entries.select(
         "*", F.when(name.rlike(r"\A\d++\z"), name.try_cast("bigint")).alias("receive_ns")
     ).where(F.isnotnull("receive_ns"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdflow.functions.forms import utf8_text
-from herdflow.functions.text_formats import as_written, csv_fields, parse_sealed, unseal
+from herdflow.functions.text_formats import as_written, csv_fields, last_place, parse_sealed, unseal
 from herdflow.schemas import Dataset, Field
 
 
@@ -72,10 +72,7 @@ def with_layout(files: DataFrame, first_line: Column, *datasets: Dataset) -> Dat
     in_order = _per_dataset(datasets, lambda d: F.lit([field.names[0] for field in d.fields]))
     header = F.when(F.col("extension") == "csv", csv_fields(utf8_text(first_line)))
     names, width = F.col("layout"), F.array_size("layout")
-    places = F.transform(
-        F.lit(_names(datasets)),
-        lambda name: (width - F.array_position(F.reverse(names), name)).cast("int"),
-    )
+    places = F.transform(F.lit(_names(datasets)), lambda name: last_place(names, name))
     named = files.withColumn("layout", header.when(F.col("extension") == "txt", in_order))
     return named.withColumn("layout", F.struct(width.alias("width"), places.alias("places")))
 
@@ -99,7 +96,7 @@ def _payload_steps(datasets: tuple[Dataset, ...]) -> list[Column]:
         for field in _fields(datasets)
         for name in field.names
     }
-    return [once({"_readable": F.isnotnull("members"), **texts})]
+    return [_written(datasets), once({"_readable": F.isnotnull("members"), **texts})]
 
 
 @cache
@@ -120,6 +117,7 @@ def _line_steps(datasets: tuple[Dataset, ...]) -> list[Column]:
     }
     fits_header = (F.array_size("_values") == F.col("layout.width")).eqNullSafe(True)
     return [
+        _written(datasets),
         line.alias("_line"),
         once({"_values": values}),
         once({"_readable": fits_header | F.isnotnull("members"), **texts}),
@@ -178,9 +176,15 @@ def _fields_where(datasets: tuple[Dataset, ...], at_fault: Callable[[Field], Col
     )
 
 
+def _written(datasets: tuple[Dataset, ...]) -> Column:
+    """The members that are kept as text. In a step of its own, it leaves the others compiled."""
+    names = [name for field in _fields(datasets) if not field.parse for name in field.names]
+    texts = [as_written(F.col("json"), F.col("members")[name], name).alias(name) for name in names]
+    return F.struct(*texts).alias("_written")
+
+
 def _json_text(field: Field, name: str) -> Column:
-    members = F.col("members")
-    return members[name] if field.parse else as_written(F.col("json"), members, name)
+    return F.col("members" if field.parse else "_written")[name]
 
 
 def _text(field: Field) -> Column:

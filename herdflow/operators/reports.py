@@ -46,7 +46,8 @@ def decode_reports(messages: DataFrame) -> DataFrame:
     is_string = F.col("json").contains("\\") & spelling(F.col("json"), "window").startswith('"')
     window = F.when(F.col("members.window").startswith("{") & ~is_string, F.col("members.window"))
     parsed = parsed.withColumn("window", F.from_json(window, "start string, end string"))
-    reports = parsed.select(*messages.columns, _report_fields())
+    device = as_written(F.col("json"), F.col("members")["dev-id"], "dev-id")
+    reports = parsed.withColumn("device", device).select(*messages.columns, _report_fields())
     return reports.where("dev_id != '' AND window_start IS NOT NULL")
 
 
@@ -71,7 +72,7 @@ def _report_fields() -> Column:
     parsers = {"double": parse_number, "bigint": parse_integer}
     return once(
         {
-            "dev_id": as_written(F.col("json"), members, "dev-id"),
+            "dev_id": F.col("device"),
             "window_start": parse_timestamp(F.col("window.start")),
             "window_end": parse_timestamp(F.col("window.end")),
             **{name: parsers[kind](members[name]) for name, kind in WINDOW_METRICS.items()},

@@ -71,6 +71,18 @@ def test_trace_values_keep_their_spelling(spark):
     assert tuple(record) == ("a", '{"x" : [1.0]}', "1.50", "1e3")
 
 
+def test_spelling_survives_any_depth_and_escaped_names(spark):
+    deep = '[ {"duration": "]"},' * 100 + "2.0" + "]" * 100
+    payloads = [
+        f'{{"extra": {deep}, "app": "a", "func": {deep} , "end_timestamp": 1.50, "duration": 1e3}}',
+        r'{"app": "a", "func":[], "end_timestamp": 2, "end\u005ftimestamp": 1.50, "duration": 1e3}',
+    ]
+    rows = [(payload.encode(), "trace") for payload in payloads]
+    decoded = decode_json(spark.createDataFrame(rows, "payload binary, dataset string"), TRACE)
+    expected = [("a", deep, "1.50", "1e3"), ("a", "[]", "1.50", "1e3")]
+    assert decoded.select(TRACE.columns).collect() == expected
+
+
 def test_very_long_values_are_read_whole(spark):
     app = 'x"\\' * 500_000
     payload = json.dumps({"app": app, "func": "f", "end_timestamp": 1, "duration": [0] * 200_000})
