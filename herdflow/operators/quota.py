@@ -1,31 +1,37 @@
 """Charging requests to their tenant's byte quota and file slots, in order of arrival.
 
 This is no running sum: a refused request uses nothing, so every verdict depends on all those
-before it. Three things keep a busy tenant out of a single task:
-
-- Order matters only for a tenant whose limits run out partway. All others get their verdict from
-  an aggregate of their requests.
-- The remaining requests are cut into segments, which are decided in parallel from a guess of their
-  opening allowance.
-- The guesses are corrected from what the earlier segments took, and only the segments that the
-  correction can affect are decided again. Each pass settles at least one more segment per tenant.
-  A few passes settle a byte quota; a tenant that is always at its file cap can need many more.
+before it. But for a large input, Spark's own operators settle nearly all of it:
+
+- A file cap that wouldn't be reached even if every request were accepted is ignored.
+- A tenant without a cap has its requests accepted while their running sum fits its quota. After
+  that, those larger than the room that is left are refused.
+
+Only the contested rest goes to Python. It is cut into segments, which are decided in parallel from
+guesses of their opening allowances, and once more from corrected ones. Where that doesn't settle
+them, as for a tenant that is always at its cap, runs of segments are decided one after the other.
+So no request is looked at more than four times, and no task gets more than one run.
 """
 
 import math
+from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from herdflow.folders import materialize
+from herdflow.functions.aggregates import total
 from herdflow.operators import quota_tasks
-from herdflow.operators.skew import in_segments, lookup
+from herdflow.operators.skew import in_segments, lookup, with_sum_before
 from herdflow.session import cores
 
 SEGMENT_ROWS = 250_000
+GUESSES = 2
+SEGMENTS_PER_RUN = 16
 
 _SEGMENT = ["tenant_id", "segment"]
+_ARRIVAL = ["at", "request_id"]
 
 
 def charge(requests: DataFrame, allowances: DataFrame) -> DataFrame:
@@ -34,12 +40,13 @@ def charge(requests: DataFrame, allowances: DataFrame) -> DataFrame:
     ``requests`` has ``tenant_id``, an order (``at``, ``request_id``), ``size_bytes``, ``verdict``
     and ``release``, the time on the scale of ``at`` when its slot is free again, null for never.
     ``allowances`` has, per tenant, the bytes of ``room``, the number of ``slots``, and the
-    release times of slots that are ``held`` at the start. A null limit refuses nothing. No task
-    gets much more than ``SEGMENT_ROWS`` requests at a time.
+    release times of slots that are ``held`` at the start. A null limit refuses nothing.
     """
     if requests.count() <= SEGMENT_ROWS:
         return _decided_by_tenant(requests, allowances)
-    marked = _with_foregone_verdicts(materialize(requests, "requests"), allowances)
+    requests = materialize(requests, "requests")
+    allowances = _without_idle_caps(requests.where(F.isnull("verdict")), allowances)
+    marked, allowances = _with_foregone_verdicts(requests, allowances)
     contested = marked.where(F.isnull("verdict"))
     segments = math.ceil(contested.count() / SEGMENT_ROWS)
     if segments <= 1:
@@ -49,27 +56,46 @@ def charge(requests: DataFrame, allowances: DataFrame) -> DataFrame:
     return marked.where(F.isnotnull("verdict")).unionByName(decided)
 
 
-def _with_foregone_verdicts(requests: DataFrame, allowances: DataFrame) -> DataFrame:
-    """Decide for the tenants whose requests all fit together, or are each too large to fit."""
-    demands = (
-        requests.where(F.isnull("verdict"))
-        .groupBy("tenant_id")
-        .agg(
-            F.count("*").alias("requests"),
-            F.sum("size_bytes").alias("bytes"),
-            F.min("size_bytes").alias("smallest"),
-        )
-    )
-    verdict = (
-        F.when(F.col("requests") + F.size("held") > F.col("slots"), None)
-        .when(F.col("smallest") > F.col("room"), "over_quota")
-        .when(F.col("bytes") > F.col("room"), None)
-        .otherwise("accepted")
+def _without_idle_caps(requests: DataFrame, allowances: DataFrame) -> DataFrame:
+    """Set ``slots`` to null where every request would find a slot even if all were accepted."""
+    capped = allowances.where(F.isnotnull("slots")).select("tenant_id")
+    if capped.isEmpty():
+        return allowances
+    holds = F.coalesce(F.col("release") > F.col("at"), F.lit(True))
+    theirs = lookup(requests, capped, ["tenant_id"], ["request_id"])
+    arrivals = theirs.select("tenant_id", "at", "request_id", holds.cast("int").alias("change"))
+    # Without an id, a release sorts before the arrivals of the same instant.
+    releases = theirs.where("release > at").select("tenant_id", "release", F.lit(None), F.lit(-1))
+    events = in_segments(arrivals.union(releases), ["tenant_id", *_ARRIVAL])
+    staged = with_sum_before(events, "staged", F.col("change"), ["tenant_id"], _ARRIVAL)
+    found = F.max(F.when(F.isnotnull("request_id"), F.col("staged")))
+    peaks = staged.groupBy("tenant_id").agg(found.alias("peak"))
+    binding = F.when(F.col("peak") + F.size("held") >= F.col("slots"), F.col("slots"))
+    checked = allowances.join(peaks, "tenant_id", "left").withColumn("slots", binding)
+    return materialize(checked.drop("peak"), "allowances")
+
+
+def _with_foregone_verdicts(
+    requests: DataFrame, allowances: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Decide what a running sum can for tenants without a cap, and give the allowances left."""
+    size, room = F.col("size_bytes"), F.col("room")
+    cut = in_segments(requests.where(F.isnull("verdict")), ["tenant_id", *_ARRIVAL])
+    summed = with_sum_before(cut, "bytes_before", size, ["tenant_id"], _ARRIVAL)
+    limited = lookup(summed, allowances.drop("held"), ["tenant_id"], ["request_id"])
+    fits = F.isnull("slots") & (room.isNull() | (F.col("bytes_before") + size <= room))
+    prefix = limited.withColumn("verdict", F.when(fits, "accepted")).select(requests.columns)
+    prefix = materialize(prefix, "accepted-prefix")
+
+    accepted = total(F.when(F.isnotnull("verdict"), size))
+    taken = prefix.groupBy("tenant_id").agg(accepted.alias("taken"))
+    left = allowances.join(taken, "tenant_id").withColumn("room", room - F.col("taken"))
+    left = materialize(left.drop("taken"), "allowances")
+    by_size = F.when(size > room, "over_quota").when(size == 0, "accepted")
+    marked = lookup(prefix, left.drop("held"), ["tenant_id"], ["request_id"]).withColumn(
+        "verdict", F.coalesce("verdict", F.when(F.isnull("slots"), by_size))
     )
-    foregone = demands.join(allowances, "tenant_id").select("tenant_id", verdict.alias("foregone"))
-    foregone = materialize(foregone, "foregone-verdicts")
-    marked = lookup(requests, foregone, ["tenant_id"], ["request_id"], "left")
-    return marked.withColumn("verdict", F.coalesce("verdict", "foregone")).drop("foregone")
+    return marked.select(requests.columns).union(requests.where(F.isnotnull("verdict"))), left
 
 
 def _decided_by_tenant(requests: DataFrame, allowances: DataFrame) -> DataFrame:
@@ -79,7 +105,7 @@ def _decided_by_tenant(requests: DataFrame, allowances: DataFrame) -> DataFrame:
 
 
 def _decided_by_segment(requests: DataFrame, allowances: DataFrame, segments: int) -> DataFrame:
-    order = ["tenant_id", "at", "request_id"]
+    order = ["tenant_id", *_ARRIVAL]
     cut = in_segments(requests, order, max(segments, cores(requests.sparkSession)))
     guesses = (
         cut.select(_SEGMENT)
@@ -100,14 +126,27 @@ def _decided(requests: DataFrame, openings: DataFrame) -> DataFrame:
 def _settled(requests: DataFrame, guesses: DataFrame) -> DataFrame:
     """The ledger of the segments once none of their openings needs correcting."""
     schema = from_arrow_schema(quota_tasks.LEDGER)
-    stale, settled = guesses, None
-    while True:
-        affected = requests.join(stale, _SEGMENT, "left_semi").groupBy(_SEGMENT)
-        entries = affected.cogroup(stale.groupBy(_SEGMENT)).applyInArrow(quota_tasks.tally, schema)
-        if settled is not None:
-            entries = entries.union(settled)
+    narrow = requests.select(*_SEGMENT, *_ARRIVAL, "size_bytes", "release", "verdict")
+    due, waiting = guesses, None
+    for attempt in count(1):
+        task = _SEGMENT if attempt <= GUESSES else ["tenant_id"]
+        # Each file holds one segment, so naming the segments keeps the others from being read.
+        numbers = [row.segment for row in due.select("segment").distinct().collect()]
+        if not numbers:
+            return guesses if waiting is None else waiting
+        theirs = narrow.where(F.col("segment").isin(numbers)).join(due, _SEGMENT, "left_semi")
+        grouped = theirs.groupBy(task).cogroup(due.groupBy(task))
+        entries = grouped.applyInArrow(quota_tasks.tally, schema)
+        if waiting is not None:
+            entries = entries.union(waiting)
         carried = entries.groupBy("tenant_id").applyInArrow(quota_tasks.carry_forward, schema)
-        ledger = materialize(carried, "ledger")
-        stale, settled = ledger.where("stale"), ledger.where(~F.col("stale"))
-        if stale.isEmpty():
-            return ledger
+        is_due = F.col("stale") if attempt < GUESSES else _in_next_run()
+        ledger = materialize(carried.withColumn("due", is_due), "ledger")
+        due, waiting = ledger.where("due").drop("due"), ledger.where("NOT due").drop("due")
+
+
+def _in_next_run() -> Column:
+    """The first stale segment of a tenant, whose opening is certain, and those just after it."""
+    stale = F.when(F.col("stale"), F.col("segment"))
+    first = F.min(stale).over(Window.partitionBy("tenant_id"))
+    return (F.col("segment") - first).between(0, SEGMENTS_PER_RUN - 1).eqNullSafe(True)

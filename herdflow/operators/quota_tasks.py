@@ -3,6 +3,7 @@
 import heapq
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from herdflow.session import ship_with_tasks
 
@@ -58,40 +59,47 @@ def decide(requests: pa.Table, openings: pa.Table) -> pa.Table:
     return requests.set_column(place, "verdict", pa.array(verdicts, requests["verdict"].type))
 
 
-def tally(requests: pa.Table, opening: pa.Table) -> pa.Table:
-    """The ledger row of one tenant in one segment."""
-    entry = opening.to_pylist()[0]
-    decided = decide(requests, opening)
-    verdicts = decided["verdict"].to_pylist()
-    accepted = decided.filter([verdict == "accepted" for verdict in verdicts])
-    last_at = decided["at"][-1].as_py()
-    releases = accepted["release"].drop_null().to_pylist()
-    entry.update(
-        bytes_taken=sum(accepted["size_bytes"].to_pylist()),
-        slots_taken=accepted["release"].null_count,
-        newly_held=_still_held(releases, last_at, entry["slots"]),
-        ran_short="over_quota" in verdicts,
-        last_at=last_at,
-        stale=False,
-    )
-    return pa.Table.from_pylist([entry], LEDGER)
+def tally(requests: pa.Table, openings: pa.Table) -> pa.Table:
+    """The ledger rows of a tenant's consecutive segments, from the opening of the first."""
+    entries = openings.sort_by("segment").to_pylist()
+    for before, entry in zip([None, *entries], entries):
+        entry.update(_closing(before) if before else {})
+        segment = requests.filter(pc.field("segment") == entry["segment"])
+        decided = decide(segment, pa.Table.from_pylist([entry], LEDGER))
+        accepted = decided.filter(pc.field("verdict") == "accepted")
+        last_at = decided["at"][-1].as_py()
+        releases = accepted["release"].drop_null().to_pylist()
+        entry.update(
+            bytes_taken=pc.sum(accepted["size_bytes"], min_count=0).as_py(),
+            slots_taken=accepted["release"].null_count,
+            newly_held=_still_held(releases, last_at, entry["slots"]),
+            ran_short=pc.any(pc.equal(decided["verdict"], "over_quota")).as_py(),
+            last_at=last_at,
+            stale=False,
+        )
+    return pa.Table.from_pylist(entries, LEDGER)
 
 
 def carry_forward(ledger: pa.Table) -> pa.Table:
     """Open each of a tenant's segments with what the one before it left."""
     entries = ledger.sort_by("segment").to_pylist()
     for before, entry in zip(entries, entries[1:]):
-        room = _less(before["room"], before["bytes_taken"])
-        slots = _less(before["slots"], before["slots_taken"])
-        held = _still_held(before["held"] + before["newly_held"], before["last_at"], slots)
-        same_room = room == entry["room"] or (
-            not entry["ran_short"] and room >= entry["bytes_taken"]
+        opening = _closing(before)
+        same_room = opening["room"] == entry["room"] or (
+            not entry["ran_short"] and opening["room"] >= entry["bytes_taken"]
         )
-        same_slots = (slots, held) == (entry["slots"], entry["held"])
-        entry.update(room=room, slots=slots, held=held, stale=not (same_room and same_slots))
+        same_slots = (opening["slots"], opening["held"]) == (entry["slots"], entry["held"])
+        entry.update(opening, stale=entry["stale"] or not (same_room and same_slots))
     return pa.Table.from_pylist(entries, LEDGER)
 
 
+def _closing(entry: dict) -> dict:
+    """The allowance that a segment leaves."""
+    slots = _less(entry["slots"], entry["slots_taken"])
+    held = _still_held(entry["held"] + entry["newly_held"], entry["last_at"], slots)
+    return {"room": _less(entry["room"], entry["bytes_taken"]), "slots": slots, "held": held}
+
+
 def _less(limit: int | None, taken: int) -> int | None:
     """What is left of a limit. All overdrafts refuse alike, so they count as -1."""
     return None if limit is None else max(limit - taken, -1)

@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 
 from herdflow.jobs.upload_endpoint import UploadEndpoint
+from herdflow.operators import quota_tasks
 from herdflow.operators.admission import admit_posts, admit_uploads
 from herdflow.sources.staging import Staging
 from tests.support.plain_platform import decide_posts, decide_uploads
@@ -32,7 +33,7 @@ def segments_of(monkeypatch):
 
 
 def in_id_order(verdicts):
-    return [row.verdict for row in verdicts.orderBy("request_id").collect()]
+    return [verdict for _, verdict in sorted(verdicts.select("request_id", "verdict").collect())]
 
 
 def on_uploads(spark, uploads, profile):
@@ -131,6 +132,35 @@ def test_small_posts_trickle_in_over_many_segments(spark, segments_of):
     assert [no for no, verdict in enumerate(verdicts) if verdict == "accepted"] == [0, 19, 39, 59]
 
 
+@pytest.fixture
+def looks(spark, monkeypatch):
+    """Counts the requests that the sequential rule is applied to, in all tasks."""
+    counter, decide = spark.sparkContext.accumulator(0), quota_tasks.decide
+
+    def counting(requests, openings):
+        counter.add(requests.num_rows)
+        return decide(requests, openings)
+
+    monkeypatch.setattr(quota_tasks, "decide", counting)
+    return counter
+
+
+def test_a_tenant_always_at_its_cap_takes_linear_work(spark, segments_of, looks):
+    segments_of(10)
+    uploads = [upload(no, release_ns=no + 7) for no in range(640)]
+    verdicts = on_uploads(spark, uploads, {"max_files_number": 1})
+    assert verdicts == ["too_many_files" if no % 7 else "accepted" for no in range(640)]
+    assert len(uploads) <= looks.value <= 4 * len(uploads)
+
+
+def test_only_contested_requests_reach_python(spark, segments_of, looks):
+    segments_of(50)
+    uploads = [upload(no, 2 if no % 100 == 99 else 10, release_ns=no + 3) for no in range(400)]
+    verdicts = on_uploads(spark, uploads, {"max_files_number": 3, "max_memory_size": 905})
+    accepted = [no for no, verdict in enumerate(verdicts) if verdict == "accepted"]
+    assert accepted == [*range(90), 99, 199] and looks.value == 4
+
+
 def test_the_endpoint_carries_quota_and_held_files_into_the_next_batch(spark, folder, awkward):
     profiles = load(awkward, "tenant_profiles")
     expected = decide_uploads(load(awkward, "uploads"), {row["tenant_id"]: row for row in profiles})
