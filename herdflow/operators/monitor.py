@@ -151,11 +151,11 @@ def _sum_after(value: Column, ordered: WindowSpec) -> Column:
 def _accumulate(terms: DataFrame, ordered: WindowSpec) -> DataFrame:
     """Add to each row's ``smoothed_gap_s`` its ``weight`` times the previous row's result.
 
-    Every step doubles the number of rows that a result covers. After 128 rows the weight of all
-    earlier ones is at most 2**-128, which makes even the longest gap less than 1e-24 seconds.
+    Every step doubles the number of rows that a result covers. No weight is over a half, so after
+    2048 rows the weight of all earlier ones has underflowed to exactly 0.
     """
     value, weight = F.col("smoothed_gap_s"), F.col("weight")
-    for reach in (1, 2, 4, 8, 16, 32, 64):
+    for reach in (2**step for step in range(11)):
         terms = terms.withColumns(
             {
                 "smoothed_gap_s": value + weight * F.lag(value, reach, 0.0).over(ordered),

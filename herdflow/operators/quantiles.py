@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdflow.functions.clock import floor_div
-from herdflow.operators.skew import reused
+from herdflow.operators.skew import in_buckets, reused, with_sum_before
 from herdflow.session import fits_broadcast
 
 # Neighbouring buckets differ by about 1% in value. They count up from e**-746, below any double.
@@ -34,8 +34,9 @@ def values_at_ranks(
     """Per group, its ``count`` and its exact value at each rank, given as a function of the count.
 
     No group is sorted whole. A histogram on a logarithmic scale shows which buckets hold the
-    wanted ranks, and only the distinct values in those are sorted. ``totals`` adds sums, minima
-    or maxima to the same pass, each as (function, argument). Keys and values must not be null.
+    wanted ranks, and only the distinct values in those are sorted, by many tasks if they are many.
+    ``totals`` adds sums, minima or maxima to the same pass, each as (function, argument). Keys and
+    values must not be null.
     """
     totals = totals or {}
     magnitude = F.log(F.abs(F.col(value).cast("double"))) - _LEAST_LOGARITHM
@@ -56,9 +57,10 @@ def values_at_ranks(
     wanted = histogram.where(reduce(or_, map(holds, ranks.values()))).select(
         *bucket, "count", *totals, (F.col("_last") - F.col("_size")).alias("_below")
     )
-    in_bucket = Window.partitionBy(bucket).orderBy(value)
-    candidates = _value_counts(bucketed, reused(wanted, "buckets"), bucket, value)
-    candidates = candidates.withColumn("_last", F.col("_below") + F.sum("_size").over(in_bucket))
+    values = reused(_value_counts(bucketed, reused(wanted, "buckets"), bucket, value), "values")
+    cut = in_buckets(values, bucket, [value], F.col("_bucket"))
+    candidates = with_sum_before(cut, "_before", F.col("_size"), bucket, [value])
+    candidates = candidates.withColumn("_last", F.expr("_below + _before + _size"))
     return candidates.groupBy(*keys).agg(
         *[F.max(name).alias(name) for name in ("count", *totals)],
         *[F.max(F.when(holds(rank), F.col(value))).alias(name) for name, rank in ranks.items()],

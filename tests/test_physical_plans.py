@@ -24,7 +24,7 @@ SHUFFLES = {
     activity.weekly_wellbeing: 4,
     estimates.approx_active_devices: 2,
     estimates.approx_latency_quantiles: 2,
-    estimates.approx_trace_durations: 1,
+    estimates.approx_trace_durations: 2,
     history.history_rollups: 2,
     history.maintenance_forecast: 1,
     history.trend_analysis: 1,

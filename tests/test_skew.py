@@ -66,6 +66,20 @@ def test_medians_are_exact(values):
     assert {row.key: row.median for row in medians(values, ["key"], "value").collect()} == expected
 
 
+def test_a_crowded_bucket_is_ranked_by_several_tasks(spark, setting, monkeypatch):
+    def spy(*arguments):
+        cuts.append(in_segments(*arguments))
+        return cuts[-1]
+
+    cuts, in_segments = [], skew.in_segments
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(skew, "HARMLESS_BYTES", 0)
+    monkeypatch.setattr(skew, "in_segments", spy)
+    close = spark.range(1_000_001).selectExpr("'hot' AS key", "1e12 + id AS value")
+    assert medians(close, ["key"], "value").first().median == 1e12 + 500_000
+    assert max(row[1] for row in cuts[0].groupBy("segment").count().collect()) < 400_000
+
+
 @pytest.mark.parametrize("seconds_apart", [0.1, 20, 700])
 def test_smoothing_matches_the_recurrence_within_and_across_stretches(spark, seconds_apart):
     chance, writes, expected, smoothed, last_end = random.Random(4), [], [], 0.0, None
