@@ -19,8 +19,9 @@ from herdflow.operators.wrangling import Wrangling, strict_wrangling
 from herdflow.schemas import DATASETS, TABLES
 from herdflow.session import build_session
 from herdflow.sources.keyed_json import read_profiles
+from herdflow.sources.raw_files import read_files
 from herdflow.sources.staging import Staging
-from herdflow.sources.tables import file_stream, read_files
+from herdflow.sources.tables import file_stream
 from herdflow.sources.tenant_store import TenantStore
 from herdflow.sources.topics import FolderTopics, KafkaTopics, Topics
 from herdflow.streaming.message_endpoint import MessageEndpoint
@@ -112,9 +113,10 @@ def produce(spark: SparkSession, args: Namespace) -> None:
 
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Upsert the messages on data topics into their tenants' tables."""
-    log = WriteLog(Folder(spark, args.write_log)) if args.write_log else None
+    log = WriteLog(Folder(spark, args.write_log)).add if args.write_log else None
     consumer = TopicConsumer(Folder(spark, args.folder), _store(spark, args), write_log=log)
-    finish(consumer.start(_messages(spark, args), _profiles(spark, args), args.every))
+    messages = _messages(spark, args, in_order=log is not None)
+    finish(consumer.start(messages, _profiles(spark, args), args.every))
 
 
 def monitor(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -135,7 +137,8 @@ def show_table(spark: SparkSession, args: Namespace) -> DataFrame:
 def report_windows(spark: SparkSession, args: Namespace) -> None:
     """Write the whole table of window reports at every trigger, and print its first rows."""
     job = FullReport(Folder(spark, args.folder), console=True)
-    finish(job.start(_messages(spark, args), _profiles(spark, args), args.window, args.every))
+    messages = _messages(spark, args, in_order=False)
+    finish(job.start(messages, _profiles(spark, args), args.window, args.every))
 
 
 def publish_reports(spark: SparkSession, args: Namespace) -> None:
@@ -217,5 +220,5 @@ def _topics(spark: SparkSession, location: str, suffix: str = DATA_TOPIC) -> Top
     return FolderTopics(Folder(spark, location))
 
 
-def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
-    return _topics(spark, args.topics).subscribe(args.topic)
+def _messages(spark: SparkSession, args: Namespace, in_order: bool = True) -> DataFrame:
+    return _topics(spark, args.topics).subscribe(args.topic, in_order)

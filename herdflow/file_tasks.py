@@ -1,17 +1,22 @@
 """File operations that run inside Spark tasks. Each is safe to repeat when a task is retried."""
 
+import io
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import suppress
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 
 from herdflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Beside a file whose name is a digest, this file holds the name that was too long.
+NAME_FILE = ".name"
+
 
 def _inside(root: str, relative_path: str) -> str:
     if any(part in ("", ".", "..") for part in relative_path.split("/")):
@@ -39,3 +44,93 @@ def remove_folders(root_uri: str, batches: Iterator[pa.RecordBatch]) -> None:
         for relative_path in batch.column(0).to_pylist():
             with suppress(FileNotFoundError):
                 system.delete_dir(_inside(root, relative_path))
+
+
+def move_files(root_uri: str, target_uri: str, batches: Iterator[pa.RecordBatch]) -> None:
+    """Move files to the same relative paths. One that is alone in a subfolder takes that along."""
+    (system, root), (_, target) = FileSystem.from_uri(root_uri), FileSystem.from_uri(target_uri)
+    for batch in batches:
+        for path in batch.column(0).to_pylist():
+            folder = posixpath.dirname(path)
+            is_free = folder and not _exists(system, _inside(target, folder))
+            if is_free and _visible(system, root, folder).keys() == {path}:
+                path = folder
+            if _exists(system, _inside(root, path)):
+                system.create_dir(posixpath.dirname(_inside(target, path)))
+                system.move(_inside(root, path), _inside(target, path))
+
+
+def list_entries(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The relative paths of what lies directly in the given subfolders."""
+    system, root = FileSystem.from_uri(root_uri)
+    for batch in batches:
+        for folder in batch.column(0).to_pylist():
+            yield _paths(list(_visible(system, root, folder)))
+
+
+def find_empty_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The relative paths of the empty files at or below the given ones."""
+    system, root = FileSystem.from_uri(root_uri)
+    for batch in batches:
+        paths, empty = batch.column(0).to_pylist(), []
+        pending = dict(zip(paths, system.get_file_info([_inside(root, path) for path in paths])))
+        while pending:
+            path, entry = pending.popitem()
+            if entry.type == FileType.Directory:
+                pending |= _visible(system, root, path)
+            elif entry.size == 0:
+                empty.append(path)
+        yield _paths(empty)
+
+
+def read_long_names(root_uris: pa.Array, paths: pa.Array) -> pa.Array:
+    """The text of the ``NAME_FILE`` beside each relative path, or null if either is missing."""
+
+    def read(root_uri: str, path: str) -> str | None:
+        system, root = FileSystem.from_uri(root_uri)
+        name_file = posixpath.join(posixpath.dirname(_inside(root, path)), NAME_FILE)
+        with suppress(FileNotFoundError), system.open_input_file(name_file) as file:
+            return file.read().decode()
+
+    rows = zip(root_uris.to_pylist(), paths.to_pylist())
+    return pa.array([path and read(root_uri, path) for root_uri, path in rows], pa.string())
+
+
+def read_parts(part_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """To rows of ``path`` and ``start``, add the file's first line and the lines of that part.
+
+    A part has the whole lines, with their ends, that begin within ``part_bytes`` from ``start``.
+    """
+    for batch in batches:
+        for no in range(len(batch)):
+            start = batch["start"][no].as_py()
+            with _open(batch["path"][no].as_py()) as file:
+                header = file.readline()
+                file.seek(max(start - 1, 0))
+                skipped = len(file.readline()) - 1 if start else 0
+                content = file.read(max(part_bytes - skipped, 0))
+                if content and not content.endswith(b"\n"):
+                    content += file.readline()
+            row = batch.slice(no, 1).append_column("header", [header])
+            yield row.append_column("content", [content])
+
+
+def _open(path: str) -> io.BufferedReader:
+    """Open a file by its path as Spark writes it: like a URI, but with nothing escaped."""
+    authority, rest = re.fullmatch(r"(?s)([\w+.-]+:(?://[^/]*)?)(/.*)", path).groups()
+    system, root = FileSystem.from_uri(f"{authority}/")
+    return io.BufferedReader(system.open_input_file(root.rstrip("/") + rest))
+
+
+def _exists(system: FileSystem, path: str) -> bool:
+    return system.get_file_info(path).type != FileType.NotFound
+
+
+def _visible(system: FileSystem, root: str, folder: str) -> dict[str, FileInfo]:
+    listed = system.get_file_info(FileSelector(posixpath.join(root, folder), allow_not_found=True))
+    visible = (entry for entry in listed if not entry.base_name.startswith((".", "_")))
+    return {posixpath.join(folder, entry.base_name): entry for entry in visible}
+
+
+def _paths(paths: list[str]) -> pa.RecordBatch:
+    return pa.record_batch({"path": pa.array(paths, pa.string())})

@@ -1,7 +1,6 @@
 """Folders on any file system that Spark can reach."""
 
 import posixpath
-import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing
@@ -9,8 +8,8 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from herdflow import file_tasks
 from herdflow.session import cores, shared_path
@@ -75,12 +74,14 @@ class Folder:
             return bytes(file.readAllBytes())
 
     def empty_files(self) -> DataFrame:
-        """The ``path`` of every visible file of length 0. Spark's file sources skip those."""
-        system, root = FileSystem.from_uri(self.uri)
-        listed = system.get_file_info(FileSelector(root, recursive=True))
-        empty = [file.path.removeprefix(root) for file in listed if file.size == 0]
-        paths = [root + path for path in empty if not re.search("/[._]", path)]
-        return self.spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+        """The relative ``path`` of every visible file of length 0, which Spark's sources skip.
+
+        One task lists the folder's entries, and all tasks share the work of looking into them.
+        """
+        top = self.spark.range(0, 1, 1, 1).select(F.lit("").alias("path"))
+        entries = top.mapInArrow(partial(file_tasks.list_entries, self.uri), "path string")
+        dealt = entries.repartition(cores(self.spark), "path")
+        return dealt.mapInArrow(partial(file_tasks.find_empty_files, self.uri), "path string")
 
     def move_to(self, target: "Folder") -> "Folder":
         """Rename the folder, so that all its files appear at ``target`` at once."""

@@ -18,9 +18,9 @@ def topic_name(suffix: str) -> Column:
     return F.concat("tenant_id", F.lit(suffix))
 
 
-def topic_tenant(suffix: str) -> Column:
-    """The tenant of the row's ``topic``, or null if the topic doesn't end in ``suffix``."""
-    topic = F.col("topic")
+def topic_tenant(suffix: str, column: str = "topic") -> Column:
+    """The tenant of the row's topic, or null if the topic doesn't end in ``suffix``."""
+    topic = F.col(column)
     return F.when(topic.endswith(suffix), F.left(topic, F.length(topic) - len(suffix)))
 
 

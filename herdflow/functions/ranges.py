@@ -36,6 +36,7 @@ def failed_measures() -> Column:
     return F.array_remove(F.array(*names), "")
 
 
-def finite(measure: str) -> Column:
+def finite(measure: Column | str) -> Column:
     """The measure, or null where it is NaN or infinite."""
-    return F.when(F.abs(measure) < float("inf"), F.col(measure))
+    value = F.col(measure) if isinstance(measure, str) else measure
+    return F.when(F.abs(value) < float("inf"), value)

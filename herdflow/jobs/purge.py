@@ -3,12 +3,14 @@
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdflow.folders import Folder, materialize
+from herdflow.functions.aggregates import total
+from herdflow.operators.skew import lookup
 from herdflow.session import side_by_side
-from herdflow.sources.logs import TenantLog
+from herdflow.sources.logs import Log, TenantLog
 
 
 def store_by_tenant(datasets: Mapping[str, DataFrame], folder: Folder) -> dict[str, TenantLog]:
@@ -26,30 +28,50 @@ def purge_removed_tenants(tables: Mapping[str, TenantLog], profiles: DataFrame)
     for others, ``departed_folders`` lists what their owner has to delete.
     """
     before = materialize(_sizes(tables, "rows_before"), "sizes")
-    for table in tables.values():
-        table.folder.remove_subfolders(departed_folders(table, profiles))
+    removals = [
+        partial(table.folder.remove_subfolders, departed_folders(table, profiles))
+        for table in tables.values()
+    ]
+    side_by_side(profiles.sparkSession, *removals)
     present = profiles.select("tenant_id", F.lit(True).alias("present"))
     return (
-        before.join(_sizes(tables, "rows_after"), ["dataset", "tenant_id"], "left")
+        before.unionByName(_sizes(tables, "rows_after"), allowMissingColumns=True)
+        .groupBy("dataset", "tenant_id")
+        .agg(*[total(name).alias(name) for name in ("rows_before", "rows_after")])
         .join(present, "tenant_id", "left")
         .select(
             "dataset",
             "tenant_id",
-            F.isnull("present").alias("removed"),
+            (F.isnotnull("tenant_id") & F.isnull("present")).alias("removed"),
             "rows_before",
-            F.zeroifnull("rows_after").alias("rows_after"),
+            "rows_after",
         )
     )
 
 
+def purge_log(log: Log, owner: Column, profiles: DataFrame) -> None:
+    """Rewrite a log that mixes tenants, such as a quarantine, without those who have no profile.
+
+    Rows without an ``owner`` stay. The old files are removed if this run created the log.
+    """
+
+    def remaining(rows: DataFrame) -> DataFrame:
+        present = profiles.select(F.col("tenant_id").alias("_owner"), F.lit(True).alias("_present"))
+        owned = rows.withColumn("_owner", owner)
+        marked = lookup(owned, present, ["_owner"], log.schema.names, "left")
+        return marked.where("_present OR _owner IS NULL")
+
+    log.rewrite(log.batches(), remaining)
+
+
 def departed_folders(table: TenantLog, profiles: DataFrame) -> DataFrame:
-    """The table's folders, relative to it, that belong to no tenant with a profile."""
-    owners = table.labelled().groupBy("batch", "tenant").agg(F.max("tenant_id").alias("tenant_id"))
-    departed = owners.join(profiles, "tenant_id", "left_anti")
+    """The table's folders, relative to it, whose owner has no profile."""
+    owners = table.labelled().groupBy("batch", "tenant").agg(F.max(table.owner).alias("tenant_id"))
+    departed = owners.where(F.isnotnull("tenant_id")).join(profiles, "tenant_id", "left_anti")
     return departed.select(F.format_string("batch=%s/tenant=%s", "batch", "tenant").alias("folder"))
 
 
 def _sizes(tables: Mapping[str, TenantLog], name: str) -> DataFrame:
-    rows = [t.read().select(F.lit(key).alias("dataset"), "tenant_id") for key, t in tables.items()]
-    everything = reduce(DataFrame.union, rows)
+    rows = [table.read().select(F.lit(key), table.owner) for key, table in tables.items()]
+    everything = reduce(DataFrame.union, rows).toDF("dataset", "tenant_id")
     return everything.groupBy("dataset", "tenant_id").agg(F.count("*").alias(name))

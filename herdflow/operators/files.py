@@ -4,7 +4,7 @@ A file is a row of ``upload_id``, ``receive_ns``, ``tenant_id``, ``file_name``,
 ``file_size`` and ``content``, whether it comes from the uploads table or from the staging folder.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -22,6 +22,8 @@ from herdflow.session import leaves_cores_idle
 LINES_PER_BLOCK = 1_000
 LONG_FILE_BYTES = 16 << 20
 
+LayOut = Callable[[DataFrame, Column], DataFrame]
+
 
 def as_files(uploads: DataFrame) -> DataFrame:
     """Add each upload's ``extension`` and its ``file_size`` in bytes."""
@@ -46,10 +48,22 @@ def file_lines(files: DataFrame, *datasets: Dataset) -> DataFrame:
 
     ``line_no`` counts from 1, and ``layout`` tells where the file keeps its fields.
     """
-    blocks = _balanced_blocks(files.where(has_loader(*datasets)), datasets)
-    line_no = F.col("block").cast("long") * LINES_PER_BLOCK + F.col("place") + 1
+    loadable = files.where(has_loader(*datasets))
+    return numbered_lines(loadable, lambda each, first: with_layout(each, first, *datasets))
+
+
+def numbered_lines(files: DataFrame, lay_out: LayOut) -> DataFrame:
+    """Every line as ``payload`` with its ``line_no``, and what ``lay_out`` adds from the first.
+
+    A file may come as several rows, each with the file's ``header`` and its own ``lines_before``.
+    """
+    whole = {"header": F.lit(None).cast("binary"), "lines_before": F.lit(0)}
+    parts = files if "lines_before" in files.columns else files.withColumns(whole)
+    blocks = _balanced_blocks(parts, lay_out)
+    before = F.col("lines_before") + F.col("block").cast("long") * LINES_PER_BLOCK
     lines = blocks.select("*", F.posexplode("lines").alias("place", "payload"))
-    return lines.withColumn("line_no", line_no).drop("block", "lines", "place")
+    numbered = lines.withColumn("line_no", before + F.col("place") + 1)
+    return numbered.drop("lines_before", "block", "lines", "place")
 
 
 def line_records(lines: DataFrame, *datasets: Dataset) -> DataFrame:
@@ -103,20 +117,21 @@ def with_row_counts(
     )
 
 
-def _balanced_blocks(files: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+def _balanced_blocks(files: DataFrame, lay_out: LayOut) -> DataFrame:
     """Blocks of lines, placed so that no task has to decode all of a long file."""
-    block = ["receive_ns", "upload_id", "block"]
+    block = ["receive_ns", "upload_id", "lines_before", "block"]
     if leaves_cores_idle(files):
-        return spread(_blocks(files, datasets), *block)
+        return spread(_blocks(files, lay_out), *block)
     is_long = F.col("file_size") > LONG_FILE_BYTES
-    dealt_out = _blocks(files.where(is_long), datasets).repartition(*block)
-    return _blocks(files.where(~is_long), datasets).union(dealt_out)
+    dealt_out = _blocks(files.where(is_long), lay_out).repartition(*block)
+    return _blocks(files.where(~is_long), lay_out).union(dealt_out)
 
 
-def _blocks(files: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+def _blocks(files: DataFrame, lay_out: LayOut) -> DataFrame:
     every_line = F.col("every_line")
     split = files.withColumn("every_line", split_lines(F.col("content"))).drop("content")
     starts = F.sequence(F.lit(1), F.array_size(every_line), F.lit(LINES_PER_BLOCK))
     blocks = F.transform(starts, lambda start: F.slice(every_line, start, LINES_PER_BLOCK))
-    laid_out = with_layout(split, every_line[0], *datasets)
+    first_line = F.coalesce(split_lines(F.col("header"))[0], every_line[0])
+    laid_out = lay_out(split, first_line).drop("header")
     return laid_out.select("*", F.posexplode(blocks).alias("block", "lines")).drop("every_line")

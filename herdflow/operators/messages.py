@@ -1,6 +1,6 @@
 """From messages on tenants' data topics to records, and from records back to messages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdflow.functions.aggregates import total
@@ -34,13 +34,7 @@ def message_records(
     routed = route(spread(messages, "msg_id"), profiles, *datasets, how=how)
     reason = F.when(F.isnull("dataset"), "unrouted").otherwise(F.col("reject_reason"))
     described = {
-        **arrival(
-            "stream",
-            received_at=F.col("arrived_at"),
-            received_nanos=F.lit(0),
-            source_id=F.col("msg_id"),
-        ),
-        "source": F.col("topic"),
+        **message_arrival(),
         "size_bytes": F.octet_length("payload").cast("long"),
         "reject_reason": reason,
         "payload": F.when(reason.isNotNull(), F.col("payload")),
@@ -49,6 +43,17 @@ def message_records(
     return records.drop("missing_fields", "malformed_fields")
 
 
+def message_arrival() -> dict[str, Column]:
+    """The columns that tell a tenant's table, or the quarantine, where a message came from."""
+    came = arrival(
+        "stream",
+        received_at=F.col("arrived_at"),
+        received_nanos=F.lit(0),
+        source_id=F.col("msg_id"),
+    )
+    return {**came, "source": F.col("topic")}
+
+
 def post_records(posts: DataFrame, profiles: DataFrame, dataset: Dataset) -> DataFrame:
     """One record per post of the dataset's tenants, whether or not the post would be admitted."""
     tenants = profiles.where(F.col("dataset") == dataset.name).select("tenant_id", "dataset")

@@ -15,6 +15,7 @@ from herdflow.plans._shared import (
     report_messages,
 )
 from herdflow.schemas import DEVICE, WINDOW_MEASURES, WINDOW_METRICS
+from herdflow.sources.logs import Log
 from herdflow.sources.replay import Replay
 from herdflow.sources.tables import read_table, stream_table
 from herdflow.sources.topics import FolderTopics, last_messages
@@ -109,12 +110,19 @@ def stream_window_metrics(spark: SparkSession, tables: str) -> DataFrame:
     return job.reports.read()
 
 
-def emit_full_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Emit the whole table of five-minute reports halfway through the messages, and at the end."""
-    job, known = FullReport(Folder.fresh(spark, "full-reports")), profiles(spark, tables)
-    messages = read_table(spark, tables, "topic_messages")
-    replay(messages, "arrived_at", lambda stream: job.start(stream, known, 300, every=None))
-    return job.emitted()
+def emit_full_report(spark: SparkSession, tables: str, triggers: int = 5) -> DataFrame:
+    """Emit the whole table of five-minute reports after each fifth of the messages' time span."""
+    folder, known = Folder.fresh(spark, "full-reports"), profiles(spark, tables)
+    messages, micros = read_table(spark, tables, "topic_messages"), F.unix_micros("arrived_at")
+    first, last = messages.select(F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros))).first()
+    instants = [first + (last - first) * (no + 1) // triggers for no in range(triggers)]
+    source, job = Replay(messages, "arrived_at", folder, 1, instants), FullReport(folder)
+    emitted = Log(folder / "emitted", f"trigger_no bigint, {windows.WINDOW_REPORT}")
+    for no, instant in enumerate(instants):
+        for _ in source.deliveries(until=instant):
+            finish(job.start(source.stream, known, 300, every=None))
+        emitted.append(job.reports.read().withColumn("trigger_no", F.lit(no).cast("long")), str(no))
+    return emitted.read()
 
 
 def publish_report_updates(spark: SparkSession, tables: str) -> DataFrame:

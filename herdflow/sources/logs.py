@@ -5,7 +5,9 @@ a batch or none of it, and a job that is stopped and run again adds no batch twi
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import count
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +18,21 @@ from herdflow.functions.names import tenant_folder
 from herdflow.functions.text_formats import EXACT_JSON
 from herdflow.operators.keyed import last_per_key
 from herdflow.session import cores, leaves_cores_idle
-from herdflow.sources.tables import list_files_per_core
+from herdflow.sources.tables import file_stream, list_files_per_core
+
+COMPACTED_AT_ONCE = 16
+_LEVEL, _REPLACES = ".compacted", "_replaces"
 
 # A row of text is a whole document, and gets a file of its own.
 _WRITE_OPTIONS = {"parquet": {}, "json": EXACT_JSON, "text": {"maxRecordsPerFile": "1"}}
 
 
 class Log:
-    """An append-only table of labelled batches, created if absent."""
+    """An append-only table of labelled batches, created if absent.
+
+    With ``compacting``, every ``COMPACTED_AT_ONCE`` batches are rewritten as one, and so are those
+    in turn, so a long run leaves few files. Such a log can't be followed as a stream.
+    """
 
     def __init__(
         self,
@@ -31,18 +40,24 @@ class Log:
         schema: StructType | str,
         file_format: str = "parquet",
         partition_by: dict[str, Column] | None = None,
+        compacting: bool = False,
     ):
         self.folder = folder.create()
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._format = file_format
         self._partition_by = partition_by or {}
+        self._compacting = compacting
+        self._compaction = Lock()
 
     def batches(self) -> list[str]:
-        names = self.folder.names()
-        return [name.removeprefix("batch=") for name in names if name.startswith("batch=")]
+        """The labels of the batches that are read, in order."""
+        stored = self._stored()
+        return sorted(stored - self._replaced_by(stored))
 
     def has(self, batch: str) -> bool:
-        return self._batch_folder(batch).exists()
+        if self._batch_folder(batch).exists():
+            return True
+        return self._compacting and batch in self._replaced_by(self._stored())
 
     def next_label(self) -> str:
         """A label for writers that number their batches by what is already there."""
@@ -54,41 +69,89 @@ class Log:
         The rows are computed either way, because a stateful stream commits its state only when
         its batch is consumed.
         """
-        pending = self.folder.fresh_child("_pending")
-        writer = self._arranged(rows).write.partitionBy(list(self._partition_by))
-        options = _WRITE_OPTIONS[self._format]
-        writer.format(self._format).options(**options).mode("append").save(pending.path)
+        if self._compacting and not self.has(batch):
+            with self._compaction:
+                self._compact()
+        pending = self._write_aside(rows)
         if self.has(batch):
             pending.remove()
             return None
         return pending.move_to(self._batch_folder(batch))
 
+    def rewrite(self, batches: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace batches by one that holds what ``change`` makes of their ``labelled`` rows.
+
+        The new batch names those that it replaces, so one rename does all. Their folders are then
+        removed if this run made the log, and otherwise only no longer read.
+        """
+        if batches:
+            level = 1 + max(map(_level, batches))
+            pending = self._write_aside(change(self._scan(batches)))
+            replaced = sorted({*batches, *self._replaced_by(batches)})
+            pending.write_file(_REPLACES, "\n".join(replaced).encode())
+            newest = max(batches).partition(_LEVEL)[0]
+            pending.move_to(self._batch_folder(f"{newest}{_LEVEL}{level}"))
+        for batch in self._stored().difference(self.batches()) if self.folder.own else ():
+            self._batch_folder(batch).remove()
+
     def read(self, batch: str | None = None) -> DataFrame:
         """The rows of one batch, or of all."""
-        folder = self.folder if batch is None else self._batch_folder(batch)
-        return self._scan(folder).select(*self.schema.names)
+        return self._scan(self.batches() if batch is None else [batch]).select(*self.schema.names)
 
     def labelled(self) -> DataFrame:
         """All rows, with their ``batch`` and the names of their partition folders."""
-        return self._scan(self.folder)
+        return self._scan(self.batches())
 
-    def stream(self) -> DataFrame:
-        """Follow the log. Micro-batches hold whole batches, so their order is kept."""
-        list_files_per_core(self.folder.spark)
-        reader = self.folder.spark.readStream.format(self._format).schema(self.schema)
-        return reader.option("recursiveFileLookup", True).load(self.folder.path)
+    def stream(self, in_order: bool = True) -> DataFrame:
+        """Follow the log. Unless ``in_order``, a backlog is cut into micro-batches of bounded size.
+
+        Spark cuts between any two files, which would split batches and lose their order.
+        """
+        spark = self.folder.spark
+        list_files_per_core(spark)
+        reader = (spark.readStream if in_order else file_stream(spark)).format(self._format)
+        return reader.schema(self.schema).option("recursiveFileLookup", True).load(self.folder.path)
+
+    def _compact(self) -> None:
+        for level in count():
+            alike = [batch for batch in self.batches() if _level(batch) == level]
+            if len(alike) < COMPACTED_AT_ONCE:
+                return
+            self.rewrite(alike, self._compacted)
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _write_aside(self, rows: DataFrame) -> Folder:
+        pending = self.folder.fresh_child("_pending")
+        writer = self._arranged(rows).write.partitionBy(list(self._partition_by))
+        options = _WRITE_OPTIONS[self._format]
+        writer.format(self._format).options(**options).mode("append").save(pending.path)
+        return pending
+
+    def _stored(self) -> set[str]:
+        names = self.folder.names()
+        return {name.removeprefix("batch=") for name in names if name.startswith("batch=")}
+
+    def _replaced_by(self, batches: Iterable[str]) -> set[str]:
+        lists = (self._batch_folder(each).read_file(_REPLACES) for each in batches if _level(each))
+        return {label for labels in lists for label in labels.decode().split()}
 
     def _batch_folder(self, batch: str) -> Folder:
         if not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
             raise ValueError(f"a batch label may hold only letters, digits and ._-: {batch!r}")
         return self.folder / f"batch={batch}"
 
-    def _scan(self, folder: Folder) -> DataFrame:
-        list_files_per_core(folder.spark)
-        schema = StructType(list(self.schema))
+    def _scan(self, batches: Sequence[str], partition: str | None = None) -> DataFrame:
+        spark, schema = self.folder.spark, StructType(list(self.schema))
+        list_files_per_core(spark)
         for name in ("batch", *self._partition_by):
             schema.add(name, "string")
-        return folder.spark.read.format(self._format).schema(schema).load(folder.path)
+        folders = [self._batch_folder(batch) for batch in batches]
+        if partition:
+            folders = [folder / partition for folder in folders if (folder / partition).exists()]
+        reader = spark.read.format(self._format).schema(schema).option("basePath", self.folder.path)
+        return reader.load([folder.path for folder in folders])
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each partition folder's rows into few files, but split a hot one over tasks.
@@ -107,30 +170,44 @@ class Log:
 
 
 class TenantLog(Log):
-    """A log that keeps each tenant's rows in folders of their own."""
+    """A log that keeps the rows of each ``owner``, by default ``tenant_id``, in its own folders.
 
-    def __init__(self, folder: Folder, schema: StructType | str, file_format: str = "parquet"):
-        super().__init__(folder, schema, file_format, {"tenant": tenant_folder(F.col("tenant_id"))})
+    Those are divided further by the columns of ``within``.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType | str,
+        file_format: str = "parquet",
+        owner: Column | None = None,
+        within: dict[str, Column] | None = None,
+        compacting: bool = False,
+    ):
+        self.owner = F.col("tenant_id") if owner is None else owner
+        by_owner = {"tenant": tenant_folder(self.owner), **(within or {})}
+        super().__init__(folder, schema, file_format, by_owner, compacting)
 
     def read_tenant(self, tenant_id: str) -> DataFrame:
-        """One tenant's rows. No other tenant's files are opened."""
-        own_folder = F.col("tenant") == tenant_folder(F.lit(tenant_id))
-        return self.labelled().where(own_folder).select(*self.schema.names)
+        """One tenant's rows. No other tenant's folders are listed."""
+        (name,) = self.folder.spark.range(1).select(tenant_folder(F.lit(tenant_id))).first()
+        return self._scan(self.batches(), f"tenant={name}").select(*self.schema.names)
 
 
 class KeyedLog(Log):
     """A table that batches upsert into. Labels must sort in the order of their batches."""
 
     def __init__(self, folder: Folder, schema: StructType | str, key: Sequence[str]):
-        super().__init__(folder, schema)
+        super().__init__(folder, schema, compacting=True)
         self._key = key
 
     def current(self) -> DataFrame:
         """Each key's row from the last batch that has one. A batch holds a key at most once."""
         batches = self.batches()
-        if len(batches) == 1:
-            return self.read(batches[0])
-        return last_per_key(self.labelled(), self._key, ["batch"]).select(*self.schema.names)
+        return self.read(batches[0]) if len(batches) == 1 else self._compacted(self.labelled())
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self._key, ["batch"]).select(*self.schema.names)
 
 
 class Snapshots:
@@ -160,3 +237,8 @@ class Snapshots:
         """The newest version, or the one that the batch ``before`` started from; else no rows."""
         versions = [batch for batch in self._log.batches() if before is None or batch < before]
         return self._log.read(versions[-1]) if versions else self._log.read().where(F.lit(False))
+
+
+def _level(batch: str) -> int:
+    """How many times a batch's rows have been rewritten."""
+    return int(batch.partition(_LEVEL)[2] or 0)

@@ -1,6 +1,7 @@
 """Reading a stored log as a stream in its order of arrival."""
 
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,6 @@ from herdflow.operators.skew import spread
 from herdflow.session import UNKNOWN_BYTES, scanned_bytes
 from herdflow.sources.tables import batch_bytes
 
-MOST_DELIVERIES = 100
-
 
 class Replay:
     """Feeds stored rows to a streaming job that depends on their order, as in a backfill.
@@ -19,25 +18,37 @@ class Replay:
     The rows are cut by their ``arrival`` time into deliveries of about equal size, and into more
     than asked for if their files would overfill a micro-batch. Each step of ``deliveries()`` hands
     the next one to ``stream`` whole, so a micro-batch never holds a row that arrived before a row
-    of an earlier one. Jobs order the rows within a batch themselves.
+    of an earlier one. Jobs order the rows within a batch themselves. A delivery also ends at each
+    of the ``stops``, which are instants in epoch microseconds.
     """
 
-    def __init__(self, rows: DataFrame, arrival: str, folder: Folder, deliveries: int = 2):
+    def __init__(
+        self,
+        rows: DataFrame,
+        arrival: str,
+        folder: Folder,
+        deliveries: int = 2,
+        stops: Sequence[int] = (),
+    ):
         self._waiting = folder.fresh_child("waiting")
         self._arrived = folder.fresh_child("arrived")
         if (size := scanned_bytes(rows)) < UNKNOWN_BYTES:
-            deliveries = max(deliveries, min(size // batch_bytes(folder.spark), MOST_DELIVERIES))
+            deliveries = max(deliveries, -(-size // batch_bytes(folder.spark)))
         micros = F.unix_micros(arrival)
         shares = [no / deliveries for no in range(1, deliveries)]
-        cuts = rows.select(micros.alias("at")).approxQuantile("at", shares, 0.1 / deliveries)
-        delivery = sum(((micros > int(cut)).cast("int") for cut in cuts), F.lit(0))
-        labelled = spread(rows).withColumn("delivery", delivery)
+        times = rows.select(micros.alias("at"))
+        even = times.approxQuantile("at", shares, 0.1 / deliveries) if shares else []
+        self._cuts = sorted({*map(int, even), *stops})
+        passed = F.filter(F.lit(self._cuts).cast("array<bigint>"), lambda cut: cut < micros)
+        labelled = spread(rows).withColumn("delivery", F.size(passed))
         labelled.write.partitionBy("delivery").mode("append").parquet(self._waiting.path)
         reader = folder.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(self._arrived.path)
 
-    def deliveries(self) -> Iterator[str]:
-        names = [name for name in self._waiting.names() if name.startswith("delivery=")]
-        for name in sorted(names, key=lambda name: int(name.removeprefix("delivery="))):
-            (self._waiting / name).move_to(self._arrived / name)
-            yield name
+    def deliveries(self, until: float = float("inf")) -> Iterator[str]:
+        """Hand over the waiting deliveries, or only those up to one of the ``stops``."""
+        waiting = set(self._waiting.names())
+        for no in range(bisect_right([*self._cuts, float("inf")], until)):
+            if (name := f"delivery={no}") in waiting:
+                (self._waiting / name).move_to(self._arrived / name)
+                yield name

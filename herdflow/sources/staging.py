@@ -4,11 +4,11 @@ import re
 from functools import partial
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdflow import file_tasks
-from herdflow.folders import Folder, materialize, run_in_tasks
+from herdflow.folders import Folder, run_in_tasks
 from herdflow.functions.names import (
     ANY_STAGED_NAME,
     percent_decode,
@@ -16,13 +16,13 @@ from herdflow.functions.names import (
     staged_name,
     staged_name_parts,
 )
-from herdflow.operators.files import LONG_FILE_BYTES, file_lines, has_loader
-from herdflow.operators.records import with_layout
-from herdflow.operators.skew import lookup, spread, with_sum_before
-from herdflow.schemas import Dataset
-from herdflow.session import cores, set_unless_chosen
+from herdflow.operators.files import LONG_FILE_BYTES
+from herdflow.operators.skew import spread
+from herdflow.sources.raw_files import unless_long
 from herdflow.sources.tables import file_stream
 
+# Most file systems allow 255 bytes, and Hadoop looks for a checksum under a name that is longer.
+LONGEST_NAME = 240
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -31,86 +31,70 @@ class Staging:
 
     ``put`` gives each file a subfolder named by its upload id, since two uploads may share a
     name. Files that other programs move into the folder are read too, without an id. In a name,
-    characters that file systems or URIs reserve are percent-encoded.
+    characters that file systems or URIs reserve are percent-encoded. A name that is then too long
+    is replaced by its digest, and is kept in a hidden file beside the upload.
     """
 
     def __init__(self, folder: Folder, long_file_bytes: int = LONG_FILE_BYTES):
         self.folder = folder.create()
+        self._root = unquote(urlsplit(self.folder.uri).path).rstrip("/")
         self._long_file_bytes = long_file_bytes
 
     def put(self, files: DataFrame) -> None:
         """Write each row's ``content``. Putting a file twice leaves one file."""
-        path = F.concat("upload_id", F.lit("/"), percent_encode(staged_name()))
-        rows = files.select(path.alias("path"), F.col("content").cast("binary"))
-        run_in_tasks(spread(rows, "path"), partial(file_tasks.write_files, self.folder.uri))
 
-    def watch(self, archive: str | None = None) -> DataFrame:
-        """A stream of new files: their ``path``, what their names tell, and their ``content``.
+        def file(name: Column, content: Column) -> Column:
+            path = F.concat("upload_id", F.lit("/"), name)
+            return F.struct(path.alias("path"), content.cast("binary").alias("content"))
 
-        A long file comes without its content, and an empty one starts a micro-batch but gives no
-        row; see ``lines`` and ``empty_files``. Spark moves finished files to ``archive``, if given.
+        name, content = percent_encode(staged_name()), F.col("content")
+        digest = F.concat(F.lit("~"), F.sha2(name, 256))
+        with_name_file = F.array(file(F.lit(file_tasks.NAME_FILE), name), file(digest, content))
+        alone = F.when(F.length(name) <= LONGEST_NAME, F.array(file(name, content)))
+        rows = spread(files, "upload_id").select(F.inline(alone.otherwise(with_name_file)))
+        run_in_tasks(rows, partial(file_tasks.write_files, self.folder.uri))
+
+    def watch(self) -> DataFrame:
+        """A stream of new files: their ``path``, ``length`` and ``content``.
+
+        A long file comes without its content; see ``in_parts``. An empty one starts a micro-batch
+        but gives no row; see ``Folder.empty_files``.
         """
         reader = file_stream(self.folder.spark).format("binaryFile").schema(_BINARY_FILE)
         # A file that is moved in keeps its age, and Spark would ignore one older than a week.
         reader = reader.option("maxFileAge", "36500d")
-        if archive:
-            reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
         files = reader.option("recursiveFileLookup", True).load(self.folder.path)
-        is_long = F.col("length") > self._long_file_bytes
-        unread = files.where(is_long).withColumn("content", F.lit(None).cast("binary"))
-        return self._described(files.where(~is_long).union(unread))
-
-    def empty_files(self) -> DataFrame:
-        """All files of length 0 in the folder, in the columns of ``watch``."""
-        paths = self.folder.empty_files()
-        return self._described(paths.withColumns({"length": F.lit(0), "content": F.lit(b"")}))
-
-    def lines(self, files: DataFrame, *datasets: Dataset) -> DataFrame:
-        """``file_lines`` of one micro-batch. Long files are read in splits, by many tasks."""
-        whole = file_lines(files.where(F.isnotnull("content")), *datasets)
-        long_files = files.where(F.isnull("content") & has_loader(*datasets)).drop("content")
-        # The size of a micro-batch bounds the number of its long files.
-        paths = [file.path for file in long_files.select("path").collect()]
-        return whole.unionByName(_split_lines(long_files, paths, datasets)) if paths else whole
-
-    def clear(self, files: DataFrame) -> None:
-        """Remove files that ``put`` wrote, given by ``upload_id``, if this run made the folder."""
-        if self.folder.own:
-            put_here = files.where(F.isnotnull("upload_id"))
-            self.folder.remove_subfolders(put_here.select(F.col("upload_id").cast("string")))
-
-    def _described(self, files: DataFrame) -> DataFrame:
-        root = re.escape(unquote(urlsplit(self.folder.uri).path))
-        upload_id = F.regexp_extract("path", rf"{root}/(-?\d+)/[^/]+\z", 1).try_cast("bigint")
+        return unless_long(files, self._long_file_bytes).drop("modificationTime")
+
+    def as_empty_files(self, paths: DataFrame) -> DataFrame:
+        """Rows like those of ``watch`` for empty files, given by their relative ``path``."""
+        path = F.concat(F.lit(f"{self._root}/"), "path")
+        return paths.withColumns({"path": path, "length": F.lit(0), "content": F.lit(b"")})
+
+    def described(self, files: DataFrame) -> DataFrame:
+        """Add to rows of ``watch`` what their names tell, and their relative ``staged_path``."""
+        relative = F.regexp_extract("path", rf"(?s){re.escape(self._root)}/(.+)", 1)
+        is_digest = relative.rlike(r"\A-?\d+/~[0-9a-f]{64}\z")
+        read_name = F.arrow_udf(file_tasks.read_long_names, "string")
+        long_name = read_name(F.lit(self.folder.uri), F.when(is_digest, relative))
+        name = F.coalesce(long_name, F.substring_index("path", "/", -1))
         named = files.select(
             "path",
-            upload_id.alias("upload_id"),
-            percent_decode(F.substring_index("path", "/", -1)).alias("file_name"),
+            relative.alias("staged_path"),
+            F.regexp_extract(relative, r"\A(-?\d+)/[^/]+\z", 1).try_cast("long").alias("upload_id"),
+            percent_decode(name).alias("file_name"),
             F.col("length").alias("file_size"),
             "content",
         )
         return named.withColumns(staged_name_parts("file_name", ANY_STAGED_NAME))
 
+    def clear(self, files: DataFrame) -> None:
+        """Remove files that ``put`` wrote, given by ``upload_id``, if this run made the folder."""
+        if self.folder.own:
+            put_here = files.where(F.isnotnull("upload_id"))
+            self.folder.remove_subfolders(put_here.select(F.col("upload_id").cast("string")))
 
-def _split_lines(files: DataFrame, paths: list[str], datasets: tuple[Dataset, ...]) -> DataFrame:
-    """Read files through Spark's text source, numbering each split's lines after those before."""
-    spark = files.sparkSession
-    # Lines are counted and read in separate scans, which must agree on where the splits are even
-    # if the number of executors changes.
-    set_unless_chosen(spark, "spark.sql.files.minPartitionNum", cores(spark))
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    line = F.col("value").cast("binary")
-    lines = spark.read.text(literal_paths, lineSep="\n").select(
-        percent_decode(F.col("_metadata.file_path")).alias("path"),
-        F.col("_metadata.file_block_start").alias("segment"),
-        F.monotonically_increasing_id().alias("place"),
-        line.substr(F.lit(1), F.length(line) - F.col("value").endswith("\r").cast("int"))
-        .cast("string")
-        .alias("payload"),
-    )
-    first_line = F.min_by("payload", "place").alias("first")
-    headers = lines.where("segment = 0").groupBy("path").agg(first_line)
-    laid_out = with_layout(files.join(headers, "path"), F.col("first"), *datasets).drop("first")
-    counted = with_sum_before(lines, "line_no", F.lit(1), ["path"], ["place"])
-    numbered = counted.select("path", "payload", (F.col("line_no") + 1).alias("line_no"))
-    return lookup(numbered, materialize(laid_out, "long-files"), ["path"], ["line_no"])
+    def archive(self, files: DataFrame, target: Folder) -> None:
+        """Move files, given by ``staged_path``, to a folder on the same file system."""
+        paths = spread(files.select("staged_path"), "staged_path")
+        run_in_tasks(paths, partial(file_tasks.move_files, self.folder.uri, target.uri))

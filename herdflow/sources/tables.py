@@ -1,11 +1,8 @@
 """The platform's input tables: one ``<name>.parquet`` file or folder each, in a common folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from herdflow.functions.clock import epoch_ns
-from herdflow.functions.names import extension
 from herdflow.schemas import TABLES
 from herdflow.session import cores, leaves_cores_idle, set_unless_chosen
 
@@ -27,20 +24,6 @@ def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return stream
 
 
-def read_files(spark: SparkSession, path: str, tenant_id: str) -> DataFrame:
-    """A tenant's own files, as if each had been uploaded when it was last changed."""
-    files = spark.read.format("binaryFile").load(path)
-    return files.select(
-        F.xxhash64("path").alias("upload_id"),
-        epoch_ns("modificationTime").alias("receive_ns"),
-        F.lit(tenant_id).alias("tenant_id"),
-        F.col("path").alias("file_name"),
-        extension("path").alias("extension"),
-        F.col("length").alias("file_size"),
-        "content",
-    )
-
-
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader that works off a backlog of files in batches sized to the cluster."""
     list_files_per_core(spark)

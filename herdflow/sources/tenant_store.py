@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from herdflow.folders import Folder
 from herdflow.functions.clock import MILLISECOND, period_start
+from herdflow.functions.names import DATA_TOPIC, topic_tenant
 from herdflow.operators.keyed import last_per_key
 from herdflow.operators.wrangling import Wrangling
 from herdflow.schemas import ARRIVAL, DATASETS, SENSOR, Dataset
@@ -22,10 +23,16 @@ class Quarantine(Log):
     """Rejected lines and messages as they were sent, with where they came from and why."""
 
     def __init__(self, folder: Folder):
-        super().__init__(folder, QUARANTINE)
+        super().__init__(folder, QUARANTINE, compacting=True)
+        # A message without a route has no tenant, but its topic may name one.
+        self.owner = F.coalesce("tenant_id", topic_tenant(DATA_TOPIC, "source"))
 
-    def add(self, records: DataFrame, batch: str) -> None:
-        self.append(records.where(F.isnotnull("reject_reason")), batch)
+    def add(self, records: DataFrame, batch: str, refused: DataFrame | None = None) -> None:
+        """Keep the rejected ones among ``records``, and input that was ``refused`` undecoded."""
+        rejected = records.where(F.isnotnull("reject_reason")).select(self.schema.names)
+        if refused is not None:
+            rejected = rejected.union(refused.select(self.schema.names))
+        self.append(rejected, batch)
 
 
 class TenantStore:
@@ -40,16 +47,21 @@ class TenantStore:
         self.folder = folder
         self.quarantine = Quarantine(folder / "quarantine")
         self._wrangling = wrangling
-        self.tables = {d.name: TenantLog(folder / d.name, _table_schema(d)) for d in DATASETS}
-
-    def load(self, records: DataFrame, batch: str, *datasets: Dataset) -> None:
-        """Upsert the valid ones of decoded records, best cached, and quarantine the others."""
+        self.tables = {
+            d.name: TenantLog(folder / d.name, _table_schema(d), compacting=True) for d in DATASETS
+        }
+
+    def load(
+        self, records: DataFrame, batch: str, *datasets: Dataset, refused: DataFrame | None = None
+    ) -> None:
+        """Upsert the valid records, best cached. Quarantine the others, and any ``refused``."""
         valid = self._wrangling.apply(records.where(F.isnull("reject_reason")))
         upserts = [
             partial(self.upsert, dataset, valid.where(F.col("dataset") == dataset.name), batch)
             for dataset in datasets
         ]
-        side_by_side(records.sparkSession, partial(self.quarantine.add, records, batch), *upserts)
+        set_aside = partial(self.quarantine.add, records, batch, refused)
+        side_by_side(records.sparkSession, set_aside, *upserts)
 
     def upsert(self, dataset: Dataset, rows: DataFrame, batch: str) -> None:
         """Write rows that have the dataset's columns and the ``ARRIVAL`` columns."""

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from herdflow.folders import Folder
 from herdflow.operators.keyed import last_per_key
+from herdflow.session import cores
 from herdflow.sources.logs import Log
 
 MESSAGE = "topic string, msg_key string, payload binary, arrived_at timestamp, msg_id bigint"
+MESSAGES_PER_CORE_AND_BATCH = 1_000_000
 
 
 class Topics(Protocol):
@@ -25,8 +27,8 @@ class Topics(Protocol):
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         """All messages so far on the named topics, or on every topic."""
 
-    def subscribe(self, names: Sequence[str] | None = None) -> DataFrame:
-        """Like ``read``, as a stream."""
+    def subscribe(self, names: Sequence[str] | None = None, in_order: bool = True) -> DataFrame:
+        """Like ``read``, as a stream. See ``Log.stream`` for ``in_order``."""
 
 
 class FolderTopics:
@@ -41,8 +43,8 @@ class FolderTopics:
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         return _on_topics(self._log.read(), names)
 
-    def subscribe(self, names: Sequence[str] | None = None) -> DataFrame:
-        return _on_topics(self._log.stream(), names)
+    def subscribe(self, names: Sequence[str] | None = None, in_order: bool = True) -> DataFrame:
+        return _on_topics(self._log.stream(in_order), names)
 
 
 class KafkaTopics:
@@ -63,8 +65,9 @@ class KafkaTopics:
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         return self._load(self._spark.read, names)
 
-    def subscribe(self, names: Sequence[str] | None = None) -> DataFrame:
-        return self._load(self._spark.readStream, names)
+    def subscribe(self, names: Sequence[str] | None = None, in_order: bool = True) -> DataFrame:
+        most = cores(self._spark) * MESSAGES_PER_CORE_AND_BATCH
+        return self._load(self._spark.readStream.option("maxOffsetsPerTrigger", most), names)
 
     def _load(self, reader, names: Sequence[str] | None) -> DataFrame:
         wanted = self._every_topic if names is None else {"subscribe": ",".join(names)}

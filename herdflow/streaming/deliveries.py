@@ -1,6 +1,7 @@
 """Turning at-least-once delivery into exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,47 +10,61 @@ from herdflow.folders import Folder
 from herdflow.functions.clock import MILLISECOND, period_no
 from herdflow.operators.readings import ARRIVAL_ORDER, identified
 from herdflow.schemas import DEVICE, TABLES
+from herdflow.session import cached
 from herdflow.sources.logs import Log
 from herdflow.streaming.runner import Queries, start_batches
 
 
-def first_deliveries(
-    stream: DataFrame, key: Sequence[Column | str], order: Sequence[str] = ()
-) -> DataFrame:
-    """Each key's first row in ``order``, emitted once when the stream runs in update mode.
+class SeenKeys:
+    """Remembers the keys of a stream's rows, and nothing else of them.
 
-    ``dropDuplicates`` would keep an arbitrary row of a batch, and shuffle every copy. Here copies
-    are combined before the shuffle. The state also holds the times of the first and the latest
-    batch that brought the key, and the key is new only while those are the same. A copy may come
-    at any time, so no key is ever forgotten.
+    A copy may come at any time, so no key is ever forgotten. But a batch is only compared with the
+    keys in its own range of their first part, so that should be a time or a rising id. Unlike
+    ``dropDuplicates``, this keeps a batch's first row and combines copies before the shuffle.
     """
-    row = F.min_by(F.struct(*stream.columns), F.struct("batch_time", *order))
-    is_new = F.min("batch_time") == F.max("batch_time")
-    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*key)
-    return seen.agg(row.alias("row"), is_new.alias("is_new")).where("is_new").select("row.*")
+
+    def __init__(self, folder: Folder, key: Mapping[str, Column], order: Sequence[str] = ()):
+        self._folder = folder
+        self._key = key
+        self._order = order or list(key)
+
+    @contextmanager
+    def first_deliveries(self, rows: DataFrame, batch: str) -> Iterator[DataFrame]:
+        """The first row in ``order`` of each key that no other batch has had; alike on a replay."""
+        names, keyed = list(self._key), rows.withColumns(dict(self._key))
+        seen = Log(self._folder, keyed.select(names).schema, compacting=True)
+        in_range = F.col(names[0]).between(*keyed.select(F.min(names[0]), F.max(names[0])).first())
+        first = F.min_by(F.struct(*rows.columns), F.struct(*self._order))
+        with cached(keyed.groupBy(names).agg(first.alias("row"))) as firsts:
+            seen.append(firsts, batch)
+            earlier = seen.labelled().where((F.col("batch") != batch) & in_range)
+            yield firsts.join(earlier, names, "left_anti").select("row.*")
 
 
 class Deduplicator:
-    """Appends the ``first_deliveries`` of a stream to the log ``passed``."""
+    """Appends the first delivery of each key in a stream to the log ``passed``."""
 
     def __init__(
-        self, folder: Folder, schema: str, key: Sequence[Column | str], order: Sequence[str] = ()
+        self, folder: Folder, schema: str, key: Mapping[str, Column], order: Sequence[str] = ()
     ):
         self.passed = Log(folder / "passed", schema)
         self._checkpoint = folder / "checkpoint"
-        self._key = key
-        self._order = order
+        self._seen = SeenKeys(folder / "seen", key, order)
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> Queries:
-        first = first_deliveries(deliveries, self._key, self._order)
-        return start_batches(first, self._checkpoint, self.passed.append, every, "update")
+        return start_batches(deliveries, self._checkpoint, self._pass_on, every)
+
+    def _pass_on(self, deliveries: DataFrame, batch: str) -> None:
+        with self._seen.first_deliveries(deliveries, batch) as first:
+            self.passed.append(first, batch)
 
 
 class ReadingDeduplicator(Deduplicator):
     """Passes on the first delivery of each reading, which is a device and a millisecond."""
 
     def __init__(self, folder: Folder):
-        reading = [period_no("readable_time", MILLISECOND).alias("millisecond"), *DEVICE]
+        device = {name: F.col(name) for name in DEVICE}
+        reading = {"millisecond": period_no("readable_time", MILLISECOND), **device}
         super().__init__(folder, TABLES["sensor_readings"], reading, ARRIVAL_ORDER)
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> Queries:

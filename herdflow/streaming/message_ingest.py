@@ -1,5 +1,6 @@
 """The stream manager: route messages to their tenants' tables and account for every one."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 
 from herdflow.folders import Folder
 from herdflow.functions.aggregates import total
+from herdflow.operators.load_times import with_load_times
 from herdflow.operators.messages import message_records, valid
 from herdflow.schemas import DATASETS, Dataset
 from herdflow.session import cached
 from herdflow.sources.logs import Log
 from herdflow.sources.tenant_store import TenantStore
-from herdflow.streaming.monitors import WriteLog
 from herdflow.streaming.runner import Queries, start_batches
 
 WRITES = """
@@ -29,8 +30,8 @@ class TopicConsumer:
     """Upserts valid messages, quarantines the others, and logs sizes and write times per topic.
 
     With a ``dataset`` it serves that dataset's tenants and ignores other topics. Without, it
-    serves all tenants, and quarantines the messages that have no route. Given a ``write_log``, it
-    also logs each stored message there, for the monitors to follow.
+    serves all tenants, and quarantines the messages that have no route. ``write_log`` is called
+    with each batch's stored messages, ``with_load_times``, and its label.
     """
 
     def __init__(
@@ -38,7 +39,7 @@ class TopicConsumer:
         folder: Folder,
         store: TenantStore,
         dataset: Dataset | None = None,
-        write_log: WriteLog | None = None,
+        write_log: Callable[[DataFrame, str], object] | None = None,
     ):
         self.writes = Log(folder / "writes", WRITES)
         self._checkpoint = folder / "checkpoint"
@@ -71,10 +72,13 @@ class TopicConsumer:
         )
         with cached(decoded) as records:
             self._store.load(records, batch, *self._datasets)
-            times = {"started_at": F.lit(started_at), "ended_at": F.lit(datetime.now(UTC))}
+            ended_at = datetime.now(UTC)
+            times = {"started_at": F.lit(started_at), "ended_at": F.lit(ended_at)}
             self.writes.append(_per_topic(records).withColumns(times), batch)
             if self._write_log:
-                self._write_log.add(valid(records).withColumns(times), batch)
+                stored = valid(records).withColumn("rows_ingested", F.lit(1).cast("long"))
+                timed = with_load_times(stored, F.col("size_bytes"), started_at, ended_at)
+                self._write_log(timed, batch)
 
 
 def _per_topic(records: DataFrame) -> DataFrame:

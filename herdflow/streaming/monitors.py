@@ -6,24 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdflow.folders import Folder
+from herdflow.functions.clock import epoch_ns
+from herdflow.operators.load_times import own_end
 from herdflow.operators.monitor import STATUS, advance_status, minute_rates
+from herdflow.operators.skew import with_rank
 from herdflow.schemas import TABLES
 from herdflow.session import cached
 from herdflow.sources.logs import Log, Snapshots
-from herdflow.streaming.deliveries import Deduplicator, first_deliveries
+from herdflow.streaming.deliveries import Deduplicator, SeenKeys
 from herdflow.streaming.live_tables import LiveTable
 from herdflow.streaming.runner import Queries, start_batches, start_in_turn
 
 
 class WriteLog(Log):
-    """One row per stored message. Messages that were written together share their write times."""
+    """One row per stored message, which lasts for the message's share of its batch's time."""
 
     def __init__(self, folder: Folder):
         super().__init__(folder, TABLES["message_writes"])
 
     def add(self, messages: DataFrame, batch: str) -> None:
-        write_id = F.xxhash64(F.lit(batch), F.monotonically_increasing_id())
-        self.append(messages.withColumn("write_id", write_id), batch)
+        """Ids count on from the batch's start in nanoseconds, in the order of arrival."""
+        write = {"ended_at": own_end(), "write_id": epoch_ns("started_at")}
+        writes = messages.withColumns(write).select(*self.schema.names, "source_id")
+        ranked = with_rank(writes, ["started_at"], ["received_at", "source_id"])
+        self.append(ranked.withColumn("write_id", F.col("write_id") + F.col("rank")), batch)
 
 
 class TenantMonitor:
@@ -31,14 +37,14 @@ class TenantMonitor:
 
     def __init__(self, folder: Folder):
         self.status = Snapshots(folder / "status", STATUS)
+        self._seen = SeenKeys(folder / "seen", {"write_id": F.col("write_id")})
         self._checkpoint = folder / "checkpoint"
 
     def start(self, writes: DataFrame, every: str | None = None) -> Queries:
-        distinct = first_deliveries(writes, ["write_id"])
-        return start_batches(distinct, self._checkpoint, self._advance, every, "update")
+        return start_batches(writes, self._checkpoint, self._advance, every)
 
-    def _advance(self, new_writes: DataFrame, batch: str) -> None:
-        with cached(new_writes) as writes:
+    def _advance(self, delivered: DataFrame, batch: str) -> None:
+        with self._seen.first_deliveries(delivered, batch) as new, cached(new) as writes:
             self.status.write(advance_status(self.status.read(before=batch), writes), batch)
 
 
@@ -47,8 +53,9 @@ class RateAlerts(LiveTable):
 
     def __init__(self, writes: DataFrame, profiles: DataFrame, folder: Folder):
         self._writes = writes
-        self._distinct = Deduplicator(folder / "distinct", TABLES["message_writes"], ["write_id"])
-        rates = minute_rates(self._distinct.passed.stream(), profiles)
+        key = {"write_id": F.col("write_id")}
+        self._distinct = Deduplicator(folder / "distinct", TABLES["message_writes"], key)
+        rates = minute_rates(self._distinct.passed.stream(in_order=False), profiles)
         super().__init__(folder, rates, ["tenant_id", "window_start"])
         self.notices = Log(folder / "notices", rates.schema, "json")
 

@@ -40,7 +40,7 @@ class MessageIngest:
         return start_in_turn(
             every,
             lambda: self.endpoint.start(posts, profiles, every),
-            lambda: self.consumer.start(self.topics.subscribe(), profiles, every),
+            lambda: self.consumer.start(self.topics.subscribe(in_order=False), profiles, every),
         )
 
     def write_status(self, profiles: DataFrame) -> DataFrame:

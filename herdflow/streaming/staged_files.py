@@ -10,15 +10,17 @@ from herdflow.folders import Folder
 from herdflow.functions.clock import nanos_between
 from herdflow.operators.files import (
     file_arrival,
+    file_lines,
     has_loader,
     line_records,
     with_dataset,
     with_row_counts,
 )
-from herdflow.operators.ingest_log import load_seconds, per_second
+from herdflow.operators.load_times import own_end, with_load_times
 from herdflow.schemas import DATASETS
-from herdflow.session import cached, cores, side_by_side
+from herdflow.session import cached, cores
 from herdflow.sources.logs import Log, TenantLog
+from herdflow.sources.raw_files import in_parts
 from herdflow.sources.staging import Staging
 from herdflow.sources.tenant_store import TenantStore
 from herdflow.streaming.runner import Queries, start_batches
@@ -28,20 +30,20 @@ REPORTS = """
     outcome string, file_size bigint, rows_total bigint, rows_ingested bigint, rows_failed bigint,
     started_at timestamp, ended_at timestamp, ingest_time double, ingest_rate_bs double,
     ingest_rate_rs double, manager_process_time double, total_process_time double,
-    read_whole boolean"""
+    staged_path string"""
 
 
 class StagingManager:
     """Hands staged files to their tenant's loader, reports on each and clears it away.
 
-    The files of a micro-batch load together, so they share its measured start and end. A file
-    without a loader, such as one with a stray name, is copied to the quarantine; if it is too
-    long for that, it is only named there and stays where it is.
+    The files of a micro-batch load together, so they share its measured start and end, and divide
+    that time by their sizes. A file without a loader, such as one with a stray name, is copied to
+    the quarantine, in several rows if it is long.
     """
 
     def __init__(self, folder: Folder, staging: Staging, store: TenantStore):
-        self.reports = TenantLog(folder / "reports", REPORTS, "json")
-        self._seen_empty = Log(folder / "empty-files", "path string")
+        self.reports = TenantLog(folder / "reports", REPORTS, "json", compacting=True)
+        self._seen_empty = Log(folder / "empty-files", "path string", compacting=True)
         self._checkpoint = folder / "checkpoint"
         self._staging = staging
         self._store = store
@@ -50,8 +52,8 @@ class StagingManager:
         self, profiles: DataFrame, every: str | None = None, archive: str | None = None
     ) -> Queries:
         """Watch the folder. One that this run didn't create is cleared only into an ``archive``."""
-        load = partial(self._load, profiles)
-        return start_batches(self._staging.watch(archive), self._checkpoint, load, every)
+        load = partial(self._load, profiles, archive)
+        return start_batches(self._staging.watch(), self._checkpoint, load, every)
 
     def file_reports(self) -> DataFrame:
         """The reports so far, in the columns that the analyses of the ingest log expect."""
@@ -60,53 +62,48 @@ class StagingManager:
             "file_name",
             "file_size",
             "started_at",
-            "ended_at",
+            own_end().alias("ended_at"),
             "rows_total",
             "rows_ingested",
         )
 
-    def _load(self, profiles: DataFrame, staged: DataFrame, batch: str) -> None:
-        started_at = datetime.now(UTC)
+    def _load(
+        self, profiles: DataFrame, archive: str | None, staged: DataFrame, batch: str
+    ) -> None:
+        started_at, spark = datetime.now(UTC), staged.sparkSession
         # Spark starts a task for every few files, however small; a batch needs far fewer.
-        tasks = 2 * cores(staged.sparkSession)
-        new_files = staged.union(self._new_empty_files(batch)).coalesce(tasks)
-        with (
-            cached(with_dataset(new_files, profiles, "left")) as files,
-            cached(line_records(self._staging.lines(files, *DATASETS), *DATASETS)) as records,
-        ):
-            side_by_side(
-                staged.sparkSession,
-                partial(self._store.load, records, batch, *DATASETS),
-                partial(self._store.quarantine.add, _without_loader(files), f"{batch}-files"),
-            )
-            measured = files.withColumn("read_whole", F.isnotnull("content"))
-            counted = with_row_counts(measured, records, "path", *DATASETS)
-            self.reports.append(_timed(counted, started_at, datetime.now(UTC)), batch)
-        self._staging.clear(self.reports.read(batch).where("outcome = 'loaded' OR read_whole"))
+        arrived = staged.unionByName(self._new_empty_files(batch)).coalesce(2 * cores(spark))
+        with cached(with_dataset(self._staging.described(arrived), profiles, "left")) as files:
+            parts = in_parts(files)
+            with cached(line_records(file_lines(parts, *DATASETS), *DATASETS)) as records:
+                self._store.load(records, batch, *DATASETS, refused=_without_loader(parts))
+                counted = with_row_counts(files, records, "path", *DATASETS)
+                self.reports.append(_timed(counted, started_at, datetime.now(UTC)), batch)
+        if archive:
+            self._staging.archive(self.reports.read(batch), Folder(spark, archive) / batch)
+        else:
+            self._staging.clear(self.reports.read(batch))
 
     def _new_empty_files(self, batch: str) -> DataFrame:
-        empty = self._staging.empty_files()
+        empty = self._staging.folder.empty_files()
         self._seen_empty.append(empty.join(self._seen_empty.read(), "path", "left_anti"), batch)
-        return empty.join(self._seen_empty.read(batch), "path", "left_semi")
+        return self._staging.as_empty_files(self._seen_empty.read(batch))
 
 
-def _without_loader(files: DataFrame) -> DataFrame:
+def _without_loader(parts: DataFrame) -> DataFrame:
     rejected = {
         "reject_reason": F.lit("no_loader"),
         "reject_field": F.lit(""),
         "payload": F.col("content"),
     }
-    return files.where(~has_loader(*DATASETS)).withColumns(file_arrival(F.lit(None)) | rejected)
+    continues_at = F.when(F.col("lines_before") > 0, F.col("lines_before") + 1)
+    return parts.where(~has_loader(*DATASETS)).withColumns(file_arrival(continues_at) | rejected)
 
 
 def _timed(files: DataFrame, started_at: datetime, ended_at: datetime) -> DataFrame:
-    received = F.col("receive_ns")
-    stamped = files.withColumns({"started_at": F.lit(started_at), "ended_at": F.lit(ended_at)})
-    return stamped.withColumns(
+    received, loaded = F.col("receive_ns"), F.when(has_loader(*DATASETS), F.col("file_size"))
+    return with_load_times(files, loaded, started_at, ended_at).withColumns(
         {
-            "ingest_time": load_seconds(),
-            "ingest_rate_bs": per_second("file_size"),
-            "ingest_rate_rs": per_second("rows_ingested"),
             "manager_process_time": nanos_between(received, "started_at") / 1e9,
             "total_process_time": nanos_between(received, "ended_at") / 1e9,
         }

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from herdflow.folders import Folder
 from herdflow.operators.messages import message_records, valid
@@ -20,7 +19,7 @@ from herdflow.session import cached, side_by_side
 from herdflow.sources.logs import Log, Snapshots
 from herdflow.sources.tenant_store import Quarantine
 from herdflow.sources.topics import Topics
-from herdflow.streaming.runner import Queries, batch_number, stamped, start_batches, start_in_turn
+from herdflow.streaming.runner import Queries, stamped, start_batches, start_in_turn
 
 READINGS = """
     tenant_id string, dev_id string, readable_time timestamp, time_ns bigint, arrived_at timestamp,
@@ -75,18 +74,13 @@ class FullReport:
         window_seconds: int = WINDOW_SECONDS,
         every: str | None = "60 seconds",
     ) -> Queries:
-        reports = window_metrics(self.feed.readings.stream(), seconds=window_seconds)
+        reports = window_metrics(self.feed.readings.stream(in_order=False), seconds=window_seconds)
         return start_in_turn(
             every,
             lambda: self.feed.start(messages, profiles, every and DECODE_EVERY),
             lambda: start_batches(reports, self._checkpoint, self._emit, every, "complete"),
         )
 
-    def emitted(self) -> DataFrame:
-        """The tables of the last few triggers, each with its ``trigger_no`` from 0."""
-        trigger_no = batch_number(F.col("batch")).alias("trigger_no")
-        return self.reports.versions().select(trigger_no, *self.reports.schema.names)
-
     def _emit(self, reports: DataFrame, batch: str) -> None:
         self.reports.write(reports, batch)
         if self._console:

@@ -1,6 +1,5 @@
 """The staging folder and its manager. The broken files here are made up for the tests."""
 
-import time
 from pathlib import Path
 
 import pytest
@@ -12,6 +11,7 @@ from herdflow.operators.ingest_log import platform_stats
 from herdflow.operators.windows import window_metrics
 from herdflow.plans._shared import profiles
 from herdflow.schemas import SENSOR, TRACE
+from herdflow.sources.raw_files import read_files
 from herdflow.sources.staging import Staging
 from herdflow.sources.tables import read_table
 from herdflow.sources.tenant_store import TenantStore
@@ -32,6 +32,10 @@ from tests.support.tables import assert_same, frame, from_nanos
 FILE = "upload_id bigint, receive_ns bigint, tenant_id string, extension string, content string"
 
 
+def upload(no, tenant, extension, content):
+    return dict(upload_id=no, receive_ns=1, tenant_id=tenant, extension=extension, content=content)
+
+
 def contents(folder):
     return {path.name: path.read_bytes() for path in Path(folder.path).rglob("*") if path.is_file()}
 
@@ -98,30 +102,68 @@ def test_foreign_files_are_loaded_once_and_left_in_place(spark, folder, tmp_path
     assert contents(staging.folder) == dropped
 
 
-def test_loaded_files_can_be_moved_to_an_archive(spark, folder, tmp_path, awkward):
+def test_one_run_moves_every_file_to_the_archive(spark, folder, tmp_path, awkward):
     (tmp_path / "1_calls.txt").write_text("header\na,f,1,2\n")
-    manager = StagingManager(
-        folder, Staging(Folder(spark, str(tmp_path))), TenantStore(folder / "store")
-    )
-    (query,) = manager.start(profiles(spark, awkward), "1 second", (folder / "archive").path)
-    try:
-        query.processAllAvailable()
-        (tmp_path / "2_calls.txt").write_text("header\n")
-        query.processAllAvailable()
-        deadline = time.monotonic() + 30
-        while not contents(folder / "archive") and time.monotonic() < deadline:
-            time.sleep(0.1)
-    finally:
-        query.stop()
-    assert "1_calls.txt" in contents(folder / "archive")
+    (tmp_path / "2_calls.txt").write_text("")
+    staging = Staging(Folder(spark, str(tmp_path)))
+    staging.put(frame(spark, FILE, [upload(3, "farm", "csv", "header")]))
+    waiting = contents(staging.folder)
+    manager = StagingManager(folder, staging, TenantStore(folder / "store"))
+    finish(manager.start(profiles(spark, awkward), archive=(folder / "archive").path))
+    assert len(waiting) == 3 and contents(folder / "archive") == waiting
+    assert staging.folder.names() == []
+
+
+def test_a_tenant_id_too_long_for_a_file_name(spark, folder):
+    tenant = "牧场" * 50
+    known = [{"tenant_id": tenant, "dataset": "trace", "file_type": ["txt"]}]
+    sent = [upload(no, tenant, "txt", text) for no, text in enumerate(["header\na,f,1,2", ""])]
+    uploads = frame(spark, "uploads", [row | {"file_name": "a.txt"} for row in sent])
+    ingest = FileIngest(folder)
+    ingest.run(uploads, frame(spark, "tenant_profiles", known))
+    reports = ingest.manager.reports.read().select("upload_id", "file_name", "rows_ingested")
+    assert sorted(reports.collect()) == [(0, f"1_{tenant}.txt", 1), (1, f"1_{tenant}.txt", 0)]
+    assert ingest.store.read(TRACE, tenant_id=tenant).count() == 1
+    assert ingest.staging.folder.names() == []
+
+
+@pytest.mark.parametrize("long_file_bytes", [0, 1000])
+def test_a_files_length_does_not_change_how_it_is_read(spark, folder, awkward, long_file_bytes):
+    reading = "1,2024-07-08 23:05:10,1012,1,2,3,2900,40,1000,20,tag"
+    marked = "\ufeff" + ",".join(plain_records.FIELDS["sensor"]) + "\n" + reading
+    sent = [
+        upload(1, "farm", "csv", marked),
+        upload(2, "calls", "txt", "header\r\na,f,1,2\r"),
+        upload(3, "pictures", "png", "no\nloader"),
+    ]
+    staging, store = Staging(folder / "staging", long_file_bytes), TenantStore(folder / "store")
+    staging.put(frame(spark, FILE, sent))
+    manager = StagingManager(folder, staging, store)
+    finish(manager.start(profiles(spark, awkward)))
+    reports = manager.reports.read().select("upload_id", "rows_ingested", "rows_failed")
+    assert sorted(reports.collect()) == [(1, 0, 1), (2, 1, 0), (3, None, None)]
+    assert [row.duration for row in store.read(TRACE).collect()] == ["2\r"]
+    quarantined = store.quarantine.read().select("source_id", "line_no", "payload")
+    assert sorted(quarantined.collect()) == [(1, 2, reading.encode()), (3, None, b"no\nloader")]
+
+
+def test_a_tenants_own_files_are_read_in_parts_of_whole_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("herdflow.sources.raw_files.PART_BYTES", 4)
+    (tmp_path / "a 100%.csv").write_bytes(b"a,b\n1\n2\r\nmuch longer\n\n\xff")
+    parts = read_files(spark, str(tmp_path), "farm").orderBy("lines_before").collect()
+    expected = [(0, b"a,b\n"), (1, b"1\n2\r\n"), (3, b"much longer\n"), (4, b"\n\xff")]
+    assert [(part.lines_before, part.content) for part in parts] == expected
+    assert {part.header for part in parts} == {b"a,b\n"}
 
 
 @pytest.mark.parametrize(
     ("tenant", "dataset", "extension"),
     [("gäst 1/2:%*+[x]", SENSOR, "csv"), ("farm", SENSOR, "json"), ("calls", TRACE, "txt")],
 )
-def test_long_files_are_read_in_splits(spark, folder, setting, awkward, tenant, dataset, extension):
-    setting("spark.sql.files.maxPartitionBytes", "9000")
+def test_long_files_are_read_in_parts(
+    spark, folder, monkeypatch, awkward, tenant, dataset, extension
+):
+    monkeypatch.setattr("herdflow.sources.raw_files.PART_BYTES", 9000)
     maker = Maker(9)
     files = [
         {"upload_id": no, "receive_ns": 1, "tenant_id": tenant, "extension": extension}
@@ -142,4 +184,5 @@ def test_long_files_are_read_in_splits(spark, folder, setting, awkward, tenant,
     stored = store.versions(dataset).select("source_id", "line_no", *dataset.columns)
     assert_same(stored, with_stored_keys(valid(records), dataset.name))
     assert store.quarantine.read().count() == len(records) - len(valid(records)) + 1
-    assert list(contents(staging.folder)) == [f"1_pictures.{extension}"]
+    assert store.quarantine.read().where("source_id = 9").first().payload == b"x" * 3000
+    assert staging.folder.names() == []

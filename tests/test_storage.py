@@ -1,9 +1,12 @@
 """Folders, logs, topics and the tenants' tables."""
 
 import json
+from contextlib import suppress
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -22,7 +25,7 @@ from herdflow.schemas import DATASETS, SENSOR, TRACE
 from herdflow.session import shared_path
 from herdflow.sources import topics
 from herdflow.sources.keyed_json import read_keyed_json, read_profiles
-from herdflow.sources.logs import Log, Snapshots
+from herdflow.sources.logs import KeyedLog, Log, Snapshots, TenantLog
 from herdflow.sources.tables import read_table
 from herdflow.sources.tenant_store import TenantStore
 from tests.support.plain_platform import Platform, upserted, where
@@ -78,6 +81,32 @@ def test_a_batch_is_added_once_and_only_whole(spark, folder):
     assert ids(log.read()) == [0, 1, 10, 11]
 
 
+def test_a_long_run_leaves_few_batches_and_adds_none_twice(spark, folder, monkeypatch):
+    monkeypatch.setattr("herdflow.sources.logs.COMPACTED_AT_ONCE", 4)
+    table = KeyedLog(folder, "key bigint, id bigint", ["key"])
+    for no in [*range(50), 3, 49]:
+        table.append(spark.range(no, no + 1, 1, 1).withColumn("key", F.col("id") % 20), f"{no:02}")
+    assert len(folder.names()) == 5
+    assert ids(table.current()) == list(range(30, 50))
+
+
+@pytest.mark.parametrize("own", [True, False])
+def test_compaction_survives_a_crash_and_removes_only_its_own(spark, folder, monkeypatch, own):
+    def rows(no):
+        return spark.range(no, no + 1, 1, 1).withColumn("tenant_id", F.lit("farm"))
+
+    monkeypatch.setattr("herdflow.sources.logs.COMPACTED_AT_ONCE", 2)
+    log = TenantLog(replace(folder, own=own), rows(0).schema, compacting=True)
+    for no, failing_step in enumerate([None, None, "move_to", None, "remove", None, None]):
+        with monkeypatch.context() as crash, suppress(OSError):
+            if failing_step:
+                crash.setattr(Folder, failing_step, Mock(side_effect=OSError))
+                log.append(rows(no), str(no))
+        log.append(rows(no), str(no))
+        assert ids(log.read_tenant("farm")) == list(range(no + 1))
+    assert len(log.batches()) <= 4 and ("batch=0" in folder.names()) != own
+
+
 def test_snapshots_drop_only_their_own_old_versions(spark, folder):
     Snapshots(folder, "id bigint").write(spark.range(1))
     table = Snapshots(folder, "id bigint")
@@ -163,6 +192,18 @@ def test_a_departed_tenant_is_purged_from_the_loaded_tables(spark, folder, awkwa
     assert_same(store.sizes(), [row for row in sizes if row["tenant_id"] != "Farm"])
 
 
+def test_a_departed_tenant_is_purged_from_the_quarantine(spark, folder, awkward):
+    store = TenantStore(folder)
+    load_uploads(spark, awkward, store)
+    rejected = rows_of(store.quarantine.read())
+    remaining = profiles(spark, awkward).where("tenant_id != 'farm'")
+    for _ in range(2):
+        purge.purge_log(store.quarantine, store.quarantine.owner, remaining)
+    on_disk = spark.read.parquet(store.quarantine.folder.path).drop("batch")
+    assert where(rejected, tenant_id="farm")
+    assert_same(on_disk, [row for row in rejected if row["tenant_id"] != "farm"])
+
+
 def test_a_repaired_table_equals_the_batch_report(spark, folder, awkward):
     table, delivered = WindowTable(folder), readings(spark, awkward)
     table.store_timely(delivered)

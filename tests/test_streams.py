@@ -1,18 +1,26 @@
 """What streaming jobs do from one batch to the next."""
 
+import math
 from datetime import datetime, timedelta
+from statistics import fmean
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from herdflow.jobs.producer import publish_readings
-from herdflow.plans import windows
+from herdflow.plans import storage, windows
 from herdflow.plans._shared import caught_up, profiles, readings
-from herdflow.plans.messages import DEDUPE_DELIVERIES_SQL, dedupe_deliveries
+from herdflow.plans.alerts import stream_maintenance_watch
+from herdflow.plans.messages import (
+    DEDUPE_DELIVERIES_SQL,
+    READ_TOPICS_SQL,
+    dedupe_deliveries,
+    read_topics,
+)
 from herdflow.schemas import TABLES
 from herdflow.sources.logs import Log
 from herdflow.sources.replay import Replay
-from herdflow.sources.tables import stream_table
+from herdflow.sources.tables import read_table, stream_table
 from herdflow.sources.topics import MESSAGE, FolderTopics
 from herdflow.streaming import live_tables
 from herdflow.streaming.closed_windows import LateDataWindows
@@ -82,6 +90,11 @@ def test_only_late_readings_may_be_dropped(tables, result):
     for window, rows in expected.items():
         counted = sum(row["total_output_rows"] for row in found[window])
         assert len(where(rows, late=False)) <= counted <= len(rows)
+        if counted == len(rows):
+            (report,), degrees = found[window], [row["temperature"] for row in rows]
+            finite = [value for value in degrees if value is not None and math.isfinite(value)]
+            assert report["temperature"] == (pytest.approx(fmean(finite)) if finite else None)
+            assert report["window_end"] - report["window_start"] == timedelta(minutes=1)
 
 
 def test_state_resumes_from_rocksdb_as_on_a_cluster(spark, awkward, setting):
@@ -101,6 +114,27 @@ def test_a_large_backlog_is_worked_off_in_several_batches(spark, folder, awkward
     assert len(list(Replay(readings(spark, folder.path), "arrived_at", folder).deliveries())) > 2
 
 
+@pytest.fixture
+def in_small_batches(spark, folder, awkward, monkeypatch):
+    """A copy of the awkward tables that streams take in three micro-batches."""
+    monkeypatch.setattr("herdflow.sources.tables.BYTES_PER_CORE_AND_BATCH", 1)
+    for name in ("sensor_readings", "topic_messages", "tenant_profiles"):
+        table = read_table(spark, awkward, name).repartition(3)
+        table.write.parquet(f"{folder.path}/{name}.parquet")
+    return folder.path
+
+
+def test_batch_boundaries_change_no_result(spark, awkward, in_small_batches):
+    expected = {
+        storage.stream_upsert: run_sql(awkward, storage.LAST_WRITES_SQL),
+        read_topics: run_sql(awkward, READ_TOPICS_SQL),
+        windows.sliding_window_stats: run_sql(awkward, windows.SLIDING_WINDOW_STATS_SQL),
+        stream_maintenance_watch: Platform(awkward).stream_maintenance_watch(),
+    }
+    for plan, rows in expected.items():
+        assert_same(plan(spark, in_small_batches), rows)
+
+
 def test_a_missing_table_is_not_an_empty_stream(spark, folder):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         stream_table(spark, folder.path, "sensor_readings")
