@@ -23,7 +23,7 @@ def steps(readings: DataFrame) -> DataFrame:
     sorted in stretches, and each stretch borrows the last minute of the one before it to find the
     predecessor of its first reading. A hot device is thus spread over all its stretches.
     """
-    measures = ("acceleration", "temperature", "humidity")
+    measures = ("acceleration", "temperature", "humidity", "pressure")
     distinct = (
         usable(readings)
         .groupBy(*DEVICE, "readable_time")

@@ -3,12 +3,17 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from herdflow.folders import Folder
+from herdflow.operators.files import as_files, with_dataset
+from herdflow.schemas import DATASETS
 from herdflow.sources.replay import Replay
+from herdflow.sources.staging import Staging
 from herdflow.sources.tables import read_table
 from herdflow.streaming.live_tables import LiveTable
 from herdflow.streaming.runner import Queries, finish
+from herdflow.streaming.tenant_datasets import TenantDatasets
 
 
 def profiles(spark: SparkSession, tables: str) -> DataFrame:
@@ -23,6 +28,22 @@ def report_messages(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "report_messages").withColumnRenamed("pub_id", "msg_id")
 
 
+def tenant_datasets(spark: SparkSession, tables: str) -> TenantDatasets:
+    """New, empty tables for the loaders that the tenants supply."""
+    loaders = read_table(spark, tables, "tenant_loaders")
+    return TenantDatasets(Folder.fresh(spark, "tenant-datasets"), loaders, profiles(spark, tables))
+
+
+def staged_uploads(spark: SparkSession, tables: str, folder: Folder) -> Staging:
+    """Stage known tenants' uploads of the usual file types, whatever their limits."""
+    file_types = [file_type for dataset in DATASETS for file_type in dataset.file_types]
+    uploads = as_files(read_table(spark, tables, "uploads"))
+    usual = uploads.where(F.col("extension").isin(file_types) & F.isnotnull("content"))
+    staging = Staging(folder / "staging")
+    staging.put(with_dataset(usual, profiles(spark, tables)))
+    return staging
+
+
 def caught_up(table: LiveTable) -> DataFrame:
     """The table once its stream has processed all that has arrived."""
     finish(table.start())

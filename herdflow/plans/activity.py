@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from herdflow.models import environment
 from herdflow.operators import activity
 from herdflow.plans._shared import READINGS_SQL, readings
 
@@ -46,6 +47,11 @@ ACTIVITY_GROUPS_SQL = f"""{STEPS_SQL},
     FROM shares WINDOW herd AS (PARTITION BY tenant_id ORDER BY active_share, dev_id)"""
 
 
+def activity_environment_effects(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimate how each tenant's animals' activity changes with the climate around them."""
+    return environment.environment_effects(activity.steps(readings(spark, tables)))
+
+
 def weekly_wellbeing(spark: SparkSession, tables: str) -> DataFrame:
     """Track each animal's activity and climate by week, and flag a fall to under half its usual."""
     return activity.weekly_wellbeing(activity.steps(readings(spark, tables)))

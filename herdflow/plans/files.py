@@ -1,9 +1,11 @@
 """Taking in tenants' files."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdflow.folders import Folder
+from herdflow.folders import Folder, materialize
 from herdflow.functions.clock import from_epoch_ns
 from herdflow.functions.names import extension, staged_name
 from herdflow.jobs.file_ingest import FileIngest
@@ -11,8 +13,9 @@ from herdflow.jobs.loaders import load_uploads
 from herdflow.jobs.producer import publish_files, published_lines
 from herdflow.jobs.upload_endpoint import UploadEndpoint
 from herdflow.operators.files import as_files, upload_records, with_dataset, with_row_counts
+from herdflow.operators.load_times import with_load_times
 from herdflow.operators.wrangling import strict_wrangling
-from herdflow.plans._shared import profiles
+from herdflow.plans._shared import profiles, staged_uploads, tenant_datasets
 from herdflow.schemas import DATASETS, SENSOR, TRACE, Dataset
 from herdflow.sources.staging import Staging
 from herdflow.sources.tables import read_table
@@ -77,15 +80,26 @@ def load_trace_text(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def file_ingest_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Count the valid and failed rows of each known tenant's uploads, without storing any."""
+    """Count the valid and failed rows of known tenants' uploads and time that, storing none."""
     uploads = read_table(spark, tables, "uploads").where(F.isnotnull("content"))
     known = profiles(spark, tables)
     records = upload_records(uploads, known, *DATASETS).withColumnRenamed("source_id", "upload_id")
     files = with_row_counts(with_dataset(as_files(uploads), known), records, "upload_id", *DATASETS)
-    return files.select("upload_id", "tenant_id", "extension", *_FILE_REPORT)
+    report, started_at = ["upload_id", "tenant_id", "extension", *_FILE_REPORT], datetime.now(UTC)
+    counted = materialize(files.select(report), "file-reports")
+    decoded_bytes = F.when(F.col("outcome") == "loaded", F.col("file_size"))
+    timed = with_load_times(counted, decoded_bytes, started_at, datetime.now(UTC))
+    return timed.drop("started_at", "ended_at")
 
 
 def tenant_batch_wrangling(spark: SparkSession, tables: str) -> DataFrame:
+    """Load each upload by the loader that its tenant supplies for its type; report per loader."""
+    datasets = tenant_datasets(spark, tables)
+    datasets.load_files(read_table(spark, tables, "uploads"), "0")
+    return datasets.totals().drop("messages", "stored_from_messages")
+
+
+def strict_batch_load(spark: SparkSession, tables: str) -> DataFrame:
     """Load all uploads through the wrangler chosen for their tenant, and count the stored rows."""
     known = profiles(spark, tables)
     store = TenantStore(Folder.fresh(spark, "wrangled-files"), strict_wrangling(known))
@@ -96,10 +110,7 @@ def tenant_batch_wrangling(spark: SparkSession, tables: str) -> DataFrame:
 def stream_staged_files(spark: SparkSession, tables: str) -> DataFrame:
     """Stage known tenants' uploads, and have the manager load, report on and clear each file."""
     folder, known = Folder.fresh(spark, "staged-files"), profiles(spark, tables)
-    file_types = [file_type for dataset in DATASETS for file_type in dataset.file_types]
-    files = with_dataset(as_files(_uploads_of_type(spark, tables, *file_types)), known)
-    staging = Staging(folder / "staging")
-    staging.put(files.where(F.isnotnull("content")))
+    staging = staged_uploads(spark, tables, folder)
     manager = StagingManager(folder, staging, TenantStore(folder / "store"))
     finish(manager.start(known))
     name = F.col("file_name").alias("staged_name")

@@ -9,7 +9,14 @@ from herdflow.jobs.producer import publish_readings
 from herdflow.operators.admission import admit_posts, is_accepted
 from herdflow.operators.messages import message_records, post_records, route, topic_positions
 from herdflow.operators.wrangling import strict_wrangling
-from herdflow.plans._shared import READINGS_SQL, caught_up, profiles, readings, replay
+from herdflow.plans._shared import (
+    READINGS_SQL,
+    caught_up,
+    profiles,
+    readings,
+    replay,
+    tenant_datasets,
+)
 from herdflow.schemas import DATASETS, SENSOR, TRACE, Dataset
 from herdflow.sources.logs import TenantLog
 from herdflow.sources.tables import read_table, stream_table
@@ -110,6 +117,13 @@ def stream_ingest_manager(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def tenant_stream_wrangling(spark: SparkSession, tables: str) -> DataFrame:
+    """Load each message by the loader that its tenant supplies, and report per loader."""
+    datasets = tenant_datasets(spark, tables)
+    finish(datasets.follow(stream_table(spark, tables, "topic_messages")))
+    return datasets.totals().drop("files", "stored_from_messages")
+
+
+def strict_stream_load(spark: SparkSession, tables: str) -> DataFrame:
     """Load all messages through the wrangler chosen for their tenant, and count the stored rows."""
     folder, known = Folder.fresh(spark, "wrangled-messages"), profiles(spark, tables)
     store = TenantStore(folder / "store", strict_wrangling(known))

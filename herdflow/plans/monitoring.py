@@ -7,9 +7,19 @@ from herdflow.functions.names import staged_name_parts
 from herdflow.jobs import bookkeeping
 from herdflow.operators import ingest_log, monitor
 from herdflow.operators.receipts import read_receipts
-from herdflow.plans._shared import LOADS_SQL, STAGED_NAME_SQL, caught_up, profiles, replay, utc
+from herdflow.plans._shared import (
+    LOADS_SQL,
+    STAGED_NAME_SQL,
+    caught_up,
+    profiles,
+    replay,
+    staged_uploads,
+    utc,
+)
 from herdflow.sources.tables import read_table, stream_table
+from herdflow.streaming.measured_ingest import MeasuredIngest
 from herdflow.streaming.monitors import RateAlerts, TenantMonitor
+from herdflow.streaming.runner import finish
 
 
 def parse_staged_name(spark: SparkSession, tables: str) -> DataFrame:
@@ -24,6 +34,15 @@ PARSE_STAGED_NAME_SQL = f"""
     LEFT JOIN ({STAGED_NAME_SQL}) USING (file_name)"""
 
 
+def measured_ingest_rates(spark: SparkSession, tables: str) -> DataFrame:
+    """Load all files and messages, and report the measured time and rates of each."""
+    folder = Folder.fresh(spark, "measured-ingest")
+    ingest = MeasuredIngest(folder, staged_uploads(spark, tables, folder))
+    finish(ingest.start(stream_table(spark, tables, "topic_messages"), profiles(spark, tables)))
+    ingest.write_status()
+    return ingest.reports()
+
+
 def write_ingest_log(spark: SparkSession, tables: str) -> DataFrame:
     """Append every attempt to load a file to its tenant's own JSON log, and read the logs back."""
     folder = Folder.fresh(spark, "ingest-log")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from herdflow.folders import Folder
 from herdflow.jobs import bookkeeping
-from herdflow.operators import accounts, admission, ingest_log
+from herdflow.operators import accounts, admission, concurrency, ingest_log
 from herdflow.plans._shared import LOADS_SQL, profiles
 from herdflow.sources.tables import read_table
 
@@ -24,6 +24,43 @@ ATTACH_TENANT_PROFILE_SQL = """
     FROM uploads u LEFT JOIN tenant_profiles p ON u.tenant_id = p.tenant_id"""
 
 
+def app_concurrency(spark: SparkSession, tables: str) -> DataFrame:
+    """Size each app's capacity: its peak of simultaneous calls, and its busy and idle time."""
+    return concurrency.app_concurrency(read_table(spark, tables, "invocations"))
+
+
+APP_CONCURRENCY_SQL = r"""
+    WITH texts AS (
+        SELECT tenant_id, app,
+            regexp_extract(COLUMNS('^(end_timestamp|duration)$'),
+                '^[ \t\r\n]*([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)[ \t\r\n]*$', 1)
+        FROM invocations),
+    calls AS (
+        SELECT tenant_id, app,
+            CASE WHEN try_cast(end_timestamp AS DOUBLE) BETWEEN 0 AND 1e9
+                THEN (try_cast(end_timestamp AS DECIMAL(30, 6)) * 1000000)::BIGINT END AS ends,
+            CASE WHEN try_cast(duration AS DOUBLE) BETWEEN 0 AND 1e9
+                THEN (try_cast(duration AS DECIMAL(30, 6)) * 1000000)::BIGINT END AS lasts,
+            ends IS NOT NULL AND lasts > 0 AS timed
+        FROM texts),
+    events AS (
+        SELECT tenant_id, app, unnest([ends - lasts, ends]) AS instant, unnest([1, -1]) AS step
+        FROM calls WHERE timed),
+    swept AS (
+        SELECT tenant_id, app, instant, sum(sum(step)) OVER timeline AS running,
+            lead(instant, 1, instant) OVER timeline - instant AS lapse
+        FROM events GROUP BY tenant_id, app, instant
+        WINDOW timeline AS (PARTITION BY tenant_id, app ORDER BY instant))
+    FROM (SELECT tenant_id, app, count(*) AS calls, count(*) FILTER (timed) AS timed_calls
+          FROM calls GROUP BY ALL)
+    LEFT JOIN (
+        SELECT tenant_id, app, max(running)::BIGINT AS peak_calls,
+            first(instant ORDER BY running DESC, instant) / 1e6 AS peak_at_s,
+            sum(lapse) FILTER (running > 0) / 1e6 AS busy_s,
+            max(lapse) FILTER (running = 0) / 1e6 AS longest_idle_s
+        FROM swept GROUP BY ALL) USING (tenant_id, app)"""
+
+
 def screen_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Make the checks on each upload that need no history; those that pass have no verdict yet."""
     uploads = read_table(spark, tables, "uploads")

@@ -62,6 +62,13 @@ TABLES = {
     "invocations": """
         tenant_id string, app string, func string, end_timestamp string, duration string""",
     "device_labels": "dev_id string, tenant_id string, failed boolean, unwell boolean",
+    "tenant_loaders": """
+        loader_id bigint, tenant_id string,
+        file_types array<struct<extension: string, format: string>>, takes_messages boolean,
+        fields array<struct<
+            name: string, source: string, fallback: string, position: int, type: string,
+            transform: string, factor: double, offset: double, is_key: boolean,
+            required: boolean>>""",
 }
 
 

@@ -99,6 +99,7 @@ def build(seed):
             for tenant in DATASETS
             for device in ("A1", "a1", "1.50", "unheard")
         ],
+        "tenant_loaders": [maker.loader(no) for no in maker.ids(60)],
     }
 
 
@@ -288,6 +289,42 @@ class Maker(random.Random):
             "release_ns": self.mostly(receive_ns + self.pick([0, 5, 60, 3600]) * 10**9, None),
         }
 
+    def loader(self, loader_id):
+        tenant = self.pick(SENDERS)
+        pairs = [
+            {"extension": self.mostly(name, "", None), "format": self.mostly(name, "txt", "?")}
+            for name in self.choices(["csv", "json", "txt"], k=3)
+        ]
+        sources = list(enumerate(self.texts(tenant, START), 1))
+        fields = [self.loader_field(*source) for source in self.sample(sources, 3)]
+        return {
+            "loader_id": loader_id,
+            "tenant_id": tenant,
+            "file_types": self.mostly(pairs, [], None),
+            "takes_messages": self.finding(),
+            "fields": self.mostly(fields, [], None, fields * 2, [None]),
+        }
+
+    def loader_field(self, position, source):
+        texts = [("text", name) for name in (None, "trim", "lower", "sha256")]
+        times = [("timestamp", name) for name in (None, "millisecond", "minute")]
+        numbers = [("number", None), ("number", "linear"), ("integer", None), ("text", None)]
+        kinds = {"readable_time": times, "dev-id": texts, "app": texts, "func": texts}
+        usual = self.pick(kinds.get(source, numbers))
+        kind, transform = self.mostly(usual, ("integer", "trim"), (None, None), odds=0.04)
+        return {
+            "name": self.mostly(f"ä.{source} 1", None, odds=0.02),
+            "source": self.mostly(source, "note", None),
+            "fallback": self.pick([source, "dev_id", None]),
+            "position": self.mostly(position, 0, -1, 99, None),
+            "type": kind,
+            "transform": transform,
+            "factor": self.pick([None, 0.0, -1.8, 1e308]),
+            "offset": self.pick([None, 32.0]),
+            "is_key": self.finding(),
+            "required": self.finding(),
+        }
+
     def receipt_file(self, copy_id, receipts):
         tenant = self.pick(SENDERS)
         times = [str(time) for owner, time in receipts if owner == tenant] or ["5"]

@@ -3,13 +3,19 @@
 A method that is named like a plan returns that plan's rows, possibly with further columns.
 """
 
+import re
 import statistics
 from collections import Counter
 from datetime import timedelta
 from functools import cached_property
 from operator import itemgetter
 
+import numpy as np
+
+from herdflow.plans.activity import STEPS_SQL
 from herdflow.plans.history import MAINTENANCE_FORECAST_SQL, TREND_ANALYSIS_SQL
+from herdflow.schemas import TABLES
+from tests.support import plain_loaders
 from tests.support import plain_records as plain
 from tests.support.tables import floor_time, from_nanos, grouped, load, nanos, run_sql
 
@@ -231,7 +237,7 @@ class Platform:
             f for f in self.files if f["tenant_id"] in self.profiles and f["content"] is not None
         ]
 
-    def tenant_batch_wrangling(self):
+    def strict_batch_load(self):
         return self.wrangled_sizes(self.lines)
 
     def stream_staged_files(self):
@@ -257,6 +263,79 @@ class Platform:
                 "rows_stored": rows_stored(lines)[tenant],
             }
 
+    def loaded_items(self):
+        loaded = where(self.stream_staged_files(), outcome="loaded")
+        items = [
+            file | {"feed": "file", "item_id": file["upload_id"], "size_bytes": file["file_size"]}
+            for file in loaded
+        ] + [
+            row
+            | {"feed": "message", "item_id": row["msg_id"], "rows_ingested": 1}
+            | {"size_bytes": size(row["payload"])}
+            for row in valid(self.messages)
+        ]
+        feeds = grouped(items, "tenant_id", "feed").values()
+        return [item | {"arrival_no": no} for feed in feeds for no, item in enumerate(feed, 1)]
+
+    def loader_totals(self, files, messages):
+        loaders = self.ordered("tenant_loaders", "loader_id")
+        return plain_loaders.totals(loaders, self.profiles, files, messages)
+
+    def tenant_batch_wrangling(self):
+        return self.loader_totals(self.files, [])
+
+    def tenant_stream_wrangling(self):
+        return self.loader_totals([], self.messages)
+
+    def tenant_datasets_end_to_end(self):
+        return self.loader_totals(self.files, self.messages)
+
+    def offboard_tenants(self):
+        def is_record(payload):
+            texts = plain.json_texts(payload)
+            return valid([plain.record(texts, dataset) for dataset in KEYS])
+
+        def owner(area, row):
+            if area == "file_reports":
+                name = re.fullmatch(r"(?s)([0-9]+)_(.+)\.[^.]+", row["file_name"])
+                return name[2] if name and int(name[1]) < 2**63 else None
+            if "topic" in row:
+                suffix = "_report" if area == "report_messages" else "_data"
+                return row["topic"].endswith(suffix) and row["topic"].removesuffix(suffix)
+            return row["tenant_id"]
+
+        areas = {name: load(self.tables, name) for name in TABLES if name != "tenant_profiles"}
+        areas["quarantine"] = [m for m in areas["topic_messages"] if not is_record(m["payload"])]
+        counts = Counter((area, owner(area, row) or None) for area in areas for row in areas[area])
+        for (area, tenant), count in counts.items():
+            removed = tenant is not None and tenant not in self.profiles
+            rows = {"rows_before": count, "rows_after": 0 if removed else count}
+            yield {"area": area, "tenant_id": tenant, "removed": removed} | rows
+
+    def emit_full_report(self):
+        for no in range(5 if self.messages else 0):
+            first, last = self.messages[0]["arrived_at"], self.messages[-1]["arrived_at"]
+            instant = first + (last - first) * (no + 1) // 5
+            so_far = [row for row in self.live_readings if row["arrived_at"] <= instant]
+            yield from (report | {"trigger_no": no} for report in window_reports(so_far, 300))
+
+    def activity_environment_effects(self):
+        hourly = f"""{STEPS_SQL}
+            SELECT tenant_id, dev_id, date_trunc('hour', readable_time),
+                [avg(temperature), avg(humidity), avg(pressure), avg(active::INT)] AS point
+            FROM all_steps GROUP BY ALL"""
+        names = ["temperature_effect", "humidity_effect", "pressure_effect", "r2"]
+        for (tenant,), rows in grouped(run_sql(self.tables, hourly), "tenant_id").items():
+            devices = [[row["point"] for row in own] for own in grouped(rows, "dev_id").values()]
+            points = np.vstack([own - np.mean(own, axis=0) for own in devices])
+            measures, activity, fit = points[:, :3], points[:, 3], [None] * 4
+            if len(points) >= 30 and points.var(axis=0, ddof=1).min() >= 1e-6:
+                if np.linalg.det(np.corrcoef(measures.T)) >= 1e-6:
+                    effects, residuals, *_ = np.linalg.lstsq(measures, activity)
+                    fit = [*effects.tolist(), float(1 - residuals[0] / (activity @ activity))]
+            counts = {"tenant_id": tenant, "devices": len(devices), "points": len(points)}
+            yield counts | dict(zip(names, fit))
+
     def admit_messages(self):
         return self.posts
 
@@ -277,7 +356,7 @@ class Platform:
     def topic_to_trace_table(self):
         return upserted(self.messages, "trace")
 
-    def tenant_stream_wrangling(self):
+    def strict_stream_load(self):
         return self.wrangled_sizes(self.messages)
 
     def stream_ingest_manager(self):

@@ -1,10 +1,13 @@
 """The plans that parse records or admit requests, against plain loops over the same rows."""
 
 from functools import cache
+from itertools import pairwise
 
 import pytest
 
+from herdflow.operators.load_times import LOAD_TIMES
 from herdflow.plans import (
+    activity,
     alerts,
     files,
     history,
@@ -16,8 +19,8 @@ from herdflow.plans import (
     windows,
 )
 from tests.support import plain_records
-from tests.support.plain_platform import Platform, valid, where, window_reports
-from tests.support.tables import assert_same, rows_of, run_sql
+from tests.support.plain_platform import Platform, valid, where
+from tests.support.tables import assert_same, grouped, rows_of, run_sql
 
 PLANS = [
     files.admit_uploads,
@@ -26,7 +29,7 @@ PLANS = [
     files.load_sensor_csv,
     files.load_sensor_json_lines,
     files.load_trace_text,
-    files.file_ingest_report,
+    files.strict_batch_load,
     files.tenant_batch_wrangling,
     files.stream_staged_files,
     files.batch_ingest_end_to_end,
@@ -39,9 +42,12 @@ PLANS = [
     messages.topic_to_trace_table,
     messages.stream_ingest_manager,
     messages.tenant_stream_wrangling,
+    messages.strict_stream_load,
     messages.stream_ingest_end_to_end,
     storage.merge_uploads_into_readings,
     storage.merge_trace_updates,
+    storage.tenant_datasets_end_to_end,
+    storage.offboard_tenants,
     tenants.message_size,
     tenants.tenant_usage,
     tenants.refusal_log,
@@ -52,10 +58,12 @@ PLANS = [
     quality.schema_drift,
     quality.schema_versions,
     windows.stream_window_metrics,
+    windows.emit_full_report,
     windows.read_tenant_reports,
     windows.posts_to_tenant_reports,
     alerts.alert_triggered_analysis,
     alerts.stream_maintenance_watch,
+    activity.activity_environment_effects,
     history.seasonal_profile,
     history.history_trend_workflow,
 ]
@@ -116,12 +124,25 @@ def test_last_published_reports_hold_the_timely_readings(tables, result):
     assert_same(payloads, expected)
 
 
-def test_each_trigger_emits_the_whole_table(spark, sample):
-    emitted = rows_of(windows.emit_full_report(spark, sample))
-    first, last = where(emitted, trigger_no=0), where(emitted, trigger_no=1)
-    whole = window_reports(platform(sample).live_readings, seconds=300)
-    assert_same(last, [report | {"trigger_no": 1} for report in whole])
-    keys = [
-        {(r["tenant_id"], r["dev_id"], r["window_start"]) for r in rows} for rows in (first, last)
-    ]
-    assert set() < keys[0] < keys[1]
+def assert_times_follow_sizes(items, size):
+    by_size = sorted((item[size], item["ingest_time"]) for item in items)
+    assert all(0 < a[1] <= b[1] and (a[0] == b[0]) == (a[1] == b[1]) for a, b in pairwise(by_size))
+    for item in items:
+        moved = [item[rate] * item["ingest_time"] for rate in ("ingest_rate_bs", "ingest_rate_rs")]
+        assert moved == pytest.approx([item[size], item["rows_ingested"]])
+
+
+@pytest.mark.parametrize("plan", [files.file_ingest_report])
+def test_file_reports_count_rows_and_share_the_time(tables, result):
+    untimed = result.drop_columns(["ingest_time", "ingest_rate_bs", "ingest_rate_rs"])
+    assert_same(untimed, platform(tables).file_ingest_report())
+    assert_times_follow_sizes(where(rows_of(result), outcome="loaded"), "file_size")
+
+
+@pytest.mark.parametrize("plan", [monitoring.measured_ingest_rates])
+def test_measured_times_add_up_to_their_batches(tables, result):
+    assert_same(result.drop_columns(LOAD_TIMES), platform(tables).loaded_items())
+    for (start, end), items in grouped(rows_of(result), "started_at", "ended_at").items():
+        seconds = sum(item["ingest_time"] for item in items)
+        assert seconds == pytest.approx((end - start).total_seconds())
+        assert_times_follow_sizes(items, "size_bytes")

@@ -22,6 +22,7 @@ from herdflow.streaming.monitors import RateAlerts, TenantMonitor
 from herdflow.streaming.runner import finish
 from herdflow.streaming.services import AnalyticsService, MessageIngest
 from herdflow.streaming.spikes import SpikeDetector
+from herdflow.streaming.tenant_datasets import TenantDatasets
 from herdflow.streaming.triggered_analysis import TriggeredAnalysis
 from herdflow.streaming.window_reports import FullReport
 from herdflow.streaming.window_scoring import WindowScoring
@@ -145,10 +146,21 @@ def test_full_report(folder, awkward, known, replayed):
     )
 
 
-def test_deduplication(folder, awkward, replayed):
+def test_deduplication(spark, folder, awkward, replayed):
     replayed("sensor_readings", "arrived_at", lambda s: ReadingDeduplicator(folder).start(s))
     expected = run_sql(awkward, messages.DEDUPE_DELIVERIES_SQL)
     assert_same(ReadingDeduplicator(folder).passed.read(), expected)
+    state = spark.read.parquet((folder / "seen").path)
+    assert state.columns == ["millisecond", "tenant_id", "dev_id", "batch"]
+    assert not (folder / "checkpoint" / "state").exists()
+
+
+def test_tenant_datasets(spark, folder, awkward, known, replayed):
+    datasets = TenantDatasets(folder, read_table(spark, awkward, "tenant_loaders"), known)
+    for _ in range(2):
+        datasets.load_files(read_table(spark, awkward, "uploads"), "0")
+    replayed("topic_messages", "arrived_at", datasets.follow)
+    assert_same(datasets.totals(), Platform(awkward).tenant_datasets_end_to_end())
 
 
 def test_window_history(folder, awkward, replayed):
