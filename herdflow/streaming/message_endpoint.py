@@ -14,17 +14,21 @@ from herdflow.sources.logs import Log, Snapshots
 from herdflow.sources.topics import Topics
 from herdflow.streaming.runner import Queries, start_batches
 
+USAGE = "tenant_id string, streamed_data_size bigint, last_charged_at timestamp"
+
 
 class MessageEndpoint:
     """Admits a stream of posts whose micro-batches come in order of receipt.
 
     Each tenant's usage is a small table that every batch writes anew. Keyed stream state would
-    instead send all of a busy tenant's posts through one task.
+    instead send all of a busy tenant's posts through one task. The table also holds each
+    tenant's latest charged post. If a later batch brings an earlier one, the verdicts would depend
+    on the batches, so the query fails instead.
     """
 
     def __init__(self, folder: Folder, topics: Topics):
         self.verdicts = Log(folder / "verdicts", VERDICTS)
-        self.usage = Snapshots(folder / "usage", "tenant_id string, streamed_data_size bigint")
+        self.usage = Snapshots(folder / "usage", USAGE)
         self._checkpoint = folder / "checkpoint"
         self._topics = topics
 
@@ -33,13 +37,17 @@ class MessageEndpoint:
 
     def _admit(self, profiles: DataFrame, posts: DataFrame, batch: str) -> None:
         opening = with_counters(profiles, self.usage.read(before=batch))
+        _require_order(posts, opening)
         self.verdicts.append(admit_posts(posts, opening), batch)
         accepted = self.verdicts.read(batch).where(is_accepted())
         closing = (
-            opening.select("tenant_id", "streamed_data_size")
-            .union(accepted.select("tenant_id", "size_bytes"))
+            opening.select(self.usage.schema.names)
+            .union(accepted.select("tenant_id", "size_bytes", "received_at"))
             .groupBy("tenant_id")
-            .agg(total("streamed_data_size").alias("streamed_data_size"))
+            .agg(
+                total("streamed_data_size").alias("streamed_data_size"),
+                F.max("last_charged_at").alias("last_charged_at"),
+            )
         )
         admitted = posts.join(accepted, posts["post_id"] == accepted["request_id"], "left_semi")
         messages = admitted.select(
@@ -54,3 +62,12 @@ class MessageEndpoint:
             partial(self.usage.write, closing, batch),
             partial(self._topics.publish, messages, batch),
         )
+
+
+def _require_order(posts: DataFrame, opening: DataFrame) -> None:
+    """Order can only matter to a tenant that has a quota."""
+    earliest = posts.groupBy("tenant_id").agg(F.min("received_at").alias("earliest"))
+    limited = earliest.join(opening.where(F.isnotnull("max_stream_size")), "tenant_id")
+    (tenant,) = limited.where("earliest < last_charged_at").select(F.min("tenant_id")).first()
+    if tenant is not None:
+        raise ValueError(f"the posts of tenant {tenant!r} don't come in order of receipt")

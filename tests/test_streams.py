@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from statistics import fmean
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from herdflow.jobs.producer import publish_readings
 from herdflow.plans import storage, windows
@@ -24,6 +24,7 @@ from herdflow.sources.tables import read_table, stream_table
 from herdflow.sources.topics import MESSAGE, FolderTopics
 from herdflow.streaming import live_tables
 from herdflow.streaming.closed_windows import LateDataWindows
+from herdflow.streaming.message_endpoint import MessageEndpoint
 from herdflow.streaming.runner import ROCKSDB_STATE, finish
 from herdflow.streaming.schema_guard import SchemaGuard
 from herdflow.streaming.services import AnalyticsService
@@ -135,6 +136,22 @@ def test_batch_boundaries_change_no_result(spark, awkward, in_small_batches):
         assert_same(plan(spark, in_small_batches), rows)
 
 
+def test_the_endpoint_refuses_a_backlog_that_is_out_of_order(spark, folder, awkward):
+    posts, known = Log(folder / "posts", TABLES["stream_posts"]), profiles(spark, awkward)
+    endpoint = MessageEndpoint(folder, FolderTopics(folder / "topics"))
+
+    def admit(day):
+        post = {"post_id": day, "tenant_id": "farm", "payload": b"{}"}
+        dated = post | {"received_at": MIDNIGHT + timedelta(day)}
+        posts.append(frame(spark, "stream_posts", [dated]), posts.next_label())
+        finish(endpoint.start(posts.stream(), known))
+
+    admit(2)
+    with pytest.raises(StreamingQueryException, match="order of receipt"):
+        admit(1)
+    assert endpoint.verdicts.read().count() == 1
+
+
 def test_a_missing_table_is_not_an_empty_stream(spark, folder):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         stream_table(spark, folder.path, "sensor_readings")
