@@ -61,7 +61,8 @@ class Log:
 
     def next_label(self) -> str:
         """A label for writers that number their batches by what is already there."""
-        return f"{max(map(int, self.batches()), default=-1) + 1:010d}"
+        numbers = (int(batch.partition(_LEVEL)[0]) for batch in self.batches())
+        return f"{max(numbers, default=-1) + 1:010d}"
 
     def append(self, rows: DataFrame, batch: str) -> Folder | None:
         """Add the rows under a label and return their folder, or None if it is already taken.

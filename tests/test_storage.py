@@ -86,7 +86,7 @@ def test_a_long_run_leaves_few_batches_and_adds_none_twice(spark, folder, monkey
     table = KeyedLog(folder, "key bigint, id bigint", ["key"])
     for no in [*range(50), 3, 49]:
         table.append(spark.range(no, no + 1, 1, 1).withColumn("key", F.col("id") % 20), f"{no:02}")
-    assert len(folder.names()) == 5
+    assert len(folder.names()) == 5 and int(table.next_label()) == 50
     assert ids(table.current()) == list(range(30, 50))
 
 
