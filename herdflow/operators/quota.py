@@ -80,22 +80,22 @@ def _with_foregone_verdicts(
 ) -> tuple[DataFrame, DataFrame]:
     """Decide what a running sum can for tenants without a cap, and give the allowances left."""
     size, room = F.col("size_bytes"), F.col("room")
-    cut = in_segments(requests.where(F.isnull("verdict")), ["tenant_id", *_ARRIVAL])
+    limited = lookup(requests, allowances.drop("held"), ["tenant_id"], ["request_id"], "left")
+    is_summable = F.isnull("verdict") & F.isnull("slots")
+    cut = in_segments(limited.where(is_summable), ["tenant_id", *_ARRIVAL])
     summed = with_sum_before(cut, "bytes_before", size, ["tenant_id"], _ARRIVAL)
-    limited = lookup(summed, allowances.drop("held"), ["tenant_id"], ["request_id"])
-    fits = F.isnull("slots") & (room.isNull() | (F.col("bytes_before") + size <= room))
-    prefix = limited.withColumn("verdict", F.when(fits, "accepted")).select(requests.columns)
+    fits = room.isNull() | (F.col("bytes_before") + size <= room)
+    prefix = summed.withColumn("verdict", F.when(fits, "accepted")).select(requests.columns)
     prefix = materialize(prefix, "accepted-prefix")
 
     accepted = total(F.when(F.isnotnull("verdict"), size))
     taken = prefix.groupBy("tenant_id").agg(accepted.alias("taken"))
-    left = allowances.join(taken, "tenant_id").withColumn("room", room - F.col("taken"))
-    left = materialize(left.drop("taken"), "allowances")
+    left = allowances.join(taken, "tenant_id", "left")
+    left = materialize(left.withColumn("room", room - F.zeroifnull("taken")).drop("taken"), "rooms")
     by_size = F.when(size > room, "over_quota").when(size == 0, "accepted")
-    marked = lookup(prefix, left.drop("held"), ["tenant_id"], ["request_id"]).withColumn(
-        "verdict", F.coalesce("verdict", F.when(F.isnull("slots"), by_size))
-    )
-    return marked.select(requests.columns).union(requests.where(F.isnotnull("verdict"))), left
+    marked = lookup(prefix, left.select("tenant_id", "room"), ["tenant_id"], ["request_id"])
+    marked = marked.withColumn("verdict", F.coalesce("verdict", by_size)).select(requests.columns)
+    return marked.union(limited.where(~is_summable).select(requests.columns)), left
 
 
 def _decided_by_tenant(requests: DataFrame, allowances: DataFrame) -> DataFrame:

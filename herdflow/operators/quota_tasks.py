@@ -34,8 +34,8 @@ def decide(requests: pa.Table, openings: pa.Table) -> pa.Table:
         return requests
     requests = requests.sort_by([(name, "ascending") for name in ("tenant_id", "at", "request_id")])
     opening_of = {opening["tenant_id"]: opening for opening in openings.to_pylist()}
-    verdicts, current = requests["verdict"].to_pylist(), None
-    columns = (requests[name].to_pylist() for name in ("tenant_id", "at", "size_bytes", "release"))
+    verdicts, current = _listed(requests["verdict"]), None
+    columns = (_listed(requests[name]) for name in ("tenant_id", "at", "size_bytes", "release"))
     for row, (tenant, at, size, release) in enumerate(zip(*columns)):
         if verdicts[row]:
             continue
@@ -93,6 +93,12 @@ def carry_forward(ledger: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(entries, LEDGER)
 
 
+def _listed(column: pa.ChunkedArray) -> list:
+    """Like ``to_pylist``, but several times as fast."""
+    values = column.to_pandas(integer_object_nulls=True)
+    return values.to_numpy(object, na_value=None).tolist()
+
+
 def _closing(entry: dict) -> dict:
     """The allowance that a segment leaves."""
     slots = _less(entry["slots"], entry["slots_taken"])
