@@ -11,6 +11,7 @@ Words are given as unsigned 64-bit hashes.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 
@@ -23,6 +24,8 @@ SAMPLED_STEPS = 3
 TABLES_PER_WINDOW_SIZE = 6
 MOST_REPETITIONS = 200
 TRIALS_PER_WINDOW_SIZE = 400
+# This bounds the memory of the walks, however long a text is.
+WINDOWS_AT_ONCE = 1 << 16
 _MERGE_STEPS = (2, 6, 14, 30)
 _SIEVE_BITS = 16
 
@@ -140,15 +143,19 @@ class WindowIndex:
         Gives, for each collision, the item, the position of a word that it shares with the text,
         and the position where the item would then start.
         """
-        return self._candidates(words, self.repetitions if len(words) else [])
+        return self._candidates(words, self.repetitions)
 
     def _candidates(self, words: np.ndarray, repetitions: Sequence[tuple[int, list[Table]]]):
-        padded = np.append(words, np.uint64(0))
-        low_bits, found = padded.astype(np.uint16), [np.empty((2, 0), np.int64)]
-        for seed, tables in repetitions:
+        found = [np.empty((2, 0), np.int64)]
+        for first, (seed, tables) in product(range(0, len(words), WINDOWS_AT_ONCE), repetitions):
+            reached = words[first : first + WINDOWS_AT_ONCE + STEPS]
             steps = 1 + max(table.steps[-1] for table in tables)
-            windows = Embedding(words, np.arange(len(words)), seed, steps)
-            found += [table.collisions(padded, low_bits, windows) for table in tables]
+            windows = Embedding(reached, np.arange(min(len(reached), WINDOWS_AT_ONCE)), seed, steps)
+            padded = np.append(reached, np.uint64(0))
+            low_bits = padded.astype(np.uint16)
+            for table in tables:
+                positions, places = table.collisions(padded, low_bits, windows)
+                found.append((first + positions, places))
         positions, places = np.concatenate(found, axis=1)
         items = np.searchsorted(self.bounds, places, "right") - 1
         return items, positions, positions - (places - self.bounds[items])

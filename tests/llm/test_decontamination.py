@@ -2,6 +2,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from herdflow.llm.cgk import WindowIndex
 from herdflow.llm.decontamination import Decontamination, closest_stretch
 from tests.llm.corpora import ODD_ROWS, Prose, documents, unordered
 
@@ -53,6 +54,15 @@ def test_recall_and_precision_against_brute_force(spark):
     assert len(edited) > 150 and np.mean(edited) >= 0.95
 
 
+def test_no_candidate_is_lost_between_blocks_of_windows(monkeypatch):
+    words = np.random.default_rng(0).integers(2**64, size=600, dtype=np.uint64)
+    index = WindowIndex([words[at : at + 40] for at in range(0, 560, 13)], np.full(44, 8), 0.9)
+    at_once = set(zip(*index.candidates(words)))
+    monkeypatch.setattr("herdflow.llm.cgk.WINDOWS_AT_ONCE", 50)
+    assert set(zip(*index.candidates(words))) == at_once
+    assert {(item, start) for item, _, start in at_once} == {(no, 13 * no) for no in range(44)}
+
+
 def test_case_and_punctuation_are_ignored_and_texts_do_not_run_together(spark):
     item = "which river flows through the old town of nowhere today"
     halves = [(2, "which river flows through the"), (3, "old town of nowhere today")]
