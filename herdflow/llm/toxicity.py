@@ -2,8 +2,9 @@
 
 Both are Kneser-Ney models over words in lower case; see ``kneser_ney``. A longer word is preceded
 by its stems, as if those were words, so that rare inflections of an insult still count. The
-difference of the log-likelihoods per word is turned into a probability by a logistic curve that is
-fitted to the examples. Only the examples are shuffled.
+difference of the log-likelihoods is divided by the number of tokens. A long text gets the highest
+value among all its passages, so that harmless text can't dilute a toxic part. A logistic curve that
+is fitted to the examples turns the value into a probability. Only the examples are shuffled.
 """
 
 import math
@@ -20,16 +21,18 @@ from herdflow.llm.kneser_ney import EDGE, ClassModels
 from herdflow.llm.logistic import fit_lasso_logistic
 from herdflow.llm.sampling import labelled_sample
 from herdflow.llm.tasks import Batches, map_batches, sized_batches, text_function
-from herdflow.llm.words import Words, bounds_of, pair_hashes
+from herdflow.llm.words import Words, bounds_of, pair_hashes, stretches
 
 STEM_BYTES = (4, 6)
+PASSAGE_TOKENS = 256
 _CURVE_PENALTY = 1e-4
+_RESOLUTION = 2.0**-24
 _SIGNATURE_WORDS = 5
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log odds of being toxic are ``intercept`` plus ``slope`` times the log ratio per word."""
+    """The log odds of being toxic are ``intercept`` plus ``slope`` times the mean log ratio."""
 
     models: Broadcast | None
     intercept: float
@@ -75,13 +78,24 @@ class ToxicityModel:
 
 
 def _log_ratio(models: Broadcast, text: Column | str) -> Column:
-    def per_word(texts: pa.Array) -> pa.Array:
+    def per_token(texts: pa.Array) -> pa.Array:
         words, owners = _with_edges(texts)
         ordinary, toxic = models.value.probabilities(words)
-        totals, lengths = np.bincount(owners, np.log(toxic / ordinary)), np.bincount(owners)
-        return pa.array(np.where(lengths > 1, totals / lengths, 0.0))
+        lengths = np.bincount(owners)
+        return pa.array(_highest_passage_means(np.log(toxic / ordinary), lengths) * (lengths > 1))
 
-    return text_function(per_word, pa.float64(), text)
+    return text_function(per_token, pa.float64(), text)
+
+
+def _highest_passage_means(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each text, the highest mean over ``PASSAGE_TOKENS`` in a row, or over all of fewer."""
+    # Integer sums are exact, so a text's value doesn't depend on the texts before it.
+    sums, bounds = bounds_of((values / _RESOLUTION).astype(np.int64)), bounds_of(lengths)
+    widths = np.minimum(lengths, PASSAGE_TOKENS)
+    passages = lengths - widths + 1
+    starts = stretches(bounds[:-1], passages)
+    totals = sums[starts + np.repeat(widths, passages)] - sums[starts]
+    return np.maximum.reduceat(totals, bounds_of(passages)[:-1]) * _RESOLUTION / widths
 
 
 def _with_edges(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

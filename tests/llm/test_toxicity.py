@@ -34,6 +34,12 @@ def test_words_inflections_and_word_order_count(spark, prose, model):
     assert list(scores_of(spark, model, texts) >= 0.5) == [True] * 3 + [False] * 3
 
 
+def test_harmless_text_does_not_dilute_a_toxic_passage(spark, prose, model):
+    harmless, rant = prose.text(20_000), " ".join(f"{prose.text(9)} zorblat" for _ in range(15))
+    scores = scores_of(spark, model, [harmless, f"{harmless} {rant}", harmless])
+    assert scores[0] == scores[2] < 0.5 <= scores[1]
+
+
 def test_each_model_is_a_distribution_after_any_word(model):
     models = model.models.value
     outcomes = np.append(models.words, np.uint64(12345))
