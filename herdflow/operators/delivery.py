@@ -27,9 +27,14 @@ LONGEST_PAUSE = MINUTE
 
 
 def with_latency(readings: DataFrame, clock: Column | str = "arrived_at") -> DataFrame:
-    """The readings that have a ``latency_ns``: exact nanoseconds from ``time_ns`` to a clock."""
-    timed = readings.withColumn("latency_ns", F.try_subtract(epoch_ns(clock), "time_ns"))
-    return timed.where(F.isnotnull("latency_ns"))
+    """The readings that have a ``time_ns``, with the exact ``latency_ns`` from it to a clock.
+
+    A latency that doesn't fit 64 bits counts as the nearest one that does.
+    """
+    wide = F.unix_micros(clock).cast("decimal(25, 0)") * 1000 - F.col("time_ns")
+    nearest = F.greatest(F.least(wide, F.lit(2**63 - 1)), F.lit(-(2**63))).cast("long")
+    latency = F.coalesce(F.try_subtract(epoch_ns(clock), "time_ns"), nearest)
+    return readings.where(F.isnotnull("time_ns")).withColumn("latency_ns", latency)
 
 
 def daily_latency(readings: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from herdflow.operators.concurrency import app_concurrency
+from herdflow.operators.delivery import daily_latency
 from herdflow.sources.topics import MESSAGE, FolderTopics
 from herdflow.streaming.runner import finish
 from herdflow.streaming.tenant_datasets import TenantDatasets
@@ -43,6 +44,13 @@ def test_a_tenant_defines_a_dataset_and_feeds_it_files_and_messages(spark, folde
     ]
 
 
+def test_a_latency_beyond_64_bits_still_counts(spark):
+    times = [-(2**63), nanos(NOON) - 5, nanos(NOON) + 2, None]
+    readings = [{"tenant_id": "farm", "arrived_at": NOON, "time_ns": time} for time in times]
+    day = daily_latency(frame(spark, "sensor_readings", readings)).first()
+    assert (day.readings, day.min_ns, day.median_ns, day.max_ns) == (3, -2, 5, 2**63 - 1)
+
+
 def test_calls_that_only_touch_do_not_overlap(spark):
     timed = [("1", "2"), ("3", " 2\n"), ("4", "1.5"), ("1e1", "0.0000005")]
     untimed = [("5", "0.00000049"), ("6", "-1"), ("1e10", "1"), ("7", None)]
