@@ -29,6 +29,7 @@ from herdflow.streaming.message_ingest import TopicConsumer
 from herdflow.streaming.monitors import RateAlerts, TenantMonitor, WriteLog
 from herdflow.streaming.runner import finish
 from herdflow.streaming.staged_files import StagingManager
+from herdflow.streaming.tenant_datasets import TenantDatasets
 from herdflow.streaming.window_reports import FullReport, ReportPublisher
 
 OPTIONS = {
@@ -40,6 +41,7 @@ OPTIONS = {
         "help": "a Parquet table, or JSON files of upload limits and of message limits",
     },
     "--requests": {"required": True, "help": "folder of requests, in Parquet"},
+    "--loaders": {"required": True, "help": "the tenants' loaders, in Parquet"},
     "--files": {"required": True, "help": "a csv or json file, or a folder of them"},
     "--sender": {"required": True, "help": "the tenant that the files belong to"},
     "--folder": {"required": True, "help": "the job's own folder; use it again to resume"},
@@ -119,6 +121,15 @@ def consume(spark: SparkSession, args: Namespace) -> None:
     finish(consumer.start(messages, _profiles(spark, args), args.every))
 
 
+def load_datasets(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load a batch of uploads, then the data topics, into the tables that tenants define."""
+    loaders = spark.read.schema(TABLES["tenant_loaders"]).parquet(args.loaders)
+    uploads = spark.read.schema(TABLES["uploads"]).parquet(args.requests)
+    datasets = TenantDatasets(Folder(spark, args.folder), loaders, _profiles(spark, args))
+    finish(datasets.start(uploads, args.batch, _messages(spark, args, in_order=False), args.every))
+    return datasets.totals()
+
+
 def monitor(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep each tenant's ingestion status, and give notice of rates that are out of bounds."""
     folder, writes = Folder(spark, args.folder), WriteLog(Folder(spark, args.writes)).stream()
@@ -162,6 +173,7 @@ COMMANDS = {
     admit_posts: f"--requests --topics {_STREAM}",
     produce: "--files --sender --profiles --topics --batch",
     consume: f"--topics --topic --store --strict --write-log {_STREAM}",
+    load_datasets: f"--loaders --requests --batch --topics --topic --output {_STREAM}",
     monitor: f"writes --output {_STREAM}",
     show_table: "--store --dataset --tenant --output",
     report_windows: f"--topics --topic --window {_STREAM}",
