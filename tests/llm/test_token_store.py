@@ -7,8 +7,10 @@ import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer, normalizers
 
+from herdflow.llm.tasks import map_batches
 from herdflow.llm.token_store import LEVEL, TokenStore
 from herdflow.llm.tokenizing import Encoder, tokenizer_file
 from tests.llm.corpora import ODD_ROWS, Prose, documents, unordered
@@ -78,6 +80,23 @@ def test_odd_rows(spark, folder, tokenizer):
     assert ids == [None, None, *sorted(ids[2:])]
 
 
+def test_tasks_that_are_lost_after_writing_store_nothing_twice(
+    spark, folder, tokenizer, monkeypatch
+):
+    def flaky(rows, function, schema):
+        def fail_at_the_first_attempt(batches):
+            yield from function(batches)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("this task is lost on purpose")
+
+        return map_batches(rows, fail_at_the_first_attempt, schema)
+
+    monkeypatch.setattr("herdflow.llm.token_store.map_batches", flaky)
+    rows = [(no, f"text number {no}") for no in range(100)]
+    TokenStore.write(documents(spark, rows), folder, tokenizer, end_id=2, shard_bytes=3000)
+    assert read_back(TokenStore(folder)) == encoded(tokenizer, rows)
+
+
 def test_an_empty_table_gives_an_empty_store(spark, folder, tokenizer):
     assert read_back(TokenStore.write(documents(spark, []), folder, tokenizer, end_id=2)) == []
 
