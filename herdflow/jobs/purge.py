@@ -61,7 +61,8 @@ def purge_log(log: Log, owner: Column, profiles: DataFrame) -> None:
         marked = lookup(owned, present, ["_owner"], log.schema.names, "left")
         return marked.where("_present OR _owner IS NULL")
 
-    log.rewrite(log.batches(), remaining)
+    if not log.rewrite(log.batches(), remaining):
+        raise OSError(f"{log.folder.path} was compacted during the purge; run it again")
 
 
 def departed_folders(table: TenantLog, profiles: DataFrame) -> DataFrame:

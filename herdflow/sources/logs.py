@@ -79,21 +79,25 @@ class Log:
             return None
         return pending.move_to(self._batch_folder(batch))
 
-    def rewrite(self, batches: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(self, batches: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> bool:
         """Replace batches by one that holds what ``change`` makes of their ``labelled`` rows.
 
         The new batch names those that it replaces, so one rename does all. Their folders are then
-        removed if this run made the log, and otherwise only no longer read.
+        removed if this run made the log, and otherwise only no longer read. Returns False, and
+        changes nothing, if another writer has replaced one of them in the meantime.
         """
         if batches:
-            level = 1 + max(map(_level, batches))
             pending = self._write_aside(change(self._scan(batches)))
             replaced = sorted({*batches, *self._replaced_by(batches)})
             pending.write_file(_REPLACES, "\n".join(replaced).encode())
-            newest = max(batches).partition(_LEVEL)[0]
+            if not set(batches).issubset(self.batches()):
+                pending.remove()
+                return False
+            newest, level = max(batches).partition(_LEVEL)[0], 1 + max(map(_level, batches))
             pending.move_to(self._batch_folder(f"{newest}{_LEVEL}{level}"))
         for batch in self._stored().difference(self.batches()) if self.folder.own else ():
             self._batch_folder(batch).remove()
+        return True
 
     def read(self, batch: str | None = None) -> DataFrame:
         """The rows of one batch, or of all."""

@@ -5,21 +5,25 @@ import threading
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from herdflow.jobs.file_ingest import FileIngest
-from herdflow.operators.messages import sensor_readings
-from herdflow.plans import alerts, messages, monitoring, windows
+from herdflow.jobs.loaders import import_readings
+from herdflow.operators.messages import sensor_readings, topic_positions
+from herdflow.plans import alerts, messages, monitoring, storage, windows
 from herdflow.plans._shared import profiles, readings
+from herdflow.schemas import SENSOR
 from herdflow.sources.logs import Log
 from herdflow.sources.replay import Replay
 from herdflow.sources.staging import Staging
 from herdflow.sources.tables import read_table
+from herdflow.sources.tenant_store import TenantStore
 from herdflow.sources.topics import FolderTopics
 from herdflow.streaming import live_tables
 from herdflow.streaming.closed_windows import WindowHistory
 from herdflow.streaming.deliveries import ReadingDeduplicator
 from herdflow.streaming.monitors import RateAlerts, TenantMonitor
-from herdflow.streaming.runner import finish
+from herdflow.streaming.runner import finish, start_batches
 from herdflow.streaming.services import AnalyticsService, MessageIngest
 from herdflow.streaming.spikes import SpikeDetector
 from herdflow.streaming.tenant_datasets import TenantDatasets
@@ -163,6 +167,34 @@ def test_tenant_datasets(spark, folder, awkward, known, replayed):
     assert_same(datasets.totals(), Platform(awkward).tenant_datasets_end_to_end())
 
 
+def test_topic_positions(folder, awkward, replayed):
+    def table(stream):
+        return live_tables.LiveTable(folder, topic_positions(stream), ["topic"])
+
+    stream = replayed("topic_messages", "arrived_at", lambda stream: table(stream).start())
+    assert_same(table(stream).read(), run_sql(awkward, messages.READ_TOPICS_SQL))
+
+
+def test_maintenance_list(spark, folder, awkward, known, replayed):
+    def table(stream):
+        live = sensor_readings(stream, known)
+        return live_tables.maintenance_list(live, readings(spark, awkward), folder)
+
+    stream = replayed("topic_messages", "arrived_at", lambda stream: table(stream).start())
+    assert_same(table(stream).read(), Platform(awkward).stream_maintenance_watch())
+
+
+def test_upserts_from_a_stream(folder, awkward, replayed):
+    def upsert(delivered, batch):
+        import_readings(delivered, store, batch)
+
+    store = TenantStore(folder / "store")
+    replayed("sensor_readings", "arrived_at", lambda s: start_batches(s, folder / "state", upsert))
+    stored = store.read(SENSOR, F.count("*").alias("versions"))
+    expected = run_sql(awkward, storage.LAST_WRITES_SQL)
+    assert_same(stored.select("tenant_id", *SENSOR.columns, "versions"), expected)
+
+
 def test_window_history(folder, awkward, replayed):
     replayed("sensor_readings", "arrived_at", lambda stream: WindowHistory(folder).start(stream))
     assert_same(WindowHistory(folder).read(), run_sql(awkward, windows.WINDOW_HISTORY_SQL))
@@ -207,13 +239,17 @@ def test_rate_alerts(folder, awkward, known, replayed):
     [
         (lambda s, known, folder: live_tables.device_status(s, folder), alerts.DEVICE_STATUS_SQL),
         (lambda s, known, folder: live_tables.movement_bouts(s, folder), alerts.MOVEMENT_BOUTS_SQL),
+        (
+            lambda s, known, folder: live_tables.sliding_stats(s, folder),
+            windows.SLIDING_WINDOW_STATS_SQL,
+        ),
         (live_tables.surroundings_alerts, alerts.ENVIRONMENT_ALERTS_SQL),
         (
             lambda s, known, folder: WindowScoring(s, known, folder, FolderTopics(folder / "out")),
             alerts.SCORE_WINDOWS_SQL,
         ),
     ],
-    ids=["status", "bouts", "surroundings", "scores"],
+    ids=["status", "bouts", "sliding", "surroundings", "scores"],
 )
 def test_live_tables(folder, awkward, known, replayed, create, sql):
     stream = replayed("sensor_readings", "arrived_at", lambda s: create(s, known, folder).start())

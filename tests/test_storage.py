@@ -107,6 +107,15 @@ def test_compaction_survives_a_crash_and_removes_only_its_own(spark, folder, mon
     assert len(log.batches()) <= 4 and ("batch=0" in folder.names()) != own
 
 
+def test_two_writers_do_not_merge_the_same_batch_twice(spark, tmp_path):
+    first, second = (Log(Folder(spark, str(tmp_path)), "id bigint") for _ in range(2))
+    for no in range(3):
+        first.append(spark.range(no, no + 1), str(no))
+    assert first.rewrite(["0", "1"], lambda rows: rows)
+    assert not second.rewrite(["0", "1", "2"], lambda rows: rows)
+    assert ids(second.read()) == [0, 1, 2]
+
+
 def test_snapshots_drop_only_their_own_old_versions(spark, folder):
     Snapshots(folder, "id bigint").write(spark.range(1))
     table = Snapshots(folder, "id bigint")

@@ -136,6 +136,11 @@ def test_batch_boundaries_change_no_result(spark, awkward, in_small_batches):
         assert_same(plan(spark, in_small_batches), rows)
 
 
+def test_emitted_reports_do_not_depend_on_the_size_of_a_micro_batch(spark, awkward, monkeypatch):
+    monkeypatch.setattr("herdflow.sources.tables.BYTES_PER_CORE_AND_BATCH", 12_000)
+    assert_same(windows.emit_full_report(spark, awkward), Platform(awkward).emit_full_report())
+
+
 def test_the_endpoint_refuses_a_backlog_that_is_out_of_order(spark, folder, awkward):
     posts, known = Log(folder / "posts", TABLES["stream_posts"]), profiles(spark, awkward)
     endpoint = MessageEndpoint(folder, FolderTopics(folder / "topics"))

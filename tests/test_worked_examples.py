@@ -1,10 +1,16 @@
 """Small cases whose results were worked out by hand."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+
+import pytest
+from pyspark.sql import functions as F
 
 from herdflow.operators.concurrency import app_concurrency
 from herdflow.operators.delivery import daily_latency
+from herdflow.operators.load_times import with_load_times
+from herdflow.operators.monitor import minute_rates
 from herdflow.sources.topics import MESSAGE, FolderTopics
+from herdflow.streaming.monitors import WriteLog
 from herdflow.streaming.runner import finish
 from herdflow.streaming.tenant_datasets import TenantDatasets
 from tests.support.tables import assert_same, frame, nanos
@@ -44,6 +50,22 @@ def test_a_tenant_defines_a_dataset_and_feeds_it_files_and_messages(spark, folde
     ]
 
 
+def test_a_healthy_batch_is_logged_in_order_and_is_not_too_slow(spark, folder):
+    schema = "tenant_id string, source_id bigint, received_at timestamp, size_bytes bigint"
+    sent = {"tenant_id": "farm", "size_bytes": 99}
+    rows = [
+        sent | {"source_id": no, "received_at": NOON - timedelta(microseconds=1 + no)}
+        for no in range(200)
+    ]
+    messages = frame(spark, schema, rows).withColumn("rows_ingested", F.lit(1))
+    log, known = WriteLog(folder), frame(spark, "tenant_profiles", [])
+    log.add(with_load_times(messages, F.col("size_bytes"), NOON, NOON + timedelta(seconds=2)), "0")
+    (minute,) = minute_rates(log.read(), known).collect()
+    assert (minute.mean_write_s, minute.too_slow) == (pytest.approx(0.01, abs=1e-5), False)
+    by_id = [write.received_at for write in sorted(log.read().collect())]
+    assert by_id == sorted(by_id)
+
+
 def test_a_latency_beyond_64_bits_still_counts(spark):
     times = [-(2**63), nanos(NOON) - 5, nanos(NOON) + 2, None]
     readings = [{"tenant_id": "farm", "arrived_at": NOON, "time_ns": time} for time in times]
