@@ -22,14 +22,17 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a table that has one row per key, however hot a key is in ``rows``.
 
-    A dimension within the session's broadcast threshold is left for Spark to broadcast. A larger
-    one is copied once per salt, and each key's rows are split by the ``salt_by`` columns. Unlike
-    adaptive skew handling, this also works inside stateful streaming queries.
+    A dimension within the session's broadcast threshold is left for Spark to broadcast. With a
+    larger one, the rows of hot keys are split by the ``salt_by`` columns, and only those keys of
+    the dimension are copied. Unlike adaptive skew handling, this also works inside stateful
+    streaming queries.
     """
     if fits_broadcast(dimension):
         return rows.join(dimension, list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), SALTS))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    key = F.xxhash64(*(F.col(name).try_cast(dimension.schema[name].dataType) for name in on))
+    salts = _salts(rows, key)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), salts))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
@@ -110,6 +113,19 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return cut.join(counts, segment).withColumn("rank", F.col("rank") + place).drop("segment")
 
 
+def _salts(rows: DataFrame, key: Column) -> Column:
+    """Into how many parts the rows of each ``key`` are split.
+
+    As many of the largest keys are hot as there are cores, so no other key holds more than one
+    core's share of the rows. A stream can't be counted ahead, so all its keys are split.
+    """
+    if rows.isStreaming:
+        return F.lit(SALTS)
+    tasks = cores(rows.sparkSession)
+    largest = rows.groupBy(key.alias("key")).count().orderBy(F.desc("count"), "key").take(tasks)
+    return F.when(key.isin([row.key for row in largest]), max(SALTS, tasks)).otherwise(1)
+
+
 def _before(
     rows: DataFrame,
     keys: Sequence[str],

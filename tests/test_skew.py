@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from herdflow.operators import skew
 from herdflow.operators.monitor import smoothed_gaps
 from herdflow.operators.quantiles import medians
+from herdflow.session import cores
 from tests.support.tables import assert_same, frame, from_nanos, grouped, rows_of
 
 
@@ -39,6 +40,18 @@ def test_a_dimension_too_large_to_broadcast_is_salted(values, setting, how):
     assert joined.where("key = 'hot'").select(F.spark_partition_id()).distinct().count() == 4
 
 
+def test_only_the_largest_keys_are_salted(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(3000).selectExpr("id AS no", "int(if(id % 3 = 0, 0, id % 100)) AS key")
+    names = spark.range(100).selectExpr("id AS key", "-id AS name")
+    joined = skew.lookup(rows, names, ["key"], ["no"])
+    assert_same(joined, rows.join(names, "key"))
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    split = {row.key for row in tasks.where("count > 1").collect()}
+    assert 0 in split and len(split) <= cores(spark)
+
+
 @pytest.mark.parametrize("period_rows", [1, 100, 10_000])
 def test_running_values_do_not_depend_on_the_buckets(values, setting, monkeypatch, period_rows):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
