@@ -2,9 +2,12 @@
 
 import sys
 import tempfile
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +24,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_replacing = Lock()
+_users_of_replaced: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -73,10 +79,31 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def set_unless_chosen(spark: SparkSession, name: str, value: object) -> None:
-    """Replace one of Spark's defaults. A value that the session was given stays."""
-    if spark.conf.get(name, None) is None:
-        spark.conf.set(name, str(value))
+def listing_per_core(spark: SparkSession) -> dict[str, str]:
+    """The setting that lists folders with one task per core, and not one per path."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark))}
+
+
+@contextmanager
+def unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Replace some of Spark's defaults for a while. A value that the session was given stays.
+
+    Where threads overlap, a default comes back when the last of them is done.
+    """
+    with _replacing:
+        users = _users_of_replaced.setdefault(spark, Counter())
+        ours = [name for name in settings if users[name] or spark.conf.get(name, None) is None]
+        for name in ours:
+            spark.conf.set(name, settings[name])
+        users.update(ours)
+    try:
+        yield
+    finally:
+        with _replacing:
+            users.subtract(ours)
+            for name in ours:
+                if not users[name]:
+                    spark.conf.unset(name)
 
 
 @contextmanager

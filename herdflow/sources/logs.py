@@ -17,8 +17,8 @@ from herdflow.folders import Folder
 from herdflow.functions.names import tenant_folder
 from herdflow.functions.text_formats import EXACT_JSON
 from herdflow.operators.keyed import last_per_key
-from herdflow.session import cores, leaves_cores_idle
-from herdflow.sources.tables import file_stream, list_files_per_core
+from herdflow.session import cores, leaves_cores_idle, listing_per_core, unless_chosen
+from herdflow.sources.tables import file_stream
 
 COMPACTED_AT_ONCE = 16
 _LEVEL, _REPLACES = ".compacted", "_replaces"
@@ -113,9 +113,9 @@ class Log:
         Spark cuts between any two files, which would split batches and lose their order.
         """
         spark = self.folder.spark
-        list_files_per_core(spark)
         reader = (spark.readStream if in_order else file_stream(spark)).format(self._format)
-        return reader.schema(self.schema).option("recursiveFileLookup", True).load(self.folder.path)
+        with unless_chosen(spark, listing_per_core(spark)):
+            return reader.load(self.folder.path, schema=self.schema, recursiveFileLookup=True)
 
     def _compact(self) -> None:
         for level in count():
@@ -149,14 +149,14 @@ class Log:
 
     def _scan(self, batches: Sequence[str], partition: str | None = None) -> DataFrame:
         spark, schema = self.folder.spark, StructType(list(self.schema))
-        list_files_per_core(spark)
         for name in ("batch", *self._partition_by):
             schema.add(name, "string")
         folders = [self._batch_folder(batch) for batch in batches]
         if partition:
             folders = [folder / partition for folder in folders if (folder / partition).exists()]
         reader = spark.read.format(self._format).schema(schema).option("basePath", self.folder.path)
-        return reader.load([folder.path for folder in folders])
+        with unless_chosen(spark, listing_per_core(spark)):
+            return reader.load([folder.path for folder in folders])
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each partition folder's rows into few files, but split a hot one over tasks.

@@ -5,15 +5,14 @@ running queries. Without an interval they process what has arrived and stop. Sta
 same folder, a job goes on from its checkpoint.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from herdflow.folders import Folder
-from herdflow.session import cores, is_local
+from herdflow.session import cores, is_local, listing_per_core, unless_chosen
 
 Queries = list[StreamingQuery]
 
@@ -44,7 +43,7 @@ def start_batches(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(labelled)
-    with _unless_chosen(stream.sparkSession, _stream_defaults(checkpoint)):
+    with unless_chosen(stream.sparkSession, _stream_defaults(checkpoint)):
         return [writer.option("checkpointLocation", checkpoint.path).start()]
 
 
@@ -88,23 +87,10 @@ def _stream_defaults(checkpoint: Folder) -> dict[str, str]:
     checkpoint without starting subprocesses.
     """
     spark = checkpoint.spark
-    defaults = {"spark.sql.shuffle.partitions": str(cores(spark))}
+    defaults = {"spark.sql.shuffle.partitions": str(cores(spark)), **listing_per_core(spark)}
     if not is_local(spark):
         return defaults | ROCKSDB_STATE
     defaults["spark.sql.artifact.isolation.enabled"] = "false"
     if checkpoint.uri.startswith("file:"):
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = _RENAMING_CHECKPOINTS
     return defaults
-
-
-@contextmanager
-def _unless_chosen(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session wasn't given, for a starting query to copy."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
