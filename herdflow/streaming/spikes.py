@@ -1,14 +1,13 @@
 """Alerts on sudden temperature jumps, raised as readings arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from herdflow.folders import Folder
 from herdflow.operators.alerts import last_fresh_readings, temperature_spikes
 from herdflow.operators.readings import usable
-from herdflow.session import side_by_side
-from herdflow.sources.logs import Log, Snapshots
+from herdflow.schemas import DEVICE
+from herdflow.sources.logs import Log
 from herdflow.streaming.runner import Queries, start_batches
 
 _READING = "reading_id bigint, tenant_id string, dev_id string, readable_time timestamp"
@@ -16,16 +15,31 @@ _ALERT = f"{_READING}, temperature double, previous_temperature double, jump dou
 _LAST_READING = f"{_READING}, arrived_at timestamp, temperature float"
 
 
+class _LastReadings(Log):
+    """The newest reading of each device in each batch. Merging batches keeps the newest of all."""
+
+    def __init__(self, folder: Folder):
+        super().__init__(folder, _LAST_READING, compacting=True)
+
+    def before(self, batch: str) -> DataFrame:
+        """For the devices of the latest ``batch``, their last fresh reading from earlier ones."""
+        earlier = self.labelled().where(F.col("batch") != batch)
+        return self._compacted(earlier.join(self.read(batch).select(*DEVICE), DEVICE, "semi"))
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return last_fresh_readings(rows.drop("batch"))
+
+
 class SpikeDetector:
     """Compares each fresh reading with the one before, over micro-batches in order of arrival.
 
-    Each device's last fresh reading is a table that every batch writes anew. Keyed stream state
-    would instead send all readings of a hot device through one task.
+    Last readings are kept in a log, to which a batch adds one row for each of its own devices.
+    Keyed stream state would instead send all readings of a hot device through one task.
     """
 
     def __init__(self, folder: Folder):
         self.alerts = Log(folder / "alerts", _ALERT)
-        self._last = Snapshots(folder / "last", _LAST_READING)
+        self._last = _LastReadings(folder / "last")
         self._checkpoint = folder / "checkpoint"
 
     def start(self, readings: DataFrame, every: str | None = None) -> Queries:
@@ -33,9 +47,6 @@ class SpikeDetector:
         return start_batches(kept, self._checkpoint, self._compare, every)
 
     def _compare(self, arrived: DataFrame, batch: str) -> None:
-        readings = arrived.union(self._last.read(before=batch))
-        side_by_side(
-            arrived.sparkSession,
-            partial(self.alerts.append, temperature_spikes(readings), batch),
-            partial(self._last.write, last_fresh_readings(readings), batch),
-        )
+        self._last.append(last_fresh_readings(arrived), batch)
+        readings = arrived.unionByName(self._last.before(batch))
+        self.alerts.append(temperature_spikes(readings), batch)

@@ -18,6 +18,7 @@ from herdflow.plans.messages import (
     read_topics,
 )
 from herdflow.schemas import TABLES
+from herdflow.session import listing_per_core
 from herdflow.sources.logs import Log
 from herdflow.sources.replay import Replay
 from herdflow.sources.tables import read_table, stream_table
@@ -28,6 +29,7 @@ from herdflow.streaming.message_endpoint import MessageEndpoint
 from herdflow.streaming.runner import ROCKSDB_STATE, finish
 from herdflow.streaming.schema_guard import SchemaGuard
 from herdflow.streaming.services import AnalyticsService
+from herdflow.streaming.spikes import SpikeDetector
 from herdflow.streaming.window_reports import FullReport, ReportPublisher
 from herdflow.streaming.window_scoring import WindowScoring
 from tests.support.awkward_tables import USUAL_VALUES
@@ -76,6 +78,32 @@ def test_a_closed_window_drops_late_readings_and_keeps_no_state(folder, feed):
     assert drops[-1].open_windows == 2
 
 
+def test_a_silent_device_is_remembered_without_being_rewritten(spark, folder, feed, monkeypatch):
+    monkeypatch.setattr("herdflow.sources.logs.COMPACTED_AT_ONCE", 2)
+    job = SpikeDetector(folder / "job")
+    arrivals = [
+        reading(10, temperature=10.0),
+        reading(5, temperature=30.0, arrived_at=MIDNIGHT + timedelta(seconds=11)),
+        reading(20, dev_id="other", temperature=10.0),
+        reading(30, temperature=15.0),
+    ]
+    for arrival in arrivals:
+        send(feed, arrival)
+        finish(job.start(feed.stream()))
+    assert [(row.reading_id, row.jump) for row in job.alerts.read().collect()] == [(30, 5)]
+    state = Log(folder / "job" / "last", "dev_id string")
+    assert [row.dev_id for row in state.read(state.batches()[-1]).collect()] == ["tag"]
+
+
+def test_jobs_leave_the_settings_of_the_session_as_they_were(spark, folder, feed):
+    settings = spark.conf.getAll
+    send(feed, reading(10))
+    job = live_tables.window_metrics(feed.stream(), folder)
+    finish(job.start())
+    assert job.read().count() == 1 and spark.conf.getAll == settings
+    assert not settings.keys() & listing_per_core(spark).keys()
+
+
 @pytest.mark.parametrize("plan", [windows.stream_late_data])
 def test_only_late_readings_may_be_dropped(tables, result):
     newest, placed = datetime.min, []
