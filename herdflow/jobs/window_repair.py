@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdflow.folders import Folder
+from herdflow.folders import Folder, materialize
+from herdflow.functions.clock import MINUTE, period_no
+from herdflow.operators.readings import identified
 from herdflow.operators.windows import DEVICE_WINDOW, WINDOW_REPORT, is_timely, window_metrics
+from herdflow.schemas import DEVICE
+from herdflow.session import fits_broadcast
 from herdflow.sources.logs import KeyedLog
 
 
@@ -23,7 +27,7 @@ class WindowTable:
 
         Other windows aren't written, and repairing again stores the same values.
         """
-        batch = self._upsert(self._reports(readings).where("rows_added > 0"))
+        batch = self._upsert(self._reports(needed_for_repair(readings)).where("rows_added > 0"))
         before = F.col("total_output_rows") - F.col("rows_added")
         repaired = self._log.read(batch)
         return repaired.select(
@@ -44,3 +48,21 @@ class WindowTable:
     @staticmethod
     def _reports(readings: DataFrame) -> DataFrame:
         return window_metrics(readings, F.count_if(~is_timely()).alias("rows_added"))
+
+
+def needed_for_repair(readings: DataFrame) -> DataFrame:
+    """All readings of the windows that missed one, with as few others as a scan can leave out.
+
+    The windows' span of time is pushed to the scan, and the windows themselves are broadcast if
+    they fit. A join to more would shuffle the readings, which costs more than aggregating them.
+    """
+    minute = period_no("readable_time", MINUTE)
+    window = F.xxhash64(*DEVICE, minute)
+    late = identified(readings).where(~is_timely())
+    missed = materialize(late.select(window, minute).toDF("window", "minute").distinct(), "missed")
+    span = missed.select(F.min("minute") * MINUTE, (F.max("minute") + 1) * MINUTE).first()
+    start, end = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in span)
+    in_span = readings.where((F.col("readable_time") >= start) & (F.col("readable_time") < end))
+    if fits_broadcast(missed):
+        return in_span.join(missed, window == missed["window"], "semi")
+    return in_span

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from herdflow.folders import Folder
 from herdflow.jobs import bookkeeping, loaders, purge
 from herdflow.jobs.trend_workflow import TrendWorkflow
-from herdflow.jobs.window_repair import WindowTable
+from herdflow.jobs.window_repair import WindowTable, needed_for_repair
 from herdflow.operators.reports import UnknownTenant
 from herdflow.operators.windows import window_metrics
 from herdflow.operators.wrangling import Wrangling
 from herdflow.plans._shared import profiles, readings, report_messages
 from herdflow.plans.windows import read_tenant_reports
 from herdflow.schemas import DATASETS, SENSOR, TRACE
-from herdflow.session import shared_path
+from herdflow.session import shared_path, unless_chosen
 from herdflow.sources import topics
 from herdflow.sources.keyed_json import read_keyed_json, read_profiles
 from herdflow.sources.logs import KeyedLog, Log, Snapshots, TenantLog
@@ -52,6 +52,16 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         shared_path(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_default_comes_back_when_its_last_user_is_done(spark):
+    default, chosen = "spark.sql.files.maxPartitionNum", "spark.sql.shuffle.partitions"
+    first, second = (unless_chosen(spark, {default: "7", chosen: "7"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert (spark.conf.get(default), spark.conf.get(chosen)) == ("7", "4")
+    assert (spark.conf.get(default, None), spark.conf.get(chosen)) == (None, "4")
+
+
 def test_nothing_is_removed_from_a_folder_that_the_caller_named(spark, tmp_path):
     named = (Folder(spark, str(tmp_path)) / "data").create()
     with pytest.raises(PermissionError):
@@ -221,6 +231,18 @@ def test_a_repaired_table_equals_the_batch_report(spark, folder, awkward):
         assert_same(table.read(), window_metrics(delivered))
 
 
+def test_a_repair_reads_only_the_windows_that_missed_a_reading(spark):
+    delivered = spark.range(600).selectExpr(
+        "id",
+        "'farm' AS tenant_id",
+        "string(id % 2) AS dev_id",
+        "timestamp_seconds(id) AS readable_time",
+        "timestamp_seconds(if(id IN (61, 420), 9000, id)) AS arrived_at",
+    )
+    assert ids(needed_for_repair(delivered)) == [*range(61, 120, 2), *range(420, 480, 2)]
+    assert ids(needed_for_repair(delivered.where("id < 60"))) == []
+
+
 def test_a_rerun_of_the_workflow_replaces_its_results(spark, folder, awkward):
     known, published = profiles(spark, awkward), report_messages(spark, awkward)
     everyone = rows_of(TrendWorkflow(folder).run(published, known))
