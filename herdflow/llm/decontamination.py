@@ -5,11 +5,11 @@ if some stretch of it is within ``edit_share`` of the item's length in word inse
 and replacements. Candidates come from ``cgk.WindowIndex`` and are verified exactly, so nothing is
 reported falsely, unedited items are always found, and edited ones with ``target_recall``.
 
-The documents are never shuffled. The benchmark is indexed and broadcast in blocks of
+The search shuffles no documents. The benchmark is indexed and broadcast in blocks of
 ``block_bytes``, and the documents are scanned once per block.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -51,14 +51,25 @@ class Decontamination:
         stretch of the document, from ``start_word`` up to ``end_word``; of equals, the first.
         """
         found = (docs.select("doc_id", F.inline(matches)) for matches in self._matches_per_block())
-        return reduce(lambda left, right: left.union(right), found)
+        return _union(found)
 
     def clean(self, docs: DataFrame) -> DataFrame:
-        """The documents that hold no item, with all their columns."""
-        for block, matches in enumerate(self._matches_per_block()):
-            # Writing between blocks keeps a task from needing more than one of them.
-            docs = (materialize(docs, "clean") if block else docs).where(F.size(matches) == 0)
-        return docs
+        """The documents that hold no item, with all their columns.
+
+        The first block is a filter. Each further one is a job that writes only digests of the
+        documents it rejects, so the corpus is never rewritten and no task needs two blocks.
+        """
+        blocks = self._matches_per_block()
+        kept = docs.where(F.size(next(blocks)) == 0)
+        digest = F.sha2(F.concat_ws(":", F.xxhash64("doc_id"), whole_text("text")), 256)
+        rejected = [
+            materialize(docs.where(F.size(matches) > 0).select(digest.alias("digest")), "rejected")
+            for matches in blocks
+        ]
+        if not rejected:
+            return kept
+        whole = kept.select(digest.alias("digest"), F.struct("*").alias("row"))
+        return whole.join(_union(rejected), "digest", "anti").select("row.*")
 
     def _matches_per_block(self) -> Iterator[Column]:
         items = self.benchmark.select(F.col("item_id").cast("long"), whole_text("text"))
@@ -77,6 +88,10 @@ class Decontamination:
         return text_function(lambda texts: shared.value.matches(texts), MATCHES, "text")
 
 
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.union(right), parts)
+
+
 class _Block:
     """Some items with their index."""
 

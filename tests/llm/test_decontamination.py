@@ -2,6 +2,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from herdflow.folders import materialize
 from herdflow.llm.cgk import WindowIndex
 from herdflow.llm.decontamination import Decontamination, closest_stretch
 from tests.llm.corpora import ODD_ROWS, Prose, documents, unordered
@@ -81,6 +82,23 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
     assert clean.columns == docs.columns and clean.count() == len(ODD_ROWS) - 4
 
 
+def test_cleaning_is_alike_for_any_blocks_and_writes_no_texts(spark, monkeypatch):
+    def spy(rows, purpose):
+        written.append(rows.columns)
+        return materialize(rows, purpose)
+
+    prose, written = Prose(2), []
+    monkeypatch.setattr("herdflow.llm.decontamination.materialize", spy)
+    items = [prose.text(20) for _ in range(3)]
+    harmless = [(doc_id, prose.text(50)) for doc_id in (0, 1, 2, None)]
+    leaks = [(doc_id, f"{prose.text(9)} {item}") for doc_id in (1, 1, None) for item in items]
+    for block_bytes in (1, 1 << 20):
+        search = Decontamination(benchmark(spark, enumerate(items)), block_bytes=block_bytes)
+        clean = search.clean(documents(spark, harmless * 2 + leaks))
+        assert unordered(clean.select("doc_id", "text").collect()) == unordered(harmless * 2)
+    assert written == [["digest"], ["digest"]]
+
+
 def test_empty_tables(spark):
     assert Decontamination(benchmark(spark, [])).overlaps(documents(spark, ODD_ROWS)).isEmpty()
     assert Decontamination(benchmark(spark, [(1, "word")])).overlaps(documents(spark, [])).isEmpty()
