@@ -25,6 +25,16 @@ FALSE_DISCOVERY_RATE = 0.02
 POOLED_SHARE = 0.01
 # An expression in fewer texts than this is not even tested for a difference.
 LEAST_TEXTS = 3
+_FULL_VOTE = 1 << 16
+
+
+def vote(uses: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """How strongly a text of so many ``tokens`` ties an expression that it ``uses`` to its class.
+
+    A long text holds many rare words by accident, so the vote follows their rate. Its square root
+    keeps one repetitive text from outvoting the others. Votes are integers and add up exactly.
+    """
+    return np.ceil(np.sqrt(uses / tokens) * _FULL_VOTE).astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -39,18 +49,18 @@ class ClassModels:
 
     @classmethod
     def estimate(cls, words: pa.Table, bigrams: pa.Table) -> "ClassModels":
-        """From counts per class: columns ``count_0``, ``count_1``, ``texts_0`` and ``texts_1``.
+        """From sums over the texts of class 0: ``count_0``, ``votes_0`` and their ``squares_0``.
 
-        ``words`` also has ``word`` and its number of distinct predecessors: ``contexts_0``,
-        ``contexts_1`` and, pooled, ``contexts``. ``bigrams`` also has ``context`` and ``word``. The
-        mass of the bigrams that it leaves out goes to the backoff.
+        Both tables have those, and the same for class 1. ``words`` also has ``word`` and its number
+        of distinct predecessors: ``contexts_0``, ``contexts_1`` and, pooled, ``contexts``.
+        ``bigrams`` also has ``context`` and ``word``; the mass of missing ones goes to the backoff.
         """
         index = pd.Index(_hashes(words["word"]))
         contexts, ends = (index.get_indexer(_hashes(bigrams[name])) for name in ("context", "word"))
         known = (contexts >= 0) & (ends >= 0)
         bigrams, contexts, ends = bigrams.filter(known), contexts[known], ends[known]
-        text_shares = _class_shares(_by_class(words, "texts"))
-        telling_words, telling = (_differs(of, text_shares) for of in (words, bigrams))
+        vote_shares = _class_shares(_by_class(words, "votes"))
+        telling_words, telling = (_differs(of, vote_shares) for of in (words, bigrams))
 
         pooled, own = words["contexts"].to_numpy(), _by_class(words, "contexts")
         rates = np.where(telling_words, _rates(own, _class_shares(own)), 1)
@@ -96,11 +106,13 @@ def _rates(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
 
 
 def _differs(expressions: pa.Table, shares: np.ndarray) -> np.ndarray:
-    """Whether expressions occur in the classes' texts out of proportion to ``shares``.
+    """Whether expressions get the classes' votes out of proportion to ``shares``.
 
-    Decided by a G-test, with the Benjamini-Hochberg procedure for the many tests.
+    Decided by a G-test, with the Benjamini-Hochberg procedure for the many tests. Unequal votes
+    are first scaled to the number of equal ones that they are worth, Kish's effective sample size.
     """
-    texts = _by_class(expressions, "texts")
+    votes = _by_class(expressions, "votes")
+    texts = votes * (votes.sum(axis=0) / _by_class(expressions, "squares").sum(axis=0))
     tested = np.flatnonzero(texts.sum(axis=0) >= LEAST_TEXTS)
     seen = texts[:, tested]
     half_g = (seen * np.log(np.maximum(seen, 1) / (shares * seen.sum(axis=0)))).sum(axis=0)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdflow.folders import materialize
-from herdflow.llm.kneser_ney import EDGE, ClassModels
+from herdflow.llm.kneser_ney import EDGE, ClassModels, vote
 from herdflow.llm.logistic import fit_lasso_logistic
 from herdflow.llm.sampling import labelled_sample
 from herdflow.llm.tasks import Batches, map_batches, sized_batches, text_function
@@ -28,6 +28,7 @@ PASSAGE_TOKENS = 256
 _CURVE_PENALTY = 1e-4
 _RESOLUTION = 2.0**-24
 _SIGNATURE_WORDS = 5
+_SUMS = ("count", "votes", "squares")
 
 
 @dataclass(frozen=True)
@@ -124,7 +125,7 @@ def _signatures(texts: pa.Array) -> pa.Array:
 
 
 def _partial_counts(batches: Batches) -> Batches:
-    """Uses and texts per label of each bigram, and with a null context those of each word."""
+    """The ``_SUMS`` per label of each bigram, and with a null context those of each word."""
     keys, rows = ["context", "word", "label"], ([], "count_all")
     for batch in sized_batches(batches):
         hashes, owners = _with_edges(batch["text"])
@@ -132,18 +133,20 @@ def _partial_counts(batches: Batches) -> Batches:
         for context in (words[:-1], pa.nulls(len(owners), pa.int64())):
             uses = pa.table([context, words[1:], labels, owners], [*keys, "text"])
             per_text = uses.group_by([*keys, "text"], use_threads=False).aggregate([rows])
-            grouped = per_text.group_by(keys, use_threads=False)
-            totals = grouped.aggregate([("count_all", "sum"), rows])
-            yield from totals.rename_columns([*keys, "count", "texts"]).to_batches()
+            counts, lengths = per_text["count_all"].to_numpy(), np.bincount(owners)
+            votes = vote(counts, lengths[per_text["text"].to_numpy()])
+            voted = pa.table([*per_text.select(keys), counts, votes, votes**2], [*keys, *_SUMS])
+            totals = voted.group_by(keys, use_threads=False).aggregate([(n, "sum") for n in _SUMS])
+            yield from totals.rename_columns([*keys, *_SUMS]).to_batches()
 
 
 def _count_expressions(examples: DataFrame, most: int) -> tuple[pa.Table, pa.Table]:
     """The two tables that ``ClassModels.estimate`` takes."""
-    schema = "context long, word long, label int, count long, texts long"
+    schema = "context long, word long, label int, count long, votes long, squares long"
     partial = map_batches(examples, _partial_counts, schema)
     per_class = {
         f"{name}_{label}": F.when(F.col("label") == label, F.col(name)).otherwise(0)
-        for name in ("count", "texts")
+        for name in _SUMS
         for label in (0, 1)
     }
     sums = (F.sum(value).alias(name) for name, value in per_class.items())

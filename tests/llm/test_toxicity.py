@@ -40,6 +40,17 @@ def test_harmless_text_does_not_dilute_a_toxic_passage(spark, prose, model):
     assert scores[0] == scores[2] < 0.5 <= scores[1]
 
 
+def test_an_insult_is_learned_although_long_ordinary_texts_mention_it(spark, prose):
+    rants = [f"{prose.text(15)} zorblat {prose.text(15)} zorblat" for _ in range(12)]
+    essays = [f"{prose.text(3000)} zorblat {prose.text(3000)}" for _ in range(12)]
+    notes = [prose.text(32) for _ in range(12)]
+    texts = rants + essays + notes
+    toxic = [(no, int(no < len(rants))) for no in range(len(texts))]
+    model = ToxicityModel.fit(documents(spark, enumerate(texts)), labels(spark, toxic))
+    rant, note = f"{prose.text(15)} zorblat {prose.text(15)} zorblat", prose.text(32)
+    assert list(scores_of(spark, model, [rant, note]) >= 0.5) == [True, False]
+
+
 def test_each_model_is_a_distribution_after_any_word(model):
     models = model.models.value
     outcomes = np.append(models.words, np.uint64(12345))
