@@ -11,7 +11,6 @@ Words are given as unsigned 64-bit hashes.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 
@@ -24,11 +23,14 @@ SAMPLED_STEPS = 3
 TABLES_PER_WINDOW_SIZE = 6
 MOST_REPETITIONS = 200
 TRIALS_PER_WINDOW_SIZE = 400
-# This bounds the memory of the walks, however long a text is.
+# These bound the memory, however long a text is and however many items share a phrase with it.
 WINDOWS_AT_ONCE = 1 << 16
+COLLISIONS_AT_ONCE = 1 << 19
 _MERGE_STEPS = (2, 6, 14, 30)
 _SIEVE_BITS = 16
 
+Candidates = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
 
 def window_size(words: int) -> int:
     """The size of the windows that cover an item: the largest power of two that fits it."""
@@ -87,10 +89,10 @@ class Table:
         order = np.argsort(keys)
         return cls(steps, sieves, keys[order], places[-1][order])
 
-    def collisions(
+    def buckets(
         self, words: np.ndarray, low_bits: np.ndarray, windows: Embedding
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """For each pair of equal keys, the position of the last word in the text and the items."""
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For keys of the text: where the last word is, the first equal entry, and how many are."""
         since = self.steps[0]
         at = windows.positions[since]
         walks = np.flatnonzero(self.sieves[0].take(low_bits.take(at)))
@@ -102,8 +104,10 @@ class Table:
             since, walks, sampled = step, walks[kept], [each[kept] for each in (*sampled, at)]
         keys = _keys(words[np.stack(sampled)])
         first = np.searchsorted(self.keys, keys)
-        equal = np.searchsorted(self.keys, keys, "right") - first
-        return np.repeat(sampled[-1], equal), self.places[stretches(first, equal)]
+        return sampled[-1], first, np.searchsorted(self.keys, keys, "right") - first
+
+
+Repetition = tuple[int, list[Table]]
 
 
 def _keys(sampled_words: np.ndarray) -> np.ndarray:
@@ -124,7 +128,7 @@ class WindowIndex:
         self.words = np.concatenate(items)
         self.bounds = bounds_of([len(item) for item in items])
         self.sizes = np.array([window_size(len(item)) for item in items])
-        self.repetitions: list[tuple[int, list[Table]]] = []
+        self.repetitions: list[Repetition] = []
         random = np.random.default_rng(0)
         trials = _Trials(items, self.sizes, edit_limits, random)
         self.recall = 0.0
@@ -132,35 +136,39 @@ class WindowIndex:
             if len(self.repetitions) == MOST_REPETITIONS:
                 raise ValueError(f"recall stays at {self.recall:.2f}; allow fewer edits")
             self.repetitions.append(self._repetition(random))
-            self.recall = trials.record(*self._candidates(trials.words, self.repetitions[-1:]))
+            self.recall = trials.record(self._candidates(trials.words, self.repetitions[-1:]))
 
     def item(self, no: int) -> np.ndarray:
         return self.words[self.bounds[no] : self.bounds[no + 1]]
 
-    def candidates(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def candidates(self, words: np.ndarray) -> Candidates:
         """Embed the window that starts at each word, and look it up in every table.
 
-        Gives, for each collision, the item, the position of a word that it shares with the text,
-        and the position where the item would then start.
+        Gives all collisions, in parts of bounded size: the item, the position of a word that it
+        shares with the text, and the position where the item would then start.
         """
         return self._candidates(words, self.repetitions)
 
-    def _candidates(self, words: np.ndarray, repetitions: Sequence[tuple[int, list[Table]]]):
-        found = [np.empty((2, 0), np.int64)]
-        for first, (seed, tables) in product(range(0, len(words), WINDOWS_AT_ONCE), repetitions):
-            reached = words[first : first + WINDOWS_AT_ONCE + STEPS]
-            steps = 1 + max(table.steps[-1] for table in tables)
-            windows = Embedding(reached, np.arange(min(len(reached), WINDOWS_AT_ONCE)), seed, steps)
-            padded = np.append(reached, np.uint64(0))
-            low_bits = padded.astype(np.uint16)
-            for table in tables:
-                positions, places = table.collisions(padded, low_bits, windows)
-                found.append((first + positions, places))
-        positions, places = np.concatenate(found, axis=1)
-        items = np.searchsorted(self.bounds, places, "right") - 1
-        return items, positions, positions - (places - self.bounds[items])
-
-    def _repetition(self, random: np.random.Generator) -> tuple[int, list[Table]]:
+    def _candidates(self, words: np.ndarray, repetitions: Sequence[Repetition]) -> Candidates:
+        first, width = 0, WINDOWS_AT_ONCE
+        while width := min(width, len(words) - first):
+            hits = list(_look_up(words[first : first + width + STEPS], width, repetitions))
+            load = sum(sizes.sum() for *_, sizes in hits) / COLLISIONS_AT_ONCE
+            if load > 1 and width > 1:
+                width //= 2
+                continue
+            found = [
+                (first + np.repeat(positions, sizes), table.places[stretches(entries, sizes)])
+                for table, positions, entries, sizes in hits
+            ]
+            positions, places = np.concatenate(found, axis=1)
+            items = np.searchsorted(self.bounds, places, "right") - 1
+            yield items, positions, positions - (places - self.bounds[items])
+            first += width
+            if load < 0.5:
+                width = min(2 * width, WINDOWS_AT_ONCE)
+
+    def _repetition(self, random: np.random.Generator) -> Repetition:
         seed, tables = int(random.integers(1 << 63)), []
         for size in np.unique(self.sizes):
             starts, ends = np.array(list(self._windows(size))).T
@@ -183,6 +191,17 @@ class WindowIndex:
                 yield first, end
 
 
+def _look_up(words: np.ndarray, width: int, repetitions: Sequence[Repetition]) -> Iterator[tuple]:
+    """Each table with its ``buckets`` for the windows that start at the first ``width`` words."""
+    padded = np.append(words, np.uint64(0))
+    low_bits = padded.astype(np.uint16)
+    for seed, tables in repetitions:
+        steps = 1 + max(table.steps[-1] for table in tables)
+        windows = Embedding(words, np.arange(width), seed, steps)
+        for table in tables:
+            yield table, *table.buckets(padded, low_bits, windows)
+
+
 class _Trials:
     """Edited copies of items between random words, and which of them have been found."""
 
@@ -193,10 +212,11 @@ class _Trials:
         self.words, self.bounds = np.concatenate(texts), bounds_of([len(text) for text in texts])
         self.found = np.zeros(len(self.items), bool)
 
-    def record(self, items: np.ndarray, positions: np.ndarray, _starts: np.ndarray) -> float:
+    def record(self, candidates: Candidates) -> float:
         """Add candidates, and give the recall of the window size that fares worst."""
-        trials = np.searchsorted(self.bounds[:-1], positions, "right") - 1
-        self.found[trials[self.items[trials] == items]] = True
+        for items, positions, _ in candidates:
+            trials = np.searchsorted(self.bounds[:-1], positions, "right") - 1
+            self.found[trials[self.items[trials] == items]] = True
         return self.found.reshape(-1, TRIALS_PER_WINDOW_SIZE).mean(axis=1).min()
 
 

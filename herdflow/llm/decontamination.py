@@ -12,6 +12,7 @@ The search shuffles no documents. The benchmark is indexed and broadcast in bloc
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -115,7 +116,8 @@ class _Block:
 
     def _verified(self, words: Words) -> Iterator[tuple[int, int, tuple[int, int, int]]]:
         hashes = words.hashes()
-        for text, no, start, end in self._stretches(words, *self.index.candidates(hashes)):
+        parts = (self._stretches(words, *found) for found in self.index.candidates(hashes))
+        for text, no, start, end in chain.from_iterable(parts):
             item, stretch, limit = self.index.item(no), hashes[start:end], self.edit_limits[no]
             # Every word of the item that the stretch lacks costs an edit.
             if len(set(item.tolist()).difference(stretch.tolist())) <= limit:
@@ -126,15 +128,15 @@ class _Block:
 
     def _stretches(self, words: Words, items, positions, starts) -> Iterator[list[int]]:
         """Text, item, start and end of what to verify. Overlapping candidates are joined."""
-        texts = np.searchsorted(words.bounds[:-1], positions, "right") - 1
-        slack, lengths = self.edit_limits[items], np.diff(self.index.bounds)[items]
-        ends = np.minimum(starts + lengths + slack, words.bounds[texts + 1])
-        starts = np.maximum(starts - slack, words.bounds[texts])
-        candidates = np.stack([texts, items, starts, ends])
-        texts, items, starts, ends = candidates = candidates[:, np.lexsort(candidates[::-1])]
+        slack, lengths = self.edit_limits, np.diff(self.index.bounds)
+        starts = np.maximum(starts - slack[items], words.bounds[words.owners_of(positions)])
+        items, starts = np.divmod(np.sort(items << 32 | starts), 1 << 32)
+        texts = words.owners_of(starts)
+        ends = np.minimum(starts + (lengths + 2 * slack)[items], words.bounds[texts + 1])
         opens = np.ones(len(texts), bool)
         opens[1:] = (np.diff(texts) != 0) | (np.diff(items) != 0) | (starts[1:] > ends[:-1])
-        return zip(*candidates[:3, opens].tolist(), ends[np.roll(opens, -1)].tolist())
+        opening = (values[opens].tolist() for values in (texts, items, starts))
+        return zip(*opening, ends[np.roll(opens, -1)].tolist())
 
 
 def closest_stretch(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:

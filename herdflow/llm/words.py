@@ -107,6 +107,10 @@ class Words:
         """For each word, the number of its text."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
+    def owners_of(self, positions: np.ndarray) -> np.ndarray:
+        """The ``owners`` of only some words."""
+        return np.searchsorted(self.bounds[:-1], positions, "right") - 1
+
     def hashes(self) -> np.ndarray:
         """An unsigned 64-bit hash of each word."""
         eights = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))

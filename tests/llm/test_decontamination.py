@@ -12,6 +12,10 @@ def benchmark(spark, rows):
     return spark.createDataFrame(list(rows), "item_id long, text string")
 
 
+def all_of(parts):
+    return {candidate for part in parts for candidate in zip(*part)}
+
+
 def edit_table(item, words, free_start):
     row = [0 if free_start else no for no in range(len(words) + 1)]
     for wanted in item:
@@ -58,12 +62,23 @@ def test_recall_and_precision_against_brute_force(spark):
 def test_no_candidate_is_lost_between_blocks_of_windows(monkeypatch):
     words = np.random.default_rng(0).integers(2**64, size=600, dtype=np.uint64)
     index = WindowIndex([words[at : at + 40] for at in range(0, 560, 13)], np.full(44, 8), 0.9)
-    at_once = set(zip(*index.candidates(words)))
+    at_once = all_of(index.candidates(words))
     monkeypatch.setattr("herdflow.llm.cgk.WINDOWS_AT_ONCE", 50)
-    assert set(zip(*index.candidates(words))) == at_once
+    assert all_of(index.candidates(words)) == at_once
     assert {(item, start) for item, _, start in at_once} == {(no, 13 * no) for no in range(44)}
 
 
+def test_a_phrase_that_all_items_share_gives_bounded_parts_and_loses_nothing(monkeypatch):
+    own = np.random.default_rng(0).integers(2**64, size=(51, 16), dtype=np.uint64)
+    items = [np.append(own[-1], words) for words in own[:-1]]
+    index, text = WindowIndex(items, np.full(50, 6), 0.9), np.concatenate(items[:10])
+    (at_once,) = index.candidates(text)
+    monkeypatch.setattr("herdflow.llm.cgk.COLLISIONS_AT_ONCE", len(at_once[0]) // 4)
+    parts = list(index.candidates(text))
+    assert max(len(found) for found, _, _ in parts) <= len(at_once[0]) // 4
+    assert all_of(parts) == all_of([at_once])
+
+
 def test_case_and_punctuation_are_ignored_and_texts_do_not_run_together(spark):
     item = "which river flows through the old town of nowhere today"
     halves = [(2, "which river flows through the"), (3, "old town of nowhere today")]
