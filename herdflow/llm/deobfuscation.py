@@ -1,13 +1,24 @@
 """Transducers that undo disguises and remember where each character came from."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import cache
 from typing import NamedTuple
-
-DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+from urllib.parse import unquote
+
+# How English, German, French and Spanish say the digits from 0 to 9, and the signs.
+DIGIT_WORDS = {
+    "en": "zero one two three four five six seven eight nine".split(),
+    "de": "null eins zwei drei vier fünf sechs sieben acht neun".split(),
+    "fr": "zéro un deux trois quatre cinq six sept huit neuf".split(),
+    "es": "cero uno dos tres cuatro cinco seis siete ocho nueve".split(),
+}
+AT_WORDS = ("at", "arobase", "arroba")
+DOT_WORDS = ("dot", "punkt", "point", "punto")
+PLUS_WORDS = ("plus", "más")
 # Cyrillic and Greek letters, and the Latin ones that they look like.
 LOOKALIKES = {
     "аеорсухіјѕԁһԛԝ": "aeopcyxijsdhqw",
@@ -19,12 +30,19 @@ LOOKALIKES = {
 TOP_LEVEL_DOMAINS = "com org net edu gov info biz io co eu uk de fr es nl ca au ch ru cn jp".split()
 
 _CASELESS = re.ASCII | re.IGNORECASE
-_DIGIT_WORD = "|".join(DIGIT_WORDS)
+_DIGITS = {word: str(digit) for words in DIGIT_WORDS.values() for digit, word in enumerate(words)}
+_DIGIT, _ENGLISH_DIGIT = "|".join(_DIGITS), "|".join(DIGIT_WORDS["en"])
+_AT, _DOT, _PLUS, _TOP_LEVEL = map("|".join, (AT_WORDS, DOT_WORDS, PLUS_WORDS, TOP_LEVEL_DOMAINS))
+# Alone, "un" or "null" is ordinary prose. Outside English, digits count only in a run of four.
+_DICTATION = rf"(?:(?:{_DIGIT})[ -](?:(?:{_DOT}) )?){{3,}}(?:{_DIGIT})"
 _OPEN, _CLOSE = r" ?[\[({<] ?", r" ?[\])}>] ?"
 # Everything but ASCII and the accented letters of Latin-1.
 _UNUSUAL = r"[^\x00-\x7f\xc0-\xff]"
-# Matches, in Python and in Arrow, every text that a transducer could change.
-SIGN_OF_DISGUISE = rf"{_UNUSUAL}|(?i:\b(?:{_DIGIT_WORD}|dot|plus)\b|{_OPEN}(?:at|@|\.))"
+# A text without digits and at signs can hide an identifier only if this matches. Arrow runs it.
+SIGN_OF_DISGUISE = (
+    rf"{_UNUSUAL}|&commat;|(?i:\b(?:{_ENGLISH_DIGIT}|{_DICTATION}|arobase|arroba)\b"
+    rf"|[ _-](?:{_DOT})[ _-]|{_OPEN}(?:{_AT}))"
+)
 
 
 class Edit(NamedTuple):
@@ -78,29 +96,51 @@ def _homoglyphs() -> dict[int, str]:
 
 
 def _sign(match: re.Match) -> str:
-    return "@" if match[1].lower() in ("at", "@") else "."
+    return "@" if match[1].lower() in (*AT_WORDS, "@") else "."
 
 
+def _spelled_digits(words: str) -> Transducer:
+    """Writes each of the words as a digit, without the gap to the next one."""
+    pattern = re.compile(rf"\b((?ai:{words}))\b(?:[ -](?=(?ai:{words})\b))?")
+    return Transducer(pattern, lambda match: _DIGITS[match[1].lower()])
+
+
+_SPOKEN_DOT = f" (?:{_DOT}) "
+_SPOKEN_DOMAIN = rf"[a-z0-9.-]++(?:{_SPOKEN_DOT}[a-z0-9.-]++){{0,4}}{_SPOKEN_DOT}"
+_WRITTEN_DOMAIN = r"(?<! at )(?:[a-z0-9-]++\.){1,5}"
 _SPOKEN_EMAIL = (
-    r"(?<![\w.%+-])[\w.%+-]++(?: dot [\w.%+-]++){0,4}(?: at | ?@ ?)"
-    rf"[a-z0-9.-]++(?: dot [a-z0-9.-]++){{0,4}} dot (?:{'|'.join(TOP_LEVEL_DOMAINS)})\b"
+    rf"(?<![\w.%+-])[\w.%+-]++(?:{_SPOKEN_DOT}[\w.%+-]++){{0,4}}"
+    rf"(?:(?: (?:{_AT}) | ?@ ?){_SPOKEN_DOMAIN}| (?:{_AT}|@) {_WRITTEN_DOMAIN})(?:{_TOP_LEVEL})\b"
+)
+_SPOKEN_IP = rf"(?<!\d)\d{{1,3}}(?:(?:{_SPOKEN_DOT}|\.)\d{{1,3}}){{3}}(?!\d)"
+_JOINED_EMAIL = (
+    rf"(?<![\w.%+-])[\w.%+-]{{1,64}}[_-](?:{_AT})[_-][\w.-]{{1,64}}"
+    rf"[_-](?:{_DOT})[_-](?:{_TOP_LEVEL})\b"
 )
-_SPOKEN_IP = r"(?<!\d)\d{1,3}(?:(?: dot |\.)\d{1,3}){3}(?!\d)"
 
 TRANSDUCERS = (
+    # The escapes of web pages and URLs.
+    Transducer(
+        re.compile("&(?:#[0-9]{1,5}|#x[0-9a-fA-F]{1,4}|commat|period);|%40"),
+        lambda match: html.unescape(unquote(match[0])),
+    ),
     # Soft hyphens, zero-width characters and direction marks.
     Transducer(re.compile("[\xad\u200b-\u200f\u202a-\u202e\u2060-\u2064\ufeff]+"), lambda _: ""),
     Transducer(re.compile(f"{_UNUSUAL}+"), lambda match: match[0].translate(_homoglyphs())),
+    Transducer(re.compile(rf"\+ (?=(?:{_DIGIT})\b)", _CASELESS), lambda _: "+"),
+    _spelled_digits(_DIGIT)._replace(within=re.compile(rf"\b(?ai:{_DICTATION})\b")),
+    _spelled_digits(_ENGLISH_DIGIT),
+    Transducer(re.compile(rf"\b(?:{_PLUS}) (?=\d)", _CASELESS), lambda _: "+"),
+    Transducer(re.compile(rf"{_OPEN}({_AT}|@|{_DOT}|\.){_CLOSE}", _CASELESS), _sign),
     Transducer(
-        re.compile(rf"\b((?ai:{_DIGIT_WORD}))\b(?:[ -](?=(?ai:{_DIGIT_WORD})\b))?"),
-        lambda match: str(DIGIT_WORDS.index(match[1].lower())),
+        re.compile(rf" ?((?<= )(?:{_AT}|{_DOT})(?= )|@) ?", _CASELESS),
+        _sign,
+        within=re.compile(f"{_SPOKEN_EMAIL}|{_SPOKEN_IP}", _CASELESS),
     ),
-    Transducer(re.compile(r"\bplus (?=\d)", _CASELESS), lambda _: "+"),
-    Transducer(re.compile(rf"{_OPEN}(at|@|dot|\.){_CLOSE}", _CASELESS), _sign),
     Transducer(
-        re.compile(r" ?((?<= )(?:at|dot)(?= )|@) ?", _CASELESS),
+        re.compile(f"[_-]({_AT}|{_DOT})[_-]", _CASELESS),
         _sign,
-        within=re.compile(f"{_SPOKEN_EMAIL}|{_SPOKEN_IP}", _CASELESS),
+        within=re.compile(_JOINED_EMAIL, _CASELESS),
     ),
 )
 

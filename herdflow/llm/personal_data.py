@@ -52,7 +52,9 @@ def personal_spans(text: str) -> list[Span]:
     normalised = Normalised(text)
     for kind, start, end in _identifiers(normalised.text) if normalised.text != text else ():
         first, last = normalised.source_span(start, end)
-        if text[first:last] != normalised.text[start:end]:
+        revealed = normalised.text[start:end]
+        # One word over and over, as in a row of "null", is no number in disguise.
+        if text[first:last] != revealed and len(set(revealed)) > 1:
             spans.setdefault((kind, first, last), Span(kind, first, last, plain=False))
     return in_order(spans.values(), KINDS)
 

@@ -23,11 +23,22 @@ DISGUISED = [
     ("email", "ann＠example．com"),
     ("email", "аnn@exаmple.cоm"),
     ("email", "ann@\u200bexample.com"),
+    ("email", "ann @ example.com"),
+    ("email", "ann_at_example_dot_com"),
+    ("email", "ann&#64;example&#x2e;com"),
+    ("email", "ann&commat;example&period;com"),
+    ("email", "ann%40example.com"),
+    ("email", "ann arroba example punto es"),
+    ("email", "ann arobase example.fr"),
+    ("email", "ann (at) example (punkt) de"),
     ("ip", "192[.]0[.]2[.]17"),
+    ("ip", "uno nueve dos punto cero punto dos punto siete"),
     ("ip", "one nine two dot zero dot two dot seven"),
     ("card", "four one one one " + "one " * 11 + "one"),
     ("card", "４１１１ １１１１ １１１１ １１１１"),
     ("card", "4111-1111-one one one one-1111"),
+    ("phone", "plus vier neun drei null fünf fünf fünf null eins zwei drei"),
+    ("phone", "+ trois trois un neuf neuf zéro zéro un deux six quatre"),
     ("phone", "plus one five five five zero one zero zero one two three"),
     ("phone", "+١ ٥٥٥ ٠١٠‑٠١٢٣"),
 ]
@@ -74,12 +85,21 @@ def test_disguised_spans_cover_exactly_their_source_characters(spark):
     assert found == [[case] for case in DISGUISED]
 
 
+def test_a_disguise_is_found_without_any_other_sign_in_its_text(spark):
+    docs = documents(spark, enumerate(disguise for _, disguise in DISGUISED))
+    masked = [row[0] for row in docs.select(without_personal_data("text")).collect()]
+    assert masked == [f"[{kind.upper()}]" for kind, _ in DISGUISED]
+
+
 @pytest.mark.parametrize(
     "text",
     [
         "we met at noon. Then one or two left",
         "look at example.com for more",
         "she stared at the dot on the map",
+        "un point de vue, dos o tres puntos",
+        "follow us @example.com",
+        "null " * 16,
         "a" * 200_000 + "@",
         "1" * 200_000 + ".1.1.1",
     ],
