@@ -117,8 +117,7 @@ def consume(spark: SparkSession, args: Namespace) -> None:
     """Upsert the messages on data topics into their tenants' tables."""
     log = WriteLog(Folder(spark, args.write_log)).add if args.write_log else None
     consumer = TopicConsumer(Folder(spark, args.folder), _store(spark, args), write_log=log)
-    messages = _messages(spark, args, in_order=log is not None)
-    finish(consumer.start(messages, _profiles(spark, args), args.every))
+    finish(consumer.start(_messages(spark, args), _profiles(spark, args), args.every))
 
 
 def load_datasets(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -126,7 +125,7 @@ def load_datasets(spark: SparkSession, args: Namespace) -> DataFrame:
     loaders = spark.read.schema(TABLES["tenant_loaders"]).parquet(args.loaders)
     uploads = spark.read.schema(TABLES["uploads"]).parquet(args.requests)
     datasets = TenantDatasets(Folder(spark, args.folder), loaders, _profiles(spark, args))
-    finish(datasets.start(uploads, args.batch, _messages(spark, args, in_order=False), args.every))
+    finish(datasets.start(uploads, args.batch, _messages(spark, args), args.every))
     return datasets.totals()
 
 
@@ -148,7 +147,7 @@ def show_table(spark: SparkSession, args: Namespace) -> DataFrame:
 def report_windows(spark: SparkSession, args: Namespace) -> None:
     """Write the whole table of window reports at every trigger, and print its first rows."""
     job = FullReport(Folder(spark, args.folder), console=True)
-    messages = _messages(spark, args, in_order=False)
+    messages = _messages(spark, args)
     finish(job.start(messages, _profiles(spark, args), args.window, args.every))
 
 
@@ -229,8 +228,8 @@ def _store(spark: SparkSession, args: Namespace) -> TenantStore:
 def _topics(spark: SparkSession, location: str, suffix: str = DATA_TOPIC) -> Topics:
     if location.startswith("kafka://"):
         return KafkaTopics(spark, location.removeprefix("kafka://"), suffix)
-    return FolderTopics(Folder(spark, location))
+    return FolderTopics(Folder(spark, location), in_order=suffix == DATA_TOPIC)
 
 
-def _messages(spark: SparkSession, args: Namespace, in_order: bool = True) -> DataFrame:
-    return _topics(spark, args.topics).subscribe(args.topic, in_order)
+def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    return _topics(spark, args.topics).subscribe(args.topic)

@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach."""
 
 import posixpath
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing
@@ -73,6 +74,14 @@ class Folder:
         with closing(system.open(path)) as file:
             return bytes(file.readAllBytes())
 
+    def touch_in_order(self) -> None:
+        """Give the files that one Spark job wrote rising modification times, by their numbers."""
+        millisecond = 0
+        for name in sorted(self.names(), key=len):
+            millisecond = max(millisecond + 1, time.time_ns() // 1_000_000)
+            system, path = (self / name)._located()
+            system.setTimes(path, millisecond, -1)
+
     def empty_files(self) -> DataFrame:
         """The relative ``path`` of every visible file of length 0, which Spark's sources skip.
 

@@ -107,13 +107,13 @@ class Log:
         """All rows, with their ``batch`` and the names of their partition folders."""
         return self._scan(self.batches())
 
-    def stream(self, in_order: bool = True) -> DataFrame:
-        """Follow the log. Unless ``in_order``, a backlog is cut into micro-batches of bounded size.
+    def stream(self) -> DataFrame:
+        """Follow the log. A backlog is cut into micro-batches of bounded size.
 
-        Spark cuts between any two files, which would split batches and lose their order.
+        A cut may fall inside a batch. Jobs that depend on the order of rows need an ``OrderedLog``.
         """
         spark = self.folder.spark
-        reader = (spark.readStream if in_order else file_stream(spark)).format(self._format)
+        reader = file_stream(spark).format(self._format)
         with unless_chosen(spark, listing_per_core(spark)):
             return reader.load(self.folder.path, schema=self.schema, recursiveFileLookup=True)
 
@@ -174,6 +174,27 @@ class Log:
         return rows.hint("rebalance", *self._partition_by)
 
 
+class OrderedLog(Log):
+    """A log whose stream keeps the order of the batches, and ``order`` within each, at any cut.
+
+    Spark takes files by their modification times. So the files of a batch hold consecutive ranges
+    of ``order``, and get their times from the writer in that order.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType | str, order: Sequence[str] = ()):
+        super().__init__(folder, schema)
+        self._order = order
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        rows = super()._arranged(rows)
+        return rows.repartitionByRange(*self._order) if self._order else rows
+
+    def _write_aside(self, rows: DataFrame) -> Folder:
+        pending = super()._write_aside(rows)
+        pending.touch_in_order()
+        return pending
+
+
 class TenantLog(Log):
     """A log that keeps the rows of each ``owner``, by default ``tenant_id``, in its own folders.
 

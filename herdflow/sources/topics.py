@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from herdflow.folders import Folder
 from herdflow.operators.keyed import last_per_key
 from herdflow.session import cores
-from herdflow.sources.logs import Log
+from herdflow.sources.logs import Log, OrderedLog
 
 MESSAGE = "topic string, msg_key string, payload binary, arrived_at timestamp, msg_id bigint"
+MESSAGE_ORDER = ["arrived_at", "msg_id"]
 MESSAGES_PER_CORE_AND_BATCH = 1_000_000
 
 
@@ -27,15 +28,19 @@ class Topics(Protocol):
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         """All messages so far on the named topics, or on every topic."""
 
-    def subscribe(self, names: Sequence[str] | None = None, in_order: bool = True) -> DataFrame:
-        """Like ``read``, as a stream. See ``Log.stream`` for ``in_order``."""
+    def subscribe(self, names: Sequence[str] | None = None) -> DataFrame:
+        """Like ``read``, as a stream of micro-batches of bounded size."""
 
 
 class FolderTopics:
-    """Topics in one shared folder. A batch that is published again is delivered only once."""
+    """Topics in one shared folder. A batch that is published again is delivered only once.
 
-    def __init__(self, folder: Folder):
-        self._log = Log(folder, MESSAGE)
+    With ``in_order``, publishing a batch costs a shuffle, and subscribers that take it in several
+    micro-batches get its messages in order of arrival. Windows that close depend on that.
+    """
+
+    def __init__(self, folder: Folder, in_order: bool = False):
+        self._log = OrderedLog(folder, MESSAGE, MESSAGE_ORDER) if in_order else Log(folder, MESSAGE)
 
     def publish(self, messages: DataFrame, batch: str) -> None:
         self._log.append(messages, batch)
@@ -43,8 +48,8 @@ class FolderTopics:
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         return _on_topics(self._log.read(), names)
 
-    def subscribe(self, names: Sequence[str] | None = None, in_order: bool = True) -> DataFrame:
-        return _on_topics(self._log.stream(in_order), names)
+    def subscribe(self, names: Sequence[str] | None = None) -> DataFrame:
+        return _on_topics(self._log.stream(), names)
 
 
 class KafkaTopics:
@@ -65,7 +70,7 @@ class KafkaTopics:
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         return self._load(self._spark.read, names)
 
-    def subscribe(self, names: Sequence[str] | None = None, in_order: bool = True) -> DataFrame:
+    def subscribe(self, names: Sequence[str] | None = None) -> DataFrame:
         most = cores(self._spark) * MESSAGES_PER_CORE_AND_BATCH
         return self._load(self._spark.readStream.option("maxOffsetsPerTrigger", most), names)
 
@@ -76,7 +81,7 @@ class KafkaTopics:
 
 def last_messages(messages: DataFrame) -> DataFrame:
     """The last message per topic and key, which is what a compacted topic keeps."""
-    return last_per_key(messages, ["topic", "msg_key"], ["arrived_at", "msg_id"])
+    return last_per_key(messages, ["topic", "msg_key"], MESSAGE_ORDER)
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:

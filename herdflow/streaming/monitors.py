@@ -12,17 +12,17 @@ from herdflow.operators.monitor import STATUS, advance_status, minute_rates
 from herdflow.operators.skew import with_rank
 from herdflow.schemas import TABLES
 from herdflow.session import cached
-from herdflow.sources.logs import Log, Snapshots
+from herdflow.sources.logs import Log, OrderedLog, Snapshots
 from herdflow.streaming.deliveries import Deduplicator, SeenKeys
 from herdflow.streaming.live_tables import LiveTable
 from herdflow.streaming.runner import Queries, start_batches, start_in_turn
 
 
-class WriteLog(Log):
+class WriteLog(OrderedLog):
     """One row per stored message, which lasts for the message's share of its batch's time."""
 
     def __init__(self, folder: Folder):
-        super().__init__(folder, TABLES["message_writes"])
+        super().__init__(folder, TABLES["message_writes"], ["started_at", "write_id"])
 
     def add(self, messages: DataFrame, batch: str) -> None:
         """Ids count on from the batch's start in nanoseconds, in the order of arrival."""
@@ -55,7 +55,7 @@ class RateAlerts(LiveTable):
         self._writes = writes
         key = {"write_id": F.col("write_id")}
         self._distinct = Deduplicator(folder / "distinct", TABLES["message_writes"], key)
-        rates = minute_rates(self._distinct.passed.stream(in_order=False), profiles)
+        rates = minute_rates(self._distinct.passed.stream(), profiles)
         super().__init__(folder, rates, ["tenant_id", "window_start"])
         self.notices = Log(folder / "notices", rates.schema, "json")
 

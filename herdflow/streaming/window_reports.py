@@ -1,8 +1,10 @@
 """The stream analytics jobs: window reports from the messages on sensor tenants' topics."""
 
+from collections import deque
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from herdflow.folders import Folder
 from herdflow.operators.messages import message_records, valid
@@ -16,10 +18,10 @@ from herdflow.operators.windows import (
 )
 from herdflow.schemas import SENSOR
 from herdflow.session import cached, side_by_side
-from herdflow.sources.logs import Log, Snapshots
+from herdflow.sources.logs import OrderedLog, Snapshots
 from herdflow.sources.tenant_store import Quarantine
 from herdflow.sources.topics import Topics
-from herdflow.streaming.runner import Queries, stamped, start_batches, start_in_turn
+from herdflow.streaming.runner import Queries, last_observed, stamped, start_batches, start_in_turn
 
 READINGS = """
     tenant_id string, dev_id string, readable_time timestamp, time_ns bigint, arrived_at timestamp,
@@ -32,26 +34,43 @@ class ReadingFeed:
     """Decodes sensor messages into a log of ``readings``, and quarantines the invalid ones.
 
     A query has one sink, so without this stage in front of it a window job would have to read and
-    parse every message a second time to fill its quarantine.
+    parse every message a second time to fill its quarantine. With ``in_order``, messages that come
+    in order of arrival are handed on in that order.
     """
 
-    def __init__(self, folder: Folder):
-        self.readings = Log(folder / "readings", READINGS)
+    def __init__(self, folder: Folder, in_order: bool = False):
+        order = ["arrived_at", "time_ns"] if in_order else []
+        self.readings = OrderedLog(folder / "readings", READINGS, order)
         self.quarantine = Quarantine(folder / "quarantine")
         self._checkpoint = folder / "decoder-checkpoint"
+        self._written: deque[tuple[str, Folder]] = deque()
 
     def start(self, messages: DataFrame, profiles: DataFrame, every: str | None = None) -> Queries:
         needed = dict.fromkeys(self.readings.schema.names + self.quarantine.schema.names)
         records = message_records(messages, profiles, SENSOR).select(*needed)
         return start_batches(records, self._checkpoint, self._sort_out, every)
 
+    def follow(self) -> DataFrame:
+        """The readings as a stream for one query, which calls ``trim`` in each of its batches."""
+        located = self.readings.stream().withColumn("file", F.col("_metadata.file_path"))
+        reached = F.regexp_extract(F.max("file"), "batch=([^/]+)/[^/]+$", 1).alias("batch")
+        return located.observe("reached", reached).drop("file")
+
+    def trim(self, batch: str) -> None:
+        """Remove the readings that this object wrote and the query of ``batch`` is done with."""
+        reached = last_observed(self.readings.folder.spark, batch, "reached")
+        while reached and self._written and self._written[0][0] < (reached.batch or ""):
+            self._written.popleft()[1].remove()
+
     def _sort_out(self, decoded: DataFrame, batch: str) -> None:
         with cached(decoded) as records:
-            side_by_side(
+            written, _ = side_by_side(
                 records.sparkSession,
                 partial(self.readings.append, valid(records), batch),
                 partial(self.quarantine.add, records, batch),
             )
+        if written:
+            self._written.append((batch, written))
 
 
 class FullReport:
@@ -74,7 +93,7 @@ class FullReport:
         window_seconds: int = WINDOW_SECONDS,
         every: str | None = "60 seconds",
     ) -> Queries:
-        reports = window_metrics(self.feed.readings.stream(in_order=False), seconds=window_seconds)
+        reports = window_metrics(self.feed.follow(), seconds=window_seconds)
         return start_in_turn(
             every,
             lambda: self.feed.start(messages, profiles, every and DECODE_EVERY),
@@ -83,6 +102,7 @@ class FullReport:
 
     def _emit(self, reports: DataFrame, batch: str) -> None:
         self.reports.write(reports, batch)
+        self.feed.trim(batch)
         if self._console:
             self.reports.read().show(truncate=False)
 
@@ -90,17 +110,18 @@ class FullReport:
 class ReportPublisher:
     """Publishes each window that changes to its tenant's report topic.
 
-    With ``limit_lateness`` only timely readings count, and closed windows keep no state.
+    With ``limit_lateness`` only timely readings count, and closed windows keep no state. The
+    messages must then come in order of arrival.
     """
 
     def __init__(self, folder: Folder, topics: Topics, limit_lateness: bool = True):
-        self.feed = ReadingFeed(folder)
+        self.feed = ReadingFeed(folder, in_order=limit_lateness)
         self._checkpoint = folder / "checkpoint"
         self._topics = topics
         self._limit_lateness = limit_lateness
 
     def start(self, messages: DataFrame, profiles: DataFrame, every: str | None = None) -> Queries:
-        readings = self.feed.readings.stream()
+        readings = self.feed.follow()
         if self._limit_lateness:
             readings = closing_windows(readings.where(is_timely()))
         reports = encode_reports(window_metrics(readings))
@@ -112,3 +133,4 @@ class ReportPublisher:
 
     def _publish(self, reports: DataFrame, batch: str) -> None:
         self._topics.publish(stamped(reports, batch), batch)
+        self.feed.trim(batch)

@@ -19,14 +19,14 @@ from herdflow.plans.messages import (
 )
 from herdflow.schemas import TABLES
 from herdflow.session import listing_per_core
-from herdflow.sources.logs import Log
+from herdflow.sources.logs import Log, OrderedLog
 from herdflow.sources.replay import Replay
 from herdflow.sources.tables import read_table, stream_table
 from herdflow.sources.topics import MESSAGE, FolderTopics
 from herdflow.streaming import live_tables
 from herdflow.streaming.closed_windows import LateDataWindows
 from herdflow.streaming.message_endpoint import MessageEndpoint
-from herdflow.streaming.runner import ROCKSDB_STATE, finish
+from herdflow.streaming.runner import ROCKSDB_STATE, finish, start_batches
 from herdflow.streaming.schema_guard import SchemaGuard
 from herdflow.streaming.services import AnalyticsService
 from herdflow.streaming.spikes import SpikeDetector
@@ -220,6 +220,43 @@ def test_only_changed_windows_are_published(spark, folder, awkward):
     assert queries[-1].lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+@pytest.fixture
+def one_file_per_batch(monkeypatch, setting):
+    """Make every write several files, and every file a micro-batch."""
+    monkeypatch.setattr("herdflow.sources.tables.BYTES_PER_CORE_AND_BATCH", 1)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+def test_an_ordered_backlog_keeps_its_order_wherever_it_is_cut(spark, folder, one_file_per_batch):
+    log, taken = OrderedLog(folder / "log", "id bigint", ["id"]), []
+    for first in (0, 100):
+        log.append(spark.range(first, first + 100).repartition(3), log.next_label())
+
+    def take(rows, batch):
+        taken.append(sorted(row.id for row in rows.collect()))
+
+    finish(start_batches(log.stream(), folder / "checkpoint", take))
+    assert sum(taken, []) == list(range(200)) and max(map(len, taken)) < 50
+
+
+def test_a_cut_backlog_loses_no_timely_reading_and_is_trimmed(
+    spark, folder, awkward, one_file_per_batch
+):
+    data, reports = FolderTopics(folder / "data", in_order=True), FolderTopics(folder / "reports")
+    backlog = [reading(600 * no) for no in (3, 0, 2, 1)]
+    publish_readings(frame(spark, "sensor_readings", backlog), data)
+    job = ReportPublisher(folder, reports)
+    finish(job.start(data.subscribe(), profiles(spark, awkward)))
+    keys = [row.msg_key for row in reports.read().orderBy("msg_id").collect()]
+    assert keys == [f"tag|2024-01-01T00:{minute:02}:00Z" for minute in (0, 10, 20, 30)]
+    decoded = job.feed.quarantine.batches()
+    assert len(decoded) == 4 and job.feed.readings.batches() == decoded[-1:]
+
+    publish_readings(frame(spark, "sensor_readings", [reading(2400)]), data, "1")
+    finish(ReportPublisher(folder, reports).start(data.subscribe(), profiles(spark, awkward)))
+    assert reports.read().count() == 5
+
+
 def test_tenants_jobs_run_side_by_side(spark, folder, awkward):
     topics = FolderTopics(folder / "topics")
     topics.publish(frame(spark, MESSAGE, load(awkward, "topic_messages")), "0")
