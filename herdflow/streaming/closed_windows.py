@@ -1,5 +1,7 @@
 """Jobs whose windows close once event time has moved a minute past their end."""
 
+from threading import Lock
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +21,7 @@ from herdflow.operators.windows import (
 from herdflow.session import cached
 from herdflow.sources.logs import Log
 from herdflow.streaming.live_tables import LiveTable
-from herdflow.streaming.runner import Queries, start_batches
+from herdflow.streaming.runner import Queries, query_of, start_batches
 
 DROPS = "batch_no bigint, watermark timestamp, dropped_windows bigint, open_windows bigint"
 
@@ -28,6 +30,8 @@ class LateDataWindows(LiveTable):
     """Counts and mean temperature per device and minute. Readings for closed windows are dropped.
 
     Readings from the future are ignored, or one clock that runs ahead would close all windows.
+    ``drops`` tells for each batch how many closed windows got readings. Spark reports that only
+    after the batch, so its entry is written during the next one.
     """
 
     def __init__(self, readings: DataFrame, folder: Folder):
@@ -39,17 +43,24 @@ class LateDataWindows(LiveTable):
         )
         super().__init__(folder, minutes, DEVICE_WINDOW)
         self.drops = Log(folder / "drops", DROPS, "json")
+        self._logging = Lock()
 
     def run(self, every: str | None = None) -> None:
-        """Run until the query ends, logging for each batch how many closed windows got readings."""
+        """Run until the query ends, logging drops also where no further batch follows."""
         (query,) = self.start(every)
         try:
             while not query.awaitTermination(10):
-                self._log_drops(query)
+                with self._logging:
+                    self._log_drops(query)
         finally:
             query.stop()
             self._log_drops(query)
 
+    def _write(self, changed: DataFrame, batch: str) -> None:
+        with self._logging:
+            self._log_drops(query_of(self.drops.folder.spark, batch))
+        super()._write(changed, batch)
+
     def _log_drops(self, query: StreamingQuery) -> None:
         for progress in query.recentProgress:
             batch = f"{progress.batchId:010d}"

@@ -7,7 +7,7 @@ same folder, a job goes on from its checkpoint.
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -52,13 +52,9 @@ def batch_number(batch: Column) -> Column:
     return F.substring_index(batch, "-", 1).cast("bigint")
 
 
-def last_observed(spark: SparkSession, batch: str, name: str) -> Row | None:
-    """While ``batch`` is handled, what its query observed in the last batch that it committed.
-
-    There is nothing in the first batch after a start.
-    """
-    progress = spark.streams.get(batch.partition("-")[2]).lastProgress
-    return progress.observedMetrics.get(name) if progress else None
+def query_of(spark: SparkSession, batch: str) -> StreamingQuery:
+    """The query that is handling ``batch``. Its progress covers only batches that it committed."""
+    return spark.streams.get(batch.partition("-")[2])
 
 
 def stamped(messages: DataFrame, batch: str) -> DataFrame:

@@ -21,7 +21,7 @@ from herdflow.session import cached, side_by_side
 from herdflow.sources.logs import OrderedLog, Snapshots
 from herdflow.sources.tenant_store import Quarantine
 from herdflow.sources.topics import Topics
-from herdflow.streaming.runner import Queries, last_observed, stamped, start_batches, start_in_turn
+from herdflow.streaming.runner import Queries, query_of, stamped, start_batches, start_in_turn
 
 READINGS = """
     tenant_id string, dev_id string, readable_time timestamp, time_ns bigint, arrived_at timestamp,
@@ -58,7 +58,8 @@ class ReadingFeed:
 
     def trim(self, batch: str) -> None:
         """Remove the readings that this object wrote and the query of ``batch`` is done with."""
-        reached = last_observed(self.readings.folder.spark, batch, "reached")
+        progress = query_of(self.readings.folder.spark, batch).lastProgress
+        reached = progress.observedMetrics.get("reached") if progress else None
         while reached and self._written and self._written[0][0] < (reached.batch or ""):
             self._written.popleft()[1].remove()
 

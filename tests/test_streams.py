@@ -78,6 +78,14 @@ def test_a_closed_window_drops_late_readings_and_keeps_no_state(folder, feed):
     assert drops[-1].open_windows == 2
 
 
+def test_a_started_query_logs_its_drops_too(folder, feed):
+    job = LateDataWindows(feed.stream(), folder)
+    for batch in ([reading(600)], [reading(20), reading(1200)]):
+        send(feed, *batch)
+        finish(job.start())
+    assert [row.dropped_windows for row in job.drops.read().orderBy("batch_no").collect()] == [0, 1]
+
+
 def test_a_silent_device_is_remembered_without_being_rewritten(spark, folder, feed, monkeypatch):
     monkeypatch.setattr("herdflow.sources.logs.COMPACTED_AT_ONCE", 2)
     job = SpikeDetector(folder / "job")
