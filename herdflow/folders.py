@@ -135,6 +135,26 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, fixes the rows against recomputation after an executor is lost, and
     tells the optimizer their true size.
     """
-    table = Folder.fresh(rows.sparkSession, purpose)
+    return _written(rows, Folder.fresh(rows.sparkSession, purpose))
+
+
+class LoopState:
+    """Like ``materialize`` for the state of a loop, of which only the newest version is kept."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._table: Folder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows``, which may be computed from the last version, and then remove that."""
+        table = Folder.fresh(rows.sparkSession, self._purpose)
+        written = _written(rows, table)
+        if self._table:
+            self._table.remove()
+        self._table = table
+        return written
+
+
+def _written(rows: DataFrame, table: Folder) -> DataFrame:
     rows.write.mode("append").parquet(table.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.path)

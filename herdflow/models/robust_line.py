@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdflow.folders import materialize
+from herdflow.folders import LoopState, materialize
 from herdflow.functions.clock import trend_days
 from herdflow.models.robust_line_tasks import HUBER_MV, SETTLED_MV, fit_shard
 from herdflow.operators.readings import identified
@@ -74,9 +74,10 @@ def _refined(rows: DataFrame, lines: DataFrame) -> DataFrame:
         (F.col("intercept") + lift - tilt * (centre + F.col("middle_day"))).alias("next_intercept"),
         (F.abs(lift) + F.abs(tilt) * F.col("span_days")).alias("moved"),
     ]
+    state = LoopState("lines")
     while True:
         fitted = lookup(rows, lines, DEVICE, ["reading_id"]).groupBy(lines.columns).agg(*step)
-        fitted = materialize(fitted, "lines")
+        fitted = state.advance(fitted)
         if fitted.where(F.col("moved") > SETTLED_MV).isEmpty():
             return fitted
         stepped = {"slope_per_day": F.col("next_slope"), "intercept": F.col("next_intercept")}

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from herdflow.folders import materialize
+from herdflow.folders import LoopState, materialize
 from herdflow.functions.aggregates import total
 from herdflow.operators import quota_tasks
 from herdflow.operators.skew import in_segments, lookup, with_sum_before
@@ -127,7 +127,7 @@ def _settled(requests: DataFrame, guesses: DataFrame) -> DataFrame:
     """The ledger of the segments once none of their openings needs correcting."""
     schema = from_arrow_schema(quota_tasks.LEDGER)
     narrow = requests.select(*_SEGMENT, *_ARRIVAL, "size_bytes", "release", "verdict")
-    due, waiting = guesses, None
+    due, waiting, ledgers = guesses, None, LoopState("ledger")
     for attempt in count(1):
         task = _SEGMENT if attempt <= GUESSES else ["tenant_id"]
         # Each file holds one segment, so naming the segments keeps the others from being read.
@@ -141,7 +141,7 @@ def _settled(requests: DataFrame, guesses: DataFrame) -> DataFrame:
             entries = entries.union(waiting)
         carried = entries.groupBy("tenant_id").applyInArrow(quota_tasks.carry_forward, schema)
         is_due = F.col("stale") if attempt < GUESSES else _in_next_run()
-        ledger = materialize(carried.withColumn("due", is_due), "ledger")
+        ledger = ledgers.advance(carried.withColumn("due", is_due))
         due, waiting = ledger.where("due").drop("due"), ledger.where("NOT due").drop("due")
 
 
