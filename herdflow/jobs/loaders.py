@@ -10,7 +10,7 @@ from herdflow.operators.files import upload_records
 from herdflow.operators.messages import message_records
 from herdflow.operators.readings import identified
 from herdflow.schemas import SENSOR, TRACE, Dataset, arrival
-from herdflow.session import cached, side_by_side
+from herdflow.session import side_by_side
 from herdflow.sources.tenant_store import TenantStore
 
 
@@ -18,16 +18,14 @@ def load_uploads(
     uploads: DataFrame, profiles: DataFrame, store: TenantStore, batch: str, *datasets: Dataset
 ) -> None:
     """Load the uploads of the datasets' tenants, whatever their limits. Bad lines are set aside."""
-    with cached(upload_records(uploads, profiles, *datasets)) as records:
-        store.load(records, batch, *datasets)
+    store.bulk_load(upload_records(uploads, profiles, *datasets), batch, *datasets)
 
 
 def load_messages(
     messages: DataFrame, profiles: DataFrame, store: TenantStore, batch: str, *datasets: Dataset
 ) -> None:
     """Load a stored log of the data topics. Bad messages are set aside."""
-    with cached(message_records(messages, profiles, *datasets)) as records:
-        store.load(records, batch, *datasets)
+    store.bulk_load(message_records(messages, profiles, *datasets), batch, *datasets)
 
 
 def import_readings(readings: DataFrame, store: TenantStore, batch: str) -> None:

@@ -32,6 +32,7 @@ class Log:
 
     With ``compacting``, every ``COMPACTED_AT_ONCE`` batches are rewritten as one, and so are those
     in turn, so a long run leaves few files. Such a log can't be followed as a stream.
+    Each file is sorted by ``sort_by``, so that a filter on those columns skips most of it.
     """
 
     def __init__(
@@ -41,11 +42,13 @@ class Log:
         file_format: str = "parquet",
         partition_by: dict[str, Column] | None = None,
         compacting: bool = False,
+        sort_by: Sequence[str] = (),
     ):
         self.folder = folder.create()
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._format = file_format
         self._partition_by = partition_by or {}
+        self._sort_by = sort_by
         self._compacting = compacting
         self._compaction = Lock()
 
@@ -70,10 +73,13 @@ class Log:
         The rows are computed either way, because a stateful stream commits its state only when
         its batch is consumed.
         """
+        return self.adopt(self._write_aside(rows), batch)
+
+    def adopt(self, pending: Folder, batch: str) -> Folder | None:
+        """Like ``append``, for files that this run has already written in the log's layout."""
         if self._compacting and not self.has(batch):
             with self._compaction:
                 self._compact()
-        pending = self._write_aside(rows)
         if self.has(batch):
             pending.remove()
             return None
@@ -128,8 +134,10 @@ class Log:
         return rows
 
     def _write_aside(self, rows: DataFrame) -> Folder:
-        pending = self.folder.fresh_child("_pending")
-        writer = self._arranged(rows).write.partitionBy(list(self._partition_by))
+        pending, rows = self.folder.fresh_child("_pending"), self._arranged(rows)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
+        writer = rows.write.partitionBy(list(self._partition_by))
         options = _WRITE_OPTIONS[self._format]
         writer.format(self._format).options(**options).mode("append").save(pending.path)
         return pending
@@ -209,10 +217,11 @@ class TenantLog(Log):
         owner: Column | None = None,
         within: dict[str, Column] | None = None,
         compacting: bool = False,
+        sort_by: Sequence[str] = (),
     ):
         self.owner = F.col("tenant_id") if owner is None else owner
         by_owner = {"tenant": tenant_folder(self.owner), **(within or {})}
-        super().__init__(folder, schema, file_format, by_owner, compacting)
+        super().__init__(folder, schema, file_format, by_owner, compacting, sort_by)
 
     def read_tenant(self, tenant_id: str) -> DataFrame:
         """One tenant's rows. No other tenant's folders are listed."""

@@ -5,13 +5,13 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdflow.folders import Folder
+from herdflow.folders import Folder, materialize
 from herdflow.functions.clock import MILLISECOND, period_start
-from herdflow.functions.names import DATA_TOPIC, topic_tenant
+from herdflow.functions.names import DATA_TOPIC, tenant_folder, topic_tenant
 from herdflow.operators.keyed import last_per_key
 from herdflow.operators.wrangling import Wrangling
 from herdflow.schemas import ARRIVAL, DATASETS, SENSOR, Dataset
-from herdflow.session import side_by_side
+from herdflow.session import cached, leaves_cores_idle, side_by_side
 from herdflow.sources.logs import Log, TenantLog
 
 QUARANTINE = """
@@ -41,15 +41,16 @@ class TenantStore:
     An upsert appends, and a read picks each key's last version. So a write costs only its own
     rows however large the table is, stored rows are never at risk, and the order in which
     batches are loaded doesn't matter. Loaded records go through their tenant's ``wrangling`` first.
+
+    Files of readings are sorted by time, so reading a span of time skips the rest of them. Folders
+    per date would do the same, but multiply the small files of the many small tenants.
     """
 
     def __init__(self, folder: Folder, wrangling: Wrangling = Wrangling()):
         self.folder = folder
         self.quarantine = Quarantine(folder / "quarantine")
         self._wrangling = wrangling
-        self.tables = {
-            d.name: TenantLog(folder / d.name, _table_schema(d), compacting=True) for d in DATASETS
-        }
+        self.tables = {dataset.name: _table(folder / dataset.name, dataset) for dataset in DATASETS}
 
     def load(
         self, records: DataFrame, batch: str, *datasets: Dataset, refused: DataFrame | None = None
@@ -63,6 +64,16 @@ class TenantStore:
         set_aside = partial(self.quarantine.add, records, batch, refused)
         side_by_side(records.sparkSession, set_aside, *upserts)
 
+    def bulk_load(self, records: DataFrame, batch: str, *datasets: Dataset) -> None:
+        """Like ``load``, but computes the records only once, and caches only a small input."""
+        if leaves_cores_idle(records):
+            with cached(records):
+                self.load(records, batch, *datasets)
+        elif self._wrangling.wranglers:
+            self.load(materialize(records, "records"), batch, *datasets)
+        else:
+            self._load_in_one_write(records, batch, *datasets)
+
     def upsert(self, dataset: Dataset, rows: DataFrame, batch: str) -> None:
         """Write rows that have the dataset's columns and the ``ARRIVAL`` columns."""
         self.tables[dataset.name].append(with_stored_key(rows, dataset), batch)
@@ -102,14 +113,37 @@ class TenantStore:
         for dataset in DATASETS:
             other.upsert(dataset, self.read(dataset), "compacted")
 
+    def _load_in_one_write(self, records: DataFrame, batch: str, *datasets: Dataset) -> None:
+        """Write a folder for each table and one for the quarantine, which they then take over."""
+        logs = [self.quarantine, *(self.tables[dataset.name] for dataset in datasets)]
+        columns = dict.fromkeys(name for log in logs for name in log.schema.names)
+        rows = reduce(with_stored_key, datasets, records).select(*columns, "dataset")
+        is_valid = F.isnull("reject_reason")
+        places = {
+            "table": F.when(is_valid, F.col("dataset")).otherwise("quarantine"),
+            "tenant": F.when(is_valid, tenant_folder(F.col("tenant_id"))).otherwise("any"),
+        }
+        times = [name for dataset in datasets for name in _key_times(dataset)]
+        pending = self.folder.fresh_child("_pending")
+        written = Log(pending, rows.schema, partition_by=places, sort_by=times).append(rows, batch)
+        self.quarantine.adopt((written / "table=quarantine" / "tenant=any").create(), batch)
+        for dataset in datasets:
+            self.tables[dataset.name].adopt((written / f"table={dataset.name}").create(), batch)
+        pending.remove()
+
 
 def with_stored_key(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """Cut the times in the dataset's key down to milliseconds, the precision of stored keys."""
-    times = [f.column for f in dataset.fields if f.data_type == "timestamp"]
-    return rows.withColumns({t: period_start(t, MILLISECOND) for t in times if t in dataset.key})
+    return rows.withColumns({name: period_start(name, MILLISECOND) for name in _key_times(dataset)})
+
+
+def _key_times(dataset: Dataset) -> list[str]:
+    times = {field.column for field in dataset.fields if field.data_type == "timestamp"}
+    return [name for name in dataset.key if name in times]
 
 
-def _table_schema(dataset: Dataset) -> str:
+def _table(folder: Folder, dataset: Dataset) -> TenantLog:
     fields = {field.column: field.data_type for field in dataset.fields}
     columns = {"tenant_id": "string", **fields, **ARRIVAL}
-    return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
+    return TenantLog(folder, schema, compacting=True, sort_by=_key_times(dataset))

@@ -8,11 +8,12 @@ from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from herdflow.folders import Folder
+from herdflow.folders import Folder, LoopState
 from herdflow.jobs import bookkeeping, loaders, purge
 from herdflow.jobs.trend_workflow import TrendWorkflow
 from herdflow.jobs.window_repair import WindowTable, needed_for_repair
@@ -80,6 +81,15 @@ def test_removal_cannot_leave_its_folder(spark, folder):
     assert neighbour.exists()
 
 
+def test_a_loop_keeps_only_its_newest_state(spark):
+    state = LoopState("doubling")
+    rows = state.advance(spark.range(3))
+    for _ in range(2):
+        rows = state.advance(rows.selectExpr("2 * id AS id"))
+    assert ids(rows) == [0, 4, 8]
+    assert len(list(Path(shared_path(spark)).glob("*/doubling-*"))) == 1
+
+
 def test_a_batch_is_added_once_and_only_whole(spark, folder):
     log = Log(folder, "id bigint")
     log.append(spark.range(2), "a")
@@ -149,6 +159,31 @@ def test_loading_files_again_changes_nothing(spark, folder, awkward):
         assert_same(compacted.versions(dataset).select(columns), expected)
 
 
+def test_a_large_load_stores_the_same_without_a_cache(spark, folder, awkward, monkeypatch):
+    small, large = TenantStore(folder / "small"), TenantStore(folder / "large")
+    load_uploads(spark, awkward, small)
+    monkeypatch.setattr("herdflow.session.SCAN_BYTES_PER_TASK", 0)
+    monkeypatch.delattr("herdflow.sources.tenant_store.cached")
+    for _ in range(2):
+        load_uploads(spark, awkward, large)
+
+    def contents(store):
+        logs = [store.quarantine, *store.tables.values()]
+        return [sorted(map(repr, rows_of(log.read()))) for log in logs]
+
+    assert contents(large) == contents(small) and all(contents(large))
+    assert large.folder.names() == small.folder.names()
+    files = list(Path(folder.path).glob("*/sensor/*/*/*.parquet"))
+    times = [pq.ParquetFile(file).read()["readable_time"].to_pylist() for file in files]
+    assert times and all(each == sorted(each) for each in times)
+
+
+def test_a_span_of_time_is_pushed_into_the_scan_of_stored_readings(folder, capsys, setting):
+    setting("spark.sql.maxMetadataStringLength", "10000")
+    TenantStore(folder).readings().where("readable_time >= '2024-07-01'").explain()
+    assert "GreaterThanOrEqual(readable_time" in capsys.readouterr().out
+
+
 def test_bad_lines_are_quarantined_with_file_line_and_reason(spark, folder, awkward):
     store = TenantStore(folder)
     load_uploads(spark, awkward, store)
