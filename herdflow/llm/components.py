@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdflow.folders import materialize
+from herdflow.folders import LoopState
 
 
 def spanning_links(
@@ -44,10 +44,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots themselves are left out. Alternates the large-star and small-star steps of Kiveris et al.
     (2014), in a number of iterations that is about logarithmic in the size of a component. Minima
     are aggregates, so a node with many links is never gathered in one task. Each iteration is
-    written to the shared folder.
+    written to the shared folder, where it replaces the one before.
     """
     ordered = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("node", "root")
-    edges = materialize(ordered.where("node != root").distinct(), "links")
+    state = LoopState("links")
+    edges = state.advance(ordered.where("node != root").distinct())
     while not _are_stars(edges):
         above = _lowest(edges).withColumnRenamed("node", "root")
         large = edges.join(above, "root", "left").select(
@@ -55,7 +56,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         lowest = _lowest(large)
         small = large.join(lowest, "node").where("root != lowest").select("root", "lowest")
-        edges = materialize(small.union(lowest).toDF("node", "root").distinct(), "links")
+        edges = state.advance(small.union(lowest).toDF("node", "root").distinct())
     return edges
 
 
