@@ -106,3 +106,13 @@ def test_smoothing_matches_the_recurrence_within_and_across_stretches(spark, sec
         writes.append(write | {name: from_nanos(time) for name, time in times.items()})
         expected.append(write | {"gap_s": gap, "smoothed_gap_s": smoothed})
     assert_same(smoothed_gaps(frame(spark, "message_writes", writes)), expected)
+
+
+def test_a_gap_still_counts_a_thousand_writes_later(spark):
+    instants = [from_nanos(10**9 * min(no, 1)) for no in range(1001)]
+    writes = [
+        {"write_id": no, "tenant_id": "farm", "received_at": at, "started_at": at, "ended_at": at}
+        for no, at in enumerate(instants)
+    ]
+    last = smoothed_gaps(frame(spark, "message_writes", writes)).where("write_id = 1000").first()
+    assert last.smoothed_gap_s == 0.5**1000

@@ -7,6 +7,7 @@ from statistics import fmean
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
+from herdflow.folders import materialize
 from herdflow.jobs.producer import publish_readings
 from herdflow.plans import storage, windows
 from herdflow.plans._shared import caught_up, profiles, readings
@@ -18,7 +19,7 @@ from herdflow.plans.messages import (
     read_topics,
 )
 from herdflow.schemas import TABLES
-from herdflow.session import listing_per_core
+from herdflow.session import listing_per_core, scanned_bytes
 from herdflow.sources.logs import Log, OrderedLog
 from herdflow.sources.replay import Replay
 from herdflow.sources.tables import read_table, stream_table
@@ -151,6 +152,16 @@ def test_a_large_backlog_is_worked_off_in_several_batches(spark, folder, awkward
     assert len(list(Replay(readings(spark, folder.path), "arrived_at", folder).deliveries())) > 2
 
 
+def test_deliveries_stay_bounded_however_many_it_takes(spark, folder, monkeypatch):
+    rows = materialize(spark.range(6000).selectExpr("timestamp_seconds(id) AS at"), "instants")
+    monkeypatch.setattr("herdflow.sources.replay.batch_bytes", lambda _: scanned_bytes(rows) // 120)
+    monkeypatch.setattr("herdflow.session.SCAN_BYTES_PER_TASK", 0)
+    assert len(list(Replay(rows, "at", folder).deliveries())) >= 120
+    (arrived,) = [folder / name for name in folder.names() if name.startswith("arrived")]
+    sizes = dict(spark.read.parquet(arrived.path).groupBy("delivery").count().collect())
+    assert sum(sizes.values()) == 6000 and max(sizes.values()) <= 60
+
+
 @pytest.fixture
 def in_small_batches(spark, folder, awkward, monkeypatch):
     """A copy of the awkward tables that streams take in three micro-batches."""
