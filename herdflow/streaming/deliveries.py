@@ -32,7 +32,7 @@ class SeenKeys:
     def first_deliveries(self, rows: DataFrame, batch: str) -> Iterator[DataFrame]:
         """The first row in ``order`` of each key that no other batch has had; alike on a replay."""
         names, keyed = list(self._key), rows.withColumns(dict(self._key))
-        seen = Log(self._folder, keyed.select(names).schema, compacting=True)
+        seen = Log(self._folder, keyed.select(names).schema, compacting=True, sort_by=names[:1])
         in_range = F.col(names[0]).between(*keyed.select(F.min(names[0]), F.max(names[0])).first())
         first = F.min_by(F.struct(*rows.columns), F.struct(*self._order))
         with cached(keyed.groupBy(names).agg(first.alias("row"))) as firsts:
