@@ -56,10 +56,11 @@ def decode_json(rows: DataFrame, *datasets: Dataset) -> DataFrame:
 def decode_lines(lines: DataFrame, *datasets: Dataset) -> DataFrame:
     """Like ``decode_json`` for lines of files, each in the format of its ``extension``.
 
-    The fields of ``csv`` and ``txt`` lines are found through the column of ``with_layout``.
+    The fields of ``csv`` and ``txt`` lines are found through the column of ``with_layout``. Only
+    the formats that the datasets take are planned.
     """
     json = F.when(F.col("extension") == "json", utf8_text(F.col("payload")))
-    parsed = with_json_object(lines, json, _names(datasets))
+    parsed = with_json_object(lines, json, _names(datasets)) if _take(datasets, "json") else lines
     return _typed_records(parsed, _line_steps(datasets), datasets, lines.columns).drop("layout")
 
 
@@ -77,6 +78,10 @@ def with_layout(files: DataFrame, first_line: Column, *datasets: Dataset) -> Dat
     return named.withColumn("layout", F.struct(width.alias("width"), places.alias("places")))
 
 
+def _take(datasets: tuple[Dataset, ...], file_type: str) -> bool:
+    return any(file_type in dataset.file_types for dataset in datasets)
+
+
 def _typed_records(
     parsed: DataFrame, reading: list[Column], datasets: tuple[Dataset, ...], keep: list[str]
 ) -> DataFrame:
@@ -101,7 +106,8 @@ def _payload_steps(datasets: tuple[Dataset, ...]) -> list[Column]:
 
 @cache
 def _line_steps(datasets: tuple[Dataset, ...]) -> list[Column]:
-    is_csv, is_txt = F.col("extension") == "csv", F.col("extension") == "txt"
+    is_csv = (F.col("extension") == "csv") & _take(datasets, "csv")
+    is_txt = (F.col("extension") == "txt") & _take(datasets, "txt")
     line = F.when(is_csv | is_txt, utf8_text(F.col("payload")))
     values = F.when(is_csv, csv_fields(F.col("_line"))).otherwise(F.split("_line", ","))
     place = {name: F.get("layout.places", no) for no, name in enumerate(_names(datasets))}
@@ -115,13 +121,11 @@ def _line_steps(datasets: tuple[Dataset, ...]) -> list[Column]:
         for field in dataset.fields
         for name in field.names
     }
-    fits_header = (F.array_size("_values") == F.col("layout.width")).eqNullSafe(True)
-    return [
-        _written(datasets),
-        line.alias("_line"),
-        once({"_values": values}),
-        once({"_readable": fits_header | F.isnotnull("members"), **texts}),
-    ]
+    steps = [line.alias("_line"), once({"_values": values})]
+    readable = (F.array_size("_values") == F.col("layout.width")).eqNullSafe(True)
+    if _take(datasets, "json"):
+        steps, readable = [_written(datasets), *steps], readable | F.isnotnull("members")
+    return [*steps, once({"_readable": readable, **texts})]
 
 
 @cache

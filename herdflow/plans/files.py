@@ -1,5 +1,6 @@
 """Taking in tenants' files."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -151,6 +152,7 @@ def _scanned(spark: SparkSession, tables: str, dataset: Dataset, file_type: str)
 def _loaded(spark: SparkSession, tables: str, dataset: Dataset, file_type: str) -> DataFrame:
     store = TenantStore(Folder.fresh(spark, f"load-{file_type}"))
     uploads = _uploads_of_type(spark, tables, file_type)
-    load_uploads(uploads, profiles(spark, tables), store, "uploads", dataset)
+    in_one_format = replace(dataset, file_types=(file_type,))
+    load_uploads(uploads, profiles(spark, tables), store, "uploads", in_one_format)
     upload_id = F.col("source_id").alias("upload_id")
     return store.read(dataset).select("tenant_id", *dataset.columns, upload_id, "line_no")

@@ -89,3 +89,7 @@ def test_decoding_parses_once_in_methods_that_the_jvm_compiles(
     assert explained(warm).count("from_json") == 1
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(warm, "codegen"))
     assert max(map(int, sizes)) <= 8000
+
+
+def test_text_files_are_decoded_without_a_json_parser(spark, sample, explained):
+    assert "from_json" not in explained(files.scan_delimited_text(spark, sample))
