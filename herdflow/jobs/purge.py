@@ -1,6 +1,6 @@
 """Removing the data of tenants that have left the platform."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,30 +27,41 @@ def purge_removed_tenants(tables: Mapping[str, TenantLog], profiles: DataFrame)
     No file of a remaining tenant is rewritten. The tables must have been created by this run;
     for others, ``departed_folders`` lists what their owner has to delete.
     """
-    before = materialize(_sizes(tables, "rows_before"), "sizes")
+    owners = {name: table.owner for name, table in tables.items()}
+    before = materialize(_sizes(tables, owners, "rows_before"), "sizes")
     removals = [
         partial(table.folder.remove_subfolders, departed_folders(table, profiles))
         for table in tables.values()
     ]
     side_by_side(profiles.sparkSession, *removals)
-    present = profiles.select("tenant_id", F.lit(True).alias("present"))
-    return (
-        before.unionByName(_sizes(tables, "rows_after"), allowMissingColumns=True)
-        .groupBy("dataset", "tenant_id")
-        .agg(*[total(name).alias(name) for name in ("rows_before", "rows_after")])
-        .join(present, "tenant_id", "left")
-        .select(
-            "dataset",
-            "tenant_id",
-            (F.isnotnull("tenant_id") & F.isnull("present")).alias("removed"),
-            "rows_before",
-            "rows_after",
-        )
-    )
+    return _record(before, _sizes(tables, owners, "rows_after"), profiles)
 
 
-def purge_log(log: Log, owner: Column, profiles: DataFrame) -> None:
-    """Rewrite a log that mixes tenants, such as a quarantine, without those who have no profile.
+def purge_logs(
+    logs: Mapping[str, Log], owners: Mapping[str, Column], profiles: DataFrame
+) -> DataFrame:
+    """Like ``purge_removed_tenants`` for logs that mix tenants, each with its own owner column.
+
+    Only batches that hold a departed tenant's rows are rewritten. The logs must have been created
+    by this run, since the old files of others would stay on disk.
+    """
+    for log in logs.values():
+        log.folder.require_own()
+    before = materialize(_sizes(logs, owners, "rows_before"), "sizes")
+    departed = before.where(F.isnotnull("tenant_id")).join(profiles, "tenant_id", "left_anti")
+    affected = dict(departed.groupBy("dataset").agg(F.collect_set("batch")).collect())
+    purges = [
+        partial(purge_log, log, owners[name], profiles, affected.get(name, []))
+        for name, log in logs.items()
+    ]
+    side_by_side(profiles.sparkSession, *purges)
+    return _record(before, _sizes(logs, owners, "rows_after"), profiles)
+
+
+def purge_log(
+    log: Log, owner: Column, profiles: DataFrame, batches: Sequence[str] | None = None
+) -> None:
+    """Rewrite a log that mixes tenants, or some ``batches``, without those who have no profile.
 
     Rows without an ``owner`` stay. The old files are removed if this run created the log.
     """
@@ -58,10 +69,10 @@ def purge_log(log: Log, owner: Column, profiles: DataFrame) -> None:
     def remaining(rows: DataFrame) -> DataFrame:
         present = profiles.select(F.col("tenant_id").alias("_owner"), F.lit(True).alias("_present"))
         owned = rows.withColumn("_owner", owner)
-        marked = lookup(owned, present, ["_owner"], log.schema.names, "left")
+        marked = lookup(owned, present.distinct(), ["_owner"], log.schema.names, "left")
         return marked.where("_present OR _owner IS NULL")
 
-    if not log.rewrite(log.batches(), remaining):
+    if not log.rewrite(log.batches() if batches is None else batches, remaining):
         raise OSError(f"{log.folder.path} was compacted during the purge; run it again")
 
 
@@ -72,7 +83,24 @@ def departed_folders(table: TenantLog, profiles: DataFrame) -> DataFrame:
     return departed.select(F.format_string("batch=%s/tenant=%s", "batch", "tenant").alias("folder"))
 
 
-def _sizes(tables: Mapping[str, TenantLog], name: str) -> DataFrame:
-    rows = [table.read().select(F.lit(key), table.owner) for key, table in tables.items()]
-    everything = reduce(DataFrame.union, rows).toDF("dataset", "tenant_id")
-    return everything.groupBy("dataset", "tenant_id").agg(F.count("*").alias(name))
+def _sizes(logs: Mapping[str, Log], owners: Mapping[str, Column], name: str) -> DataFrame:
+    rows = [log.labelled().select(F.lit(key), "batch", owners[key]) for key, log in logs.items()]
+    everything = reduce(DataFrame.union, rows).toDF("dataset", "batch", "tenant_id")
+    return everything.groupBy(everything.columns).agg(F.count("*").alias(name))
+
+
+def _record(before: DataFrame, after: DataFrame, profiles: DataFrame) -> DataFrame:
+    present = profiles.select("tenant_id", F.lit(True).alias("present"))
+    return (
+        before.unionByName(after, allowMissingColumns=True)
+        .groupBy("dataset", "tenant_id")
+        .agg(*[total(name).alias(name) for name in ("rows_before", "rows_after")])
+        .join(present, "tenant_id", "left")
+        .select(
+            "dataset",
+            "tenant_id",
+            (F.isnotnull("tenant_id") & F.isnull("present")).alias("removed"),
+            "rows_before",
+            "rows_after",
+        )
+    )
