@@ -1,11 +1,11 @@
 """The folder where accepted files wait for their loader."""
 
-import re
 from functools import partial
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from herdflow import file_tasks
 from herdflow.folders import Folder, run_in_tasks
@@ -18,12 +18,10 @@ from herdflow.functions.names import (
 )
 from herdflow.operators.files import LONG_FILE_BYTES
 from herdflow.operators.skew import spread
-from herdflow.sources.raw_files import unless_long
-from herdflow.sources.tables import file_stream
+from herdflow.session import cores
 
 # Most file systems allow 255 bytes, and Hadoop looks for a checksum under a name that is longer.
 LONGEST_NAME = 240
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class Staging:
@@ -37,7 +35,6 @@ class Staging:
 
     def __init__(self, folder: Folder, long_file_bytes: int = LONG_FILE_BYTES):
         self.folder = folder.create()
-        self._root = unquote(urlsplit(self.folder.uri).path).rstrip("/")
         self._long_file_bytes = long_file_bytes
 
     def put(self, files: DataFrame) -> None:
@@ -54,40 +51,28 @@ class Staging:
         rows = spread(files, "upload_id").select(F.inline(alone.otherwise(with_name_file)))
         run_in_tasks(rows, partial(file_tasks.write_files, self.folder.uri))
 
-    def watch(self) -> DataFrame:
-        """A stream of new files: their ``path``, ``length`` and ``content``.
-
-        A long file comes without its content; see ``in_parts``. An empty one starts a micro-batch
-        but gives no row; see ``Folder.empty_files``.
-        """
-        reader = file_stream(self.folder.spark).format("binaryFile").schema(_BINARY_FILE)
-        # A file that is moved in keeps its age, and Spark would ignore one older than a week.
-        reader = reader.option("maxFileAge", "36500d")
-        files = reader.option("recursiveFileLookup", True).load(self.folder.path)
-        return unless_long(files, self._long_file_bytes).drop("modificationTime")
-
-    def as_empty_files(self, paths: DataFrame) -> DataFrame:
-        """Rows like those of ``watch`` for empty files, given by their relative ``path``."""
-        path = F.concat(F.lit(f"{self._root}/"), "path")
-        return paths.withColumns({"path": path, "length": F.lit(0), "content": F.lit(b"")})
-
-    def described(self, files: DataFrame) -> DataFrame:
-        """Add to rows of ``watch`` what their names tell, and their relative ``staged_path``."""
-        relative = F.regexp_extract("path", rf"(?s){re.escape(self._root)}/(.+)", 1)
+    def described(self, listed: DataFrame) -> DataFrame:
+        """What the names in ``Folder.files`` tell, with their ``staged_path`` and full ``path``."""
+        relative, root = F.col("path"), self.folder.uri
         is_digest = relative.rlike(r"\A-?\d+/~[0-9a-f]{64}\z")
         read_name = F.arrow_udf(file_tasks.read_long_names, "string")
-        long_name = read_name(F.lit(self.folder.uri), F.when(is_digest, relative))
-        name = F.coalesce(long_name, F.substring_index("path", "/", -1))
-        named = files.select(
-            "path",
+        long_name = read_name(F.lit(root), F.when(is_digest, relative))
+        name = F.coalesce(long_name, F.substring_index(relative, "/", -1))
+        named = listed.select(
+            F.concat(F.lit(unquote(root).rstrip("/") + "/"), relative).alias("path"),
             relative.alias("staged_path"),
             F.regexp_extract(relative, r"\A(-?\d+)/[^/]+\z", 1).try_cast("long").alias("upload_id"),
             percent_decode(name).alias("file_name"),
             F.col("length").alias("file_size"),
-            "content",
         )
         return named.withColumns(staged_name_parts("file_name", ANY_STAGED_NAME))
 
+    def with_content(self, files: DataFrame) -> DataFrame:
+        """Read ``described`` files. A long one comes without its ``content``; see ``in_parts``."""
+        read = partial(file_tasks.read_short_files, self.folder.uri, self._long_file_bytes)
+        dealt = files.repartition(cores(files.sparkSession), "staged_path")
+        return dealt.mapInArrow(read, StructType(list(files.schema)).add("content", "binary"))
+
     def clear(self, files: DataFrame) -> None:
         """Remove files that ``put`` wrote, given by ``upload_id``, if this run made the folder."""
         if self.folder.own:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from herdflow.folders import Folder
 from herdflow.operators.load_times import LOAD_TIMES
-from herdflow.operators.skew import with_rank
+from herdflow.operators.skew import reused, with_rank
 from herdflow.sources.logs import Snapshots, TenantLog
 from herdflow.sources.staging import Staging
 from herdflow.sources.tenant_store import TenantStore
@@ -39,7 +39,7 @@ class MeasuredIngest:
 
     def reports(self) -> DataFrame:
         """Every loaded file and stored message, numbered by arrival within its tenant and feed."""
-        ranked = with_rank(self._items(), ["tenant_id", "feed"], ["at", "item_id"])
+        ranked = with_rank(reused(self._items(), "items"), ["tenant_id", "feed"], ["at", "item_id"])
         item = ["feed", "item_id", "tenant_id", F.col("rank").alias("arrival_no")]
         return ranked.select(*item, "size_bytes", "rows_ingested", *LOAD_TIMES)
 

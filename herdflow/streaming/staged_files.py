@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdflow.folders import Folder
+from herdflow.folders import LISTED_FILES, Folder
+from herdflow.functions.aggregates import total
 from herdflow.functions.clock import nanos_between
 from herdflow.operators.files import (
     file_arrival,
@@ -18,12 +19,13 @@ from herdflow.operators.files import (
 )
 from herdflow.operators.load_times import own_end, with_load_times
 from herdflow.schemas import DATASETS
-from herdflow.session import cached, cores
+from herdflow.session import cached
 from herdflow.sources.logs import Log, TenantLog
 from herdflow.sources.raw_files import in_parts
 from herdflow.sources.staging import Staging
+from herdflow.sources.tables import batch_bytes
 from herdflow.sources.tenant_store import TenantStore
-from herdflow.streaming.runner import Queries, start_batches
+from herdflow.streaming.runner import Queries, start_ticks
 
 REPORTS = """
     upload_id bigint, file_name string, tenant_id string, extension string, receive_ns bigint,
@@ -39,12 +41,15 @@ class StagingManager:
     The files of a micro-batch load together, so they share its measured start and end, and divide
     that time by their sizes. A file without a loader, such as one with a stray name, is copied to
     the quarantine, in several rows if it is long.
+
+    Tasks list and read the folder, and a table remembers which batch took each file. Spark's file
+    source would go through all paths on the driver, keep them there, and skip empty files.
     """
 
     def __init__(self, folder: Folder, staging: Staging, store: TenantStore):
         self.reports = TenantLog(folder / "reports", REPORTS, "json", compacting=True)
-        self._seen_empty = Log(folder / "empty-files", "path string", compacting=True)
-        self._checkpoint = folder / "checkpoint"
+        self._taken = Log(folder / "taken-files", LISTED_FILES, compacting=True)
+        self._checkpoint = folder / "ticks"
         self._staging = staging
         self._store = store
 
@@ -52,8 +57,7 @@ class StagingManager:
         self, profiles: DataFrame, every: str | None = None, archive: str | None = None
     ) -> Queries:
         """Watch the folder. One that this run didn't create is cleared only into an ``archive``."""
-        load = partial(self._load, profiles, archive)
-        return start_batches(self._staging.watch(), self._checkpoint, load, every)
+        return start_ticks(self._checkpoint, partial(self._work_off, profiles, archive), every)
 
     def file_reports(self) -> DataFrame:
         """The reports so far, in the columns that the analyses of the ingest log expect."""
@@ -67,27 +71,39 @@ class StagingManager:
             "rows_ingested",
         )
 
-    def _load(
-        self, profiles: DataFrame, archive: str | None, staged: DataFrame, batch: str
-    ) -> None:
-        started_at, spark = datetime.now(UTC), staged.sparkSession
-        # Spark starts a task for every few files, however small; a batch needs far fewer.
-        arrived = staged.unionByName(self._new_empty_files(batch)).coalesce(2 * cores(spark))
-        with cached(with_dataset(self._staging.described(arrived), profiles, "left")) as files:
+    def _work_off(self, profiles: DataFrame, archive: str | None, batch: str) -> None:
+        """Load and clear the new files. A backlog is cut into loads sized to the cluster."""
+        if not (self._taken.has(batch) or self._take_new_files(batch)):
+            return
+        taken, spark = self._taken.read(batch), profiles.sparkSession
+        loads = 1 + taken.select(total("length")).first()[0] // batch_bytes(spark)
+        for no in range(loads):
+            files = self._staging.described(taken.where(F.pmod(F.xxhash64("path"), loads) == no))
+            if not self.reports.has(label := f"{batch}-{no}"):
+                self._load(with_dataset(files, profiles, "left"), label)
+            if archive:
+                self._staging.archive(files, Folder(spark, archive) / batch)
+            else:
+                self._staging.clear(files)
+
+    def _take_new_files(self, batch: str) -> bool:
+        """Note the files that no batch has taken yet, so that a replay takes the same ones."""
+        earlier = self._taken.read()
+        if not self._taken.batches():
+            # Files that were loaded before this table was kept are known from their reports.
+            earlier = self.reports.read().select(F.col("staged_path").alias("path"))
+        with cached(self._staging.folder.files().join(earlier, "path", "left_anti")) as new:
+            return bool(new.count() and self._taken.append(new, batch))
+
+    def _load(self, described: DataFrame, batch: str) -> None:
+        started_at = datetime.now(UTC)
+        with cached(self._staging.with_content(described)) as files:
             parts = in_parts(files)
-            with cached(line_records(file_lines(parts, *DATASETS), *DATASETS)) as records:
+            lines = file_lines(parts.drop("path"), *DATASETS)
+            with cached(line_records(lines, *DATASETS)) as records:
                 self._store.load(records, batch, *DATASETS, refused=_without_loader(parts))
-                counted = with_row_counts(files, records, "path", *DATASETS)
+                counted = with_row_counts(files, records, "staged_path", *DATASETS)
                 self.reports.append(_timed(counted, started_at, datetime.now(UTC)), batch)
-        if archive:
-            self._staging.archive(self.reports.read(batch), Folder(spark, archive) / batch)
-        else:
-            self._staging.clear(self.reports.read(batch))
-
-    def _new_empty_files(self, batch: str) -> DataFrame:
-        empty = self._staging.folder.empty_files()
-        self._seen_empty.append(empty.join(self._seen_empty.read(), "path", "left_anti"), batch)
-        return self._staging.as_empty_files(self._seen_empty.read(batch))
 
 
 def _without_loader(parts: DataFrame) -> DataFrame:

@@ -106,6 +106,22 @@ def test_a_batch_is_replayed_after_its_files_were_cleared(
     assert_same(FileIngest(folder).totals(known), Platform(awkward).batch_ingest_end_to_end())
 
 
+def test_files_staged_during_a_stop_are_loaded_by_the_next_run(folder, known, monkeypatch):
+    def crash(staging, files):
+        monkeypatch.undo()
+        raise PlannedCrash
+
+    monkeypatch.setattr(Staging, "clear", crash)
+    ingest = FileIngest(folder)
+    ingest.staging.folder.write_file("1_calls.txt", b"header\na,f,1,2")
+    with pytest.raises(StreamingQueryException, match="PlannedCrash"):
+        finish(ingest.manager.start(known))
+    ingest.staging.folder.write_file("2_calls.txt", b"header\na,f,2,2")
+    finish(FileIngest(folder).manager.start(known))
+    loaded = sorted(row.file_name for row in ingest.manager.reports.read().collect())
+    assert loaded == ["1_calls.txt", "2_calls.txt"]
+
+
 def test_tasks_that_fail_halfway_write_nothing_twice(spark, folder, awkward, known, monkeypatch):
     def fail_at_the_first_attempt(batches):
         yield from batches

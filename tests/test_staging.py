@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from herdflow.folders import Folder
 from herdflow.jobs.file_ingest import FileIngest
@@ -114,6 +115,34 @@ def test_one_run_moves_every_file_to_the_archive(spark, folder, tmp_path, awkwar
     assert staging.folder.names() == []
 
 
+def test_the_number_of_tasks_does_not_follow_the_number_of_files(spark, folder, awkward):
+    def new_task_id():
+        task = spark.sparkContext.range(1, numSlices=1)
+        return task.map(lambda _: TaskContext.get().taskAttemptId()).first()
+
+    staging = Staging(folder / "staging")
+    sent = [upload(no, "calls", "txt", f"header\na,f,{no},2") for no in range(1000)]
+    staging.put(frame(spark, FILE, sent))
+    manager, before = StagingManager(folder, staging, TenantStore(folder / "store")), new_task_id()
+    finish(manager.start(profiles(spark, awkward)))
+    assert new_task_id() - before < len(sent) / 2
+    assert manager.reports.read().where("rows_ingested = 1").count() == len(sent)
+
+
+def test_a_backlog_is_loaded_in_bounded_parts(spark, folder, awkward, monkeypatch):
+    monkeypatch.setattr("herdflow.sources.tables.BYTES_PER_CORE_AND_BATCH", 20)
+    staging = Staging(folder / "staging")
+    sent = [upload(no, "calls", "txt", f"header\na,f,{no},2") for no in range(10)]
+    staging.put(frame(spark, FILE, sent))
+    Path(staging.folder.path, "2_calls.txt._COPYING_").write_text("header\na,f")
+    manager = StagingManager(folder, staging, TenantStore(folder / "store"))
+    for _ in range(2):
+        finish(manager.start(profiles(spark, awkward)))
+    assert len(manager.reports.batches()) == 2
+    assert sorted(row.upload_id for row in manager.reports.read().collect()) == list(range(10))
+    assert staging.folder.names() == ["2_calls.txt._COPYING_"]
+
+
 def test_a_tenant_id_too_long_for_a_file_name(spark, folder):
     tenant = "牧场" * 50
     known = [{"tenant_id": tenant, "dataset": "trace", "file_type": ["txt"]}]
