@@ -127,6 +127,24 @@ def test_compaction_survives_a_crash_and_removes_only_its_own(spark, folder, mon
     assert len(log.batches()) <= 4 and ("batch=0" in folder.names()) != own
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_tasks_write_tenants_files_in_place(spark, folder, setting, file_format):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    rows = spark.range(100).selectExpr(
+        "id",
+        "array('farm', 'zoo', '007', 'Gäst/1', '', null)[int(id % 6)] AS tenant_id",
+        "timestamp_micros(1000000000000001 * (id - 50)) AS at",
+        "array('a\\nb', null) AS texts",
+        "if(id % 2 = 0, X'00FF', null) AS payload",
+    )
+    log = TenantLog(folder, rows.schema.toNullable(), file_format)
+    written = Path(log.append(rows, "0").path)
+    assert log.read().count() == 100 and rows.exceptAll(log.read()).isEmpty()
+    assert ids(log.read_tenant("Gäst/1")) == list(range(3, 100, 6))
+    assert len(list(written.iterdir())) == 6
+    assert {path.suffix for path in written.glob("*/*")} == {f".{file_format}"}
+
+
 def test_two_writers_do_not_merge_the_same_batch_twice(spark, tmp_path):
     first, second = (Log(Folder(spark, str(tmp_path)), "id bigint") for _ in range(2))
     for no in range(3):
